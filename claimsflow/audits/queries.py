@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsflow.audits import events, loads, raw_claims, reconcile
 from claimsflow.jobs import gold
-from claimsflow.jobs.silver_fills import rebuild_silver
+from claimsflow.jobs.bootstrap import cleanse_source, import_claims
 from claimsflow.lakehouse import Lakehouse
 from claimsflow.plans.fills import dedupe_fills
 from claimsflow.plans.layers import Layers
@@ -27,20 +27,13 @@ _KEY_TABLES = {
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the claims in bronze, silver and gold, and check the layers against each other."""
     lake, source = Lakehouse.scratch(spark), SourceFolder(spark, data_dir)
-    raw, drugs, prescribers = map(source.read, ("fills_raw", "drugs", "prescribers"))
-    imported = raw.selectExpr(
-        "*",
-        "_metadata.file_modification_time AS modified_at",
-        "_metadata.file_path AS source_file",
-        "'import' AS load_id",
-    )
 
     def refine() -> None:
-        rebuild_silver(lake, raw, drugs, prescribers)
-        gold.publish_fact(lake, build_fact(gold.stored_clean_fills(lake), drugs))
+        cleanse_source(lake, source)
+        gold.publish_fact(lake, build_fact(gold.stored_clean_fills(lake), source.read("drugs")))
 
-    run_together(spark, [refine, partial(lake.bronze_fills.append, imported)])
-    return reconcile.reconcile_layers(lake, prescribers)
+    run_together(spark, [refine, partial(import_claims, lake, source)])
+    return reconcile.reconcile_layers(lake, source.read("prescribers"))
 
 
 def raw_fault_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 from claimsflow.functions.expressions import quoted
 from claimsflow.schemas import MONEY
 
-ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
-
 _YEAR = r"(?!0000)\d{4}"
+_ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
+_ISO_TIME = rf"{_ISO_DAY}T\d\d:\d\d:\d\d"
 
 # The spellings of a fill date that the claim feeds use, each with the shape of its text.
 FILL_DATE_FORMATS = {
-    "yyyy-MM-dd": rf"{_YEAR}-\d\d-\d\d",
+    "yyyy-MM-dd": _ISO_DAY,
     "MM/dd/yyyy": rf"\d\d/\d\d/{_YEAR}",
     "dd-MMM-yyyy": rf"\d\d-[A-Za-z]{{3}}-{_YEAR}",
-    ISO_TIME_FORMAT: rf"{_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\d",
+    "yyyy-MM-dd'T'HH:mm:ss": _ISO_TIME,
 }
 
+# What completes an ISO shape to a UTC instant. A cast reads that much faster than a format does.
+_ISO_ENDINGS = {_ISO_DAY: "T00:00:00Z", _ISO_TIME: "Z"}
+
 
 def parse_fill_date(column: str) -> Column:
     """A UTC timestamp from any of ``FILL_DATE_FORMATS``."""
@@ -32,7 +35,7 @@ def parse_fill_date(column: str) -> Column:
 
 def parse_iso_time(column: str) -> Column:
     """A UTC timestamp from text such as ``2025-03-08T09:00:00``."""
-    return _parse_time(column, [ISO_TIME_FORMAT])
+    return _parse_time(column, ["yyyy-MM-dd'T'HH:mm:ss"])
 
 
 def parse_integer(column: str) -> Column:
@@ -65,9 +68,12 @@ def _cast_if(column: str, pattern: str, kind: str) -> Column:
 
 
 def _parse_time(column: str, formats: Iterable[str]) -> Column:
-    branches = " ".join(
-        f"WHEN {_has_shape(column, FILL_DATE_FORMATS[spelling])} "
-        f"""THEN try_to_timestamp(concat({quoted(column)}, 'Z'), "{spelling}X")"""
-        for spelling in formats
-    )
-    return F.expr(f"CASE {branches} END")
+    branches = []
+    for spelling in formats:
+        shape = FILL_DATE_FORMATS[spelling]
+        if shape in _ISO_ENDINGS:
+            reading = f"try_cast({quoted(column)} || '{_ISO_ENDINGS[shape]}' AS timestamp_ltz)"
+        else:
+            reading = f"""try_to_timestamp({quoted(column)} || 'Z', "{spelling}X")"""
+        branches.append(f"WHEN {_has_shape(column, shape)} THEN {reading}")
+    return F.expr(f"CASE {' '.join(branches)} END")

@@ -12,9 +12,10 @@ from claimsflow.lakehouse import Lakehouse
 from claimsflow.operators.dedupe import drop_copies
 from claimsflow.operators.diff import diff_rows
 from claimsflow.operators.history import current_rows
-from claimsflow.operators.joins import anti_join
+from claimsflow.operators.joins import broadcast_if_small, key_bytes
 from claimsflow.plans.star import build_dim_date, build_fact
 from claimsflow.session import cut_and_measure, run_together
+from claimsflow.sources.rewrite import plan_rewrite
 from claimsflow.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -108,13 +109,12 @@ def refresh_fact(lake: Lakehouse, drugs: DataFrame) -> DataFrame:
         diff_rows(stored, wanted, "fill_id"),
         fills="count(*)",
         months="array_union(collect_set(old.month_key), collect_set(new.month_key))",
+        size=key_bytes("fill_id"),
     )
-    if found["fills"]:
-        neighbours = stored.where(F.col("month_key").isin(found["months"]))
-        kept = anti_join(neighbours, changes.select("fill_id"), match_nulls=True)
-        # An interrupted refresh can leave a fill in two months, and then it differs twice.
-        added = drop_copies(changes.where("new IS NOT NULL").select("new.*"), "fill_id")
-        lake.fact_fills.replace_partitions(kept.unionByName(added), {"month_key": found["months"]})
+    changed = broadcast_if_small(changes.select("fill_id"), found["size"])
+    # An interrupted refresh can leave a fill in two months, and then it differs twice.
+    added = drop_copies(changes.where("new IS NOT NULL").select("new.*"), "fill_id")
+    plan_rewrite(lake.fact_fills, found["months"], changed, added).apply()
     _require_equal_totals(lake)
     log.info("Refreshed %d fills in %d months of the fact", found["fills"], len(found["months"]))
     return changes

@@ -24,7 +24,7 @@ from claimsflow.schemas import LABEL_PAGES, LABELS, LOAD_CONFIG
 from claimsflow.session import run_together
 from claimsflow.sources.csv_files import read_csv
 from claimsflow.sources.folder import SourceFolder
-from claimsflow.sources.paged_service import Paging
+from claimsflow.sources.paged_service import WEB_SCHEMES, PagedService, Paging
 
 log = logging.getLogger(__name__)
 
@@ -72,8 +72,9 @@ def read_entities(spark: SparkSession, config_path: str) -> list[Entity]:
 class MasterLoad:
     """Loads entities by their route, so that a new entity needs only a control row.
 
-    An entity is read through the connection that its row names, or else from ``folder``, where
-    shortcuts always point. ``tracked`` names the history columns of entities loaded as type 2.
+    An entity whose source is a web address is pulled from there. Any other is read through the
+    connection that its row names, or else from ``folder``, where shortcuts always point.
+    ``tracked`` names the history columns of entities loaded as type 2.
     """
 
     lake: Lakehouse
@@ -111,6 +112,8 @@ class MasterLoad:
     def _source(self, entity: Entity) -> TableSource:
         if entity.route == "shortcut_shortcut":
             return self.folder
+        if (entity.table or "").startswith(WEB_SCHEMES):
+            return PagedService(self.lake.spark, self.paging)
         return self.connections.get(entity.connection, self.folder)
 
     def _obstacle(self, entity: Entity) -> str | None:

@@ -5,14 +5,13 @@ what was stored.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsflow.jobs import gold, labels
-from claimsflow.jobs.dimensions import refresh_dimension, refresh_linked_dimension
+from claimsflow.jobs.bootstrap import build_silver, cleanse_source
+from claimsflow.jobs.dimensions import refresh_linked_dimension
 from claimsflow.jobs.history import History
-from claimsflow.jobs.silver_fills import SilverCounts, rebuild_silver
 from claimsflow.lakehouse import Lakehouse
 from claimsflow.operators.dedupe import drop_copies
 from claimsflow.plans import patients, star
@@ -20,31 +19,10 @@ from claimsflow.plans.labels import blend_by_code, blend_by_name
 from claimsflow.plans.layers import Layers
 from claimsflow.plans.measures import measure
 from claimsflow.schemas import DRUGS, PATIENT_HISTORY
-from claimsflow.session import run_together, small_frame
+from claimsflow.session import small_frame
 from claimsflow.sources.folder import SourceFolder
 
 
-def cleanse_source(lake: Lakehouse, source: SourceFolder) -> SilverCounts:
-    """Rebuild the clean and quarantine tables from a folder's raw claims."""
-    read = source.read
-    return rebuild_silver(lake, read("fills_raw"), read("drugs"), read("prescribers"))
-
-
-def build_silver(lake: Lakehouse, source: SourceFolder) -> None:
-    """Rebuild every silver table from a folder of source tables."""
-    history = History(lake, "patients", patients.PATIENT_TRACKING)
-    loads = [
-        partial(cleanse_source, lake, source),
-        partial(labels.load_labels, lake, source.read("label_pages")),
-        partial(history.rebuild, source.read("patient_snapshots")),
-        partial(refresh_linked_dimension, lake, source.location("drugs"), "ndc", "drugs"),
-        partial(refresh_dimension, lake, source, "prescribers", "prescriber_id"),
-        partial(refresh_dimension, lake, source, "pharmacies", "pharmacy_id"),
-        partial(refresh_dimension, lake, source, "health_plans", "plan_id"),
-    ]
-    run_together(lake.spark, loads)
-
-
 def raw_to_class_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take raw claims through silver and gold, and report the four measures by drug class."""
     lake, source = Lakehouse.scratch(spark), SourceFolder(spark, data_dir)

@@ -1,17 +1,18 @@
 """The clean and quarantined claims in silver: rebuilding them, merging into them, rechecking."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsflow.functions.dates import month_key
 from claimsflow.lakehouse import RECEIVED_TEXT, Lakehouse
-from claimsflow.operators.joins import anti_join, semi_join
+from claimsflow.operators.joins import anti_join, broadcast_if_small, key_bytes, semi_join
 from claimsflow.plans.fills import dedupe_fills, pick_survivors, screen_survivors
 from claimsflow.schemas import CLEAN_FILLS, RAW_FILLS
 from claimsflow.session import cut_and_measure
+from claimsflow.sources.rewrite import Rewrite, plan_rewrite
 from claimsflow.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -31,27 +32,18 @@ class Merge:
     """What one batch of raw claims does to silver, worked out but not yet written.
 
     The batch's claims are ``inserted`` (new), ``updated`` (a better version) or ``ignored`` (a copy
-    or an outdated version). ``contents`` holds all claims of the changed ``months`` afterwards.
+    or an outdated version). ``rewrite`` covers the changed months of both tables.
     """
 
-    table: Table
     inserted: int
     updated: int
     ignored: int
-    months: list[int]
-    contents: DataFrame
+    rewrite: Rewrite = field(repr=False)
 
     def apply(self) -> None:
-        """Rewrite the changed months of both tables in one commit."""
-        if self.months:
-            self.table.replace_partitions(self.contents, {"month_key": self.months})
-        log.info(
-            "Merged fills: %d inserted, %d updated, %d ignored, %d months rewritten",
-            self.inserted,
-            self.updated,
-            self.ignored,
-            len(self.months),
-        )
+        """Write the merge."""
+        self.rewrite.apply()
+        log.info("Merged fills into %d months: %s", len(self.rewrite.partitions), self)
 
 
 def rebuild_silver(
@@ -82,22 +74,24 @@ def plan_merge(lake: Lakehouse, raw: DataFrame, drugs: DataFrame, prescribers: D
     """
     if not lake.mergeable:
         raise ValueError("Merging into silver needs a lakehouse made with mergeable=True.")
-    table = lake.silver_fills
-    stored = table.read_or_empty()
-    winners = _contest(dedupe_fills(raw), stored)
+    winners = _contest(dedupe_fills(raw), lake.silver_fills)
     decided, found = cut_and_measure(
         _as_stored(lake, winners, drugs, prescribers),
         inserted="count_if(outcome = 'inserted')",
         updated="count_if(outcome = 'updated')",
         ignored="count_if(outcome = 'ignored')",
-        months="""array_distinct(flatten(
-            collect_set(IF(outcome = 'ignored', NULL, array_append(stored_months, month_key)))
-        ))""",
+        entered="collect_set(IF(outcome = 'ignored', NULL, month_key))",
+        left="flatten(collect_set(IF(outcome = 'updated', stored_months, NULL)))",
+        size=key_bytes("fill_id"),
     )
-    changed = decided.where("outcome != 'ignored'").drop("outcome", "stored_months")
-    neighbours = stored.where(F.col("month_key").isin(found["months"]))
-    kept = anti_join(neighbours, changed.select("fill_id"), match_nulls=True)
-    return Merge(table, contents=kept.unionByName(changed), **found)
+    replaced = decided.where("outcome = 'updated'").select("fill_id")
+    rewrite = plan_rewrite(
+        lake.silver_fills,
+        partitions={*found["entered"], *found["left"]},
+        removed_keys=broadcast_if_small(replaced, found["size"]),
+        added=decided.where("outcome != 'ignored'"),
+    )
+    return Merge(found["inserted"], found["updated"], found["ignored"], rewrite)
 
 
 def merge_into_silver(
@@ -116,10 +110,13 @@ def release_quarantine(lake: Lakehouse, prescribers: DataFrame) -> DataFrame:
     """
     quarantined = lake.silver_fills.read().where("status = 'quarantined'")
     known = prescribers.select("prescriber_id").distinct()
-    released, found = cut_and_measure(semi_join(quarantined, known), claims="count(*)")
+    released, found = cut_and_measure(
+        semi_join(quarantined, known), claims="count(*)", size=key_bytes("fill_id")
+    )
     if found["claims"]:
+        released_ids = broadcast_if_small(released.select("fill_id"), found["size"])
         clean_ids = lake.clean_fills.read_or_empty().select("fill_id")
-        added_before = semi_join(clean_ids, released.select("fill_id"), match_nulls=True)
+        added_before = semi_join(clean_ids, released_ids, match_nulls=True)
         to_add = anti_join(released, added_before, match_nulls=True)
         lake.clean_fills.append(to_add.drop("status", "quarantine_reason"))
         remaining = anti_join(quarantined, known)
@@ -128,12 +125,14 @@ def release_quarantine(lake: Lakehouse, prescribers: DataFrame) -> DataFrame:
     return released.selectExpr(*CLEAN_FILLS.names)
 
 
-def _contest(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def _contest(incoming: DataFrame, silver: Table) -> DataFrame:
     """The winning raw row of each incoming claim, with its ``outcome`` and ``stored_months``."""
+    if not silver.exists():
+        return incoming.selectExpr("*", "'inserted' AS outcome", "array() AS stored_months")
     raw_fields = [
         f"as_received.{name}" if name in RECEIVED_TEXT.names else name for name in RAW_FILLS.names
     ]
-    holders = semi_join(stored, incoming.select("fill_id"), match_nulls=True)
+    holders = semi_join(silver.read(), incoming.select("fill_id"), match_nulls=True)
     contenders = incoming.selectExpr("*", "int(NULL) AS stored_month").unionByName(
         holders.selectExpr(*raw_fields, "month_key AS stored_month")
     )

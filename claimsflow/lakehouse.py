@@ -113,6 +113,16 @@ class Lakehouse:
         """One typed row per claim with a missing or unknown prescriber."""
         return self._silver_part("quarantined", schemas.QUARANTINED_FILLS)
 
+    @property
+    def drugs(self) -> Table:
+        """The silver drug list, from which claims take their drug's name and attributes."""
+        return self.table("silver", "drugs", schemas.DRUGS)
+
+    @property
+    def prescribers(self) -> Table:
+        """The silver prescribers, against which claims are checked."""
+        return self.table("silver", "prescribers", schemas.PRESCRIBERS)
+
     @property
     def fact_fills(self) -> Table:
         """The gold fact, by month of the fill."""

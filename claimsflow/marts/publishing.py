@@ -1,0 +1,62 @@
+"""Computing a mart from the stored star, and storing it beside the star."""
+
+import inspect
+
+from claimsflow.jobs.gold import publish, star_table
+from claimsflow.lakehouse import Lakehouse
+from claimsflow.marts import adherence, claims, costs, drug_use, labels, networks, opioids
+from claimsflow.plans.labels import blend_by_code, blend_by_name
+from claimsflow.plans.patients import fills_as_of_patient, plan_change_history
+from claimsflow.sources.table import Table
+
+MARTS = {
+    mart.__name__: mart
+    for mart in (
+        adherence.adherence_days_covered,
+        adherence.refill_gaps,
+        adherence.therapy_episodes,
+        blend_by_code,
+        blend_by_name,
+        claims.claim_audit_sample,
+        claims.claim_lag_triangle,
+        claims.reject_rate,
+        costs.approx_cost_quantiles,
+        costs.generic_savings,
+        costs.member_month_cost,
+        costs.plan_cost_trend,
+        costs.top_drugs_by_payer,
+        drug_use.co_dispensed_classes,
+        drug_use.generic_rate_trend,
+        drug_use.patient_sketches,
+        fills_as_of_patient,
+        labels.fuzzy_label_match,
+        labels.label_reference_summary,
+        networks.opioid_network_groups,
+        networks.opioid_risk_propagation,
+        opioids.early_controlled_refills,
+        opioids.opioid_rolling_review,
+        opioids.opioid_sedative_overlap,
+        opioids.opioid_utilization_review,
+        opioids.prescriber_opioid_peers,
+        plan_change_history,
+    )
+}
+
+# The gold table that each parameter of a mart stands for.
+_INPUTS = {
+    "fact": "fact_fills",
+    "fills": "fact_fills",
+    "history": "dim_patient",
+    "prescribers": "dim_prescriber",
+    "plans": "dim_plan",
+    "drugs": "dim_drug",
+    "labels": "drug_labels",
+}
+
+
+def publish_mart(lake: Lakehouse, name: str, **options: object) -> Table:
+    """Replace the gold table ``name`` by that one of the ``MARTS``, which also gets ``options``."""
+    mart = MARTS[name]
+    wanted = inspect.signature(mart).parameters.keys() & _INPUTS.keys()
+    inputs = {parameter: star_table(lake, _INPUTS[parameter]).read() for parameter in wanted}
+    return publish(lake, name, mart(**inputs, **options))

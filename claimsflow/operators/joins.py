@@ -4,13 +4,13 @@ No join here forces a broadcast. Spark broadcasts the right side while its size
 session's threshold. Beyond it both sides are shuffled, and adaptive execution splits the partition
 of a hot key over many tasks.
 
-That split only happens when each side feeds the join from a shuffle of its own and nothing
-downstream relies on the join's partitioning. With plain equality this fails in the most common
-case, a right side that was just deduplicated or grouped by the key. The joins below compare keys
-null-safely instead, which gives them a partitioning that no neighbour shares.
+That split only happens when each side feeds the join from a shuffle of its own, and nothing
+downstream relies on the join's partitioning. A plain join loses it in the most common cases: a
+right side that was just deduplicated by the key, or a second join on the same key. So each join
+here also matches on a seeded hash of its keys, which gives it a partitioning all its own.
 """
 
-from collections.abc import Sequence
+import zlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +32,15 @@ def lookup(
     that a match must meet.
     """
     renamed = {key: f"_other_{key}" for key in keys}
-    if not match_nulls:
-        table = table.where(_all([f"{quoted(key)} IS NOT NULL" for key in keys]))
-    conditions = [f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items()]
-    if where:
-        conditions.append(where)
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(_all(conditions)), how)
+    ours, theirs = list(map(quoted, renamed)), list(map(quoted, renamed.values()))
+    seed = zlib.crc32(repr(table.columns).encode())
+    equals = "<=>" if match_nulls else "="
+    conditions = [
+        f"xxhash64({seed}, {', '.join(ours)}) = xxhash64({seed}, {', '.join(theirs)})",
+        *(f"{left} {equals} {right}" for left, right in zip(ours, theirs)),
+        f"({where or 'true'})",
+    ]
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*renamed.values())
 
 
@@ -51,5 +54,16 @@ def anti_join(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) -> Da
     return lookup(rows, keys, *keys.columns, how="left_anti", match_nulls=match_nulls)
 
 
-def _all(conditions: Sequence[str]) -> str:
-    return " AND ".join(f"({condition})" for condition in conditions)
+def key_bytes(key: str) -> str:
+    """A SQL aggregate that bounds the room which a key column takes in a join."""
+    return f"coalesce(sum(coalesce(octet_length(string({quoted(key)})), 0) + 32), 0)"
+
+
+def broadcast_if_small(keys: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark keys for broadcast if their ``key_bytes`` are within the session's threshold.
+
+    Spark doesn't know the size of rows whose lineage was cut, and would shuffle the large side of
+    a join before it found out.
+    """
+    threshold = keys.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return F.broadcast(keys) if measured_bytes <= threshold else keys

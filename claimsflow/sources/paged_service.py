@@ -20,6 +20,8 @@ from claimsflow.session import cut_lineage, small_frame
 # Takes an offset and a page size, and gives the HTTP status and the body.
 FetchPage = Callable[[int, int], tuple[int, str]]
 
+WEB_SCHEMES = ("http://", "https://")
+
 _ANSWERS = schema(page_skip=INT, http_status=INT, body=TEXT)
 
 
@@ -87,7 +89,7 @@ class PagedService:
 
     def has_table(self, name: str) -> bool:
         """Whether ``name`` is a web address. Whether it answers shows in the pull."""
-        return name.startswith(("http://", "https://"))
+        return name.startswith(WEB_SCHEMES)
 
     def columns(self, name: str) -> list[str]:
         """The columns of a pull."""

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsflow.functions.dates import utc_month
-from claimsflow.jobs.silver_fills import Merge, plan_merge
+from claimsflow.jobs.silver_fills import plan_merge
 from claimsflow.lakehouse import Lakehouse
 from claimsflow.plans.measures import measure
 from claimsflow.plans.star import build_fact
 from claimsflow.schemas import DAY, DOUBLE, LONG, MONEY_TOTAL, TEXT, schema
+from claimsflow.sources.rewrite import Rewrite
 from claimsflow.sources.table import Table
 from claimsflow.streaming.runner import for_each_batch
 
@@ -71,14 +72,14 @@ def _merge(
 ) -> None:
     merge = plan_merge(lake, raw, drugs, prescribers)
     # Measures go first: once silver has changed, a repeated batch can't tell which months it left.
-    if keep_measures and merge.months:
-        _measure_changed_months(lake, merge, drugs)
+    if keep_measures:
+        _remeasure(class_measures(lake), merge.rewrite, drugs).apply()
     merge.apply()
 
 
-def _measure_changed_months(lake: Lakehouse, merge: Merge, drugs: DataFrame) -> None:
-    """Measure again every month that a claim entered or left, which takes corrections back."""
-    fact = build_fact(merge.contents.where("status = 'clean'"), drugs)
+def _remeasure(measures: Table, silver: Rewrite, drugs: DataFrame) -> Rewrite:
+    """Measure again every month that a claim enters or leaves, which takes corrections back."""
+    fact = build_fact(silver.contents.where("status = 'clean'"), drugs)
     monthly = fact.withColumn("fill_month", utc_month("fill_date_parsed"))
     figures = measure(monthly, ["drug_class", "fill_month", "month_key"])
-    class_measures(lake).replace_partitions(figures, {"month_key": merge.months})
+    return Rewrite(measures, silver.partitions, figures)

@@ -1,6 +1,7 @@
 """Starting a stream with saved progress."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +11,9 @@ from claimsflow.session import setting
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = Lock()
+
 
 def stream_writer(rows: DataFrame, progress_folder: str, every: str | None) -> DataStreamWriter:
     """A writer that saves its progress, and runs at an interval or until it has caught up."""
@@ -37,5 +41,5 @@ def for_each_batch(
 
     spark = rows.sparkSession
     writer = stream_writer(rows, progress_folder, every).outputMode("update")
-    with setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ON_DISK)):
+    with _STARTING, setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ON_DISK)):
         return writer.foreachBatch(handle_adaptively).start()

@@ -13,6 +13,7 @@ from claimsflow.lakehouse import Lakehouse
 from claimsflow.operators.joins import anti_join
 from claimsflow.schemas import LONG, schema
 from claimsflow.session import cut_and_measure
+from claimsflow.sources.rewrite import upsert
 from claimsflow.sources.table import Table
 
 
@@ -59,7 +60,7 @@ class KeyedRows(_Sink):
     def upsert(self, lake: Lakehouse, rows: DataFrame, delete_if: str = "false") -> None:
         """Insert or replace ``rows``; those that meet ``delete_if`` are removed instead."""
         dated = rows.withColumn("month_key", month_key(self.dated_by))
-        self.table(lake).upsert(dated, self.key, delete_if=delete_if)
+        upsert(self.table(lake), dated, self.key, delete_if)
 
 
 @dataclass(frozen=True)
