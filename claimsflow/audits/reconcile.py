@@ -1,7 +1,7 @@
 """Do counts, money and types agree across the stored layers of the claims?"""
 
 import logging
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -71,9 +71,6 @@ def _equal(name: str, expected: int | Decimal, actual: int | Decimal) -> Check:
 
 def _as_stored(table: Table) -> DataFrame:
     """A table with the types in its files. A declared column that isn't there is an untyped null."""
-    if table.exists():
-        rows = replace(table, schema=None).read()
-    else:
-        rows = table.spark.range(0)
+    rows = table.read_as_stored() if table.exists() else table.spark.range(0)
     missing = set(table.schema.names) - set(rows.columns)
     return rows.selectExpr("*", *(f"NULL AS {name}" for name in missing))

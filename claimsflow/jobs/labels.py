@@ -19,7 +19,7 @@ LABEL_TABLE = "drug_labels"
 
 @dataclass(frozen=True)
 class IngestCounts:
-    """The pulls that were looked at, those that failed, and the labels of the others."""
+    """The pulls that were looked at, those that failed, and the labels now in bronze."""
 
     pulls: int
     failed_pulls: int
@@ -42,15 +42,20 @@ def ingest_labels(
     """Replace the bronze labels by those of the successful pulls in ``pages``.
 
     ``pages`` holds recorded answers, or fresh ones from ``sources.paged_service.pull_pages``. The
-    verdict on every pull goes to the control table ``NAME_pulls``.
+    verdict on every pull goes to the control table ``NAME_pulls``. If no pull succeeded, bronze
+    stays as it was, so an outage of the service doesn't erase the labels.
     """
     verdicts = judge_pulls(pages, paging)
     report = lake.table("control", f"{name}_pulls", verdicts.schema)
     pulls = report.overwrite(verdicts, replace_schema=True, tally={"failed": "NOT succeeded"})
-    if pulls["failed"]:
-        log.warning("%d of %d label pulls failed; see %s", pulls["failed"], pulls["rows"], report.path)
-    landed = bronze_labels(lake, name).overwrite(flatten_labels(pages, report.read(), paging))
-    return IngestCounts(pulls["rows"], pulls["failed"], landed["rows"])
+    total, failed = pulls["rows"], pulls["failed"]
+    if failed:
+        log.warning("%d of %d label pulls failed; see %s", failed, total, report.path)
+    bronze = bronze_labels(lake, name)
+    if failed == total and bronze.exists():
+        return IngestCounts(total, failed, bronze.read().count())
+    landed = bronze.overwrite(flatten_labels(pages, report.read(), paging))
+    return IngestCounts(total, failed, landed["rows"])
 
 
 def load_labels(

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -87,7 +88,15 @@ class MasterLoad:
     def run(self, config_path: str) -> list[EntityOutcome]:
         """Load all active entities side by side, then build gold unless one of them failed."""
         spark = self.lake.spark
-        loads = [partial(self.load, entity) for entity in read_entities(spark, config_path)]
+        entities = read_entities(spark, config_path)
+        # A table takes one writer at a time, and two control rows may name the same one.
+        turns = {entity.sink: Lock() for entity in entities}
+
+        def load_in_turn(entity: Entity) -> EntityOutcome:
+            with turns[entity.sink]:
+                return self.load(entity)
+
+        loads = [partial(load_in_turn, entity) for entity in entities]
         outcomes = run_together(spark, loads, self.entities_at_once)
         build_gold(self.lake)
         return outcomes

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -27,14 +26,13 @@ def retype_money(table: Table, columns: Sequence[str] = MONEY_COLUMNS) -> DataFr
 
     The report has one row per column and is measured on the stored table, before and after.
     """
-    table = replace(table, schema=None)
     counts = [f"count({quoted(column)})" for column in columns]
     sums = [f"sum({quoted(column)})" for column in columns]
 
-    before = table.read()
+    before = table.read_as_stored()
     present = before.selectExpr(*counts).first()
     _rewrite(table, cast_currency_columns(before, columns))
-    after = table.read()
+    after = table.read_as_stored()
     kept, totals = after.selectExpr(f"array({','.join(counts)})", f"array({','.join(sums)})").first()
 
     report = (

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from claimsflow.functions.dates import utc_month
 from claimsflow.functions.expressions import named
-from claimsflow.functions.text import normalized_name
 from claimsflow.marts.selections import dated, paid, with_payer
 from claimsflow.operators.dedupe import first_per_key, top_per_key
 from claimsflow.operators.history import END, START
@@ -47,7 +46,7 @@ def cheaper_generics(drugs: DataFrame) -> DataFrame:
     """Each brand drug that has a cheaper equivalent generic, the cheapest one, and both prices."""
     product = ["substance", "strength", "form"]
     priced = drugs.where("awp_unit_price > 0")
-    priced = priced.withColumn("substance", normalized_name("generic_name"))
+    priced = priced.withColumn("substance", F.lower(F.trim("generic_name")))
     cheapest = first_per_key(priced.where("is_generic"), product, ["awp_unit_price", "ndc"])
     return lookup(
         priced.where("NOT is_generic").selectExpr(

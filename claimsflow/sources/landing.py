@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimsflow.functions.dates import instant
 from claimsflow.schemas import FILE_ORIGIN, RAW_FILLS
 from claimsflow.sources import storage
-from claimsflow.sources.csv_files import CSV_READ_OPTIONS, read_csv
+from claimsflow.sources.csv_files import csv_read_options, read_csv
 
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
@@ -25,6 +25,7 @@ class LandingFolder:
 
     spark: SparkSession
     path: str
+    line_ending: str | None = None
 
     def listing(self, modified_after: datetime | None = None) -> DataFrame:
         """``drop_name``, ``modified_at`` and ``source_file`` of each file. None is opened."""
@@ -37,12 +38,12 @@ class LandingFolder:
     def read(self, source_files: Iterable[str]) -> DataFrame:
         """The claims in some listed files, as text, each with the file it came from."""
         paths = [unquote(file) for file in source_files]
-        return self._with_origin(read_csv(self.spark, paths, RAW_FILLS))
+        return self._with_origin(read_csv(self.spark, paths, RAW_FILLS, self.line_ending))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The claims of every file once, as it appears, whatever its modification time."""
-        reader = self.spark.readStream.schema(RAW_FILLS)
-        reader = reader.options(**CSV_READ_OPTIONS, **_CSV_FILES, maxFileAge=_ANY_AGE)
+        options = {**csv_read_options(self.line_ending), **_CSV_FILES, "maxFileAge": _ANY_AGE}
+        reader = self.spark.readStream.schema(RAW_FILLS).options(**options)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._with_origin(reader.csv(storage.literally(self.path)))

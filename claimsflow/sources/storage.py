@@ -17,11 +17,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def glob(spark: SparkSession, pattern: str, limit: int | None = None) -> list[str]:
-    """The paths that match a Hadoop glob pattern, or the first ``limit`` of them."""
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob pattern."""
     file_system, location = _resolve(spark, pattern)
-    matches = file_system.globStatus(location) or []
-    return [matches[index].getPath().toString() for index in range(len(matches))[:limit]]
+    matches = file_system.globStatus(location)
+    if not matches:
+        return []
+    # Fetched as one text, because each call into the JVM is slow.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return sequence.mkString("\0").split("\0")
 
 
 def literally(path: str) -> str:

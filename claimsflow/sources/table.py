@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from claimsflow import schemas
 from claimsflow.functions.expressions import named
 from claimsflow.session import small_frame
 from claimsflow.sources import storage
@@ -42,7 +43,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a write has been committed here. A single Parquet file counts too."""
-        return bool(self._first_entry(self.path)) or storage.is_file(self.spark, self.path)
+        return bool(self._entries()) or storage.is_file(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The rows stored now. Raises if the table is missing."""
@@ -54,8 +55,13 @@ class Table:
         return self.read() if self.exists() else small_frame(self.spark, [], self.schema)
 
     def stored_schema(self) -> StructType:
-        """The schema found in the files, whatever was declared."""
-        return replace(self, schema=None).read().schema
+        """The schema found in the files, whatever was declared. Partition columns count as text."""
+        found = replace(self, schema=None).read().drop(*self.partition_by).schema
+        return schemas.schema(found, schemas.all_text(*self.partition_by))
+
+    def read_as_stored(self) -> DataFrame:
+        """The rows with their ``stored_schema``."""
+        return replace(self, schema=self.stored_schema()).read()
 
     def append(self, rows: DataFrame) -> dict[str, int]:
         """Add rows, creating the table if it is missing."""
@@ -94,12 +100,13 @@ class Table:
 
         ``scope`` lists values for some partition columns; the others may have any value.
         """
-        old_files = self._one_file_per_partition(scope)
+        choices = {column: "{" + ",".join(map(str, scope[column])) + "}" for column in scope}
+        folders = [f"{column}={choices.get(column, '*')}" for column in self.partition_by]
+        old_files = self._entries(*folders)
         counts = self._write(rows, "overwrite", tally)
-        # Spark leaves a partition alone if no row goes to it. An old file shows where it did.
-        for file in old_files:
-            if storage.exists(self.spark, file):
-                self._write_no_rows(rows, file.rpartition("/")[0])
+        # Spark leaves a partition alone if no row goes to it. The old files show where it did.
+        for folder in {file.rpartition("/")[0] for file in old_files & self._entries(*folders)}:
+            self._write_no_rows(rows, folder)
         return counts
 
     def _write(
@@ -122,14 +129,10 @@ class Table:
     def _write_no_rows(self, like: DataFrame, folder: str) -> None:
         like.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
 
-    def _one_file_per_partition(self, scope: Mapping[str, Collection[int | str]]) -> list[str]:
-        choices = {column: "{" + ",".join(map(str, scope[column])) + "}" for column in scope}
-        levels = [f"{column}={choices.get(column, '*')}" for column in self.partition_by]
-        folders = storage.glob(self.spark, "/".join([storage.literally(self.path), *levels]))
-        return [file for folder in folders for file in self._first_entry(folder)]
-
-    def _first_entry(self, folder: str) -> list[str]:
-        return storage.glob(self.spark, f"{storage.literally(folder)}/{_VISIBLE}", limit=1)
+    def _entries(self, *folders: str) -> set[str]:
+        """What readers see in the subfolders that match some glob patterns, one per level."""
+        pattern = "/".join([storage.literally(self.path), *folders, _VISIBLE])
+        return set(storage.glob(self.spark, pattern))
 
     def _require_schema(self, rows: DataFrame, expected: StructType) -> None:
         wanted, given = self._column_types(expected), self._column_types(rows.schema)

@@ -43,6 +43,19 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def table_of(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    return small_frame(spark, (dict(zip(schema.names, row)) for row in rows), schema)
+
+
+def raw_of(spark: SparkSession, *claims: dict) -> DataFrame:
+    return small_frame(spark, claims, RAW_FILLS)
+
+
+def files_in(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def claim(fill_id: str, **fields: str | None) -> dict:
     """A sound raw claim, apart from ``fields``."""
     sound = {
@@ -103,10 +116,10 @@ def write_sources(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def write_csv(path: Path, rows: Iterable[dict], schema: StructType) -> str:
+def write_csv(path: Path, rows: Iterable[dict], schema: StructType, ending: str = "\r\n") -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", newline="", encoding="utf-8") as file:
-        writer = csv.DictWriter(file, schema.names, extrasaction="ignore")
+        writer = csv.DictWriter(file, schema.names, extrasaction="ignore", lineterminator=ending)
         writer.writeheader()
         writer.writerows(rows)
     return str(path)

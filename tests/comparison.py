@@ -2,11 +2,13 @@
 
 import json
 import math
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimsflow.schemas import SOURCE_TABLES
 
@@ -22,8 +24,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """All rows as dictionaries, with timestamps as UTC wall times."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return [{name: _plain(name, value) for name, value in row.items()} for row in table.to_pylist()]
+    return [{name: _plain(name, row[name]) for name in row} for row in _arrow(rows).to_pylist()]
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
@@ -31,16 +32,30 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(rows)), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Fail unless both have the same columns, types and rows, in any order of the rows."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = _arrow(actual), _arrow(expected)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(tuples(actual), tuples(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
+def run_all(
+    spark: SparkSession, queries: Mapping[str, Callable], data_dir: str
+) -> dict[str, Future]:
+    """Run queries side by side, as on small tables they mostly wait. Gives each one's outcome."""
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), query)
+            for name, query in queries.items()
+        }
+
+
+def _arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -4,13 +4,15 @@ import pytest
 
 from claimsflow.lakehouse import Lakehouse
 from claimsflow.session import build_session
+from claimsflow.sources.folder import SourceFolder
 from tests.awkward_data import awkward_tables
-from tests.builders import write_sources
+from tests.builders import DRUG_ROWS, PRESCRIBER_ROWS, write_sources
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC on purpose: no result may depend on the session's zone.
@@ -36,6 +38,24 @@ def empty_dir(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def lookups(spark, tmp_path_factory):
+    """The small drug and prescriber tables that the claims of ``builders.claim`` refer to."""
+    folder = tmp_path_factory.mktemp("lookups")
+    source = SourceFolder(spark, write_sources(folder, drugs=DRUG_ROWS, prescribers=PRESCRIBER_ROWS))
+    return source.table("drugs"), source.table("prescribers")
+
+
+@pytest.fixture(scope="session")
+def drugs(lookups):
+    return lookups[0].read()
+
+
+@pytest.fixture(scope="session")
+def prescribers(lookups):
+    return lookups[1].read()
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lakehouse(spark, str(tmp_path / "lake"))
