@@ -29,7 +29,9 @@ def missed_drop_audit(drops: DataFrame, raw: DataFrame) -> DataFrame:
         .withColumn("is_lost", is_lost)
         .groupBy("drop_name")
         .agg(
-            *named(raw_rows="sum(copies)", distinct_fills="count(*)", lost_fills="count_if(is_lost)")
+            *named(
+                raw_rows="sum(copies)", distinct_fills="count(*)", lost_fills="count_if(is_lost)"
+            )
         )
     )
     return lookup(verdicts, sizes, "drop_name").fillna(0)

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsflow.audits import events, loads, raw_claims, reconcile
+from claimsflow.audits import dimensions, events, loads, raw_claims, reconcile
 from claimsflow.jobs import gold
 from claimsflow.jobs.bootstrap import cleanse_source, import_claims
 from claimsflow.lakehouse import Lakehouse
@@ -47,6 +47,27 @@ def resubmitted_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_claims.resubmitted_claims(SourceFolder(spark, data_dir).read("fills_raw"))
 
 
+def claim_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each correction of a claim, with the fields and the money that it changed."""
+    return raw_claims.claim_corrections(SourceFolder(spark, data_dir).read("fills_raw"))
+
+
+def fill_date_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes in which each feed writes dates, and which of them can't be read."""
+    return raw_claims.fill_date_spellings(SourceFolder(spark, data_dir).read("fills_raw"))
+
+
+def drug_list_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drug codes that are listed with different values, and the fills that depend on them."""
+    layers = Layers(spark, data_dir)
+    return dimensions.dimension_conflicts(layers.source.read("drugs"), "ndc", layers.fills)
+
+
+def masking_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many patients of each snapshot can still be singled out after masking."""
+    return dimensions.masking_exposure(SourceFolder(spark, data_dir).read("patient_snapshots"))
+
+
 def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, unknown and repeated keys between the claims and each dimension."""
     read = SourceFolder(spark, data_dir).read

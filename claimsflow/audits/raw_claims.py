@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from claimsflow.functions import parsing
 from claimsflow.functions.expressions import named
+from claimsflow.operators.dedupe import ascending, first_per_key
 from claimsflow.operators.joins import lookup, semi_join
+from claimsflow.operators.sequence import with_previous
 from claimsflow.plans.fills import blank_to_null, pick_survivors, with_quarantine_reason
 from claimsflow.schemas import MONEY_COLUMNS, RAW_FILLS
 from claimsflow.session import cut_lineage, small_frame
@@ -37,13 +39,54 @@ def raw_fault_profile(raw: DataFrame, prescribers: DataFrame) -> DataFrame:
     )
 
 
+def fill_date_spellings(raw: DataFrame) -> DataFrame:
+    """The shapes in which each feed writes its dates, and how many of each can't be read.
+
+    A shape has ``9`` for each digit and ``a`` for each letter. One that is frequent and wholly
+    unreadable is a new format that ``FILL_DATE_FORMATS`` should learn.
+    """
+    shape = "regexp_replace(regexp_replace(fill_date, '[0-9]', '9'), '[A-Za-z]', 'a')"
+    return (
+        blank_to_null(raw)
+        .withColumn("parsed", parsing.parse_fill_date("fill_date"))
+        .groupBy(*named(source_system="_source_system", shape=shape))
+        .agg(
+            *named(
+                raw_rows="count(*)",
+                unreadable="count_if(parsed IS NULL)",
+                unreadable_example="min(fill_date) FILTER (WHERE parsed IS NULL)",
+            )
+        )
+    )
+
+
+def claim_corrections(raw: DataFrame) -> DataFrame:
+    """Each time a feed sent a claim again with other values: the fields changed, and the money.
+
+    Versions follow each other by ingest time, and the one that counts for each time is chosen as in
+    cleansing. So a claim's changes add up to the way from its first version to its survivor.
+    """
+    fields = [name for name in RAW_FILLS.names if name not in ("fill_id", "_ingested_at")]
+    timed = _repeated_claims(raw).withColumn("corrected_at", parsing.parse_iso_time("_ingested_at"))
+    versions = first_per_key(timed, ["fill_id", "corrected_at"], ascending(fields))
+    changed = ", ".join(f"IF({name} <=> previous.{name}, NULL, '{name}')" for name in fields)
+    return (
+        with_previous(versions, ["fill_id"], ["corrected_at"], [*fields, "paid"])
+        .where("previous IS NOT NULL")
+        .selectExpr(
+            "fill_id",
+            "corrected_at",
+            "previous.corrected_at AS previous_at",
+            f"concat_ws(', ', {changed}) AS changed_fields",
+            "cast(coalesce(paid, 0) - coalesce(previous.paid, 0) AS decimal(20, 2)) AS paid_change",
+        )
+        .where("changed_fields != ''")
+    )
+
+
 def resubmitted_claims(raw: DataFrame) -> DataFrame:
     """The claims that came more than once: how their copies differ, and the money they repeat."""
-    rows = blank_to_null(raw, keep=["drop_name"])
-    rows = rows.withColumn("paid", parsing.parse_money("plan_paid_amount"))
-    # Few claims repeat. Finding them by id alone spares all the others the wide comparison.
-    repeated = rows.groupBy("fill_id").count().where("count > 1").select("fill_id")
-    copies = cut_lineage(semi_join(rows, repeated, match_nulls=True))
+    copies = _repeated_claims(raw)
     totals = copies.groupBy("fill_id").agg(
         *named(
             raw_rows="count(*)",
@@ -95,3 +138,14 @@ def star_key_audit(fills: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
             )
         )
     )
+
+
+def _repeated_claims(raw: DataFrame) -> DataFrame:
+    """The rows of claims that have several, with the plan's payment as ``paid``.
+
+    Few claims repeat. Finding them by id alone spares all the others the comparison of fields.
+    """
+    rows = blank_to_null(raw, keep=["drop_name"])
+    repeated = rows.groupBy("fill_id").count().where("count > 1").select("fill_id")
+    copies = semi_join(rows, repeated, match_nulls=True)
+    return cut_lineage(copies.withColumn("paid", parsing.parse_money("plan_paid_amount")))

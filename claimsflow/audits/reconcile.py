@@ -70,7 +70,7 @@ def _equal(name: str, expected: int | Decimal, actual: int | Decimal) -> Check:
 
 
 def _as_stored(table: Table) -> DataFrame:
-    """A table with the types in its files. A declared column that isn't there is an untyped null."""
+    """A table with the types in its files. A declared column that is missing is an untyped null."""
     rows = table.read_as_stored() if table.exists() else table.spark.range(0)
     missing = set(table.schema.names) - set(rows.columns)
     return rows.selectExpr("*", *(f"NULL AS {name}" for name in missing))

@@ -69,7 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     add("list", _list)
     add("query", _query, "query", "--data", "--output")
     add("bootstrap", _bootstrap, *lake, "--data")
-    add("load-entities", _load_entities, *lake, "--config", "--data", "--databases", "--max-records")
+    sources = ("--config", "--data", "--databases", "--max-records")
+    add("load-entities", _load_entities, *lake, *sources)
     add("load-fills", _load_fills, *lake, "--landing")
     add("release-quarantine", _release_quarantine, *lake)
     add("build-gold", _build_gold, *lake)
@@ -116,7 +117,8 @@ def _load_entities(options: argparse.Namespace) -> None:
         name: Database(_spark(), settings.pop("url"), settings) for name, settings in listed.items()
     }
     folder, paging = SourceFolder(_spark(), options.data), Paging(max_records=options.max_records)
-    for outcome in MasterLoad(_lake(options), folder, connections, paging=paging).run(options.config):
+    master = MasterLoad(_lake(options), folder, connections, paging=paging)
+    for outcome in master.run(options.config):
         print(outcome)
 
 

@@ -14,7 +14,7 @@ from claimsflow.sources.folder import SourceFolder
 
 
 def import_claims(lake: Lakehouse, source: SourceFolder) -> int:
-    """Store a folder's raw claims in bronze, in place of an earlier import. Returns their number."""
+    """Store a folder's raw claims in bronze, in place of an earlier import, and count them."""
     imported = source.read("fills_raw").selectExpr(
         "*",
         "_metadata.file_modification_time AS modified_at",
@@ -47,5 +47,6 @@ def build_silver(lake: Lakehouse, source: SourceFolder) -> None:
 
 def build_lakehouse(lake: Lakehouse, source: SourceFolder) -> None:
     """Fill all three layers, so that the incremental loads can carry on from there."""
-    run_together(lake.spark, [partial(step, lake, source) for step in (build_silver, import_claims)])
+    steps = [partial(step, lake, source) for step in (build_silver, import_claims)]
+    run_together(lake.spark, steps)
     build_gold(lake)

@@ -4,7 +4,6 @@ import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimsflow import schemas
 from claimsflow.functions.dates import month_key
@@ -91,7 +90,9 @@ def describe_gold(lake: Lakehouse) -> DataFrame:
         star_table(lake, name)
         .read()
         .selectExpr(
-            f"'{name}' AS table_name", "count(*) AS row_count", f"count(DISTINCT {key}) AS key_count"
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            f"count(DISTINCT {key}) AS key_count",
         )
         for name, (key, _) in STAR_TABLES.items()
     )

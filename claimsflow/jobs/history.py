@@ -124,7 +124,8 @@ class History:
         version = F.col("version")
         expected = F.struct(*(version[column].alias(column) for column in tracked))
         agrees = (version[START] <= F.col(time)) & expected.eqNullSafe(F.struct(*tracked))
-        compared = versions.join_as_of(late.select(key, time, *tracked).distinct(), stored, key, time)
+        observed = late.select(key, time, *tracked).distinct()
+        compared = versions.join_as_of(observed, stored, key, time)
         return compared.where(~agrees.eqNullSafe(True)).select(key).distinct()
 
     def _store(self, history: DataFrame) -> int:

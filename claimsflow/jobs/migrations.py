@@ -33,7 +33,8 @@ def retype_money(table: Table, columns: Sequence[str] = MONEY_COLUMNS) -> DataFr
     present = before.selectExpr(*counts).first()
     _rewrite(table, cast_currency_columns(before, columns))
     after = table.read_as_stored()
-    kept, totals = after.selectExpr(f"array({','.join(counts)})", f"array({','.join(sums)})").first()
+    measured = after.selectExpr(*counts, *sums).first()
+    kept, totals = measured[: len(columns)], measured[len(columns) :]
 
     report = (
         {

@@ -142,4 +142,5 @@ class Lakehouse:
         parent = self.silver_fills
         if self.mergeable:
             declared = schema(declared, _MERGE_COLUMNS)
-        return Table(self.spark, f"{parent.path}/status={status}", declared, parent.partition_by[1:])
+        folder = f"{parent.path}/status={status}"
+        return Table(self.spark, folder, declared, parent.partition_by[1:], parent.rebalance)

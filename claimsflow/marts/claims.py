@@ -1,12 +1,13 @@
-"""The claims operation itself: rejections, reporting delays and audit samples."""
+"""The claims operation itself: rejections, delays, billing errors and audit samples."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsflow.functions.dates import utc_month
 from claimsflow.functions.expressions import named
-from claimsflow.marts.selections import paid
+from claimsflow.marts.selections import dispensed, paid
 from claimsflow.operators.dedupe import top_per_key
+from claimsflow.operators.history import join_as_of
 from claimsflow.operators.joins import lookup
 
 
@@ -38,6 +39,48 @@ def claim_lag_triangle(fills: DataFrame) -> DataFrame:
     return cells.withColumn("complete_share", F.expr(share))
 
 
+def duplicate_billing(fills: DataFrame) -> DataFrame:
+    """The same drug paid for one patient several times on one day, under different claim ids.
+
+    Deduplication goes by the id and can't see these. ``excess_paid`` is what the plans paid beyond
+    the dearest of the claims.
+    """
+    excess = "cast(sum(plan_paid_amount) - max(plan_paid_amount) AS decimal(20, 2))"
+    return (
+        dispensed(fills)
+        .where("ndc IS NOT NULL")
+        .groupBy("patient_id", "ndc", "fill_day")
+        .agg(
+            *named(
+                paid_claims="count(*)",
+                first_fill_id="min(fill_id)",
+                last_fill_id="max(fill_id)",
+                several_pharmacies="(min(pharmacy_id) != max(pharmacy_id)) IS TRUE",
+                excess_paid=excess,
+            )
+        )
+        .where("paid_claims > 1")
+    )
+
+
+def coverage_mismatches(fills: DataFrame, history: DataFrame) -> DataFrame:
+    """Per billed plan and year, the paid claims of patients who were then on another plan."""
+    claims = dispensed(fills).where("plan_id IS NOT NULL")
+    elsewhere = "version.plan_id != plan_id"
+    return (
+        join_as_of(claims, history, "patient_id", "fill_date_parsed")
+        .groupBy("plan_id", *named(year="year(fill_day)"))
+        .agg(
+            *named(
+                paid_claims="count(*)",
+                unknown_coverage="count_if(version.plan_id IS NULL)",
+                on_other_plan=f"count_if({elsewhere})",
+                paid_for_other_plans=f"sum(plan_paid_amount) FILTER (WHERE {elsewhere})",
+            )
+        )
+    )
+
+
 def claim_audit_sample(fills: DataFrame, per_pharmacy: int = 20, seed: int = 0) -> DataFrame:
     """A random sample of each pharmacy's paid claims, with the number that each one stands for.
 

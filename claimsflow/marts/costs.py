@@ -42,6 +42,49 @@ def top_drugs_by_payer(
     )
 
 
+def spend_change_causes(fact: DataFrame) -> DataFrame:
+    """Each class's change in plan spend since the year before, split into three causes.
+
+    ``volume_effect`` is more or fewer fills at last year's average cost. ``price_effect`` is the
+    same drugs costing more or less per fill. ``mix_effect`` is the rest: a shift to other drugs.
+    A class needs paid fills in both years to get a row.
+    """
+    drug_years = (
+        dated(paid(fact))
+        .where("plan_paid_amount IS NOT NULL")
+        .groupBy("drug_class", "ndc", *named(year="year(fill_day)"))
+        .agg(*named(**_PAID_TOTALS))
+    )
+    of_drug = "OVER (PARTITION BY drug_class, ndc ORDER BY year)"
+    old_price = f"IF(lag(year) {of_drug} = year - 1, lag(price) {of_drug}, NULL)"
+    class_years = (
+        drug_years.withColumn("price", F.expr("double(plan_paid) / paid_fills"))
+        .withColumn("repriced", F.expr(f"paid_fills * (price - {old_price})"))
+        .groupBy("drug_class", "year")
+        .agg(
+            *named(
+                fills="sum(paid_fills)",
+                plan_paid="cast(sum(plan_paid) AS decimal(20, 2))",
+                price_effect="coalesce(sum(repriced), 0)",
+            )
+        )
+    )
+    before = "lag(struct(year, fills, plan_paid)) OVER (PARTITION BY drug_class ORDER BY year)"
+    return (
+        class_years.withColumn("before", F.expr(before))
+        .where("before.year = year - 1")
+        .selectExpr(
+            "drug_class",
+            "year",
+            "plan_paid",
+            "cast(plan_paid - before.plan_paid AS decimal(20, 2)) AS spend_change",
+            "(fills - before.fills) * double(before.plan_paid) / before.fills AS volume_effect",
+            "price_effect",
+        )
+        .withColumn("mix_effect", F.expr("spend_change - volume_effect - price_effect"))
+    )
+
+
 def cheaper_generics(drugs: DataFrame) -> DataFrame:
     """Each brand drug that has a cheaper equivalent generic, the cheapest one, and both prices."""
     product = ["substance", "strength", "form"]

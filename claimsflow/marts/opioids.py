@@ -27,7 +27,9 @@ class ProviderLimits:
 
     def reached(self) -> Column:
         """Whether ``prescriber_count`` or ``pharmacy_count`` is at its limit."""
-        return F.expr(f"prescriber_count >= {self.prescribers} OR pharmacy_count >= {self.pharmacies}")
+        return F.expr(
+            f"prescriber_count >= {self.prescribers} OR pharmacy_count >= {self.pharmacies}"
+        )
 
 
 def opioid_utilization_review(

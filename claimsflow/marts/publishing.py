@@ -19,11 +19,14 @@ MARTS = {
         blend_by_name,
         claims.claim_audit_sample,
         claims.claim_lag_triangle,
+        claims.coverage_mismatches,
+        claims.duplicate_billing,
         claims.reject_rate,
         costs.approx_cost_quantiles,
         costs.generic_savings,
         costs.member_month_cost,
         costs.plan_cost_trend,
+        costs.spend_change_causes,
         costs.top_drugs_by_payer,
         drug_use.co_dispensed_classes,
         drug_use.generic_rate_trend,

@@ -72,6 +72,11 @@ def top_drugs_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.top_drugs_by_payer(layers.fills, layers.plans, layers.drugs)
 
 
+def spend_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drug class's yearly change in spend, split into volume, price and mix."""
+    return costs.spend_change_causes(Layers(spark, data_dir).fact)
+
+
 def generic_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each plan would save if brand fills had used the cheapest equivalent generic."""
     layers = Layers(spark, data_dir)
@@ -99,6 +104,17 @@ def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims.claim_lag_triangle(Layers(spark, data_dir).fills)
 
 
+def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drugs paid more than once for one patient on one day, under different claim ids."""
+    return claims.duplicate_billing(Layers(spark, data_dir).fills)
+
+
+def coverage_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each plan paid per year for patients who were on another plan at the time."""
+    layers = Layers(spark, data_dir)
+    return claims.coverage_mismatches(layers.fills, layers.history)
+
+
 def claim_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of twenty paid claims from every pharmacy."""
     return claims.claim_audit_sample(Layers(spark, data_dir).fills)

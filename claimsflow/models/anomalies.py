@@ -76,7 +76,8 @@ def claim_anomaly_scores(
 
 def _with_amount_scores(claims: DataFrame) -> DataFrame:
     quartiles = ", ".join(
-        f"approx_percentile({amount}, array(0.25, 0.5, 0.75), 1000) AS {amount}" for amount in _AMOUNTS
+        f"approx_percentile({amount}, array(0.25, 0.5, 0.75), 1000) AS {amount}"
+        for amount in _AMOUNTS
     )
     by_class = claims.groupBy("drug_class").agg(*named(in_class=f"struct({quartiles})"))
     by_drug = claims.groupBy("ndc").agg(
@@ -87,7 +88,8 @@ def _with_amount_scores(claims: DataFrame) -> DataFrame:
     scores = {}
     for amount, min_spread in _MIN_SPREAD.items():
         low, middle, high = (f"coalesce(in_drug, in_class).{amount}[{i}]" for i in range(3))
-        distance = f"({amount} - {middle}) / greatest(({high} - {low}) / {_NORMAL_IQR}, {min_spread})"
+        spread = f"greatest(({high} - {low}) / {_NORMAL_IQR}, {min_spread})"
+        distance = f"({amount} - {middle}) / {spread}"
         # Student's t with four degrees of freedom.
         scores[f"{amount}_score"] = F.expr(f"coalesce(2.5 * log1p(pow({distance}, 2) / 4), 0)")
     return compared.withColumns(scores)

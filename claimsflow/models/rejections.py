@@ -20,7 +20,7 @@ TRAITS = {
 
 
 def reject_risk(fact: DataFrame, learn_before: date) -> DataFrame:
-    """Each fill from ``learn_before`` on, with whether it was ``rejected`` and the ``risk`` of it."""
+    """Each fill from ``learn_before`` on: whether it was ``rejected``, and the ``risk`` of that."""
     claims = cut_lineage(
         with_traits(dated(fact), TRAITS).selectExpr(
             "fill_id",

@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
             *named(lowest="least(min(root), node)", degree="count(*)")
         )
         # In a finished star, a node that has a smaller neighbour has no other.
-        summary, found = cut_and_measure(summary, unsettled="count_if(lowest < node AND degree > 1)")
+        unsettled = "count_if(lowest < node AND degree > 1)"
+        summary, found = cut_and_measure(summary, unsettled=unsettled)
         if not found["unsettled"]:
             return edges
         edges = cut_lineage(_small_star(_large_star(edges, summary)))

@@ -48,7 +48,7 @@ def _scan(
     value: str | Column,
     aggregate: Callable[[str | Column], Column],
 ) -> DataFrame:
-    """Aggregate earlier rows of the same block (``_in_block``) and of earlier ones (``_carried``)."""
+    """Aggregate the earlier rows of this block into ``_in_block``, of others into ``_carried``."""
     # Range bounds come from a sample, so the blocks are stored before two branches read them.
     blocks = cut_lineage(
         rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())

@@ -14,7 +14,7 @@ ARRIVAL_ORDER = ("enqueued_at", "message_id")
 
 
 def parse_bodies(rows: DataFrame, column: str = "body") -> DataFrame:
-    """Add the six event fields and ``is_event``, which is false unless the body is a JSON object."""
+    """Add the six event fields and ``is_event``, which says that the body is a JSON object."""
     parsed = with_json_object(rows, column, all_text(*EVENTS.names), "_event")
     return (
         parsed.selectExpr("*", "_event.*", "_event IS NOT NULL AS is_event")
@@ -41,7 +41,7 @@ def decisions(events: DataFrame) -> DataFrame:
 
 
 def latest_decisions(decided: DataFrame) -> DataFrame:
-    """Per claim: the latest status by event time, the attempts and the time of the first refusal."""
+    """Per claim: the latest status by event time, the attempts, and when it was first rejected."""
     return decided.groupBy("fill_id").agg(
         *named(
             status="max(struct(event_timestamp, message_id, status)).status",

@@ -13,7 +13,7 @@ from claimsflow.schemas import CLEAN_FILLS, MONEY_COLUMNS, QUARANTINED_FILLS, RA
 
 
 def blank_to_null(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The claim fields with empty text as null, as a CSV reader has it, and the ``keep`` columns."""
+    """The claim fields with empty text as null, as in CSV, followed by the ``keep`` columns."""
     fields = (f"IF({name} = '', NULL, {name}) AS {name}" for name in RAW_FILLS.names)
     return raw.selectExpr(*fields, *keep)
 

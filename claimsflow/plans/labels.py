@@ -74,7 +74,7 @@ def flatten_labels(pages: DataFrame, pulls: DataFrame, paging: Paging = Paging()
     distinct = drop_copies(pages, "pull_id", "page_skip")
     read = lookup(distinct, reach, "pull_id", how="inner", where=on_the_way)
     records = _with_page(read, TEXT).selectExpr(
-        "pull_id", "page_skip", "_ingested_at", "posexplode(page.results) AS (page_index, _raw_json)"
+        "*", "posexplode(page.results) AS (page_index, _raw_json)"
     )
     if paging.max_records is not None:
         records = records.where(f"page_skip + page_index < {paging.max_records}")

@@ -45,10 +45,12 @@ def raise_opioid_alerts(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrivals = drops.read().selectExpr("drop_name", "arrived_at AS seen_at")
-        arrived = lookup(blank_to_null(batch, keep=["drop_name"]), arrivals, "drop_name", how="inner")
+        rows = blank_to_null(batch, keep=["drop_name"])
+        arrived = lookup(rows, arrivals, "drop_name", how="inner")
         sightings = _provider_sightings(arrived, drugs.read(), prescribers.read())
         alerted = OPIOID_ALERTS.read(lake).select("patient_id", "alerted_at")
-        wanted = lookup(sightings, alerted, "patient_id").where("(seen_at > alerted_at) IS NOT TRUE")
+        compared = lookup(sightings, alerted, "patient_id")
+        wanted = compared.where("alerted_at IS NULL OR seen_at <= alerted_at")
         touched = SIGHTINGS.add(lake, wanted, batch_id).select("patient_id").distinct()
         OPIOID_ALERTS.upsert(lake, _first_alerts(semi_join(SIGHTINGS.read(lake), touched), limits))
 
@@ -71,13 +73,14 @@ def _first_seen(sightings: DataFrame) -> DataFrame:
 
 
 def _first_alerts(sightings: DataFrame, limits: ProviderLimits) -> DataFrame:
-    """Per patient, the first arrival at which a limit is reached; a window has a row per arrival."""
+    """Per patient, the first arrival that reaches a limit. A window has one row per arrival."""
     gains = (
         _first_seen(sightings)
         .groupBy("patient_id", "seen_at")
         .agg(
             *named(
-                prescribers="count_if(kind = 'prescriber')", pharmacies="count_if(kind = 'pharmacy')"
+                prescribers="count_if(kind = 'prescriber')",
+                pharmacies="count_if(kind = 'pharmacy')",
             )
         )
     )

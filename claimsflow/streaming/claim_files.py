@@ -49,7 +49,8 @@ def load_fill_drops(
     def store(batch: DataFrame, batch_id: int) -> None:
         load_id = f"batch-{batch_id}"
         bronze = lake.bronze_fills
-        bronze.replace_partitions(batch.withColumn("load_id", F.lit(load_id)), {"load_id": [load_id]})
+        stamped = batch.withColumn("load_id", F.lit(load_id))
+        bronze.replace_partitions(stamped, {"load_id": [load_id]})
         landed = bronze.read_or_empty().where(F.col("load_id") == load_id)
         _merge(lake, landed, drugs.read(), prescribers.read(), keep_measures)
 

@@ -69,7 +69,7 @@ def track_unclaimed_approvals(
 ) -> StreamingQuery:
     """Keep the approvals that no raw claim has answered in time in ``UNCLAIMED_APPROVALS``.
 
-    A watermarked outer join would drop whichever side comes very late, and never judge the newest
+    A watermarked outer join would drop whichever side comes very late, and never report the newest
     approvals. Here an approval is listed at once and taken off when its answer turns up.
     """
     wait = wait_hours * 3600

@@ -74,7 +74,8 @@ class _Dice(Random):
         return self.mostly(f"{prefix}{self.randrange(count)}", [None, "", f"{prefix}1 ", "unknown"])
 
     def moment(self, days=150):
-        return utc("2024-10-20") + timedelta(days=self.randrange(days), hours=self.choice([0, 2, 23]))
+        offset = timedelta(days=self.randrange(days), hours=self.choice([0, 2, 23]))
+        return utc("2024-10-20") + offset
 
     def iso_time(self, days):
         return self.mostly(f"{self.moment(days):%Y-%m-%dT%H:%M:%S}", ODD_DATES)

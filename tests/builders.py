@@ -76,6 +76,7 @@ def claim(fill_id: str, **fields: str | None) -> dict:
 def fact_of(spark: SparkSession, fills: Iterable[dict]) -> DataFrame:
     """A gold fact of paid statin fills, apart from what each one says. ``day`` is its date."""
     usual = {
+        "day": "2025-03-07",
         "patient_id": "P1",
         "prescriber_id": "DR1",
         "pharmacy_id": "PH1",
@@ -85,7 +86,7 @@ def fact_of(spark: SparkSession, fills: Iterable[dict]) -> DataFrame:
         "plan_paid_amount": Decimal(10),
     }
     rows = (
-        usual | {"fill_id": f"F{n:06}", "fill_date_parsed": utc(fill.get("day", "2025-03-07"))} | fill
+        {**usual, "fill_id": f"F{n:06}", "fill_date_parsed": utc((usual | fill)["day"]), **fill}
         for n, fill in enumerate(fills)
     )
     return small_frame(spark, rows, FACT_FILLS)

@@ -42,7 +42,8 @@ def empty_dir(tmp_path_factory):
 def lookups(spark, tmp_path_factory):
     """The small drug and prescriber tables that the claims of ``builders.claim`` refer to."""
     folder = tmp_path_factory.mktemp("lookups")
-    source = SourceFolder(spark, write_sources(folder, drugs=DRUG_ROWS, prescribers=PRESCRIBER_ROWS))
+    written = write_sources(folder, drugs=DRUG_ROWS, prescribers=PRESCRIBER_ROWS)
+    source = SourceFolder(spark, written)
     return source.table("drugs"), source.table("prescribers")
 
 

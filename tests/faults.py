@@ -8,7 +8,7 @@ import pytest
 
 @contextmanager
 def stopping_at(owner: object, step: str, after_it: bool = False) -> Iterator[None]:
-    """Make the function ``step`` of a module or class fail, and expect the block to fail with it."""
+    """Make the function ``step`` of a module or class fail, and expect the block to fail too."""
     original = getattr(owner, step)
 
     def stop(*arguments, **options):

@@ -25,7 +25,7 @@ def landing(spark, folder):
 
 
 @pytest.mark.parametrize("layout", ["lake", "mergeable_lake"])
-def test_each_run_loads_only_files_newer_than_the_watermark(request, folder, landing, lookups, layout):
+def test_a_run_loads_only_files_newer_than_the_watermark(request, folder, landing, lookups, layout):
     lake = request.getfixturevalue(layout)
 
     def run():
@@ -52,7 +52,11 @@ def test_each_run_loads_only_files_newer_than_the_watermark(request, folder, lan
 
 @pytest.mark.parametrize(
     ("layout", "step"),
-    [("lake", "rebuild_silver"), ("lake", "advance_watermark"), ("mergeable_lake", "merge_into_silver")],
+    [
+        ("lake", "rebuild_silver"),
+        ("lake", "advance_watermark"),
+        ("mergeable_lake", "merge_into_silver"),
+    ],
 )
 def test_a_retry_loses_and_doubles_nothing(request, folder, landing, lookups, layout, step):
     lake = request.getfixturevalue(layout)
@@ -68,7 +72,8 @@ def test_a_retry_loses_and_doubles_nothing(request, folder, landing, lookups, la
     write_drop(folder / "third.csv", "2025-01-15", [claim("F3")])
     report = load_fills(lake, landing, *lookups)
     assert (report.landed.rows_appended, report.watermark) == (1, utc("2025-02-01"))
-    assert tuples(lake.bronze_fills.read().select("fill_id")) == [("F1",), ("F2",), ("F2",), ("F3",)]
+    copies = lake.bronze_fills.read().groupBy("fill_id").count()
+    assert tuples(copies) == [("F1", 1), ("F2", 2), ("F3", 1)]
     assert tuples(lake.run_log.read().select("status", "rows_processed", "error_message")) == [
         ("failed", 0, "stopped by the test"),
         ("success", 1, ""),

@@ -33,7 +33,8 @@ def test_all_four_date_spellings_are_read_in_utc(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_other_and_impossible_dates_become_null(spark, ansi):
-    texts = ["n/a", "3/7/2025", "20250307", "2025-02-30", "2025-03-07\n", "0000-01-01", "2025", None]
+    texts = ["n/a", "3/7/2025", "20250307", "2025", "2025-03-07\n", None]
+    texts += ["2025-02-30", "0000-01-01"]
     with setting(spark, "spark.sql.ansi.enabled", ansi):
         assert evaluate(spark, parsing.parse_fill_date, texts) == dict.fromkeys(texts)
 

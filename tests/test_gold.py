@@ -71,7 +71,8 @@ def test_each_kind_of_damage_fails_its_own_check(spark, built, prescribers):
 
 
 def test_several_times_on_one_day_give_one_date(spark):
-    fact = fact_of(spark, [{"day": "2025-03-09"}, {"day": "2025-03-09T23:59"}, {"fill_date_parsed": None}])
+    fills = [{"day": "2025-03-09"}, {"day": "2025-03-09T23:59"}, {"fill_date_parsed": None}]
+    fact = fact_of(spark, fills)
     assert tuples(build_dim_date(fact).drop("date")) == [(20250309, 2025, 3, 1)]
 
 

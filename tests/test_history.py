@@ -30,7 +30,8 @@ def members(spark, *rows):
 
 def test_rows_are_classed_by_their_tracked_values(spark):
     before = members(spark, ("a", "A", "OH"), ("b", "A", "OH", "Old"), ("c", "X", None))
-    after = members(spark, ("a", "B", "OH"), ("b", "A", "OH", "New"), ("c", None, "X"), ("d",), ("d",))
+    known = ("a", "B", "OH"), ("b", "A", "OH", "New"), ("c", None, "X")
+    after = members(spark, *known, ("d",), ("d",))
     current = versions.initial_history(before, TRACKING, JANUARY)
     classes = versions.detect_changes(after, current, TRACKING).select("member", "change_type")
     assert tuples(classes) == [("a", "changed"), ("b", "unchanged"), ("c", "changed"), ("d", "new")]
@@ -99,7 +100,8 @@ def test_verification_finds_two_current_versions(spark, history):
 def test_a_time_on_a_boundary_takes_the_newer_version(spark):
     columns = "member string, plan string, state string, snapshot_at timestamp"
     snapshots = table_of(spark, columns, [("a", "A", None, FEBRUARY), ("a", "B", None, MARCH)])
-    times = [("a", JANUARY), ("a", utc("2025-02-28T23:59:59")), ("a", MARCH), ("a", None), ("z", MARCH)]
+    times = [("a", time) for time in (JANUARY, utc("2025-02-28T23:59:59"), MARCH, None)]
+    times.append(("z", MARCH))
     rows = table_of(spark, "member string, time timestamp", times)
     found = versions.join_as_of(rows, versions.build_history(snapshots, TRACKING), "member", "time")
     plans = [plan for *_, plan in tuples(found.select("member", "time", "version.plan"))]

@@ -23,7 +23,8 @@ def service(records, total, failing_at=None, calls=None):
                 print(skip, file=log)
         if skip == failing_at:
             return 503, "busy"
-        labels = [{"openfda": {"product_ndc": [str(n)]}} for n in range(records)[skip : skip + limit]]
+        numbers = range(records)[skip : skip + limit]
+        labels = [{"openfda": {"product_ndc": [str(number)]}} for number in numbers]
         return 200, json.dumps({"meta": {"results": {"total": total}}, "results": labels})
 
     return fetch
@@ -31,7 +32,13 @@ def service(records, total, failing_at=None, calls=None):
 
 @pytest.mark.parametrize(
     ("records", "total", "max_records", "landed"),
-    [(25, 25, None, 25), (25, 25, 13, 13), (25, None, None, 10), (25, 11, None, 20), (12, 90, None, 12)],
+    [
+        (25, 25, None, 25),
+        (25, 25, 13, 13),
+        (25, None, None, 10),
+        (25, 11, None, 20),
+        (12, 90, None, 12),
+    ],
 )
 def test_a_pull_ends_at_the_total_the_cap_or_an_empty_page(
     spark, lake, records, total, max_records, landed

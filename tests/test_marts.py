@@ -114,8 +114,9 @@ def test_cost_quantiles_are_amounts_near_their_true_rank(spark, data_dir, fills)
         amounts = sorted(f["plan_paid_amount"] for f in groups[row["drug_class"], row["channel"]])
         assert row["paid_fills"] == len(amounts)
         for column, share in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
-            ranks = range(bisect_left(amounts, row[column]) + 1, bisect_right(amounts, row[column]) + 1)
-            assert min(abs(rank - share * len(amounts)) for rank in ranks) <= 0.002 * len(amounts) + 1
+            amount, size = row[column], len(amounts)
+            ranks = range(bisect_left(amounts, amount) + 1, bisect_right(amounts, amount) + 1)
+            assert min(abs(rank - share * size) for rank in ranks) <= 0.002 * size + 1
 
 
 def test_the_audit_sample_stands_for_every_paid_claim(spark, data_dir, fills):
@@ -125,7 +126,8 @@ def test_the_audit_sample_stands_for_every_paid_claim(spark, data_dir, fills):
     assert len({row[0] for row in sample}) == len(sample)
     assert Counter(row[1] for row in sample) == {name: min(n, 20) for name, n in eligible.items()}
     for fill_id, pharmacy, amount, size, weight in sample:
-        assert (pharmacy, amount) == (used[fill_id]["pharmacy_id"], used[fill_id]["plan_paid_amount"])
+        fill = used[fill_id]
+        assert (pharmacy, amount) == (fill["pharmacy_id"], fill["plan_paid_amount"])
         assert (size, weight) == (eligible[pharmacy], size / min(size, 20))
 
 

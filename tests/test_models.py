@@ -137,7 +137,7 @@ def test_planted_anomalies_rank_first_with_their_reason(spark):
 
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
 def test_every_score_is_a_number_on_odd_or_no_data(request, spark, data):
-    models = {name: query for name, query in QUERIES.items() if query.__module__ == queries.__name__}
+    models = {name: query for name, query in QUERIES.items() if hasattr(queries, name)}
     for outcome in run_all(spark, models, request.getfixturevalue(data)).values():
         scored = outcome.result().to_pandas()
         assert scored.empty == (data == "empty_dir")

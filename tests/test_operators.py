@@ -26,7 +26,8 @@ def test_a_dimension_keeps_one_whole_row_whatever_the_order(spark):
 
 
 def test_the_latest_row_wins_and_an_undated_one_comes_last(spark):
-    rows = table_of(spark, "key int, time int, n int", [(1, None, 0), (1, 5, 2), (1, 5, 1), (1, 4, 0)])
+    values = [(1, None, 0), (1, 5, 2), (1, 5, 1), (1, 4, 0)]
+    rows = table_of(spark, "key int, time int, n int", values)
     assert tuples(latest_per_key(rows, ["key"], "time", ["n"])) == [(1, 5, 1)]
 
 
@@ -35,7 +36,8 @@ def test_null_keys_match_only_on_request(spark):
     known = table_of(spark, "key string, n int", [("a", 1), (None, 2)])
     keys = known.select("key")
     assert tuples(lookup(rows, known, "key", how="inner")) == [("a", 1)]
-    assert tuples(lookup(rows, known, "key", how="inner", match_nulls=True)) == [("a", 1), (None, 2)]
+    with_nulls = lookup(rows, known, "key", how="inner", match_nulls=True)
+    assert tuples(with_nulls) == [("a", 1), (None, 2)]
     assert tuples(semi_join(rows, keys)) == [("a",)]
     assert tuples(anti_join(rows, keys)) == [("",), ("b",), (None,)]
     assert tuples(anti_join(rows, keys, match_nulls=True)) == [("",), ("b",)]
@@ -95,7 +97,7 @@ def test_the_edit_distance_join_misses_no_pair(spark, max_edits):
     names, catalog = (
         {"".join(dice.choices("ab𝛃", k=dice.randrange(9))) for _ in range(150)} for _ in range(2)
     )
-    distances = [(name, entry, edit_distance(name, entry)) for name, entry in product(names, catalog)]
+    distances = [(*pair, edit_distance(*pair)) for pair in product(names, catalog)]
     found = within_edit_distance(
         table_of(spark, "name string", [(name,) for name in [*names, None]]),
         table_of(spark, "entry string", [(entry,) for entry in [*catalog, None]]),

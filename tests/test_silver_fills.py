@@ -100,7 +100,8 @@ def test_a_merge_moves_claims_between_tables_and_months(spark, mergeable_lake, d
 
 
 def test_merging_in_any_batches_equals_a_rebuild(spark, lake, mergeable_lake, awkward_dir):
-    raw, *lookups = map(SourceFolder(spark, awkward_dir).read, ("fills_raw", "drugs", "prescribers"))
+    source = SourceFolder(spark, awkward_dir)
+    raw, *lookups = map(source.read, ("fills_raw", "drugs", "prescribers"))
     rows = records(raw)
     Random(0).shuffle(rows)
     for number in range(3):
@@ -109,7 +110,7 @@ def test_merging_in_any_batches_equals_a_rebuild(spark, lake, mergeable_lake, aw
     assert_same_rows(stored(mergeable_lake), stored(lake))
 
 
-def test_a_retry_repairs_a_commit_that_wrote_only_one_month(spark, mergeable_lake, drugs, prescribers):
+def test_a_retry_repairs_a_half_finished_commit(spark, mergeable_lake, drugs, prescribers):
     lake = mergeable_lake
     merge_into_silver(lake, raw_of(spark, claim("F1")), drugs, prescribers)
     moved = raw_of(spark, claim("F1", fill_date="2025-02-01", _ingested_at=LATER))
@@ -127,7 +128,7 @@ def test_only_a_mergeable_lakehouse_merges(spark, lake, drugs, prescribers):
 
 
 @pytest.mark.parametrize("layout", ["lake", "mergeable_lake"])
-def test_a_release_moves_each_claim_once_even_after_a_stop(request, spark, drugs, prescribers, layout):
+def test_a_release_moves_each_claim_once_despite_a_stop(request, spark, drugs, prescribers, layout):
     lake = request.getfixturevalue(layout)
     ids = {"known": "DR1", "awaited": "DR2", "unknown": "DR9", "blank": None}
     raw = raw_of(spark, *(claim(name, prescriber_id=given) for name, given in ids.items()))

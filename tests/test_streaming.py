@@ -148,7 +148,8 @@ def test_an_approval_is_answered_whichever_side_comes_first(lake, messages, clai
     def run():
         streams = messages.stream(), claims.stream()
         decisions.track_unclaimed_approvals(lake, *streams).awaitTermination()
-        return [row[0] for row in tuples(decisions.UNCLAIMED_APPROVALS.read(lake).select("fill_id"))]
+        listed = decisions.UNCLAIMED_APPROVALS.read(lake)
+        return [fill_id for (fill_id,) in tuples(listed.select("fill_id"))]
 
     waiting = ["at the limit", "too early", "too late"]
     messages.send(*(message(number, fill_id=name) for number, name in enumerate(waiting)))
@@ -173,7 +174,8 @@ def test_every_drop_is_loaded_once_however_old_its_file(spark, mergeable_lake, l
         stream = LandingFolder(spark, str(folder)).stream()
         claim_files.load_fill_drops(lake, stream, *lookups).awaitTermination()
 
-    write_drop(folder / "new" / "1.csv", "2025-06-01", [claim("F1", days_supply="-7", _ingested_at=LATER)])
+    correction = claim("F1", days_supply="-7", _ingested_at=LATER)
+    write_drop(folder / "new" / "1.csv", "2025-06-01", [correction])
     run()
     write_drop(folder / "old.csv", "2001-01-01", [claim("F1"), claim("F2", prescriber_id=None)])
     with stopping_at(claim_files, "plan_merge"):
@@ -188,7 +190,8 @@ def test_every_drop_is_loaded_once_however_old_its_file(spark, mergeable_lake, l
 
 def test_corrections_take_back_what_they_replace(mergeable_lake, claims, lookups):
     def run():
-        claim_files.track_class_measures(mergeable_lake, claims.stream(), *lookups).awaitTermination()
+        query = claim_files.track_class_measures(mergeable_lake, claims.stream(), *lookups)
+        query.awaitTermination()
         return tuples(claim_files.class_measures(mergeable_lake).read().drop("month_key"))
 
     claims.send(claim("moves"), claim("falls", ndc="opioid"))
@@ -204,16 +207,18 @@ def test_corrections_take_back_what_they_replace(mergeable_lake, claims, lookups
     assert run() == [("Statin", april, 1, None, 0, 1.0)]
 
 
-def test_a_patient_is_alerted_once_with_the_counts_of_that_moment(spark, lake, claims, lookups, tmp_path):
-    listed = [{"drop_name": str(month), "arrived_at": utc(f"2025-0{month}-01")} for month in (1, 2, 3)]
-    drops = SourceFolder(spark, write_sources(tmp_path / "listing", fill_drops=listed)).table("fill_drops")
+def test_an_alert_is_raised_once_with_the_counts_of_its_moment(lake, claims, lookups, tmp_path):
+    listed = [{"drop_name": month, "arrived_at": utc(f"2025-0{month}-01")} for month in "123"]
+    listing = write_sources(tmp_path / "listing", fill_drops=listed)
+    drops = SourceFolder(lake.spark, listing).table("fill_drops")
 
     def deliver(drop, *rows):
         claims.send(*(claim("F", ndc="opioid", drop_name=drop) | row for row in rows))
         alerts.raise_opioid_alerts(lake, claims.stream(), drops, *lookups).awaitTermination()
         return tuples(alerts.OPIOID_ALERTS.read(lake))
 
-    harmless = [{"prescriber_id": "DR9"}, {"pharmacy_id": ""}, {"ndc": "statin", "pharmacy_id": "PH5"}]
+    harmless = [{"prescriber_id": "DR9"}, {"pharmacy_id": ""}]
+    harmless.append({"ndc": "statin", "pharmacy_id": "PH5"})
     assert deliver("1", {}, *harmless, {"pharmacy_id": "PH6", "drop_name": "unlisted"}) == []
     february = datetime(2025, 2, 1)
     assert deliver("2", {"pharmacy_id": "PH2"}) == [("P1", february, 1, 2)]
