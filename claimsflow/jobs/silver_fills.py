@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from claimsflow.functions.dates import month_key
 from claimsflow.lakehouse import RECEIVED_TEXT, Lakehouse
-from claimsflow.operators.joins import anti_join, broadcast_if_small, key_bytes, semi_join
-from claimsflow.plans.fills import dedupe_fills, pick_survivors, screen_survivors
+from claimsflow.operators.joins import anti_join, broadcast_if_small, key_bytes, lookup, semi_join
+from claimsflow.plans.fills import blank_to_null, dedupe_fills, pick_survivors, screen_survivors
 from claimsflow.schemas import CLEAN_FILLS, RAW_FILLS
 from claimsflow.session import cut_and_measure
 from claimsflow.sources.rewrite import Rewrite, plan_rewrite
@@ -17,6 +17,9 @@ from claimsflow.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# Where a mergeable silver row keeps each field of the raw row it came from.
+_AS_RECEIVED = [f"as_received.{c}" if c in RECEIVED_TEXT.names else c for c in RAW_FILLS.names]
+
 
 @dataclass(frozen=True)
 class SilverCounts:
@@ -70,19 +73,19 @@ def count_silver(lake: Lakehouse) -> SilverCounts:
 def plan_merge(lake: Lakehouse, raw: DataFrame, drugs: DataFrame, prescribers: DataFrame) -> Merge:
     """Let each claim in ``raw`` compete with its stored version, by the rules of a rebuild.
 
-    Bronze isn't read, and only months that gain, lose or change a claim will be rewritten.
+    Bronze isn't read, and of most of silver only the ids are. Just the months that gain, lose or
+    change a claim will be rewritten.
     """
     if not lake.mergeable:
         raise ValueError("Merging into silver needs a lakehouse made with mergeable=True.")
-    winners = _contest(dedupe_fills(raw), lake.silver_fills)
     decided, found = cut_and_measure(
-        _as_stored(lake, winners, drugs, prescribers),
+        _as_stored(lake, _contest(raw, lake.silver_fills), drugs, prescribers),
         inserted="count_if(outcome = 'inserted')",
         updated="count_if(outcome = 'updated')",
         ignored="count_if(outcome = 'ignored')",
         entered="collect_set(IF(outcome = 'ignored', NULL, month_key))",
         left="flatten(collect_set(IF(outcome = 'updated', stored_months, NULL)))",
-        size=key_bytes("fill_id"),
+        size=key_bytes("fill_id", where="outcome = 'updated'"),
     )
     replaced = decided.where("outcome = 'updated'").select("fill_id")
     rewrite = plan_rewrite(
@@ -125,26 +128,34 @@ def release_quarantine(lake: Lakehouse, prescribers: DataFrame) -> DataFrame:
     return released.selectExpr(*CLEAN_FILLS.names)
 
 
-def _contest(incoming: DataFrame, silver: Table) -> DataFrame:
-    """The winning raw row of each incoming claim, with its ``outcome`` and ``stored_months``."""
+def _contest(raw: DataFrame, silver: Table) -> DataFrame:
+    """The winning raw row of each claim in ``raw``, with its ``outcome`` and ``stored_months``."""
     if not silver.exists():
-        return incoming.selectExpr("*", "'inserted' AS outcome", "array() AS stored_months")
-    raw_fields = [
-        f"as_received.{name}" if name in RECEIVED_TEXT.names else name for name in RAW_FILLS.names
-    ]
-    holders = semi_join(silver.read(), incoming.select("fill_id"), match_nulls=True)
-    contenders = incoming.selectExpr("*", "int(NULL) AS stored_month").unionByName(
-        holders.selectExpr(*raw_fields, "month_key AS stored_month")
+        survivors = dedupe_fills(raw)
+        return survivors.selectExpr("*", "'inserted' AS outcome", "array() AS stored_months")
+    incoming, stored = blank_to_null(raw), silver.read()
+    known, found = cut_and_measure(
+        semi_join(stored, incoming.select("fill_id").distinct(), match_nulls=True)
+        .groupBy("fill_id")
+        .agg(F.collect_list("month_key").alias("stored_months")),
+        months="flatten(collect_set(stored_months))",
+        size=key_bytes("fill_id"),
+    )
+    holders = semi_join(
+        stored.where(F.col("month_key").isin(found["months"])),
+        broadcast_if_small(known.select("fill_id"), found["size"]),
+        match_nulls=True,
     )
-    months = F.expr("collect_list(stored_month) OVER (PARTITION BY fill_id)")
-    winners = pick_survivors(
-        contenders.withColumn("stored_months", months), last_ties=["stored_month NULLS LAST"]
+    contenders = incoming.selectExpr("*", "false AS is_stored").unionByName(
+        holders.selectExpr(*_AS_RECEIVED, "true AS is_stored")
     )
+    winners = pick_survivors(contenders, last_ties=["is_stored DESC"])
+    placed = lookup(winners, broadcast_if_small(known, found["size"]), "fill_id", match_nulls=True)
     # A claim is stored twice only after an interrupted commit. Rewriting it repairs that.
-    outcome = """CASE WHEN size(stored_months) = 0 THEN 'inserted'
-                      WHEN size(stored_months) = 1 AND stored_month IS NOT NULL THEN 'ignored'
+    outcome = """CASE WHEN stored_months IS NULL THEN 'inserted'
+                      WHEN is_stored AND size(stored_months) = 1 THEN 'ignored'
                       ELSE 'updated' END"""
-    return winners.withColumn("outcome", F.expr(outcome)).drop("stored_month")
+    return placed.withColumn("outcome", F.expr(outcome)).drop("is_stored")
 
 
 def _as_stored(

@@ -29,17 +29,17 @@ def refill_lapse_risk(fact: DataFrame, year: int, grace_days: int = 15) -> DataF
     A fill lapses if no later one of its class follows within its supply plus ``grace_days``. The
     model learns from the fills that fell due before that year.
     """
-    fills = cut_lineage(
-        supplied(fact).select("fill_id", *_FILL_DAY, "days_supply", "refill_number", "channel")
-    )
-    deadline = f"unix_date(fill_day) + bigint(days_supply) + {grace_days}"
+    fills = supplied(fact).where("drug_class IS NOT NULL")
     placed = lookup(fills, _fill_days(fills, grace_days), *_FILL_DAY)
-    examples = with_traits(placed, TRAITS).selectExpr(
-        "fill_id",
-        "fill_day",
-        "traits",
-        f"{deadline} AS deadline",
-        f"(unix_date(next_day) <= {deadline}) IS NOT TRUE AS lapsed",
+    deadline = f"unix_date(fill_day) + bigint(days_supply) + {grace_days}"
+    examples = cut_lineage(
+        with_traits(placed, TRAITS).selectExpr(
+            "fill_id",
+            "fill_day",
+            "traits",
+            f"{deadline} AS deadline",
+            f"(unix_date(next_day) <= {deadline}) IS NOT TRUE AS lapsed",
+        )
     )
     known = examples.where(f"deadline < unix_date(DATE '{year}-01-01')")
     new = examples.where(f"year(fill_day) = {year} AND deadline <= unix_date(DATE '{year}-12-31')")

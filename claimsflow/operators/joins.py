@@ -54,9 +54,10 @@ def anti_join(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) -> Da
     return lookup(rows, keys, *keys.columns, how="left_anti", match_nulls=match_nulls)
 
 
-def key_bytes(key: str) -> str:
-    """A SQL aggregate that bounds the room which a key column takes in a join."""
-    return f"coalesce(sum(coalesce(octet_length(string({quoted(key)})), 0) + 32), 0)"
+def key_bytes(key: str, where: str = "true") -> str:
+    """A SQL aggregate for the room that the keys of some rows take in a join, with overhead."""
+    size = f"coalesce(octet_length(string({quoted(key)})), 0) + 48"
+    return f"coalesce(sum(IF({where}, {size}, 0)), 0)"
 
 
 def broadcast_if_small(keys: DataFrame, measured_bytes: int) -> DataFrame:

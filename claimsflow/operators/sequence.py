@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsflow.operators.joins import lookup
-from claimsflow.session import cut_lineage
+from claimsflow.session import cut_and_measure
 
 
 def with_sum_before(
@@ -50,8 +50,9 @@ def _scan(
 ) -> DataFrame:
     """Aggregate the earlier rows of this block into ``_in_block``, of others into ``_carried``."""
     # Range bounds come from a sample, so the blocks are stored before two branches read them.
-    blocks = cut_lineage(
-        rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+    blocks, found = cut_and_measure(
+        rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()),
+        blocks="coalesce(max(_block), 0) + 1",
     )
     earlier = (Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*earlier)
@@ -62,5 +63,6 @@ def _scan(
         .withColumn("_carried", aggregate("_carried").over(earlier_blocks))
         .where("_carried IS NOT NULL")
     )
-    scanned = blocks.withColumn("_in_block", aggregate(value).over(earlier_rows))
+    one_per_task = blocks.repartitionById(found["blocks"], "_block")
+    scanned = one_per_task.withColumn("_in_block", aggregate(value).over(earlier_rows))
     return lookup(scanned, carried, *keys, "_block", match_nulls=True).drop("_block")

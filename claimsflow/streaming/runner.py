@@ -29,9 +29,9 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start passing each micro-batch and its number to ``handle``.
 
-    The last batch comes again after a stop, so ``handle`` must be safe to repeat. It must also
-    compute the batch exactly once. Unless the session chooses a state store, state is kept on
-    disk, where it can outgrow the executors' memory.
+    The last batch comes again after a stop, so ``handle`` must be safe to repeat. If the stream
+    has state, it must also compute the batch exactly once. Unless the session chooses a state
+    store, state is kept on disk, where it can outgrow the executors' memory.
     """
 
     def handle_adaptively(batch: DataFrame, batch_id: int) -> None:

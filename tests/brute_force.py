@@ -1,11 +1,18 @@
 """Slow, obvious versions of what the library computes in parallel."""
 
 from collections import defaultdict
-from collections.abc import Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 
 import pandas as pd
 
 
+def grouped(rows: Iterable[dict], key: Callable[[dict], Hashable]) -> dict[Hashable, list[dict]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
 def edit_distance(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for index, letter in enumerate(one, start=1):

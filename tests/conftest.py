@@ -2,11 +2,13 @@ import os
 
 import pytest
 
+from claimsflow.definitions import definition
 from claimsflow.lakehouse import Lakehouse
 from claimsflow.session import build_session
 from claimsflow.sources.folder import SourceFolder
 from tests.awkward_data import awkward_tables
 from tests.builders import DRUG_ROWS, PRESCRIBER_ROWS, write_sources
+from tests.comparison import records, run_sql
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +40,17 @@ def empty_dir(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def fills(data_dir):
+    """The gold fact of ``data_dir`` as plain rows, computed without Spark."""
+    return records(run_sql(definition("build_fact"), data_dir))
+
+
 @pytest.fixture(scope="session")
 def lookups(spark, tmp_path_factory):
     """The small drug and prescriber tables that the claims of ``builders.claim`` refer to."""

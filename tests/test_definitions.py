@@ -9,11 +9,6 @@ from tests.comparison import assert_same_rows, run_all, run_sql
 DEFINED = sorted(QUERIES.keys() & definition_files().keys())
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir):
     own_tests = (item for item in request.session.items if item.module is request.module)

@@ -7,34 +7,16 @@ from random import Random
 
 import pytest
 
-from claimsflow.definitions import definition
 from claimsflow.marts import adherence, claims, drug_use, networks, opioids, queries
-from tests.brute_force import components
+from tests.brute_force import components, grouped
 from tests.builders import fact_of
-from tests.comparison import records, run_sql, tuples
+from tests.comparison import records, tuples
 
 OPIOID = {"is_opioid": True, "drug_class": "Opioid"}
 SEDATIVE = {"drug_class": "Benzodiazepine"}
 ENDLESS = 2**31 - 1
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
-@pytest.fixture(scope="module")
-def fills(data_dir):
-    return records(run_sql(definition("build_fact"), data_dir))
-
-
-def grouped(rows, key):
-    groups = defaultdict(list)
-    for row in rows:
-        groups[key(row)].append(row)
-    return groups
-
-
 def opioid_rows(fills):
     return [fill for fill in fills if fill["is_opioid"] and fill["patient_id"]]
 

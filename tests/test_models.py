@@ -1,6 +1,6 @@
 """Held-out accuracy of the models, and that none of them looks at what it must predict."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
 
@@ -17,7 +17,7 @@ from claimsflow.models.segments import PROFILE, segment_patients
 from claimsflow.models.spend import forecast_spend
 from claimsflow.plans.layers import Layers
 from claimsflow.session import cut_lineage
-from tests.brute_force import area_under_roc
+from tests.brute_force import area_under_roc, grouped
 from tests.builders import fact_of, table_of
 from tests.comparison import run_all, tuples
 
@@ -56,7 +56,8 @@ def test_lapse_risk_ranks_fills_without_seeing_later_ones(fact):
 
 def test_a_refill_on_the_deadline_is_in_time_but_one_on_the_same_day_is_none(spark):
     days = ["2025-01-01", "2025-02-15", "2025-02-15", "2025-04-02", "2025-11-16", "2025-11-17"]
-    scored = refill_lapse_risk(fact_of(spark, [{"day": day} for day in days]), 2025)
+    unused = [{"drug_class": None}, {"patient_id": None}, {"days_supply": 0}, {"reject_code": "R"}]
+    scored = refill_lapse_risk(fact_of(spark, [{"day": day} for day in days] + unused), 2025)
     assert [lapsed for _, lapsed, _ in tuples(scored)] == [False, True, True, True, False]
 
 
@@ -135,10 +136,66 @@ def test_planted_anomalies_rank_first_with_their_reason(spark):
     assert tuples(scored.select("anomaly_rank")) == [(n + 1,) for n in range(len(fills))]
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
-def test_every_score_is_a_number_on_odd_or_no_data(request, spark, data):
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
     models = {name: query for name, query in QUERIES.items() if hasattr(queries, name)}
-    for outcome in run_all(spark, models, request.getfixturevalue(data)).values():
-        scored = outcome.result().to_pandas()
-        assert scored.empty == (data == "empty_dir")
-        assert np.isfinite(scored.select_dtypes("number")).all(axis=None)
+    return {name: outcome.result() for name, outcome in run_all(spark, models, data_dir).items()}
+
+
+@pytest.fixture(scope="module")
+def paid_by_patient(fills):
+    paid = [fill for fill in fills if fill["reject_code"] is None and fill["patient_id"]]
+    return grouped(paid, lambda fill: fill["patient_id"])
+
+
+def spend_of(fills):
+    return max(sum(fill["plan_paid_amount"] or 0 for fill in fills), 0)
+
+
+def test_every_score_is_a_number(results, fills):
+    assert results["claim_anomaly_scores"].num_rows == len(fills)
+    for scored in results.values():
+        assert np.isfinite(scored.to_pandas().select_dtypes("number")).all(axis=None)
+
+
+def test_rejections_are_labelled_as_they_happened(results, fills):
+    later = [fill for fill in fills if (fill["date_key"] or 0) >= 20250101]
+    expected = sorted((fill["fill_id"], fill["reject_code"] is not None) for fill in later)
+    assert tuples(results["reject_risk_model"].drop("risk")) == expected
+
+
+def test_lapses_are_labelled_as_they_happened(results, paid_by_patient):
+    expected = []
+    for own in paid_by_patient.values():
+        used = [f for f in own if f["date_key"] and f["drug_class"] and f["days_supply"]]
+        for therapy in grouped(used, lambda fill: fill["drug_class"]).values():
+            days = [fill["fill_date_parsed"].date() for fill in therapy]
+            for fill, day in zip(therapy, days):
+                deadline = day + timedelta(fill["days_supply"] + 15)
+                if day.year == deadline.year == 2025:
+                    expected.append((fill["fill_id"], not any(day < d <= deadline for d in days)))
+    assert tuples(results["refill_lapse_model"].drop("risk")) == sorted(expected)
+
+
+def test_actual_spend_is_as_it_happened(results, paid_by_patient):
+    expected = sorted(
+        (patient, spend_of(f for f in own if 20250701 <= (f["date_key"] or 0) < 20260101))
+        for patient, own in paid_by_patient.items()
+        if any(fill["date_key"] and fill["date_key"] < 20250701 for fill in own)
+    )
+    assert tuples(results["patient_spend_forecast"].drop("predicted_spend")) == expected
+
+
+def test_segments_start_from_the_true_profiles(results, paid_by_patient):
+    expected = sorted(
+        (
+            patient,
+            len(own),
+            len({fill["drug_class"] for fill in own} - {None}),
+            len({fill["prescriber_id"] for fill in own}),
+            sum(fill["is_opioid"] is True for fill in own),
+            spend_of(own),
+        )
+        for patient, own in paid_by_patient.items()
+    )
+    assert tuples(results["patient_segments"].drop("segment")) == expected
