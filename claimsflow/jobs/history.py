@@ -12,8 +12,8 @@ from claimsflow.lakehouse import Lakehouse
 from claimsflow.operators import history as versions
 from claimsflow.operators.diff import diff_rows
 from claimsflow.operators.history import START, Tracking
-from claimsflow.operators.joins import anti_join, semi_join
-from claimsflow.session import cut_and_measure, cut_lineage
+from claimsflow.operators.joins import anti_join, measured_keys, semi_join
+from claimsflow.session import cut_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ class History:
         unchanged row the start of a version. Only keys that the late rows contradict are rebuilt.
         """
         key, stored = self.tracking.key, self.read()
-        affected = cut_lineage(self._contradicted_keys(late, stored))
+        affected = measured_keys(self._contradicting(late, stored), key)
         evidence = semi_join(archive.unionByName(late), affected, match_nulls=True)
         before = semi_join(stored, affected, match_nulls=True)
         after = versions.build_history(evidence, self.tracking)
@@ -119,14 +119,15 @@ class History:
             self._store(versions.apply_changes(stored, changes, self.tracking, as_of))
         return counts
 
-    def _contradicted_keys(self, late: DataFrame, stored: DataFrame) -> DataFrame:
+    def _contradicting(self, late: DataFrame, stored: DataFrame) -> DataFrame:
+        """The late rows that differ from the version stored for their time, or precede them all."""
         key, tracked, time = self.tracking.key, self.tracking.tracked, self.tracking.time
         version = F.col("version")
         expected = F.struct(*(version[column].alias(column) for column in tracked))
         agrees = (version[START] <= F.col(time)) & expected.eqNullSafe(F.struct(*tracked))
         observed = late.select(key, time, *tracked).distinct()
         compared = versions.join_as_of(observed, stored, key, time)
-        return compared.where(~agrees.eqNullSafe(True)).select(key).distinct()
+        return compared.where(~agrees.eqNullSafe(True))
 
     def _store(self, history: DataFrame) -> int:
         bucket = F.pmod(F.xxhash64(self.tracking.key), F.lit(_KEY_BUCKETS))

@@ -47,42 +47,42 @@ def spend_change_causes(fact: DataFrame) -> DataFrame:
 
     ``volume_effect`` is more or fewer fills at last year's average cost. ``price_effect`` is the
     same drugs costing more or less per fill. ``mix_effect`` is the rest: a shift to other drugs.
-    A class needs paid fills in both years to get a row.
+    They are whole cents that add up exactly. A class needs paid fills in both years to get a row.
     """
     drug_years = (
         dated(paid(fact))
         .where("plan_paid_amount IS NOT NULL")
         .groupBy("drug_class", "ndc", *named(year="year(fill_day)"))
-        .agg(*named(**_PAID_TOTALS))
+        .agg(*named(fills="count(*)", cents="sum(bigint(plan_paid_amount * 100))"))
     )
-    of_drug = "OVER (PARTITION BY drug_class, ndc ORDER BY year)"
-    old_price = f"IF(lag(year) {of_drug} = year - 1, lag(price) {of_drug}, NULL)"
     class_years = (
-        drug_years.withColumn("price", F.expr("double(plan_paid) / paid_fills"))
-        .withColumn("repriced", F.expr(f"paid_fills * (price - {old_price})"))
+        _beside_last_year(drug_years, "drug_class, ndc")
         .groupBy("drug_class", "year")
         .agg(
             *named(
-                fills="sum(paid_fills)",
-                plan_paid="cast(sum(plan_paid) AS decimal(20, 2))",
-                price_effect="coalesce(sum(repriced), 0)",
+                fills="sum(fills)",
+                cents="sum(cents)",
+                repriced="coalesce(sum(cents - at_old_cost), 0)",
             )
         )
     )
-    before = "lag(struct(year, fills, plan_paid)) OVER (PARTITION BY drug_class ORDER BY year)"
-    return (
-        class_years.withColumn("before", F.expr(before))
-        .where("before.year = year - 1")
-        .selectExpr(
-            "drug_class",
-            "year",
-            "plan_paid",
-            "cast(plan_paid - before.plan_paid AS decimal(20, 2)) AS spend_change",
-            "(fills - before.fills) * double(before.plan_paid) / before.fills AS volume_effect",
-            "price_effect",
-        )
-        .withColumn("mix_effect", F.expr("spend_change - volume_effect - price_effect"))
-    )
+    amounts = {
+        "plan_paid": "cents",
+        "spend_change": "cents - old.cents",
+        "volume_effect": "at_old_cost - old.cents",
+        "price_effect": "repriced",
+        "mix_effect": "cents - at_old_cost - repriced",
+    }
+    as_money = {name: f"cast(({sql}) * 0.01 AS decimal(20, 2))" for name, sql in amounts.items()}
+    compared = _beside_last_year(class_years, "drug_class").where("at_old_cost IS NOT NULL")
+    return compared.select("drug_class", "year", *named(**as_money))
+
+
+def _beside_last_year(years: DataFrame, keys: str) -> DataFrame:
+    """Add the ``old`` figures, and what this year's fills cost at last year's average."""
+    old = f"lag(struct(year, fills, cents)) OVER (PARTITION BY {keys} ORDER BY year)"
+    cost = "IF(old.year = year - 1, cast(old.cents AS decimal(19)) * fills DIV old.fills, NULL)"
+    return years.withColumn("old", F.expr(old)).withColumn("at_old_cost", F.expr(cost))
 
 
 def cheaper_generics(drugs: DataFrame) -> DataFrame:

@@ -31,8 +31,10 @@ def estimate_risk(known: DataFrame, new: DataFrame, outcome: str) -> DataFrame:
     Examples with equal traits are folded into one weighted row, so an iteration of the fit doesn't
     get slower as the claims grow in number.
     """
+    folded = known.groupBy("traits", *named(label=f"double({outcome})")).count()
+    # Sorted, so that floating-point sums don't vary with the order in which rows arrive.
     examples, found = cut_and_measure(
-        known.groupBy("traits", *named(label=f"double({outcome})")).count(),
+        folded.sortWithinPartitions("traits", "label"),
         total="coalesce(sum(count), 0)",
         positive="coalesce(sum(count * label), 0)",
     )

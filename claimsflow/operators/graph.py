@@ -7,7 +7,7 @@ from claimsflow.functions.expressions import named, quoted
 from claimsflow.operators.joins import lookup
 from claimsflow.session import cut_and_measure, cut_lineage
 
-_ITERATIONS_PER_CHECKPOINT = 2
+_ITERATIONS_PER_CHECKPOINT = 3
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:

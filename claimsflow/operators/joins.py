@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsflow.functions.expressions import quoted
+from claimsflow.session import cut_and_measure
 
 
 def lookup(
@@ -68,3 +69,12 @@ def broadcast_if_small(keys: DataFrame, measured_bytes: int) -> DataFrame:
     """
     threshold = keys.sparkSession._jconf.autoBroadcastJoinThreshold()
     return F.broadcast(keys) if measured_bytes <= threshold else keys
+
+
+def measured_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of ``rows``, computed once and marked for broadcast if they are few.
+
+    For finding a batch's keys in a far larger table without shuffling that table.
+    """
+    keys, found = cut_and_measure(rows.select(key).distinct(), size=key_bytes(key))
+    return broadcast_if_small(keys, found["size"])

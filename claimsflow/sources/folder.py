@@ -37,7 +37,10 @@ class SourceFolder:
         return self.table(name).read()
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream: those already there, then any that are added."""
+        """The table's files as a stream: those already there, then any that are added.
+
+        With ``files_per_batch``, rows arrive in the order in which their files were modified.
+        """
         reader = self.spark.readStream.schema(SOURCE_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -7,7 +7,7 @@ from claimsflow.functions.expressions import named
 from claimsflow.lakehouse import Lakehouse
 from claimsflow.marts.opioids import ProviderLimits
 from claimsflow.operators.dedupe import dedupe_dimension, first_per_key
-from claimsflow.operators.joins import lookup, semi_join
+from claimsflow.operators.joins import lookup, measured_keys, semi_join
 from claimsflow.plans.fills import blank_to_null
 from claimsflow.schemas import LONG, TEXT, TIME, all_text, schema
 from claimsflow.sources.table import Table
@@ -51,7 +51,7 @@ def raise_opioid_alerts(
         alerted = OPIOID_ALERTS.read(lake).select("patient_id", "alerted_at")
         compared = lookup(sightings, alerted, "patient_id")
         wanted = compared.where("alerted_at IS NULL OR seen_at <= alerted_at")
-        touched = SIGHTINGS.add(lake, wanted, batch_id).select("patient_id").distinct()
+        touched = measured_keys(SIGHTINGS.add(lake, wanted, batch_id), "patient_id")
         OPIOID_ALERTS.upsert(lake, _first_alerts(semi_join(SIGHTINGS.read(lake), touched), limits))
 
     return for_each_batch(claims, store, lake.progress_folder(OPIOID_ALERTS.name), every)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsflow.lakehouse import Lakehouse
-from claimsflow.operators.joins import semi_join
+from claimsflow.operators.joins import measured_keys, semi_join
 from claimsflow.plans import events
 from claimsflow.schemas import LONG, TEXT, TIME, all_text, schema
 from claimsflow.session import cut_and_measure, cut_lineage
@@ -53,7 +53,7 @@ def track_claim_status(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        touched = DECISIONS.add(lake, batch, batch_id).select("fill_id").distinct()
+        touched = measured_keys(DECISIONS.add(lake, batch, batch_id), "fill_id")
         CLAIM_STATUS.upsert(lake, events.claim_status(semi_join(DECISIONS.read(lake), touched)))
 
     decided = events.decisions(distinct_events(messages))
