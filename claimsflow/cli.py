@@ -4,6 +4,7 @@ import argparse
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -35,7 +36,7 @@ _ARGUMENTS = {
     "job": {"choices": _EVENT_JOBS},
     "--data": {"required": True, "help": "folder of source tables, each NAME.parquet"},
     "--lake": {"required": True, "help": "root folder of the lakehouse"},
-    "--mergeable": {"action": "store_true", "help": "the lakehouse merges into silver by month"},
+    "--mergeable": {"action": "store_true", "help": "start keeping silver fills by month"},
     "--landing": {"required": True, "help": "folder where claim files are delivered"},
     "--config": {"required": True, "help": "the control table, as CSV"},
     "--databases": {"type": Path, "help": "TOML file: url and JDBC options of each connection"},
@@ -65,20 +66,22 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    lake = ("--lake", "--mergeable")
+    parser.set_defaults(mergeable=False)
+    silver = ("--lake", "--mergeable")
+    sources = ("--config", "--data", "--databases", "--max-records")
     add("list", _list)
     add("query", _query, "query", "--data", "--output")
-    add("bootstrap", _bootstrap, *lake, "--data")
-    sources = ("--config", "--data", "--databases", "--max-records")
-    add("load-entities", _load_entities, *lake, *sources)
-    add("load-fills", _load_fills, *lake, "--landing")
-    add("release-quarantine", _release_quarantine, *lake)
-    add("build-gold", _build_gold, *lake)
-    add("refresh-fact", _refresh_fact, *lake)
-    add("reconcile", _reconcile, *lake, "--max-undated")
-    add("publish", _publish, "marts", *lake)
-    add("follow-drops", _follow_drops, *lake, "--landing", "--measures", "--every")
-    add("follow-events", _follow_events, "job", *lake, "--data", "--every")
+    add("bootstrap", _bootstrap, *silver, "--data")
+    add("load-entities", _load_entities, "--lake", *sources)
+    add("load-fills", _load_fills, *silver, "--landing")
+    add("rebuild-silver", _rebuild_silver, *silver)
+    add("release-quarantine", _release_quarantine, "--lake")
+    add("build-gold", _build_gold, "--lake")
+    add("refresh-fact", _refresh_fact, "--lake")
+    add("reconcile", _reconcile, "--lake", "--max-undated")
+    add("publish", _publish, "marts", "--lake")
+    add("follow-drops", _follow_drops, "--lake", "--landing", "--measures", "--every")
+    add("follow-events", _follow_events, "job", "--lake", "--data", "--every")
     return parser
 
 
@@ -87,7 +90,7 @@ def _spark() -> SparkSession:
 
 
 def _lake(options: argparse.Namespace) -> Lakehouse:
-    return Lakehouse(_spark(), options.lake, options.mergeable)
+    return Lakehouse.open(_spark(), options.lake, options.mergeable)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -128,6 +131,14 @@ def _load_fills(options: argparse.Namespace) -> None:
     print(fills_load.load_fills(lake, landing, lake.drugs, lake.prescribers))
 
 
+def _rebuild_silver(options: argparse.Namespace) -> None:
+    """Rebuild the clean and quarantined fills from all of bronze."""
+    lake = Lakehouse.open(_spark(), options.lake)
+    lake = replace(lake, mergeable=lake.mergeable or options.mergeable)
+    tables = lake.bronze_fills, lake.drugs, lake.prescribers
+    print(silver_fills.rebuild_silver(lake, *(table.read() for table in tables)))
+
+
 def _release_quarantine(options: argparse.Namespace) -> None:
     """Move quarantined claims whose prescriber is now known into the clean table."""
     lake = _lake(options)
@@ -161,7 +172,8 @@ def _publish(options: argparse.Namespace) -> None:
 
 def _follow_drops(options: argparse.Namespace) -> None:
     """Stream claim files into bronze and silver as they arrive, late ones included."""
-    lake, claims = _lake(options), LandingFolder(_spark(), options.landing).stream()
+    lake = Lakehouse.open(_spark(), options.lake, mergeable=True)
+    claims = LandingFolder(_spark(), options.landing).stream()
     claim_files.load_fill_drops(
         lake, claims, lake.drugs, lake.prescribers, options.measures, options.every
     ).awaitTermination()

@@ -103,6 +103,7 @@ def refresh_fact(lake: Lakehouse, drugs: DataFrame) -> DataFrame:
     """Bring a gold fact that lags silver up to date, rewriting only the months that differ.
 
     Returns the ``diff_rows`` applied, and raises if the totals then still differ from silver's.
+    A stored date dimension follows the fact.
     """
     stored = lake.fact_fills.read_or_empty()
     wanted = _by_month(build_fact(stored_clean_fills(lake), drugs))
@@ -117,6 +118,9 @@ def refresh_fact(lake: Lakehouse, drugs: DataFrame) -> DataFrame:
     added = drop_copies(changes.where("new IS NOT NULL").select("new.*"), "fill_id")
     plan_rewrite(lake.fact_fills, found["months"], changed, added).apply()
     _require_equal_totals(lake)
+    dates = star_table(lake, "dim_date")
+    if dates.exists():
+        dates.overwrite(build_dim_date(lake.fact_fills.read_or_empty()))
     log.info("Refreshed %d fills in %d months of the fact", found["fills"], len(found["months"]))
     return changes
 

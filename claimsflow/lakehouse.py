@@ -32,15 +32,25 @@ _MERGE_COLUMNS = schema(as_received=RECEIVED_TEXT, month_key=INT)
 class Lakehouse:
     """All tables below one root, as ``ROOT/LAYER/NAME``.
 
-    ``mergeable`` chooses how silver fills are kept, and must stay the same for a given root.
-    Without it they are rebuilt from bronze by every load. With it they are partitioned by month
-    and keep their raw text, so that a load merges only its new files.
+    ``mergeable`` chooses how silver fills are kept. Without it they are rebuilt from bronze by
+    every load. With it they are partitioned by month and keep their raw text, so that a load
+    merges only its new files.
     """
 
     spark: SparkSession
     root: str
     mergeable: bool = False
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, mergeable: bool = False) -> "Lakehouse":
+        """The lakehouse at ``root`` in its stored layout. ``mergeable`` decides for a new one."""
+        merged, rebuilt = cls(spark, root, mergeable=True), cls(spark, root, mergeable=False)
+        if merged.silver_fills.exists():
+            return merged
+        if mergeable and rebuilt.silver_fills.exists():
+            raise ValueError(f"To make {root} mergeable, first rebuild its silver in that layout.")
+        return merged if mergeable else rebuilt
+
     @classmethod
     def scratch(cls, spark: SparkSession, mergeable: bool = False) -> "Lakehouse":
         """An empty lakehouse in the session's shared folder."""

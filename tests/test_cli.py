@@ -1,8 +1,12 @@
 from functools import partial
 
+import pytest
+
 from claimsflow.catalog import QUERIES
 from claimsflow.cli import main
 from claimsflow.definitions import definition, definition_files
+from claimsflow.jobs.gold import star_table
+from claimsflow.lakehouse import Lakehouse
 from claimsflow.marts.publishing import MARTS, publish_mart
 from claimsflow.session import run_together
 from claimsflow.streaming.event_tables import bronze_events
@@ -21,21 +25,28 @@ def test_a_query_can_be_written_out(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(output), run_sql(definition("reject_rate"), awkward_dir))
 
 
-def test_a_lakehouse_from_its_first_build_to_its_next_load(mergeable_lake, awkward_dir, tmp_path):
+def test_a_lakehouse_from_its_first_build_to_merged_loads(lake, awkward_dir, tmp_path):
     def run(*arguments):
-        return main([*arguments, "--lake", mergeable_lake.root, "--mergeable"])
+        return main([*arguments, "--lake", lake.root])
 
+    landing = tmp_path / "landing"
+    write_drop(landing / "next.csv", "2026-01-01", [claim("new", fill_date="2025-12-31")])
     assert run("bootstrap", "--data", awkward_dir) == 0
+
+    with pytest.raises(ValueError, match="first rebuild its silver"):
+        run("follow-drops", "--landing", str(landing))
+    assert run("rebuild-silver", "--mergeable") == 0
+    assert Lakehouse.open(lake.spark, lake.root).mergeable
     assert run("reconcile") == 0
 
-    write_drop(tmp_path / "landing" / "next.csv", "2026-01-01", [claim("brand new")])
-    assert run("load-fills", "--landing", str(tmp_path / "landing")) == 0
+    assert run("load-fills", "--landing", str(landing)) == 0
     assert run("reconcile") == 1
     assert run("refresh-fact") == 0
     assert run("reconcile") == 0
+    assert star_table(lake, "dim_date").read().where("date_key = 20251231").count() == 1
 
     assert run("follow-events", "bronze", "--data", awkward_dir) == 0
-    assert not bronze_events(mergeable_lake).read().isEmpty()
+    assert not bronze_events(lake).read().isEmpty()
 
 
 def test_marts_from_stored_gold_equal_those_from_raw_data(spark, lake, awkward_dir):
