@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsflow.functions.expressions import named
 from claimsflow.marts.selections import supplied
-from claimsflow.models.risk import estimate_risk, with_traits
+from claimsflow.models.risk import RiskModel, with_traits
 from claimsflow.operators.joins import lookup
 from claimsflow.session import cut_lineage
 
@@ -43,7 +43,7 @@ def refill_lapse_risk(fact: DataFrame, year: int, grace_days: int = 15) -> DataF
     )
     known = examples.where(f"deadline < unix_date(DATE '{year}-01-01')")
     new = examples.where(f"year(fill_day) = {year} AND deadline <= unix_date(DATE '{year}-12-31')")
-    return estimate_risk(known, new, "lapsed").select("fill_id", "lapsed", "risk")
+    return RiskModel.fit(known, "lapsed").score(new).select("fill_id", "lapsed", "risk")
 
 
 def _fill_days(fills: DataFrame, grace_days: int) -> DataFrame:

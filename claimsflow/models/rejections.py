@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from claimsflow.marts.selections import dated
-from claimsflow.models.risk import estimate_risk, with_traits
+from claimsflow.models.risk import RiskModel, with_traits
 from claimsflow.session import cut_lineage
 
 # Only what is known before the decision. The copay and the paid amounts would give it away.
@@ -29,5 +29,5 @@ def reject_risk(fact: DataFrame, learn_before: date) -> DataFrame:
             f"fill_day < DATE '{learn_before}' AS is_known",
         )
     )
-    scored = estimate_risk(claims.where("is_known"), claims.where("NOT is_known"), "rejected")
-    return scored.select("fill_id", "rejected", "risk")
+    model = RiskModel.fit(claims.where("is_known"), "rejected")
+    return model.score(claims.where("NOT is_known")).select("fill_id", "rejected", "risk")

@@ -1,11 +1,13 @@
 """The chance of a yes-or-no outcome, learned from categorical traits."""
 
 import json
+import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsflow.functions.expressions import named
@@ -24,36 +26,46 @@ def with_traits(rows: DataFrame, traits: Mapping[str, str]) -> DataFrame:
     return rows.withColumn("traits", F.expr(f"array({terms})"))
 
 
-def estimate_risk(known: DataFrame, new: DataFrame, outcome: str) -> DataFrame:
-    """``new`` with ``risk``, the chance of ``outcome`` by a logistic regression on ``known``.
+@dataclass(frozen=True)
+class RiskModel:
+    """A logistic regression on ``traits``. It is plain numbers, so it can be kept and used later.
 
-    Both have ``traits``. Null is a value like any other, and a value never seen has no effect.
-    Examples with equal traits are folded into one weighted row, so an iteration of the fit doesn't
-    get slower as the claims grow in number.
+    Null is a value like any other, and a value never seen has no weight of its own.
     """
-    folded = known.groupBy("traits", *named(label=f"double({outcome})")).count()
-    # Sorted, so that floating-point sums don't vary with the order in which rows arrive.
-    examples, found = cut_and_measure(
-        folded.sortWithinPartitions("traits", "label"),
-        total="coalesce(sum(count), 0)",
-        positive="coalesce(sum(count * label), 0)",
-    )
-    if found["positive"] in (0, found["total"]):
-        return new.withColumn("risk", F.lit((found["positive"] + 1) / (found["total"] + 2)))
-
-    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_WEIGHTS)
-    model = LogisticRegression(
-        weightCol="count",
-        regParam=_PRIOR_PRECISION / found["total"],
-        standardization=False,
-        maxIter=40,
-        tol=1e-4,
-    ).fit(encoder.transform(examples))
-    return new.withColumn("risk", _probability(model))
-
-
-def _probability(model: LogisticRegressionModel) -> Column:
-    """The fitted model as a built-in expression. ``hash`` is the function ``HashingTF`` uses."""
-    weights = f"from_json('{json.dumps(model.coefficients.toArray().tolist())}', 'array<double>')"
-    add_weight = f"(margin, trait) -> margin + {weights}[pmod(hash(trait), {_WEIGHTS})]"
-    return F.expr(f"1 / (1 + exp(-aggregate(traits, {model.intercept}D, {add_weight})))")
+
+    intercept: float
+    weights: list[float]
+
+    @classmethod
+    def fit(cls, known: DataFrame, outcome: str) -> "RiskModel":
+        """Learn the boolean column ``outcome`` from rows that have ``traits``.
+
+        Examples with equal traits are folded into one weighted row, so an iteration of the fit
+        doesn't get slower as the claims grow in number.
+        """
+        folded = known.groupBy("traits", *named(label=f"double({outcome})")).count()
+        # Sorted, so that floating-point sums don't vary with the order in which rows arrive.
+        examples, found = cut_and_measure(
+            folded.sortWithinPartitions("traits", "label"),
+            yes="coalesce(sum(count * label), 0)",
+            no="coalesce(sum(count * (1 - label)), 0)",
+        )
+        if not (found["yes"] and found["no"]):
+            return cls(math.log((found["yes"] + 1) / (found["no"] + 1)), [0.0])
+        encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_WEIGHTS)
+        fitted = LogisticRegression(
+            weightCol="count",
+            regParam=_PRIOR_PRECISION / (found["yes"] + found["no"]),
+            standardization=False,
+            maxIter=40,
+            tol=1e-4,
+        ).fit(encoder.transform(examples))
+        return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``risk``, from 0 to 1, to a table or stream that has ``traits``."""
+        weights = f"from_json('{json.dumps(self.weights)}', 'array<double>')"
+        # ``hash`` is the function by which ``HashingTF`` placed the weights.
+        add = f"(margin, trait) -> margin + {weights}[pmod(hash(trait), {len(self.weights)})]"
+        margin = f"aggregate(traits, {self.intercept}D, {add})"
+        return rows.withColumn("risk", F.expr(f"1 / (1 + exp(-{margin}))"))

@@ -1,8 +1,7 @@
 """Equi-joins from a large, possibly skewed table to a side with few rows per key.
 
-No join here forces a broadcast. Spark broadcasts the right side while its size is under the
-session's threshold. Beyond it both sides are shuffled, and adaptive execution splits the partition
-of a hot key over many tasks.
+A side is broadcast only while its size is under the session's threshold. Beyond it both sides are
+shuffled, and adaptive execution splits the partition of a hot key over many tasks.
 
 That split only happens when each side feeds the join from a shuffle of its own, and nothing
 downstream relies on the join's partitioning. A plain join loses it in the most common cases: a

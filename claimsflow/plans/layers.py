@@ -16,7 +16,8 @@ from claimsflow.sources.folder import SourceFolder
 class Layers:
     """What the jobs would store, derived on demand, for questions asked straight of raw data.
 
-    Nothing is written, and Spark computes only the columns that a question uses.
+    Choosing a claim's survivor compares all its raw fields, so every question about fills pays for
+    one full shuffle of them. For repeated questions, build the lakehouse and ask the stored star.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):

@@ -43,16 +43,18 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a write has been committed here. A single Parquet file counts too."""
-        return bool(self._entries()) or storage.is_file(self.spark, self.path)
+        content = f"{storage.literally(self.path)}/{_VISIBLE}"
+        return storage.any_match(self.spark, content) or storage.is_file(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The rows stored now. Raises if the table is missing."""
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(storage.literally(self.path))
+        """The rows stored now. The bare folder that a failed write leaves counts as missing."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        return self._scan()
 
     def read_or_empty(self) -> DataFrame:
         """The rows stored now, or no rows of the declared schema before the first write."""
-        return self.read() if self.exists() else small_frame(self.spark, [], self.schema)
+        return self._scan() if self.exists() else small_frame(self.spark, [], self.schema)
 
     def stored_schema(self) -> StructType:
         """The schema found in the files, whatever was declared. Partition columns count as text."""
@@ -102,13 +104,19 @@ class Table:
         """
         choices = {column: "{" + ",".join(map(str, scope[column])) + "}" for column in scope}
         folders = [f"{column}={choices.get(column, '*')}" for column in self.partition_by]
-        old_files = self._entries(*folders)
+        files = "/".join([storage.literally(self.path), *folders, _VISIBLE])
+        old_files = set(storage.glob(self.spark, files))
         counts = self._write(rows, "overwrite", tally)
         # Spark leaves a partition alone if no row goes to it. The old files show where it did.
-        for folder in {file.rpartition("/")[0] for file in old_files & self._entries(*folders)}:
+        still_there = old_files.intersection(storage.glob(self.spark, files))
+        for folder in {file.rpartition("/")[0] for file in still_there}:
             self._write_no_rows(rows, folder)
         return counts
 
+    def _scan(self) -> DataFrame:
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(storage.literally(self.path))
+
     def _write(
         self, rows: DataFrame, mode: str, tally: Mapping[str, str] | None = None
     ) -> dict[str, int]:
@@ -129,11 +137,6 @@ class Table:
     def _write_no_rows(self, like: DataFrame, folder: str) -> None:
         like.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
 
-    def _entries(self, *folders: str) -> set[str]:
-        """What readers see in the subfolders that match some glob patterns, one per level."""
-        pattern = "/".join([storage.literally(self.path), *folders, _VISIBLE])
-        return set(storage.glob(self.spark, pattern))
-
     def _require_schema(self, rows: DataFrame, expected: StructType) -> None:
         wanted, given = self._column_types(expected), self._column_types(rows.schema)
         differences = [

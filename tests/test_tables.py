@@ -60,6 +60,14 @@ def test_a_failed_write_leaves_a_partitioned_table_as_it_was(parted):
     assert files_in(parted.path) == before
 
 
+def test_what_a_failed_overwrite_leaves_is_not_read_as_an_empty_table(spark, plain):
+    table = replace(plain, schema=spark.range(1).schema)
+    with pytest.raises(Exception, match="made to fail"):
+        table.overwrite(spark.range(1).selectExpr("bigint(raise_error('made to fail')) AS id"))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+
+
 def test_a_partitioned_table_without_rows_still_has_its_schema(spark, tmp_path):
     table = Table(spark, str(tmp_path / "none"), partition_by=("part",))
     table.overwrite(table_of(spark, COLUMNS, []))
