@@ -22,7 +22,7 @@ def dimension_conflicts(dimension: DataFrame, key: str, fills: DataFrame) -> Dat
         for column in attributes
     ]
     conflicts = (
-        lookup(dimension.distinct(), kept, key, how="inner")
+        lookup(dimension.distinct(), kept, key, must_match=True)
         .groupBy(key)
         .agg(*named(versions="count(*)"), F.concat_ws(", ", *disputed).alias("disputed_columns"))
         .where("versions > 1")

@@ -25,7 +25,7 @@ def missed_drop_audit(drops: DataFrame, raw: DataFrame) -> DataFrame:
     # By now a claim has one row per drop, however many copies it came in.
     is_lost = F.expr("bool_and(missed) OVER (PARTITION BY fill_id)")
     sizes = (
-        lookup(deliveries, verdicts, "drop_name", how="inner")
+        lookup(deliveries, verdicts, "drop_name", must_match=True)
         .withColumn("is_lost", is_lost)
         .groupBy("drop_name")
         .agg(

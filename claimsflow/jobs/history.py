@@ -66,7 +66,10 @@ class History:
         return counts
 
     def merge_pending(self, snapshots: DataFrame) -> dict[datetime, SnapshotCounts]:
-        """Merge the snapshots of an archive one by one, from the last one that changed anything."""
+        """Merge the snapshots of an archive one by one, from the last one that changed anything.
+
+        Older ones count as merged already. One that was added late needs ``backfill``.
+        """
         time = self.tracking.time
         pending = snapshots
         if self.table.exists():

@@ -97,7 +97,7 @@ def cheaper_generics(drugs: DataFrame) -> DataFrame:
         ),
         cheapest.selectExpr(*product, "ndc AS generic_ndc", "awp_unit_price AS generic_price"),
         *product,
-        how="inner",
+        must_match=True,
         where="generic_price < brand_price",
     ).drop(*product)
 
@@ -107,7 +107,7 @@ def generic_savings(fills: DataFrame, drugs: DataFrame) -> DataFrame:
     costed = paid(fills).where("ingredient_cost IS NOT NULL").withColumnRenamed("ndc", "brand_ndc")
     saved = "double(sum(ingredient_cost) * (brand_price - generic_price)) / double(brand_price)"
     return (
-        lookup(costed, cheaper_generics(drugs), "brand_ndc", how="inner")
+        lookup(costed, cheaper_generics(drugs), "brand_ndc", must_match=True)
         .groupBy("plan_id", "brand_ndc", "generic_ndc", "brand_price", "generic_price")
         .agg(
             *named(

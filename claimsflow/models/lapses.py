@@ -50,7 +50,8 @@ def _fill_days(fills: DataFrame, grace_days: int) -> DataFrame:
     """What came before and after each day on which a patient got a class. One row per such day."""
     days = fills.groupBy(*_FILL_DAY).agg(*named(supply="bigint(max(days_supply))"))
     in_class = "OVER (PARTITION BY patient_id, drug_class ORDER BY fill_day)"
-    sequenced = days.selectExpr(
+    # One shuffle by patient serves the windows over a class and over the whole patient.
+    sequenced = days.repartition("patient_id").selectExpr(
         *_FILL_DAY,
         f"row_number() {in_class} - 1 AS earlier_days",
         f"datediff(fill_day, lag(fill_day) {in_class}) - lag(supply) {in_class} AS days_late",

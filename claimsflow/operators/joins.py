@@ -10,6 +10,7 @@ here also matches on a seeded hash of its keys, which gives it a partitioning al
 """
 
 import zlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,36 +23,30 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     *keys: str,
-    how: str = "left",
+    must_match: bool = False,
     match_nulls: bool = False,
-    where: str | None = None,
+    where: str = "true",
 ) -> DataFrame:
     """Add the other columns of ``table`` to ``rows``, by the key columns that both have.
 
-    A null key matches nothing unless ``match_nulls`` is set. ``where`` is a further SQL condition
-    that a match must meet.
+    Rows without a match get nulls, or are left out with ``must_match``. A null key matches nothing
+    unless ``match_nulls`` is set. ``where`` is a further SQL condition that a match must meet.
     """
-    renamed = {key: f"_other_{key}" for key in keys}
-    ours, theirs = list(map(quoted, renamed)), list(map(quoted, renamed.values()))
-    seed = zlib.crc32(repr(table.columns).encode())
-    equals = "<=>" if match_nulls else "="
-    conditions = [
-        f"xxhash64({seed}, {', '.join(ours)}) = xxhash64({seed}, {', '.join(theirs)})",
-        *(f"{left} {equals} {right}" for left, right in zip(ours, theirs)),
-        f"({where or 'true'})",
-    ]
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
-    return joined.drop(*renamed.values())
+    joined = _join(rows, table, keys, "left", match_nulls, where)
+    if must_match:
+        # Unlike an inner join, this never lets Spark broadcast ``rows`` for looking small on disk.
+        joined = joined.where(f"_other_hash <=> {_seeded_hash(table, keys)}")
+    return joined.drop("_other_hash", *(f"_other_key_{key}" for key in keys))
 
 
 def semi_join(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) -> DataFrame:
     """The rows whose key is among ``keys``, a table of distinct keys and nothing else."""
-    return lookup(rows, keys, *keys.columns, how="left_semi", match_nulls=match_nulls)
+    return _join(rows, keys, keys.columns, "left_semi", match_nulls)
 
 
 def anti_join(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) -> DataFrame:
     """The rows whose key is not among ``keys``, a table of distinct keys and nothing else."""
-    return lookup(rows, keys, *keys.columns, how="left_anti", match_nulls=match_nulls)
+    return _join(rows, keys, keys.columns, "left_anti", match_nulls)
 
 
 def key_bytes(key: str, where: str = "true") -> str:
@@ -77,3 +72,28 @@ def measured_keys(rows: DataFrame, key: str) -> DataFrame:
     """
     keys, found = cut_and_measure(rows.select(key).distinct(), size=key_bytes(key))
     return broadcast_if_small(keys, found["size"])
+
+
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    match_nulls: bool,
+    where: str = "true",
+) -> DataFrame:
+    key_hash = _seeded_hash(table, keys)
+    renamed = {quoted(key): quoted(f"_other_key_{key}") for key in keys}
+    other = table.selectExpr(
+        f"{key_hash} AS _other_hash",
+        *(f"{name} AS {renamed.get(name, name)}" for name in map(quoted, table.columns)),
+    )
+    equals = "<=>" if match_nulls else "="
+    equal_keys = [f"{ours} {equals} {theirs}" for ours, theirs in renamed.items()]
+    condition = " AND ".join([f"{key_hash} = _other_hash", *equal_keys, f"({where})"])
+    return rows.join(other, F.expr(condition), how)
+
+
+def _seeded_hash(table: DataFrame, keys: Sequence[str]) -> str:
+    seed = zlib.crc32(repr(table.columns).encode())
+    return f"xxhash64({seed}, {', '.join(map(quoted, keys))})"

@@ -59,9 +59,9 @@ def claim_status(decided: DataFrame) -> DataFrame:
     approvals = decided.where("status = 'APPROVED'").select("fill_id", "event_timestamp")
     refused = claims.where("rejections > 0").select("fill_id", "first_rejected_at")
     wait = F.expr("min(unix_seconds(event_timestamp) - unix_seconds(first_rejected_at))")
+    follows = "event_timestamp >= first_rejected_at"
     waits = (
-        lookup(approvals, refused, "fill_id", how="inner")
-        .where("event_timestamp >= first_rejected_at")
+        lookup(approvals, refused, "fill_id", must_match=True, where=follows)
         .groupBy("fill_id")
         .agg(wait.alias("seconds_to_approval"))
     )

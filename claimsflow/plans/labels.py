@@ -51,11 +51,14 @@ def judge_pulls(pages: DataFrame, paging: Paging = Paging()) -> DataFrame:
     pulls = first_pages.withColumn("end_skip", F.greatest(end, F.lit(1)))
     is_read = "is_good AND page_skip < end_skip"
     return (
-        lookup(summaries, pulls, "pull_id", how="inner")
-        .groupBy("pull_id", F.col("first_at").alias("pulled_at"), "announced_total", "end_skip")
+        lookup(summaries, pulls, "pull_id")
+        .groupBy("pull_id")
         .agg(
             *named(
-                pages_needed=f"(end_skip - 1) DIV {paging.page_size} + 1",
+                pulled_at="max(first_at)",
+                announced_total="max(announced_total)",
+                end_skip="max(end_skip)",
+                pages_needed=f"(max(end_skip) - 1) DIV {paging.page_size} + 1",
                 good_pages=f"count_if({is_read})",
                 records=f"sum(IF({is_read}, records, 0))",
             )
@@ -72,7 +75,7 @@ def flatten_labels(pages: DataFrame, pulls: DataFrame, paging: Paging = Paging()
     reach = pulls.where("succeeded").selectExpr("pull_id", "end_skip", "pulled_at AS _ingested_at")
     on_the_way = f"{_is_page_start(paging)} AND page_skip < end_skip"
     distinct = drop_copies(pages, "pull_id", "page_skip")
-    read = lookup(distinct, reach, "pull_id", how="inner", where=on_the_way)
+    read = lookup(distinct, reach, "pull_id", must_match=True, where=on_the_way)
     records = _with_page(read, TEXT).selectExpr(
         "*", "posexplode(page.results) AS (page_index, _raw_json)"
     )

@@ -41,7 +41,7 @@ def snapshot_metrics(snapshots: DataFrame, tracking: Tracking = PATIENT_TRACKING
     # The running totals go over one row per snapshot, whatever the number of patients.
     so_far = Window.orderBy(tracking.time)
     present = F.expr("rows_inserted + unchanged_patients")
-    return lookup(sizes, classes, tracking.time, how="inner").withColumns(
+    return lookup(sizes, classes, tracking.time, must_match=True).withColumns(
         {
             "absent_patients": F.sum("new_patients").over(so_far) - present,
             "history_rows": F.sum("rows_inserted").over(so_far),

@@ -46,7 +46,7 @@ def raise_opioid_alerts(
     def store(batch: DataFrame, batch_id: int) -> None:
         arrivals = drops.read().selectExpr("drop_name", "arrived_at AS seen_at")
         rows = blank_to_null(batch, keep=["drop_name"])
-        arrived = lookup(rows, arrivals, "drop_name", how="inner")
+        arrived = lookup(rows, arrivals, "drop_name", must_match=True)
         sightings = _provider_sightings(arrived, drugs.read(), prescribers.read())
         alerted = OPIOID_ALERTS.read(lake).select("patient_id", "alerted_at")
         compared = lookup(sightings, alerted, "patient_id")

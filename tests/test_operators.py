@@ -35,8 +35,8 @@ def test_null_keys_match_only_on_request(spark):
     rows = table_of(spark, "key string", [("a",), ("b",), ("",), (None,)])
     known = table_of(spark, "key string, n int", [("a", 1), (None, 2)])
     keys = known.select("key")
-    assert tuples(lookup(rows, known, "key", how="inner")) == [("a", 1)]
-    with_nulls = lookup(rows, known, "key", how="inner", match_nulls=True)
+    assert tuples(lookup(rows, known, "key", must_match=True)) == [("a", 1)]
+    with_nulls = lookup(rows, known, "key", must_match=True, match_nulls=True)
     assert tuples(with_nulls) == [("a", 1), (None, 2)]
     assert tuples(semi_join(rows, keys)) == [("a",)]
     assert tuples(anti_join(rows, keys)) == [("",), ("b",), (None,)]

@@ -60,6 +60,15 @@ def test_nothing_in_the_star_is_broadcast_without_a_size_check(layers, as_if_hug
     assert "Broadcast" not in plan_of(slice_measures(layers.fact, layers.dimensions, by))
 
 
+def test_the_large_side_is_never_broadcast_however_small_it_looks(spark):
+    joined = lookup(spark.range(10), spark.range(10**9), "id", must_match=True)
+    assert "Broadcast" not in plan_of(joined)
+
+
+def test_label_pages_are_not_broadcast(layers):
+    assert "BuildLeft" not in plan_of(layers.labels)
+
+
 def test_measured_keys_are_broadcast_only_while_small(spark):
     rows = spark.range(10**9)
     assert "Broadcast" in plan_of(semi_join(rows, broadcast_if_small(rows, 1000)))

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsflow.audits.loads import claim_dispositions
 from claimsflow.definitions import definition
-from claimsflow.schemas import SOURCE_TABLES
+from claimsflow.schemas import EVENTS, SOURCE_TABLES
 from claimsflow.sources.folder import SourceFolder
 from claimsflow.sources.landing import LandingFolder
 from claimsflow.sources.rewrite import Rewrite
 from claimsflow.streaming import alerts, claim_files, decisions, event_tables, rejections
+from claimsflow.streaming.queries import stream_dedupe_bounded_state
 from claimsflow.streaming.sinks import KeyedRows
 from tests.awkward_data import awkward_tables
 from tests.builders import claim, message, table_of, utc, write_drop, write_parquet, write_sources
@@ -129,6 +130,14 @@ def test_bounded_deduplication_forgets_old_ids_and_keeps_all_punctual_ones(lake,
     assert tuples(kept) == [("new",), ("newest",), ("old",), ("punctual",)]
 
 
+def test_bounded_deduplication_keeps_one_real_copy_of_each_id_and_time(spark, data_dir):
+    sent = tuples(run_sql(definition("stream_events_to_bronze"), data_dir).select(EVENTS.names))
+    usable = {event for event in sent if event[0] is not None and event[-1] is not None}
+    kept = tuples(stream_dedupe_bounded_state(spark, data_dir))
+    assert set(kept) <= usable
+    assert sorted((e[0], e[-1]) for e in kept) == sorted({(e[0], e[-1]) for e in usable})
+
+
 def test_unsound_messages_are_set_aside_with_their_body(lake, messages):
     sent = [
         message(0, event_timestamp="2025-07-19T00:00:00"),
