@@ -14,7 +14,7 @@ from claimsflow.catalog import QUERIES
 from claimsflow.jobs import bootstrap, fills_load, gold, silver_fills
 from claimsflow.jobs.master_load import MasterLoad
 from claimsflow.lakehouse import Lakehouse
-from claimsflow.marts.publishing import MARTS, publish_mart
+from claimsflow.publishing import MARTS, publish_mart
 from claimsflow.session import build_session
 from claimsflow.sources.database import Database
 from claimsflow.sources.folder import SourceFolder

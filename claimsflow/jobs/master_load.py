@@ -1,7 +1,7 @@
 """The master load: every active entity of the control table to silver, and then gold, once."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -18,6 +18,7 @@ from claimsflow.jobs.dimensions import (
 from claimsflow.jobs.gold import build_gold
 from claimsflow.jobs.history import History, snapshot_at, snapshot_times
 from claimsflow.jobs.labels import load_labels
+from claimsflow.jobs.run_log import Run, logged
 from claimsflow.lakehouse import Lakehouse
 from claimsflow.operators.history import Tracking
 from claimsflow.plans.patients import PATIENT_TRACKING
@@ -86,9 +87,15 @@ class MasterLoad:
     entities_at_once: int = 4
 
     def run(self, config_path: str) -> list[EntityOutcome]:
-        """Load all active entities side by side, then build gold unless one of them failed."""
-        spark = self.lake.spark
-        entities = read_entities(spark, config_path)
+        """One logged run: load all active entities, then build gold unless one of them failed."""
+        with logged(self.lake.run_log, Run("master_load", "all")) as entry:
+            outcomes = self.load_all(read_entities(self.lake.spark, config_path))
+            build_gold(self.lake)
+            entry.rows_processed = sum(outcome.silver_rows or 0 for outcome in outcomes)
+        return outcomes
+
+    def load_all(self, entities: Sequence[Entity]) -> list[EntityOutcome]:
+        """Load entities side by side. If one fails, the others still finish."""
         # A table takes one writer at a time, and two control rows may name the same one.
         turns = {entity.sink: Lock() for entity in entities}
 
@@ -97,9 +104,7 @@ class MasterLoad:
                 return self.load(entity)
 
         loads = [partial(load_in_turn, entity) for entity in entities]
-        outcomes = run_together(spark, loads, self.entities_at_once)
-        build_gold(self.lake)
-        return outcomes
+        return run_together(self.lake.spark, loads, self.entities_at_once)
 
     def load(self, entity: Entity) -> EntityOutcome:
         """Take one entity through bronze to silver, or skip it and say why."""

@@ -1,5 +1,6 @@
 """Ways to store a micro-batch that give the same table when the batch comes a second time."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -18,14 +19,16 @@ from claimsflow.sources.table import Table
 
 
 @dataclass(frozen=True)
-class _Sink:
+class _Sink(ABC):
+    """Where in a lakehouse a stream keeps a table, and the columns that its readers see."""
+
     layer: str
     name: str
     columns: StructType
 
+    @abstractmethod
     def table(self, lake: Lakehouse) -> Table:
         """The stored table, with the columns that serve its upkeep."""
-        raise NotImplementedError
 
     def read(self, lake: Lakehouse) -> DataFrame:
         """What has been stored so far."""

@@ -7,7 +7,7 @@ from claimsflow.cli import main
 from claimsflow.definitions import definition, definition_files
 from claimsflow.jobs.gold import star_table
 from claimsflow.lakehouse import Lakehouse
-from claimsflow.marts.publishing import MARTS, publish_mart
+from claimsflow.publishing import MARTS, publish_mart
 from claimsflow.session import run_together
 from claimsflow.streaming.event_tables import bronze_events
 from tests.builders import claim, write_drop

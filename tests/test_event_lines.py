@@ -11,7 +11,7 @@ SOUND_LINES = """{"event_id": "E1", "event_timestamp": "2025-07-14T16:07:36", "e
 {"event_id": "E2", "event_timestamp": "yesterday"}
 """
 
-# Cut off on purpose.
+# Made up for the test, and cut off on purpose.
 BROKEN_LINE = ' {"event_id": "E3"'
 
 

@@ -52,7 +52,7 @@ def test_a_diff_treats_null_as_a_value(spark):
 
 def test_only_a_single_json_object_is_accepted(spark):
     good = ['{"a": "1"}', ' {"b": [1, null], "a": "1"}\r\n', '{"a": 1}']
-    # Broken on purpose.
+    # Made up for the test, and broken on purpose.
     bad = ['{"a": "1"} x', '{"a": "1"},{}', '{"a": "1"}]', '{"a": "1"},null]', "{'a': '1'}"]
     bad += ['[{"a": "1"}]', '{"a": NaN}', '{"a": "1",}', '{"a": "1"', '"{}"', "null", "", None]
     rows = table_of(spark, "body string", [(body,) for body in good + bad])
