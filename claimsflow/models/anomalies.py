@@ -27,8 +27,8 @@ _PATTERNS = {
     ),
 }
 
-# A drug with fewer claims is compared with its whole class instead.
-_MIN_PEERS = 30
+# A drug's class counts as this many claims when the drug's usual amounts are estimated.
+_CLASS_WEIGHT = 5
 
 # Where nearly all peers agree, a difference of this many log units still counts as ordinary.
 _MIN_SPREAD = {"price": 0.1, "quantity": 0.35, "supply": 0.5}
@@ -45,15 +45,17 @@ def claim_anomaly_scores(
     A score is the logarithm of how much less likely the claim is than a typical one, so 0 is
     ordinary and scores add up. Amounts are compared with the median of the same drug, under a
     heavy-tailed distribution; providers with how often their combination occurs. Medians and
-    quartiles are used because the outliers being sought would distort a mean. A missing value
-    scores 0, as the fixed checks already count those.
+    quartiles are used because the outliers being sought would distort a mean. The fewer amounts a
+    drug has, the more its quartiles lean on those of its class. A missing value scores 0, as the
+    fixed checks already count those.
     """
-    star = star_join(fact, {"drug": drugs, "prescriber": prescribers, "pharmacy": pharmacies})
     patterns = {
         f"{name}_{role}": sql
         for name, pattern in _PATTERNS.items()
         for role, sql in zip(("seen", "given"), pattern)
     }
+    dimensions = {"drug": drugs, "prescriber": prescribers, "pharmacy": pharmacies}
+    star = star_join(fact, dimensions, used_in=[*_AMOUNTS.values(), *patterns.values()])
     keys = ("fill_id", "patient_id", "prescriber_id", "pharmacy_id", "ndc", "drug_class")
     claims = cut_lineage(star.select(*keys, *named(**_AMOUNTS, **patterns)))
 
@@ -80,14 +82,18 @@ def _with_amount_scores(claims: DataFrame) -> DataFrame:
         for amount in _AMOUNTS
     )
     by_class = claims.groupBy("drug_class").agg(*named(in_class=f"struct({quartiles})"))
+    trust = ", ".join(f"count({a}) / (count({a}) + {_CLASS_WEIGHT}) AS {a}" for a in _AMOUNTS)
     by_drug = claims.groupBy("ndc").agg(
-        *named(in_drug=f"IF(count(*) >= {_MIN_PEERS}, struct({quartiles}), NULL)")
+        *named(in_drug=f"struct({quartiles})", trust=f"struct({trust})")
     )
     compared = lookup(lookup(claims, by_drug, "ndc"), by_class, "drug_class", match_nulls=True)
 
     scores = {}
     for amount, min_spread in _MIN_SPREAD.items():
-        low, middle, high = (f"coalesce(in_drug, in_class).{amount}[{i}]" for i in range(3))
+        low, middle, high = (
+            f"(in_class.{q} + coalesce(trust.{amount} * (in_drug.{q} - in_class.{q}), 0))"
+            for q in (f"{amount}[{i}]" for i in range(3))
+        )
         spread = f"greatest(({high} - {low}) / {_NORMAL_IQR}, {min_spread})"
         distance = f"({amount} - {middle}) / {spread}"
         # Student's t with four degrees of freedom.

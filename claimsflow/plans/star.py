@@ -1,8 +1,9 @@
 """The star schema: the fact, the date dimension and the relationships between the tables."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsflow.functions.dates import date_key, utc_day
@@ -20,38 +21,47 @@ RELATIONSHIPS = {
 }
 
 
-def build_fact(fills: DataFrame, drugs: DataFrame) -> DataFrame:
+def build_fact(
+    fills: DataFrame, drugs: DataFrame, taken: Sequence[str] = tuple(DRUG_ATTRIBUTES.names)
+) -> DataFrame:
     """Each clean fill with its drug's class and flags, so the measures need no join."""
-    attributes = dedupe_dimension(drugs, "ndc").selectExpr("ndc", *DRUG_ATTRIBUTES.names)
+    attributes = dedupe_dimension(drugs, "ndc").selectExpr("ndc", *taken)
     return lookup(fills, attributes, "ndc").withColumn("date_key", date_key("fill_date_parsed"))
 
 
 def build_dim_date(fills: DataFrame) -> DataFrame:
     """One row per UTC day on which there is a fill."""
     days = fills.select(utc_day("fill_date_parsed").alias("date")).distinct()
-    return days.where("date IS NOT NULL").select(_calendar().alias("day")).select("day.*")
+    return days.where("date IS NOT NULL").selectExpr(f"{calendar('date')} AS day").select("day.*")
 
 
-def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def star_join(
+    fact: DataFrame, dimensions: Mapping[str, DataFrame], used_in: Iterable[str] = ()
+) -> DataFrame:
     """The fact with one struct column per given dimension, and one called ``date``.
 
     An attribute is then addressed as ``patient.state`` or ``date.year``. Dimensions have one row
     per key; a fill with a null or unknown key stays, with a null struct. The date attributes
     follow from the fill's own date and need no join.
+
+    Spark reads a whole struct once two of its fields are used. To avoid that, pass the SQL that the
+    attributes are ``used_in``: a dimension that it mentions then has only those attributes.
     """
+    used = " ".join(used_in)
     for name, dimension in dimensions.items():
         key = RELATIONSHIPS[name]
-        fact = lookup(fact, dimension.selectExpr(key, f"struct(*) AS {name}"), key)
-    return fact.withColumn("date", utc_day("fill_date_parsed")).withColumn("date", _calendar())
-
-
-def _calendar() -> Column:
-    return F.expr(
-        """struct(
-            date,
-            year(date) * 10000 + month(date) * 100 + day(date) AS date_key,
-            year(date) AS year,
-            month(date) AS month,
-            dayofweek(date) AS day_of_week
-        )"""
-    )
+        fields = ", ".join(dict.fromkeys(re.findall(rf"\b{name}\.(\w+)", used))) or "*"
+        fact = lookup(fact, dimension.selectExpr(key, f"struct({fields}) AS {name}"), key)
+    dated = fact.withColumn("date", utc_day("fill_date_parsed"))
+    return dated.withColumn("date", F.expr(calendar("date")))
+
+
+def calendar(day: str) -> str:
+    """SQL for a struct with the attributes that the date dimension has for ``day``."""
+    return f"""struct(
+        {day} AS date,
+        year({day}) * 10000 + month({day}) * 100 + day({day}) AS date_key,
+        year({day}) AS year,
+        month({day}) AS month,
+        dayofweek({day}) AS day_of_week
+    )"""

@@ -136,6 +136,19 @@ def test_planted_anomalies_rank_first_with_their_reason(spark):
     assert tuples(scored.select("anomaly_rank")) == [(n + 1,) for n in range(len(fills))]
 
 
+def test_one_more_claim_of_a_drug_changes_its_scores_only_slightly(spark):
+    usual = {"ingredient_cost": Decimal(30), "quantity_dispensed": 30}
+    dear = [usual | {"ndc": str(n), "ingredient_cost": Decimal(60)} for n in (1, 29, 30, 31)]
+    scored = claim_anomaly_scores(
+        fact_of(spark, [usual] * 500 + [fill for fill in dear for _ in range(int(fill["ndc"]))]),
+        table_of(spark, "ndc string, awp_unit_price int", []),
+        table_of(spark, "prescriber_id string, specialty string, state string", []),
+        table_of(spark, "pharmacy_id string, channel string, state string", []),
+    )
+    scores = dict(tuples(scored.select("ndc", "price_score").distinct()))
+    assert scores["1"] > 5 > scores["29"] > scores["30"] > scores["31"] > scores["29"] - 0.1
+
+
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
     models = {name: query for name, query in QUERIES.items() if hasattr(queries, name)}
