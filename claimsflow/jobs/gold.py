@@ -14,7 +14,7 @@ from claimsflow.operators.history import current_rows
 from claimsflow.operators.joins import broadcast_if_small, key_bytes
 from claimsflow.plans.star import build_dim_date, build_fact
 from claimsflow.session import cut_and_measure, run_together
-from claimsflow.sources.rewrite import plan_rewrite
+from claimsflow.sources.rewrite import Rewrite
 from claimsflow.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -32,8 +32,8 @@ STAR_TABLES = {
     "drug_labels": ("ndc", schemas.LABELS),
 }
 
-# The gold tables that republish a silver table unchanged.
-_REPUBLISHED = {
+# The gold tables that republish a silver table unchanged, which has the name of its entity.
+SILVER_SOURCES = {
     "dim_patient": "patients",
     "dim_prescriber": "prescribers",
     "dim_pharmacy": "pharmacies",
@@ -43,6 +43,10 @@ _REPUBLISHED = {
 }
 
 
+class MissingSilverError(FileNotFoundError):
+    """Gold can't be built without losing data, because a silver table isn't there."""
+
+
 def star_table(lake: Lakehouse, name: str) -> Table:
     """One of the ``STAR_TABLES``."""
     _, declared = STAR_TABLES[name]
@@ -67,9 +71,15 @@ def stored_clean_fills(lake: Lakehouse) -> DataFrame:
 
 
 def build_gold(lake: Lakehouse) -> dict[str, int]:
-    """Replace all nine tables of the star and return their sizes. The quarantine stays behind."""
+    """Replace all nine tables of the star and return their sizes. The quarantine stays behind.
+
+    Nothing is written if the silver drugs are missing, from which every fill takes its class, or if
+    a missing silver table would empty a gold one. Any other that was never loaded is published
+    empty.
+    """
+    _require_silver(lake)
     fills = stored_clean_fills(lake)
-    dimensions = {name: _silver_rows(lake, name) for name in _REPUBLISHED}
+    dimensions = {name: _silver_rows(lake, name) for name in SILVER_SOURCES}
     dimensions["dim_patient_current"] = current_rows(dimensions["dim_patient"])
     dimensions["dim_date"] = build_dim_date(fills)
 
@@ -100,28 +110,30 @@ def describe_gold(lake: Lakehouse) -> DataFrame:
 
 
 def refresh_fact(lake: Lakehouse, drugs: DataFrame) -> DataFrame:
-    """Bring a gold fact that lags silver up to date, rewriting only the months that differ.
+    """Bring a gold fact that lags silver up to date, rewriting only months with corrections.
 
     Returns the ``diff_rows`` applied, and raises if the totals then still differ from silver's.
     A stored date dimension follows the fact.
     """
     stored = lake.fact_fills.read_or_empty()
     wanted = _by_month(build_fact(stored_clean_fills(lake), drugs))
+    left, entered = map(lake.fact_fills.partition_name, ("old", "new"))
     changes, found = cut_and_measure(
         diff_rows(stored, wanted, "fill_id"),
         fills="count(*)",
-        months="array_union(collect_set(old.month_key), collect_set(new.month_key))",
+        months=f"array_union(collect_set({left}), collect_set(IF(old IS NULL, NULL, {entered})))",
+        entered=f"collect_set({entered})",
         size=key_bytes("fill_id"),
     )
     changed = broadcast_if_small(changes.select("fill_id"), found["size"])
     # An interrupted refresh can leave a fill in two months, and then it differs twice.
     added = drop_copies(changes.where("new IS NOT NULL").select("new.*"), "fill_id")
-    plan_rewrite(lake.fact_fills, found["months"], changed, added).apply()
+    written = Rewrite(lake.fact_fills, found["months"], found["entered"], changed, added).apply()
     _require_equal_totals(lake)
     dates = star_table(lake, "dim_date")
     if dates.exists():
         dates.overwrite(build_dim_date(lake.fact_fills.read_or_empty()))
-    log.info("Refreshed %d fills in %d months of the fact", found["fills"], len(found["months"]))
+    log.info("Refreshed %d fills of the fact by writing %d rows", found["fills"], written)
     return changes
 
 
@@ -135,11 +147,18 @@ def _require_equal_totals(lake: Lakehouse) -> None:
         raise RuntimeError(f"The refreshed fact has {gold}, but silver has {silver}.")
 
 
+def _require_silver(lake: Lakehouse) -> None:
+    sources = {name: lake.table("silver", source) for name, source in SILVER_SOURCES.items()}
+    for name, silver in {**sources, "fact_fills": lake.silver_fills}.items():
+        if not silver.exists():
+            if name == "dim_drug" or not star_table(lake, name).read_or_empty().isEmpty():
+                raise MissingSilverError(f"{name} is built from {silver.path}, which is missing.")
+            log.warning("%s has never been loaded, so %s will be empty", silver.path, name)
+
+
 def _silver_rows(lake: Lakehouse, gold_name: str) -> DataFrame:
     _, declared = STAR_TABLES[gold_name]
-    silver = lake.table("silver", _REPUBLISHED[gold_name], declared)
-    if not silver.exists():
-        log.warning("%s has never been loaded, so %s will be empty", silver.path, gold_name)
+    silver = lake.table("silver", SILVER_SOURCES[gold_name], declared)
     return silver.read_or_empty().selectExpr(*declared.names)
 
 

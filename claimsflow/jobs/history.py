@@ -11,19 +11,20 @@ from claimsflow.functions.dates import from_micros, instant, to_micros
 from claimsflow.lakehouse import Lakehouse
 from claimsflow.operators import history as versions
 from claimsflow.operators.diff import diff_rows
-from claimsflow.operators.history import START, Tracking
-from claimsflow.operators.joins import anti_join, measured_keys, semi_join
-from claimsflow.session import cut_and_measure
+from claimsflow.operators.history import END, START, Tracking
+from claimsflow.operators.joins import broadcast_if_small, key_bytes, measured_keys, semi_join
+from claimsflow.schemas import TIME, schema
+from claimsflow.session import cut_and_measure, small_frame
+from claimsflow.sources.rewrite import Rewrite
 
 log = logging.getLogger(__name__)
 
-# All versions of a key share a partition, so even an interrupted commit leaves each key wholly old
-# or wholly new. A partition has any number of files, so this doesn't limit parallelism.
-_KEY_BUCKETS = 2
+_CURRENT = "current"
+_CLOSED = "until-"
 
 
 class LateSnapshotError(ValueError):
-    """A snapshot would change a version that is no older than the snapshot itself."""
+    """A snapshot is older than one that has been merged, or differs from the one of its time."""
 
 
 @dataclass(frozen=True)
@@ -41,61 +42,84 @@ class SnapshotCounts:
 
 
 class History:
-    """The silver table ``name``, which keeps the versions that ``tracking`` describes."""
+    """The silver table ``name``, which keeps the versions that ``tracking`` describes.
+
+    The current versions are one partition, and the versions that each snapshot closed are another.
+    A merge therefore reads and rewrites only the current ones. The control table ``NAME_snapshots``
+    lists the snapshots that have been merged, including those that changed nothing.
+    """
 
     def __init__(self, lake: Lakehouse, name: str, tracking: Tracking):
-        self.table = lake.table("silver", name, partition_by=("key_bucket",))
+        self.table = lake.table("silver", name, partition_by=("period",))
+        self.ledger = lake.table("control", f"{name}_snapshots", schema(taken_at=TIME))
         self.tracking = tracking
 
     def read(self) -> DataFrame:
         """All stored versions."""
-        return self.table.read().drop("key_bucket")
+        return self.table.read().drop("period")
+
+    def merged_times(self) -> list[datetime]:
+        """The times of the snapshots that the history covers, oldest first."""
+        if not (self.ledger.exists() and self.table.exists()):
+            return []
+        listed = self.ledger.read().select(F.unix_micros("taken_at")).collect()
+        return sorted({from_micros(micros) for (micros,) in listed})
 
     def rebuild(self, snapshots: DataFrame) -> int:
         """Replace the history by that of a whole archive of snapshots, in one pass."""
-        return self._store(versions.build_history(snapshots, self.tracking))
+        written = self.table.overwrite(_by_period(versions.build_history(snapshots, self.tracking)))
+        self.ledger.overwrite(self._times_of(snapshots))
+        return written["rows"]
 
     def merge(self, snapshot: DataFrame, as_of: datetime) -> SnapshotCounts:
-        """Merge one full copy of the source: close changed versions and insert the new ones."""
-        if self.table.exists():
-            counts = self._merge_into_stored(snapshot, as_of)
-        else:
-            first = versions.initial_history(snapshot, self.tracking, as_of)
-            counts = SnapshotCounts(new=self._store(first))
-        log.info("Merged the snapshot of %s: %s, %d inserted", as_of, counts, counts.inserted)
-        return counts
+        """Merge one full copy of the source: close changed versions and insert the new ones.
+
+        A copy that is older than a merged one is refused. It needs ``backfill``.
+        """
+        return self._merge(snapshot, as_of, self.merged_times())
 
     def merge_pending(self, snapshots: DataFrame) -> dict[datetime, SnapshotCounts]:
-        """Merge the snapshots of an archive one by one, from the last one that changed anything.
+        """Take in the snapshots of an archive that the history lacks, and report on the newer ones.
 
-        Older ones count as merged already. One that was added late needs ``backfill``.
+        Those that are older than a merged one are backfilled, for which the archive must be whole.
         """
         time = self.tracking.time
-        pending = snapshots
-        if self.table.exists():
-            reached = self.read().agg(F.max(START)).scalar()
-            pending = snapshots.where(F.coalesce(F.col(time) >= reached, F.lit(True)))
-        return {
-            as_of: self.merge(snapshot_at(snapshots, time, as_of), as_of)
-            for as_of in snapshot_times(pending, time)
-        }
+        archived, merged = snapshot_times(snapshots, time), self.merged_times()
+        late = sorted(as_of for as_of in {*archived} - {*merged} if merged and as_of < merged[-1])
+        if late:
+            if not set(merged) <= set(archived):
+                raise LateSnapshotError(f"Backfilling {late[0]} needs every merged snapshot.")
+            is_late, is_merged = (F.col(time).isin([*map(instant, t)]) for t in (late, merged))
+            self.backfill(snapshots.where(is_late), snapshots.where(is_merged))
+            merged = sorted(merged + late)
+        counts = {}
+        for as_of in sorted(set(archived) - set(merged)):
+            counts[as_of] = self._merge(snapshot_at(snapshots, time, as_of), as_of, merged)
+            merged.append(as_of)
+        return counts
 
     def backfill(self, late: DataFrame, archive: DataFrame) -> DataFrame:
         """Work in snapshot rows older than some already merged; return the ``diff_rows`` made.
 
         The ``archive`` of merged snapshots is needed because a late change can make a later,
-        unchanged row the start of a version. Only keys that the late rows contradict are rebuilt.
+        unchanged row the start of a version. Only keys that the late rows contradict are rebuilt,
+        and only the partitions in which their versions change are rewritten.
         """
-        key, stored = self.tracking.key, self.read()
+        key, stored = self.tracking.key, self.table.read()
         affected = measured_keys(self._contradicting(late, stored), key)
         evidence = semi_join(archive.unionByName(late), affected, match_nulls=True)
         before = semi_join(stored, affected, match_nulls=True)
-        after = versions.build_history(evidence, self.tracking)
-        changes, found = cut_and_measure(diff_rows(before, after, key, START), versions="count(*)")
-        if found["versions"]:
-            kept = anti_join(stored, changes.select(key, START), match_nulls=True)
-            self._store(kept.unionByName(changes.where("new IS NOT NULL").select("new.*")))
+        after = _by_period(versions.build_history(evidence, self.tracking))
+        left, entered = map(self.table.partition_name, ("old", "new"))
+        changes, found = cut_and_measure(
+            diff_rows(before, after, key, START),
+            versions="count(*)",
+            periods=f"array_union(collect_set({left}), collect_set({entered}))",
+        )
+        added = changes.where("new IS NOT NULL").select("new.*")
+        Rewrite(self.table, found["periods"], (), changes.select(key, START), added).apply()
         self.verify()
+        self.ledger.append(self._times_of(late))
         log.info("Backfill changed %d versions", found["versions"])
         return changes
 
@@ -105,23 +129,62 @@ class History:
         if broken:
             raise RuntimeError(f"{broken} versions in {self.table.path} are out of sequence.")
 
-    def _merge_into_stored(self, snapshot: DataFrame, as_of: datetime) -> SnapshotCounts:
-        stored = self.read()
+    def _merge(
+        self, snapshot: DataFrame, as_of: datetime, merged: list[datetime]
+    ) -> SnapshotCounts:
+        if merged and as_of < merged[-1]:
+            raise LateSnapshotError(f"The snapshot of {as_of} is out of order; backfill it.")
+        entry = small_frame(self.table.spark, [{"taken_at": as_of}], self.ledger.schema)
+        if self.table.exists():
+            counts = self._merge_into_stored(snapshot, as_of, merged)
+            if as_of not in merged:
+                self.ledger.append(entry)
+        else:
+            first = _by_period(versions.initial_history(snapshot, self.tracking, as_of))
+            self.ledger.overwrite(entry)
+            counts = SnapshotCounts(self.table.replace_named(first, [f"period={_CURRENT}"])["rows"])
+        log.info("Merged the snapshot of %s: %s, %d inserted", as_of, counts, counts.inserted)
+        return counts
+
+    def _merge_into_stored(
+        self, snapshot: DataFrame, as_of: datetime, merged: list[datetime]
+    ) -> SnapshotCounts:
+        key = self.tracking.key
+        current = self.table.read().where(F.col("period") == _CURRENT).drop("period")
+        self._undo_unfinished(current, merged)
         changes, found = cut_and_measure(
-            versions.detect_changes(snapshot, versions.current_rows(stored), self.tracking),
+            versions.detect_changes(snapshot, current, self.tracking),
             new="count_if(change_type = 'new')",
             changed="count_if(change_type = 'changed')",
             unchanged="count_if(change_type = 'unchanged')",
             latest_closed="max(IF(change_type = 'changed', unix_micros(current_since), NULL))",
+            size=key_bytes(key, where="change_type = 'changed'"),
         )
-        latest_closed = found.pop("latest_closed")
-        if latest_closed is not None and latest_closed >= to_micros(as_of):
-            raise LateSnapshotError(f"The snapshot of {as_of} is out of order; backfill it.")
-        counts = SnapshotCounts(**found)
+        counts = SnapshotCounts(found["new"], found["changed"], found["unchanged"])
+        if counts.changed and (as_of in merged or found["latest_closed"] >= to_micros(as_of)):
+            raise LateSnapshotError(f"The snapshot of {as_of} contradicts one that is no older.")
+        replaced = changes.where("change_type = 'changed'").select(key)
+        replaced = broadcast_if_small(replaced, found["size"])
+        closed, current = versions.apply_changes(current, changes, replaced, as_of)
+        # Closed versions go first, so that a stop in between loses none.
+        if counts.changed:
+            self.table.replace_named(_by_period(closed), ())
         if counts.inserted:
-            self._store(versions.apply_changes(stored, changes, self.tracking, as_of))
+            self.table.replace_named(_by_period(current), ())
         return counts
 
+    def _undo_unfinished(self, current: DataFrame, merged: list[datetime]) -> None:
+        """Take back what a merge closed, if it stopped before it stored the successors."""
+        for partition in self.table.partitions({"period": [f"{_CLOSED}*"]}):
+            closed_at = from_micros(int(partition.partition(_CLOSED)[2]))
+            if closed_at in merged:
+                continue
+            if current.where(F.col(START) >= instant(closed_at)).isEmpty():
+                self.table.replace_named(_by_period(current.limit(0)), [partition])
+
+    def _times_of(self, snapshots: DataFrame) -> DataFrame:
+        return snapshots.select(F.col(self.tracking.time).alias("taken_at")).dropna().distinct()
+
     def _contradicting(self, late: DataFrame, stored: DataFrame) -> DataFrame:
         """The late rows that differ from the version stored for their time, or precede them all."""
         key, tracked, time = self.tracking.key, self.tracking.tracked, self.tracking.time
@@ -132,10 +195,6 @@ class History:
         compared = versions.join_as_of(observed, stored, key, time)
         return compared.where(~agrees.eqNullSafe(True))
 
-    def _store(self, history: DataFrame) -> int:
-        bucket = F.pmod(F.xxhash64(self.tracking.key), F.lit(_KEY_BUCKETS))
-        return self.table.overwrite(history.withColumn("key_bucket", bucket))["rows"]
-
 
 def snapshot_times(snapshots: DataFrame, time: str) -> list[datetime]:
     """The times at which the snapshots of an archive were taken, oldest first."""
@@ -146,3 +205,8 @@ def snapshot_times(snapshots: DataFrame, time: str) -> list[datetime]:
 def snapshot_at(snapshots: DataFrame, time: str, as_of: datetime) -> DataFrame:
     """One snapshot of an archive, as the source held it."""
     return snapshots.where(F.col(time) == instant(as_of)).drop(time)
+
+
+def _by_period(history: DataFrame) -> DataFrame:
+    period = f"coalesce('{_CLOSED}' || unix_micros({END}), '{_CURRENT}')"
+    return history.withColumn("period", F.expr(period))

@@ -64,10 +64,16 @@ def load_labels(
     paging: Paging = Paging(),
     name: str = LABEL_TABLE,
     key: str = "ndc",
+    sink: str | None = None,
 ) -> LayerCounts:
-    """Ingest the pulls in ``pages``, then replace silver by the latest label of each code."""
-    ingested = ingest_labels(lake, pages, paging, name)
-    latest = latest_labels(bronze_labels(lake, name).read(), key)
-    counts = LayerCounts(ingested.labels, silver_labels(lake, name).overwrite(latest)["rows"])
+    """Ingest the pulls in ``pages`` into the bronze ``sink``, and update the silver ``name``.
+
+    Stored labels compete with the new ones, so a code that these pulls lack keeps its last label.
+    """
+    ingested = ingest_labels(lake, pages, paging, sink or name)
+    contenders, silver = bronze_labels(lake, sink or name).read(), silver_labels(lake, name)
+    if silver.exists():
+        contenders = contenders.unionByName(silver.read(), allowMissingColumns=True)
+    counts = LayerCounts(ingested.labels, silver.overwrite(latest_labels(contenders, key))["rows"])
     log.info("Refreshed %s: %s", name, counts)
     return counts

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -15,7 +16,7 @@ from claimsflow.jobs.dimensions import (
     refresh_dimension,
     refresh_linked_dimension,
 )
-from claimsflow.jobs.gold import build_gold
+from claimsflow.jobs.gold import SILVER_SOURCES, build_gold
 from claimsflow.jobs.history import History, snapshot_at, snapshot_times
 from claimsflow.jobs.labels import load_labels
 from claimsflow.jobs.run_log import Run, logged
@@ -42,6 +43,11 @@ class Entity:
     sink: str | None
     key: str | None
 
+    @property
+    def silver(self) -> str | None:
+        """The star's entities keep their own names in silver, where other jobs look for them."""
+        return self.name if self.name in SILVER_SOURCES.values() else self.sink
+
 
 @dataclass(frozen=True)
 class EntityOutcome:
@@ -75,8 +81,8 @@ class MasterLoad:
     """Loads entities by their route, so that a new entity needs only a control row.
 
     An entity whose source is a web address is pulled from there. Any other is read through the
-    connection that its row names, or else from ``folder``, where shortcuts always point.
-    ``tracked`` names the history columns of entities loaded as type 2.
+    connection that its row names, or else from ``folder``. A shortcut names a table in ``folder``
+    or gives a path. ``tracked`` names the history columns of entities loaded as type 2.
     """
 
     lake: Lakehouse
@@ -97,10 +103,13 @@ class MasterLoad:
     def load_all(self, entities: Sequence[Entity]) -> list[EntityOutcome]:
         """Load entities side by side. If one fails, the others still finish."""
         # A table takes one writer at a time, and two control rows may name the same one.
-        turns = {entity.sink: Lock() for entity in entities}
+        turns = {name: Lock() for entity in entities for name in (entity.sink, entity.silver)}
 
         def load_in_turn(entity: Entity) -> EntityOutcome:
-            with turns[entity.sink]:
+            with ExitStack() as held:
+                for name, turn in turns.items():
+                    if name in (entity.sink, entity.silver):
+                        held.enter_context(turn)
                 return self.load(entity)
 
         loads = [partial(load_in_turn, entity) for entity in entities]
@@ -140,21 +149,22 @@ class MasterLoad:
         return None if entity.key in columns else f"there is no key column {entity.key}"
 
     def _copy(self, entity: Entity) -> LayerCounts:
-        source = self._source(entity)
-        return refresh_dimension(self.lake, source, entity.table, entity.key, entity.sink)
+        return refresh_dimension(
+            self.lake, self._source(entity), entity.table, entity.key, entity.silver, entity.sink
+        )
 
     def _link(self, entity: Entity) -> LayerCounts:
         location = self.folder.location(entity.table)
-        return refresh_linked_dimension(self.lake, location, entity.key, entity.sink)
+        return refresh_linked_dimension(self.lake, location, entity.key, entity.silver, entity.sink)
 
     def _page(self, entity: Entity) -> LayerCounts:
         pages = self._source(entity).read(entity.table)
-        return load_labels(self.lake, pages, self.paging, entity.sink, entity.key)
+        return load_labels(self.lake, pages, self.paging, entity.silver, entity.key, entity.sink)
 
     def _track(self, entity: Entity) -> LayerCounts:
         """A source is either an archive of dated snapshots, or a live table as of now."""
         rows = self._source(entity).read(entity.table, entity.key)
-        history = History(self.lake, entity.sink, self._tracking(entity, rows.columns))
+        history = History(self.lake, entity.silver, self._tracking(entity, rows.columns))
         time = history.tracking.time
         bronze = self.lake.table("bronze", entity.sink)
         if time in rows.columns:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from claimsflow.functions.expressions import quoted
 from claimsflow.plans.fills import cast_currency_columns
 from claimsflow.schemas import LONG, MONEY_COLUMNS, MONEY_TOTAL, all_text, schema
-from claimsflow.session import scratch_folder, small_frame
+from claimsflow.session import small_frame
 from claimsflow.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ def retype_money(table: Table, columns: Sequence[str] = MONEY_COLUMNS) -> DataFr
 
     before = table.read_as_stored()
     present = before.selectExpr(*counts).first()
-    _rewrite(table, cast_currency_columns(before, columns))
+    table.overwrite(cast_currency_columns(before, columns), replace_schema=True)
     after = table.read_as_stored()
     measured = after.selectExpr(*counts, *sums).first()
     kept, totals = measured[: len(columns)], measured[len(columns) :]
@@ -48,13 +48,3 @@ def retype_money(table: Table, columns: Sequence[str] = MONEY_COLUMNS) -> DataFr
         for index, column in enumerate(columns)
     )
     return small_frame(table.spark, report, RETYPE_REPORT)
-
-
-def _rewrite(table: Table, rows: DataFrame) -> None:
-    """Replace a table, schema included, by rows that are derived from it."""
-    if not table.partition_by:
-        copy = Table(table.spark, scratch_folder(table.spark, "migration"), rows.schema)
-        copy.overwrite(rows)
-        log.info("If the rewrite of %s is interrupted, restore it from %s", table.path, copy.path)
-        rows = copy.read()
-    table.overwrite(rows, replace_schema=True)

@@ -3,16 +3,25 @@
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimsflow.functions.dates import month_key
+from claimsflow.functions.expressions import named
 from claimsflow.lakehouse import RECEIVED_TEXT, Lakehouse
+from claimsflow.operators.dedupe import dedupe_dimension
 from claimsflow.operators.joins import anti_join, broadcast_if_small, key_bytes, lookup, semi_join
-from claimsflow.plans.fills import blank_to_null, dedupe_fills, pick_survivors, screen_survivors
-from claimsflow.schemas import CLEAN_FILLS, RAW_FILLS
-from claimsflow.session import cut_and_measure
-from claimsflow.sources.rewrite import Rewrite, plan_rewrite
+from claimsflow.plans.fills import (
+    blank_to_null,
+    dedupe_fills,
+    pick_survivors,
+    screen_survivors,
+    standardize_drug_name,
+    with_quarantine_reason,
+)
+from claimsflow.schemas import CLEAN_FILLS, DRUG_ATTRIBUTES, RAW_FILLS
+from claimsflow.session import cut_and_measure, cut_lineage, small_frame
+from claimsflow.sources.rewrite import Rewrite
 from claimsflow.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -34,25 +43,38 @@ class SilverCounts:
 class Merge:
     """What one batch of raw claims does to silver, worked out but not yet written.
 
-    The batch's claims are ``inserted`` (new), ``updated`` (a better version) or ``ignored`` (a copy
-    or an outdated version). ``rewrite`` covers the changed months of both tables.
+    The claims are ``inserted`` (new), ``updated`` (a better version, or the same one under changed
+    drugs or prescribers) or ``ignored`` (a copy or an outdated version). ``removed`` holds the
+    stored rows that give way to those of ``rewrite.added``. ``new_basis`` is set unless silver is
+    known to be as the last merge left it, and that one had the same drugs, prescribers and
+    ``measured``.
     """
 
     inserted: int
     updated: int
     ignored: int
+    lake: Lakehouse = field(repr=False)
     rewrite: Rewrite = field(repr=False)
+    removed: DataFrame = field(repr=False)
+    new_basis: Row | None = field(repr=False)
 
-    def apply(self) -> None:
-        """Write the merge."""
-        self.rewrite.apply()
-        log.info("Merged fills into %d months: %s", len(self.rewrite.partitions), self)
+    def apply(self) -> int:
+        """Write the merge, and return the number of rows that this took."""
+        if self.new_basis:
+            _forget_basis(self.lake)
+        written = self.rewrite.apply()
+        if self.new_basis:
+            basis = self.lake.merge_basis
+            basis.overwrite(small_frame(basis.spark, [self.new_basis.asDict()], basis.schema))
+        log.info("Merged fills by writing %d rows: %s", written, self)
+        return written
 
 
 def rebuild_silver(
     lake: Lakehouse, raw: DataFrame, drugs: DataFrame, prescribers: DataFrame
 ) -> SilverCounts:
     """Replace the clean and quarantine tables, schemas included, by the claims in ``raw``."""
+    _forget_basis(lake)
     written = lake.silver_fills.overwrite(
         _as_stored(lake, dedupe_fills(raw), drugs, prescribers),
         replace_schema=True,
@@ -70,31 +92,56 @@ def count_silver(lake: Lakehouse) -> SilverCounts:
     return SilverCounts(*sizes.first())
 
 
-def plan_merge(lake: Lakehouse, raw: DataFrame, drugs: DataFrame, prescribers: DataFrame) -> Merge:
+def plan_merge(
+    lake: Lakehouse,
+    raw: DataFrame,
+    drugs: DataFrame,
+    prescribers: DataFrame,
+    measured: bool = False,
+) -> Merge:
     """Let each claim in ``raw`` compete with its stored version, by the rules of a rebuild.
 
-    Bronze isn't read, and of most of silver only the ids are. Just the months that gain, lose or
-    change a claim will be rewritten.
+    Bronze isn't read, and of most of silver only the ids are. New claims will be appended, and only
+    the partitions that an updated claim leaves or enters rewritten. If the drugs or prescribers
+    have changed, the stored claims for which that matters are screened again with the batch. Set
+    ``measured`` if the caller keeps measures in step with each merge.
     """
     if not lake.mergeable:
         raise ValueError("Merging into silver needs a lakehouse made with mergeable=True.")
+    silver, stored = lake.silver_fills, lake.silver_fills.read_or_empty()
+    basis = Row(lookups=_digest(drugs, prescribers), measured=measured)
+    new_basis = None if lake.merge_basis.read_or_empty().first() == basis else basis
+    incoming = blank_to_null(raw).selectExpr("*", "'batch' AS origin")
+    if not silver.exists():
+        rivals = stored
+    else:
+        if new_basis:
+            incoming = incoming.unionByName(_outdated(silver, drugs, prescribers))
+        rivals = _stored_claims(silver, stored, incoming)
+
+    partition = silver.partition_name()
     decided, found = cut_and_measure(
-        _as_stored(lake, _contest(raw, lake.silver_fills), drugs, prescribers),
+        _as_stored(lake, _contest(incoming, rivals, partition), drugs, prescribers),
         inserted="count_if(outcome = 'inserted')",
         updated="count_if(outcome = 'updated')",
         ignored="count_if(outcome = 'ignored')",
-        entered="collect_set(IF(outcome = 'ignored', NULL, month_key))",
-        left="flatten(collect_set(IF(outcome = 'updated', stored_months, NULL)))",
+        entered=f"collect_set(IF(outcome = 'inserted', {partition}, NULL))",
+        rewritten=f"""flatten(collect_set(
+            IF(outcome = 'updated', array_append(stored_in, {partition}), NULL)))""",
         size=key_bytes("fill_id", where="outcome = 'updated'"),
     )
     replaced = decided.where("outcome = 'updated'").select("fill_id")
-    rewrite = plan_rewrite(
-        lake.silver_fills,
-        partitions={*found["entered"], *found["left"]},
-        removed_keys=broadcast_if_small(replaced, found["size"]),
-        added=decided.where("outcome != 'ignored'"),
+    replaced = broadcast_if_small(replaced, found["size"])
+    added = decided.where("outcome != 'ignored'").selectExpr(*silver.schema.names)
+    return Merge(
+        found["inserted"],
+        found["updated"],
+        found["ignored"],
+        lake,
+        Rewrite(silver, set(found["rewritten"]), found["entered"], replaced, added),
+        semi_join(rivals, replaced, match_nulls=True),
+        new_basis,
     )
-    return Merge(found["inserted"], found["updated"], found["ignored"], rewrite)
 
 
 def merge_into_silver(
@@ -117,6 +164,7 @@ def release_quarantine(lake: Lakehouse, prescribers: DataFrame) -> DataFrame:
         semi_join(quarantined, known), claims="count(*)", size=key_bytes("fill_id")
     )
     if found["claims"]:
+        _forget_basis(lake)
         released_ids = broadcast_if_small(released.select("fill_id"), found["size"])
         clean_ids = lake.clean_fills.read_or_empty().select("fill_id")
         added_before = semi_join(clean_ids, released_ids, match_nulls=True)
@@ -128,34 +176,54 @@ def release_quarantine(lake: Lakehouse, prescribers: DataFrame) -> DataFrame:
     return released.selectExpr(*CLEAN_FILLS.names)
 
 
-def _contest(raw: DataFrame, silver: Table) -> DataFrame:
-    """The winning raw row of each claim in ``raw``, with its ``outcome`` and ``stored_months``."""
-    if not silver.exists():
-        survivors = dedupe_fills(raw)
-        return survivors.selectExpr("*", "'inserted' AS outcome", "array() AS stored_months")
-    incoming, stored = blank_to_null(raw), silver.read()
-    known, found = cut_and_measure(
-        semi_join(stored, incoming.select("fill_id").distinct(), match_nulls=True)
-        .groupBy("fill_id")
-        .agg(F.collect_list("month_key").alias("stored_months")),
-        months="flatten(collect_set(stored_months))",
+def _digest(drugs: DataFrame, prescribers: DataFrame) -> int:
+    """A hash of all that claims and their measures take from the drugs and the prescribers."""
+    used = ", ".join(["ndc", "drug_name", *DRUG_ATTRIBUTES.names])
+    facts = dedupe_dimension(drugs, "ndc").selectExpr(f"to_json(struct({used})) AS fact")
+    facts = facts.union(prescribers.select("prescriber_id").distinct())
+    return facts.selectExpr("coalesce(bit_xor(xxhash64(fact)), 0)").first()[0]
+
+
+def _forget_basis(lake: Lakehouse) -> None:
+    basis = lake.merge_basis
+    if basis.exists():
+        basis.overwrite(small_frame(lake.spark, [], basis.schema))
+
+
+def _outdated(silver: Table, drugs: DataFrame, prescribers: DataFrame) -> DataFrame:
+    """The raw rows of the stored claims whose drug name or quarantine is no longer right."""
+    stored = silver.read()
+    verdict = "struct(drug_name, quarantine_reason)"
+    narrow = stored.selectExpr("fill_id", "ndc", "prescriber_id", f"{verdict} AS before")
+    checked = with_quarantine_reason(standardize_drug_name(narrow, drugs), prescribers)
+    outdated = _stored_claims(silver, stored, checked.where(f"NOT (before <=> {verdict})"))
+    return outdated.selectExpr(*_AS_RECEIVED, "'outdated' AS origin")
+
+
+def _stored_claims(silver: Table, stored: DataFrame, claims: DataFrame) -> DataFrame:
+    """The stored rows of some claims. Only the partitions that hold their ids are read in full."""
+    held = semi_join(stored, claims.select("fill_id").distinct(), match_nulls=True)
+    held, found = cut_and_measure(
+        held.select("fill_id", *silver.partition_by),
+        partitions=f"collect_set({silver.partition_name()})",
         size=key_bytes("fill_id"),
     )
-    holders = semi_join(
-        stored.where(F.col("month_key").isin(found["months"])),
-        broadcast_if_small(known.select("fill_id"), found["size"]),
-        match_nulls=True,
-    )
-    contenders = incoming.selectExpr("*", "false AS is_stored").unionByName(
-        holders.selectExpr(*_AS_RECEIVED, "true AS is_stored")
-    )
-    winners = pick_survivors(contenders, last_ties=["is_stored DESC"])
-    placed = lookup(winners, broadcast_if_small(known, found["size"]), "fill_id", match_nulls=True)
+    ids = broadcast_if_small(held.select("fill_id"), found["size"])
+    holders = stored.where(silver.in_partitions(found["partitions"]))
+    return cut_lineage(semi_join(holders, ids, match_nulls=True))
+
+
+def _contest(incoming: DataFrame, rivals: DataFrame, partition: str) -> DataFrame:
+    """The winning raw row of each claim, with its ``outcome`` and ``stored_in`` partitions."""
+    contenders = incoming.unionByName(rivals.selectExpr(*_AS_RECEIVED, "'stored' AS origin"))
+    winners = pick_survivors(contenders, last_ties=["origin != 'outdated'", "origin != 'stored'"])
+    places = rivals.groupBy("fill_id").agg(*named(stored_in=f"collect_list({partition})"))
     # A claim is stored twice only after an interrupted commit. Rewriting it repairs that.
-    outcome = """CASE WHEN stored_months IS NULL THEN 'inserted'
-                      WHEN is_stored AND size(stored_months) = 1 THEN 'ignored'
+    outcome = """CASE WHEN stored_in IS NULL THEN 'inserted'
+                      WHEN origin = 'stored' AND size(stored_in) = 1 THEN 'ignored'
                       ELSE 'updated' END"""
-    return placed.withColumn("outcome", F.expr(outcome)).drop("is_stored")
+    placed = lookup(winners, places, "fill_id", match_nulls=True)
+    return placed.withColumn("outcome", F.expr(outcome)).drop("origin")
 
 
 def _as_stored(
@@ -165,4 +233,5 @@ def _as_stored(
     if lake.mergeable:
         survivors = survivors.withColumn("as_received", F.struct(*RECEIVED_TEXT.names))
         layout["month_key"] = month_key("fill_date_parsed")
+        layout["id_bucket"] = F.expr(f"int(pmod(xxhash64(fill_id), {lake.id_buckets}))")
     return screen_survivors(survivors, drugs, prescribers).withColumns(layout)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from claimsflow import schemas
 from claimsflow.functions.expressions import quoted
-from claimsflow.schemas import INT, TEXT, all_text, schema
+from claimsflow.schemas import FLAG, INT, LONG, TEXT, all_text, schema
 from claimsflow.session import scratch_folder
 from claimsflow.sources.table import Table
 
@@ -25,7 +25,7 @@ RECEIVED_TEXT = all_text(
     "_ingested_at",
 )
 
-_MERGE_COLUMNS = schema(as_received=RECEIVED_TEXT, month_key=INT)
+_MERGE_COLUMNS = schema(as_received=RECEIVED_TEXT, month_key=INT, id_bucket=INT)
 
 
 @dataclass(frozen=True)
@@ -33,13 +33,18 @@ class Lakehouse:
     """All tables below one root, as ``ROOT/LAYER/NAME``.
 
     ``mergeable`` chooses how silver fills are kept. Without it they are rebuilt from bronze by
-    every load. With it they are partitioned by month and keep their raw text, so that a load
-    merges only its new files.
+    every load. With it they keep their raw text, so that a load merges only its new files. They are
+    then partitioned by month and into ``id_buckets`` by claim, and a correction rewrites one such
+    partition. The number may change at any time; it applies to the claims written from then on.
+
+    The links of a ``temporary`` lakehouse last only as long as the session.
     """
 
     spark: SparkSession
     root: str
     mergeable: bool = False
+    id_buckets: int = 4
+    temporary: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, mergeable: bool = False) -> "Lakehouse":
@@ -54,7 +59,7 @@ class Lakehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, mergeable: bool = False) -> "Lakehouse":
         """An empty lakehouse in the session's shared folder."""
-        return cls(spark, scratch_folder(spark, "lakehouse"), mergeable)
+        return cls(spark, scratch_folder(spark, "lakehouse"), mergeable, temporary=True)
 
     def table(
         self,
@@ -78,12 +83,16 @@ class Lakehouse:
 
         Nothing is copied, and nothing can be written or dropped through the view.
         """
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.bronze_database} LOCATION :folder",
-            args={"folder": f"{self.root}/bronze"},
-        )
-        view = f"{self.bronze_database}.{quoted(name)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(location)}")
+        if self.temporary:
+            kind, view = "TEMPORARY VIEW", quoted(f"{self.bronze_database}_{name}")
+        else:
+            kind, view = "VIEW", f"{self.bronze_database}.{quoted(name)}"
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {self.bronze_database} LOCATION :folder",
+                args={"folder": f"{self.root}/bronze"},
+            )
+        files = f"parquet.{quoted(location)}"
+        self.spark.sql(f"CREATE OR REPLACE {kind} {view} AS SELECT * FROM {files}")
         return self.spark.table(view)
 
     def progress_folder(self, stream: str) -> str:
@@ -109,7 +118,8 @@ class Lakehouse:
         """
         if self.mergeable:
             declared = schema(schemas.QUARANTINED_FILLS, _MERGE_COLUMNS, status=TEXT)
-            return self.table("silver", "fills_by_month", declared, ("status", "month_key"), True)
+            levels = ("status", "month_key", "id_bucket")
+            return self.table("silver", "fills_by_month", declared, levels, rebalance=True)
         declared = schema(schemas.QUARANTINED_FILLS, status=TEXT)
         return self.table("silver", "fills", declared, ("status",))
 
@@ -143,6 +153,11 @@ class Lakehouse:
         """The latest file time that each entity has loaded."""
         return self.table("control", "watermarks", schemas.WATERMARKS)
 
+    @property
+    def merge_basis(self) -> Table:
+        """What the last finished merge checked silver against. Empty while that is in doubt."""
+        return self.table("control", "merge_basis", schema(lookups=LONG, measured=FLAG))
+
     @property
     def run_log(self) -> Table:
         """One row per job run."""

@@ -4,6 +4,7 @@ Snapshots are reduced to one row per key before any window runs. A window over o
 holds at most one row per snapshot, however often the source repeats that key.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 from claimsflow.functions.dates import instant
 from claimsflow.functions.text import row_hash
 from claimsflow.operators.dedupe import dedupe_dimension
-from claimsflow.operators.joins import lookup
+from claimsflow.operators.joins import anti_join, lookup, semi_join
 
 START = "effective_start_date"
 END = "effective_end_date"
 
+# Takes rows and key columns, and gives one row per key.
+Dedupe = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Tracking:
@@ -53,10 +57,12 @@ def detect_changes(snapshot: DataFrame, current: DataFrame, tracking: Tracking)
     return _classify(lookup(incoming, known, tracking.key, match_nulls=True), tracking)
 
 
-def classify_snapshots(snapshots: DataFrame, tracking: Tracking) -> DataFrame:
+def classify_snapshots(
+    snapshots: DataFrame, tracking: Tracking, dedupe: Dedupe = dedupe_dimension
+) -> DataFrame:
     """One row per key and snapshot, classed against that key's most recent earlier row."""
     in_time = Window.partitionBy(tracking.key).orderBy(tracking.time)
-    distinct = dedupe_dimension(snapshots, tracking.key, tracking.time)
+    distinct = dedupe(snapshots, tracking.key, tracking.time)
     before = F.lag(F.struct(*tracking.tracked)).over(in_time)
     return _classify(distinct.withColumn("_before", before), tracking)
 
@@ -66,27 +72,29 @@ def insert_set(changes: DataFrame) -> DataFrame:
     return changes.where("change_type != 'unchanged'").drop("change_type", "current_since")
 
 
-def build_history(snapshots: DataFrame, tracking: Tracking) -> DataFrame:
+def build_history(
+    snapshots: DataFrame, tracking: Tracking, dedupe: Dedupe = dedupe_dimension
+) -> DataFrame:
     """The history that merging all ``snapshots`` one by one gives, computed in a single pass."""
-    starts = insert_set(classify_snapshots(snapshots, tracking))
+    starts = insert_set(classify_snapshots(snapshots, tracking, dedupe))
     return _chain(starts.withColumn(START, F.col(tracking.time)).drop(tracking.time), tracking)
 
 
 def initial_history(snapshot: DataFrame, tracking: Tracking, as_of: datetime) -> DataFrame:
     """A history with one open version per key of ``snapshot``."""
-    versions = add_row_hash(dedupe_dimension(snapshot, tracking.key), tracking)
-    return _ending(versions.withColumn(START, instant(as_of)), F.lit(None).cast("timestamp"))
+    return _opened(add_row_hash(dedupe_dimension(snapshot, tracking.key), tracking), as_of)
 
 
 def apply_changes(
-    history: DataFrame, changes: DataFrame, tracking: Tracking, as_of: datetime
-) -> DataFrame:
-    """The history after the ``detect_changes`` rows of one snapshot, taken at ``as_of``.
+    current: DataFrame, changes: DataFrame, replaced_keys: DataFrame, as_of: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """The versions that the ``detect_changes`` rows of a snapshot close, and those then current.
 
-    A replaced version ends at the instant its successor starts. Absent keys stay current.
+    A replaced version ends at ``as_of``, when its successor starts. Absent keys stay current.
     """
-    inserted = insert_set(changes).withColumn(START, instant(as_of))
-    return _chain(history.select(inserted.columns).unionByName(inserted), tracking)
+    closed = _ending(semi_join(current, replaced_keys, match_nulls=True), instant(as_of))
+    staying = anti_join(current, replaced_keys, match_nulls=True)
+    return closed, staying.unionByName(_opened(insert_set(changes), as_of))
 
 
 def join_as_of(rows: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
@@ -133,5 +141,9 @@ def _chain(versions: DataFrame, tracking: Tracking) -> DataFrame:
     return _ending(versions, F.lead(START).over(Window.partitionBy(tracking.key).orderBy(START)))
 
 
+def _opened(rows: DataFrame, as_of: datetime) -> DataFrame:
+    return _ending(rows.withColumn(START, instant(as_of)), F.lit(None).cast("timestamp"))
+
+
 def _ending(versions: DataFrame, end: Column) -> DataFrame:
     return versions.withColumn(END, end).withColumn("is_current", F.isnull(END))

@@ -1,29 +1,32 @@
 """Strict parsing of a text column that should hold one JSON object."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from claimsflow.functions.expressions import quoted
+from claimsflow.schemas import TEXT, schema
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# No text can know this mark, so none can close the array around it early.
+_END_MARK = uuid.uuid4().hex
+
 
 def with_json_object(rows: DataFrame, column: str, fields: StructType, into: str) -> DataFrame:
     """Add the struct ``into``, which is null unless ``column`` is exactly one JSON object.
 
     A field that is missing or has another shape than declared is null by itself.
     """
-    text = quoted(column)
     # ``from_json`` ignores whatever follows the first value. Inside an array it can't.
-    wrapped = F.expr(f"concat('[', {text}, ',null]')")
-    elements = F.from_json(wrapped, ArrayType(fields), _STANDARD_JSON)
-    is_object = rf"""
-        size(_elements) = 2 AND _elements[1] IS NULL AND endswith(btrim({text}, ' \t\r\n'), '}}')
-    """
+    wrapped = F.concat(F.lit("["), F.col(quoted(column)), F.lit(f',{{"_end":"{_END_MARK}"}}]'))
+    elements = F.from_json(wrapped, ArrayType(schema(fields, _end=TEXT)), _STANDARD_JSON)
+    is_whole = F.expr(f"size(_elements) = 2 AND _elements[1]._end = '{_END_MARK}'")
     # Filters aren't pushed through a generator, so the text is parsed once, not once per use.
     return (
         rows.withColumn("_elements", F.explode_outer(F.array(elements)))
-        .withColumn(into, F.expr(f"IF({is_object}, _elements[0], NULL)"))
+        .withColumn(into, F.when(is_whole, F.expr("_elements[0]").dropFields("_end")))
         .drop("_elements")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from claimsflow.functions.expressions import named
 from claimsflow.functions.parsing import parse_iso_time
 from claimsflow.operators.dedupe import first_per_key
-from claimsflow.operators.joins import lookup
 from claimsflow.operators.json_objects import with_json_object
 from claimsflow.schemas import EVENTS, all_text
 
@@ -40,7 +39,7 @@ def decisions(events: DataFrame) -> DataFrame:
     )
 
 
-def latest_decisions(decided: DataFrame) -> DataFrame:
+def latest_decisions(decided: DataFrame, **more: str) -> DataFrame:
     """Per claim: the latest status by event time, the attempts, and when it was first rejected."""
     return decided.groupBy("fill_id").agg(
         *named(
@@ -48,24 +47,26 @@ def latest_decisions(decided: DataFrame) -> DataFrame:
             decided_at="max(event_timestamp)",
             attempts="count(*)",
             rejections="count_if(status = 'REJECTED')",
-            first_rejected_at="min(event_timestamp) FILTER (WHERE status = 'REJECTED')",
+            first_rejected_at="min(IF(status = 'REJECTED', event_timestamp, NULL))",
+            **more,
         )
     )
 
 
 def claim_status(decided: DataFrame) -> DataFrame:
-    """``latest_decisions``, with the seconds from the first rejection to the next approval."""
-    claims = latest_decisions(decided)
-    approvals = decided.where("status = 'APPROVED'").select("fill_id", "event_timestamp")
-    refused = claims.where("rejections > 0").select("fill_id", "first_rejected_at")
-    wait = F.expr("min(unix_seconds(event_timestamp) - unix_seconds(first_rejected_at))")
-    follows = "event_timestamp >= first_rejected_at"
-    waits = (
-        lookup(approvals, refused, "fill_id", must_match=True, where=follows)
-        .groupBy("fill_id")
-        .agg(wait.alias("seconds_to_approval"))
+    """``latest_decisions``, with the seconds from the first rejection to the next approval.
+
+    This is one aggregation, so a stream can keep it as state. A late rejection can make any
+    approval the one that counts, so each claim remembers the distinct seconds in which it was
+    approved.
+    """
+    approved = "collect_set(IF(status = 'APPROVED', unix_seconds(event_timestamp), NULL))"
+    waits = "transform(approved, second -> second - unix_seconds(first_rejected_at))"
+    return (
+        latest_decisions(decided, approved=approved)
+        .withColumn("seconds_to_approval", F.expr(f"array_min(filter({waits}, wait -> wait >= 0))"))
+        .drop("approved", "first_rejected_at")
     )
-    return lookup(claims, waits, "fill_id").drop("first_rejected_at")
 
 
 def claim_arrivals(raw: DataFrame) -> DataFrame:
@@ -79,24 +80,30 @@ def with_answered(approvals: DataFrame, arrivals: DataFrame, wait_seconds: int)
     """Add ``is_answered``: whether the claim arrived within the wait, both ends included.
 
     Time is cut into slots as long as the wait, which then always reaches from one slot into the
-    next. So only the last arrival of the one and the first of the other matter, and each approval
-    meets a single summary row, however many rows its claim has.
+    next. So only the last arrival of the one and the first of the other matter, however many rows
+    the claim has. They meet the claim's approvals of that slot in one aggregation, which a stream
+    keeps as state and reports again whenever either side adds to it.
     """
-    slots = (
-        arrivals.selectExpr("*", "explode(array(0, 1)) AS slots_back")
-        .groupBy("fill_id", *named(_slot=f"floor(ingested_second / {wait_seconds}) - slots_back"))
+    asked = approvals.selectExpr(
+        "fill_id",
+        f"floor(unix_seconds(event_timestamp) / {wait_seconds}) AS slot",
+        "struct(*) AS approval",
+    )
+    filed = arrivals.selectExpr("*", "explode(array(0, 1)) AS slots_back").selectExpr(
+        "*", f"floor(ingested_second / {wait_seconds}) - slots_back AS slot"
+    )
+    second = "unix_seconds(approval.event_timestamp)"
+    answered = f"(last_here >= {second} OR first_after <= {second} + {wait_seconds}) IS TRUE"
+    return (
+        asked.unionByName(filed, allowMissingColumns=True)
+        .groupBy("fill_id", "slot")
         .agg(
             *named(
-                _last_here="max(ingested_second) FILTER (WHERE slots_back = 0)",
-                _first_after="min(ingested_second) FILTER (WHERE slots_back = 1)",
+                approvals="collect_list(approval)",
+                last_here="max(IF(slots_back = 0, ingested_second, NULL))",
+                first_after="min(IF(slots_back = 1, ingested_second, NULL))",
             )
         )
-    )
-    second = "unix_seconds(event_timestamp)"
-    slotted = approvals.withColumn("_slot", F.expr(f"floor({second} / {wait_seconds})"))
-    answered = f"(_last_here >= {second} OR _first_after <= {second} + {wait_seconds}) IS TRUE"
-    return (
-        lookup(slotted, slots, "fill_id", "_slot")
-        .withColumn("is_answered", F.expr(answered))
-        .drop("_slot", "_last_here", "_first_after")
+        .selectExpr("last_here", "first_after", "explode(approvals) AS approval")
+        .selectExpr("approval.*", f"{answered} AS is_answered")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
 from claimsflow.functions.expressions import named
 from claimsflow.functions.text import normalized_name
@@ -74,21 +74,22 @@ def flatten_labels(pages: DataFrame, pulls: DataFrame, paging: Paging = Paging()
     """
     reach = pulls.where("succeeded").selectExpr("pull_id", "end_skip", "pulled_at AS _ingested_at")
     on_the_way = f"{_is_page_start(paging)} AND page_skip < end_skip"
-    distinct = drop_copies(pages, "pull_id", "page_skip")
-    read = lookup(distinct, reach, "pull_id", must_match=True, where=on_the_way)
-    records = _with_page(read, TEXT).selectExpr(
+    read = lookup(pages, reach, "pull_id", must_match=True, where=on_the_way)
+    records = _with_page(drop_copies(read, "pull_id", "page_skip")).selectExpr(
         "*", "posexplode(page.results) AS (page_index, _raw_json)"
     )
     if paging.max_records is not None:
         records = records.where(f"page_skip + page_index < {paging.max_records}")
     warnings = f"left(array_join(label.warnings, ' '), {WARNINGS_WIDTH})"
+    # A record that is just a string has lost its quotes.
+    is_json = "startswith(_raw_json, '{') OR try_parse_json(_raw_json) IS NOT NULL"
     return records.withColumn("label", F.from_json("_raw_json", _LABEL)).selectExpr(
         "pull_id",
         "page_skip",
         "page_index",
         *(f"get(label.openfda.{listed}, 0) AS {name}" for name, listed in LISTED_FIELDS.items()),
         f"IF(size(label.warnings) > 0, {warnings}, NULL) AS warnings",
-        "_raw_json",
+        f"IF({is_json}, _raw_json, to_json(cast(_raw_json AS variant))) AS _raw_json",
         "_ingested_at",
     )
 
@@ -128,9 +129,7 @@ def _blend(drugs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _summarize_pages(pages: DataFrame, paging: Paging) -> DataFrame:
-    # Declaring just one field of a record lets the parser count records while skipping their text.
-    parsed = _with_page(pages, schema(id=TEXT))
-    summaries = parsed.selectExpr(
+    summaries = _with_page(pages).selectExpr(
         "pull_id",
         "page_skip",
         "pulled_at",
@@ -141,8 +140,9 @@ def _summarize_pages(pages: DataFrame, paging: Paging) -> DataFrame:
     return cut_lineage(summaries.distinct())
 
 
-def _with_page(pages: DataFrame, record: DataType) -> DataFrame:
-    fields = schema(meta=schema(results=schema(total=TEXT)), results=ArrayType(record))
+def _with_page(pages: DataFrame) -> DataFrame:
+    # Records stay text, which any JSON value can be, so an odd one doesn't spoil its page.
+    fields = schema(meta=schema(results=schema(total=TEXT)), results=_TEXTS)
     return with_json_object(pages, "body", fields, "page")
 
 

@@ -1,5 +1,6 @@
 """A folder of source tables, each a Parquet file or folder called ``NAME.parquet``."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,10 @@ class SourceFolder:
     path: str
 
     def location(self, name: str) -> str:
-        """Where the table lies."""
-        return f"{self.path}/{name}.parquet"
+        """Where the table lies. A name with a slash is a path: absolute, a URI, or below here."""
+        if re.match(r"([A-Za-z][\w+.-]*:)?/", name):
+            return name
+        return f"{self.path}/{name}" if "/" in name else f"{self.path}/{name}.parquet"
 
     def table(self, name: str) -> Table:
         """A handle for jobs that read the table again and again, to see its current content."""

@@ -16,7 +16,7 @@ from claimsflow.sources.csv_files import csv_read_options, read_csv
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 # A file stream skips files much older than the newest it has seen. Late drops are just that.
-_ANY_AGE = "365000d"
+ANY_FILE_AGE = "365000d"
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class LandingFolder:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The claims of every file once, as it appears, whatever its modification time."""
-        options = {**csv_read_options(self.line_ending), **_CSV_FILES, "maxFileAge": _ANY_AGE}
+        options = {**csv_read_options(self.line_ending), **_CSV_FILES, "maxFileAge": ANY_FILE_AGE}
         reader = self.spark.readStream.schema(RAW_FILLS).options(**options)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

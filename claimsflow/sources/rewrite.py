@@ -1,10 +1,9 @@
-"""Changing some rows of a partitioned table by key, without touching its other partitions."""
+"""Changing some rows of a partitioned table by key, without touching its other files."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimsflow.operators.joins import anti_join, broadcast_if_small, key_bytes, semi_join
 from claimsflow.session import cut_and_measure
@@ -13,31 +12,32 @@ from claimsflow.sources.table import Table
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The whole new ``contents`` of some ``partitions``, worked out but not yet written.
+    """Taking ``removed_keys`` out of a table and putting ``added`` in.
 
-    The partitions are values of the table's last partition column.
+    Partitions go by their ``Table.partition_name``. The ``rewritten`` ones must cover the removed
+    keys. Added rows for any other partition are appended, and ``entered`` lists where they all go.
     """
 
     table: Table
-    partitions: Collection[int]
-    contents: DataFrame
-
-    def apply(self) -> None:
-        """Replace those partitions in one commit."""
-        if self.partitions:
-            scope = {self.table.partition_by[-1]: self.partitions}
-            self.table.replace_partitions(self.contents, scope)
-
-
-def plan_rewrite(
-    table: Table, partitions: Collection[int], removed_keys: DataFrame, added: DataFrame
-) -> Rewrite:
-    """Take ``removed_keys`` out and put ``added`` in. ``partitions`` must cover both."""
-    contents = added.selectExpr(*table.schema.names)
-    if partitions and table.exists():
-        neighbours = table.read().where(F.col(table.partition_by[-1]).isin(list(partitions)))
-        contents = contents.unionByName(anti_join(neighbours, removed_keys, match_nulls=True))
-    return Rewrite(table, partitions, contents)
+    rewritten: Collection[str]
+    entered: Collection[str]
+    removed_keys: DataFrame
+    added: DataFrame
+
+    def apply(self) -> int:
+        """Replace the rewritten partitions in one commit, append the rest, and count the rows."""
+        table, written = self.table, 0
+        is_rewritten = table.in_partitions(self.rewritten)
+        if self.rewritten:
+            contents = self.added.where(is_rewritten)
+            if table.exists():
+                stored = table.read().where(is_rewritten)
+                neighbours = anti_join(stored, self.removed_keys, match_nulls=True)
+                contents = neighbours.unionByName(contents)
+            written += table.replace_named(contents, self.rewritten)["rows"]
+        if set(self.entered) - set(self.rewritten):
+            written += table.append(self.added.where(~is_rewritten))["rows"]
+        return written
 
 
 def upsert(table: Table, rows: DataFrame, key: str, delete_if: str = "false") -> None:
@@ -45,13 +45,14 @@ def upsert(table: Table, rows: DataFrame, key: str, delete_if: str = "false") ->
 
     A row that meets the SQL condition ``delete_if`` just removes its key.
     """
-    column = table.partition_by[-1]
+    partition = table.partition_name()
     rows, found = cut_and_measure(
-        rows, targets=f"collect_set(IF({delete_if}, NULL, {column}))", size=key_bytes(key)
+        rows, entered=f"collect_set(IF({delete_if}, NULL, {partition}))", size=key_bytes(key)
     )
     keys = broadcast_if_small(rows.select(key), found["size"])
-    partitions = set(found["targets"])
+    holders = []
     if found["size"] and table.exists():
-        holding = semi_join(table.read(), keys, match_nulls=True).select(column).distinct()
-        partitions.update(value for (value,) in holding.collect())
-    plan_rewrite(table, partitions, keys, rows.where(f"NOT ({delete_if})")).apply()
+        holding = semi_join(table.read(), keys, match_nulls=True).selectExpr(partition).distinct()
+        holders = [name for (name,) in holding.collect()]
+    added = rows.where(f"NOT ({delete_if})").selectExpr(*table.schema.names)
+    Rewrite(table, holders, found["entered"], keys, added).apply()

@@ -2,18 +2,24 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimsflow import schemas
 from claimsflow.functions.expressions import named
-from claimsflow.session import small_frame
+from claimsflow.session import cut_lineage, run_together, small_frame
 from claimsflow.sources import storage
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VISIBLE = "[!_.]*"
 
+# The one partition in which a table without partitions of its own is overwritten.
+_WHOLE_COLUMN, _WHOLE_VALUE = "table_rows", "all"
+
 
 class SchemaChangeError(ValueError):
     """A write would change the stored columns or their types without having asked to."""
@@ -23,10 +29,9 @@ class SchemaChangeError(ValueError):
 class Table:
     """A folder of Parquet files with one writer at a time.
 
-    A partitioned table is rewritten by dynamic partition overwrite: Spark stages the new files and
-    swaps them in once every task has succeeded. It can therefore be rewritten from its own rows,
-    and a failed write leaves it as it was. An unpartitioned table has neither property, so it
-    should hold only what a rerun can rebuild, or be only appended to.
+    A table is rewritten by dynamic partition overwrite: Spark stages the new files and swaps them
+    in once every task has succeeded. It can therefore be rewritten from its own rows, and a failed
+    write leaves it as it was. For that, an unpartitioned table is overwritten as one partition.
 
     ``rebalance`` shuffles rows by partition before a write, splitting large partitions. Use it
     where every task would otherwise write a small file to every partition.
@@ -65,13 +70,39 @@ class Table:
         """The rows with their ``stored_schema``."""
         return replace(self, schema=self.stored_schema()).read()
 
+    def data_folder(self) -> str:
+        """The path to give to a Parquet reader."""
+        whole = f"{self.path}/{_WHOLE_COLUMN}={_WHOLE_VALUE}"
+        return whole if not self.partition_by and storage.exists(self.spark, whole) else self.path
+
+    def partition_name(self, row: str | None = None) -> str:
+        """SQL for the partition of a row or of the struct ``row``, as in ``month_key=202503``."""
+        prefix = f"{row}." if row else ""
+        levels = (
+            f"'{column}=' || coalesce(nullif(string({prefix}{column}), ''), '{_NULL_PARTITION}')"
+            for column in self.partition_by
+        )
+        name = f"concat_ws('/', {', '.join(levels)})"
+        return f"IF({row} IS NULL, NULL, {name})" if row else name
+
+    def partitions(self, scope: Mapping[str, Collection[int | str]]) -> list[str]:
+        """The names of the stored partitions that match the values listed for some columns."""
+        choices = {column: "{" + ",".join(map(str, scope[column])) + "}" for column in scope}
+        levels = [f"{column}={choices.get(column, '*')}" for column in self.partition_by]
+        stored = storage.glob(self.spark, "/".join([storage.literally(self.path), *levels]))
+        return ["/".join(folder.split("/")[-len(levels) :]) for folder in stored]
+
+    def in_partitions(self, names: Collection[str]) -> Column:
+        """Whether a row belongs to one of the named partitions. A scan skips the others."""
+        return F.expr(self.partition_name()).isin(list(names))
+
     def append(self, rows: DataFrame) -> dict[str, int]:
         """Add rows, creating the table if it is missing."""
         if self.schema:
             self._require_schema(rows, self.schema)
         elif self.exists():
             self._require_schema(rows, self.stored_schema())
-        return self._write(rows, "append")
+        return self._write(rows, "append", self.data_folder(), {})
 
     def overwrite(
         self,
@@ -85,7 +116,7 @@ class Table:
             self._require_schema(rows, stored)
             rows = rows.select(stored.names)
         if not self.partition_by:
-            return self._write(rows, "overwrite", tally)
+            return self._overwrite_whole(rows, tally)
         counts = self.replace_partitions(rows, {}, tally)
         if not self.exists():
             levels = [f"{column}={_NULL_PARTITION}" for column in self.partition_by]
@@ -98,39 +129,48 @@ class Table:
         scope: Mapping[str, Collection[int | str]],
         tally: Mapping[str, str] | None = None,
     ) -> dict[str, int]:
-        """Make ``rows`` the whole content of the partitions in ``scope``, leaving the others.
+        """Make ``rows`` the whole content of the ``partitions`` in ``scope``."""
+        return self.replace_named(rows, self.partitions(scope), tally)
 
-        ``scope`` lists values for some partition columns; the others may have any value.
-        """
-        choices = {column: "{" + ",".join(map(str, scope[column])) + "}" for column in scope}
-        folders = [f"{column}={choices.get(column, '*')}" for column in self.partition_by]
-        files = "/".join([storage.literally(self.path), *folders, _VISIBLE])
-        old_files = set(storage.glob(self.spark, files))
-        counts = self._write(rows, "overwrite", tally)
-        # Spark leaves a partition alone if no row goes to it. The old files show where it did.
-        still_there = old_files.intersection(storage.glob(self.spark, files))
-        for folder in {file.rpartition("/")[0] for file in still_there}:
-            self._write_no_rows(rows, folder)
+    def replace_named(
+        self, rows: DataFrame, names: Collection[str], tally: Mapping[str, str] | None = None
+    ) -> dict[str, int]:
+        """Make ``rows`` the whole content of their partitions, and empty the other ``names``."""
+        figures = {name: f"count_if({condition})" for name, condition in (tally or {}).items()}
+        figures["_filled"] = f"collect_set({self.partition_name()})"
+        counts = self._write(rows, "overwrite", self.path, figures)
+        # Spark leaves a partition alone if no row goes to it.
+        filled = set(counts.pop("_filled"))
+        emptied = (f"{self.path}/{name}" for name in names if unquote(name) not in filled)
+        run_together(self.spark, [partial(self._write_no_rows, rows, folder) for folder in emptied])
         return counts
 
+    def _overwrite_whole(self, rows: DataFrame, tally: Mapping[str, str] | None) -> dict[str, int]:
+        if self.data_folder() == self.path and self.exists():
+            # These files were appended or put here from outside, so no swap would replace them.
+            rows = cut_lineage(rows)
+            nothing = self.spark.range(0).withColumn(_WHOLE_COLUMN, F.lit(_WHOLE_VALUE))
+            clearing = nothing.write.option("partitionOverwriteMode", "static")
+            clearing.parquet(self.path, mode="overwrite", partitionBy=_WHOLE_COLUMN)
+        whole = replace(self, partition_by=(_WHOLE_COLUMN,))
+        rows = rows.withColumn(_WHOLE_COLUMN, F.lit(_WHOLE_VALUE))
+        return whole.overwrite(rows, replace_schema=True, tally=tally)
+
     def _scan(self) -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(storage.literally(self.path))
+        return reader.parquet(storage.literally(self.data_folder()))
 
-    def _write(
-        self, rows: DataFrame, mode: str, tally: Mapping[str, str] | None = None
-    ) -> dict[str, int]:
+    def _write(self, rows: DataFrame, mode: str, folder: str, figures: Mapping[str, str]) -> dict:
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         # Counted in the writing stage, where a task that runs twice is still counted once.
         counts = Observation()
-        tallies = {name: f"count_if({condition})" for name, condition in (tally or {}).items()}
         (
-            rows.observe(counts, *named(rows="count(*)", **tallies))
+            rows.observe(counts, *named(rows="count(*)", **figures))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by)
-            .parquet(self.path)
+            .parquet(folder)
         )
         return counts.get
 

@@ -1,4 +1,9 @@
-"""Opioid alerts, raised as soon as arriving claims show a patient using several providers."""
+"""Opioid alerts, raised as soon as arriving claims show a patient using several providers.
+
+Two streams share the work. The first checks each batch of claims against the tables as they are at
+that moment, which a stream with state can't do. The second keeps each patient's providers in
+Spark's state store, so that a batch looks up only its own patients.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +12,7 @@ from claimsflow.functions.expressions import named
 from claimsflow.lakehouse import Lakehouse
 from claimsflow.marts.opioids import ProviderLimits
 from claimsflow.operators.dedupe import dedupe_dimension, first_per_key
-from claimsflow.operators.joins import lookup, measured_keys, semi_join
+from claimsflow.operators.joins import lookup, semi_join
 from claimsflow.plans.fills import blank_to_null
 from claimsflow.schemas import LONG, TEXT, TIME, all_text, schema
 from claimsflow.sources.table import Table
@@ -27,20 +32,18 @@ OPIOID_ALERTS = KeyedRows(
 )
 
 
-def raise_opioid_alerts(
+def record_sightings(
     lake: Lakehouse,
     claims: DataFrame,
     drops: Table,
     drugs: Table,
     prescribers: Table,
-    limits: ProviderLimits = ProviderLimits(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep one alert per patient in ``OPIOID_ALERTS``, dated by the drop that set it off.
+    """Log in ``SIGHTINGS`` which providers each drop shows giving opioids to which patients.
 
     ``claims`` is a stream of raw rows with their ``drop_name``, and ``drops`` tells when each drop
-    arrived. Alerts are never withdrawn, so every version of a claim counts. Providers seen after a
-    patient's alert are not kept. Those that arrived with it are, even if a later batch brings them.
+    arrived. Alerts are never withdrawn, so every version of a claim counts.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -48,13 +51,27 @@ def raise_opioid_alerts(
         rows = blank_to_null(batch, keep=["drop_name"])
         arrived = lookup(rows, arrivals, "drop_name", must_match=True)
         sightings = _provider_sightings(arrived, drugs.read(), prescribers.read())
-        alerted = OPIOID_ALERTS.read(lake).select("patient_id", "alerted_at")
-        compared = lookup(sightings, alerted, "patient_id")
-        wanted = compared.where("alerted_at IS NULL OR seen_at <= alerted_at")
-        touched = measured_keys(SIGHTINGS.add(lake, wanted, batch_id), "patient_id")
-        OPIOID_ALERTS.upsert(lake, _first_alerts(semi_join(SIGHTINGS.read(lake), touched), limits))
+        SIGHTINGS.add(lake, sightings, batch_id)
+
+    return for_each_batch(claims, store, lake.progress_folder(SIGHTINGS.name), every)
+
+
+def raise_opioid_alerts(
+    lake: Lakehouse, limits: ProviderLimits = ProviderLimits(), every: str | None = None
+) -> StreamingQuery:
+    """Follow ``SIGHTINGS``, and keep one alert per patient in ``OPIOID_ALERTS``.
+
+    An alert is dated by the drop that set it off, in whatever order the drops are read. A patient's
+    state has one entry per provider and drop, however many claims these have.
+    """
+
+    def store(patients: DataFrame, batch_id: int) -> None:
+        sightings = patients.selectExpr("patient_id", "inline(seen)")
+        OPIOID_ALERTS.upsert(lake, _first_alerts(sightings, limits), batch_id)
 
-    return for_each_batch(claims, store, lake.progress_folder(OPIOID_ALERTS.name), every)
+    seen = named(seen="collect_set(struct(kind, provider, seen_at))")
+    patients = SIGHTINGS.stream(lake).groupBy("patient_id").agg(*seen)
+    return for_each_batch(patients, store, lake.progress_folder(OPIOID_ALERTS.name), every)
 
 
 def _provider_sightings(claims: DataFrame, drugs: DataFrame, prescribers: DataFrame) -> DataFrame:

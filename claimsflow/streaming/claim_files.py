@@ -9,30 +9,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsflow.functions.dates import utc_month
-from claimsflow.jobs.silver_fills import plan_merge
+from claimsflow.functions.expressions import named
+from claimsflow.jobs.silver_fills import Merge, plan_merge
 from claimsflow.lakehouse import Lakehouse
-from claimsflow.plans.measures import measure
 from claimsflow.plans.star import build_fact
-from claimsflow.schemas import DAY, DOUBLE, LONG, MONEY_TOTAL, TEXT, schema
-from claimsflow.sources.rewrite import Rewrite
+from claimsflow.schemas import DAY, DOUBLE, LONG, MONEY_TOTAL, RAW_FILLS, TEXT, schema
 from claimsflow.sources.table import Table
 from claimsflow.streaming.runner import for_each_batch
-
-_CLASS_MEASURES = schema(
-    drug_class=TEXT,
-    fill_month=DAY,
-    total_fills=LONG,
-    total_plan_paid=MONEY_TOTAL,
-    opioid_fills=LONG,
-    generic_dispensing_rate=DOUBLE,
+from claimsflow.streaming.sinks import RunningTotals
+
+# What a fill adds to each total. Counting the amounts tells a sum of nothing from a sum of zero.
+_CONTRIBUTIONS = {
+    "total_fills": "1",
+    "opioid_fills": "IF(is_opioid, 1, 0)",
+    "generic_fills": "IF(is_generic, 1, 0)",
+    "amounts": "IF(plan_paid_amount IS NULL, 0, 1)",
+    "paid": "coalesce(plan_paid_amount, 0)",
+}
+
+# The four measures by drug class and month, as of the last batch.
+CLASS_MEASURES = RunningTotals(
+    "gold",
+    "class_measures",
+    schema(
+        drug_class=TEXT,
+        fill_month=DAY,
+        total_fills=LONG,
+        total_plan_paid=MONEY_TOTAL,
+        opioid_fills=LONG,
+        generic_dispensing_rate=DOUBLE,
+    ),
+    keys=["drug_class", "fill_month"],
+    combine={
+        **{name: f"sum({name})" for name in _CONTRIBUTIONS},
+        "paid": "cast(sum(paid) AS decimal(20, 2))",
+    },
+    derive={
+        "total_plan_paid": "IF(amounts > 0, paid, NULL)",
+        "generic_dispensing_rate": "try_divide(generic_fills, total_fills)",
+    },
+    workings=schema(generic_fills=LONG, amounts=LONG, paid=MONEY_TOTAL),
+    visible="total_fills > 0",
 )
 
 
-def class_measures(lake: Lakehouse) -> Table:
-    """The four measures by drug class and month, as of the last batch."""
-    return lake.monthly_table("gold", "class_measures", _CLASS_MEASURES)
-
-
 def load_fill_drops(
     lake: Lakehouse,
     claims: DataFrame,
@@ -50,9 +70,9 @@ def load_fill_drops(
         load_id = f"batch-{batch_id}"
         bronze = lake.bronze_fills
         stamped = batch.withColumn("load_id", F.lit(load_id))
-        bronze.replace_partitions(stamped, {"load_id": [load_id]})
-        landed = bronze.read_or_empty().where(F.col("load_id") == load_id)
-        _merge(lake, landed, drugs.read(), prescribers.read(), keep_measures)
+        bronze.replace_named(stamped, [f"load_id={load_id}"])
+        landed = Table(lake.spark, f"{bronze.path}/load_id={load_id}", RAW_FILLS).read()
+        _merge(lake, landed, batch_id, drugs.read(), prescribers.read(), keep_measures)
 
     return for_each_batch(claims, store, lake.progress_folder("fill_drops"), every)
 
@@ -60,27 +80,47 @@ def load_fill_drops(
 def track_class_measures(
     lake: Lakehouse, claims: DataFrame, drugs: Table, prescribers: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``class_measures`` current from any stream of raw claims."""
+    """Keep ``CLASS_MEASURES`` current from any stream of raw claims."""
 
-    def store(batch: DataFrame, _: int) -> None:
-        _merge(lake, batch, drugs.read(), prescribers.read(), keep_measures=True)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        _merge(lake, batch, batch_id, drugs.read(), prescribers.read(), keep_measures=True)
 
     return for_each_batch(claims, store, lake.progress_folder("class_measures"), every)
 
 
 def _merge(
-    lake: Lakehouse, raw: DataFrame, drugs: DataFrame, prescribers: DataFrame, keep_measures: bool
+    lake: Lakehouse,
+    raw: DataFrame,
+    batch_id: int,
+    drugs: DataFrame,
+    prescribers: DataFrame,
+    keep_measures: bool,
 ) -> None:
-    merge = plan_merge(lake, raw, drugs, prescribers)
-    # Measures go first: once silver has changed, a repeated batch can't tell which months it left.
+    merge = plan_merge(lake, raw, drugs, prescribers, measured=keep_measures)
+    # Measures go first: once silver has changed, a repeated batch can't tell what it replaced.
     if keep_measures:
-        _remeasure(class_measures(lake), merge.rewrite, drugs).apply()
+        _update_measures(merge, drugs, batch_id)
     merge.apply()
 
 
-def _remeasure(measures: Table, silver: Rewrite, drugs: DataFrame) -> Rewrite:
-    """Measure again every month that a claim enters or leaves, which takes corrections back."""
-    fact = build_fact(silver.contents.where("status = 'clean'"), drugs)
-    monthly = fact.withColumn("fill_month", utc_month("fill_date_parsed"))
-    figures = measure(monthly, ["drug_class", "fill_month", "month_key"])
-    return Rewrite(measures, silver.partitions, figures)
+def _update_measures(merge: Merge, drugs: DataFrame, batch_id: int) -> None:
+    """Add what a merge brings and subtract what it replaces.
+
+    That takes totals which are in step with silver and the drugs. Otherwise all of silver is
+    counted.
+    """
+    lake = merge.lake
+    counted = merge.rewrite.added.selectExpr("*", "1 AS sign")
+    counted = counted.unionByName(merge.removed.selectExpr("*", "-1 AS sign"))
+    store = CLASS_MEASURES.add
+    if merge.new_basis or batch_id == 0:
+        stored = lake.silver_fills.read_or_empty().selectExpr("*", "1 AS sign")
+        counted, store = counted.unionByName(stored), CLASS_MEASURES.reset
+    contributions = build_fact(counted.where("status = 'clean'"), drugs).select(
+        "drug_class",
+        utc_month("fill_date_parsed").alias("fill_month"),
+        "month_key",
+        *named(**{name: f"sign * {share}" for name, share in _CONTRIBUTIONS.items()}),
+    )
+    totals = contributions.groupBy(*CLASS_MEASURES.keys, "month_key")
+    store(lake, totals.agg(*named(**CLASS_MEASURES.combine)), batch_id)

@@ -1,22 +1,20 @@
-"""Following each claim through the event feed: its current status, and whether it gets filed."""
+"""Following each claim through the event feed: its current status, and whether it gets filed.
+
+What is known of a claim lives in Spark's state store. A batch looks up only the claims that it
+mentions and reads no stored table, so its work doesn't grow with the age of the stream.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsflow.lakehouse import Lakehouse
-from claimsflow.operators.joins import measured_keys, semi_join
 from claimsflow.plans import events
-from claimsflow.schemas import LONG, TEXT, TIME, all_text, schema
-from claimsflow.session import cut_and_measure, cut_lineage
+from claimsflow.schemas import LONG, TIME, all_text, schema
 from claimsflow.streaming.dedupe import distinct_events
 from claimsflow.streaming.runner import for_each_batch
-from claimsflow.streaming.sinks import BatchLog, KeyedRows
-
-DECISIONS = BatchLog(
-    "silver",
-    "claim_decisions",
-    schema(fill_id=TEXT, status=TEXT, event_timestamp=TIME, message_id=LONG),
-)
+from claimsflow.streaming.sinks import KeyedRows
 
 CLAIM_STATUS = KeyedRows(
     "gold",
@@ -32,8 +30,6 @@ CLAIM_STATUS = KeyedRows(
     dated_by="decided_at",
 )
 
-CLAIM_ARRIVALS = BatchLog("silver", "claim_arrivals", schema(fill_id=TEXT, ingested_second=LONG))
-
 UNCLAIMED_APPROVALS = KeyedRows(
     "gold",
     "unclaimed_approvals",
@@ -46,18 +42,10 @@ UNCLAIMED_APPROVALS = KeyedRows(
 def track_claim_status(
     lake: Lakehouse, messages: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each claim's current decision in ``CLAIM_STATUS``, whatever order its events come in.
-
-    A late rejection can make any earlier approval the one that counts, so a summary isn't enough:
-    the decisions are kept, and the claims that a batch touches are worked out again from them.
-    """
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        touched = measured_keys(DECISIONS.add(lake, batch, batch_id), "fill_id")
-        CLAIM_STATUS.upsert(lake, events.claim_status(semi_join(DECISIONS.read(lake), touched)))
-
-    decided = events.decisions(distinct_events(messages))
-    return for_each_batch(decided, store, lake.progress_folder(CLAIM_STATUS.name), every)
+    """Keep each claim's current decision in ``CLAIM_STATUS``, in whatever order events come."""
+    statuses = events.claim_status(events.decisions(distinct_events(messages)))
+    store = partial(CLAIM_STATUS.upsert, lake)
+    return for_each_batch(statuses, store, lake.progress_folder(CLAIM_STATUS.name), every)
 
 
 def track_unclaimed_approvals(
@@ -72,22 +60,8 @@ def track_unclaimed_approvals(
     A watermarked outer join would drop whichever side comes very late, and never report the newest
     approvals. Here an approval is listed at once and taken off when its answer turns up.
     """
-    wait = wait_hours * 3600
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch = cut_lineage(batch)
-        arrived = CLAIM_ARRIVALS.add(lake, batch.where("event_id IS NULL"), batch_id)
-        listed = semi_join(UNCLAIMED_APPROVALS.read(lake), arrived.select("fill_id").distinct())
-        to_judge, span = cut_and_measure(
-            listed.union(batch.where("event_id IS NOT NULL").select(listed.columns)).distinct(),
-            first="min(unix_seconds(event_timestamp))",
-            last=f"max(unix_seconds(event_timestamp)) + {wait}",
-        )
-        if span["first"] is not None:
-            in_reach = f"ingested_second BETWEEN {span['first']} AND {span['last']}"
-            judged = events.with_answered(to_judge, CLAIM_ARRIVALS.read(lake).where(in_reach), wait)
-            UNCLAIMED_APPROVALS.upsert(lake, judged, delete_if="is_answered")
-
     approvals = events.decisions(distinct_events(messages)).where("status = 'APPROVED'")
-    both = approvals.unionByName(events.claim_arrivals(claims), allowMissingColumns=True)
-    return for_each_batch(both, store, lake.progress_folder(UNCLAIMED_APPROVALS.name), every)
+    approvals = approvals.select(UNCLAIMED_APPROVALS.columns.names)
+    judged = events.with_answered(approvals, events.claim_arrivals(claims), wait_hours * 3600)
+    store = partial(UNCLAIMED_APPROVALS.upsert, lake, delete_if="is_answered")
+    return for_each_batch(judged, store, lake.progress_folder(UNCLAIMED_APPROVALS.name), every)

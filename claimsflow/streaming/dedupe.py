@@ -1,39 +1,50 @@
 """Deduplication of the event stream."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from claimsflow.functions.expressions import named
 from claimsflow.plans.events import ARRIVAL_ORDER, parse_events
+from claimsflow.session import shuffle_partitions
 
+_BUCKETS_PER_TASK = 16
 
-def emit_once(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key by ``order``, in the batch that brings the key and never again.
 
-    For use in update mode. ``dropDuplicates`` would keep any one of the copies within a batch, and
-    send them all to one task. An aggregation keeps a definite one, and combines the copies before
-    the shuffle. A key is new while all its rows carry the same batch time, which Spark saves with
-    the batch and so repeats after a restart.
+def first_in_batch(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key within each micro-batch, by ``order``. Nothing is kept as state.
+
+    ``dropDuplicates`` remembers only keys, but within a batch it keeps any one of the copies, and
+    sends them all to one task. A stream allows no window to choose among them first. So they are
+    reduced where they are read, and once more in hash buckets of a fraction of a task each.
     """
-    others = [column for column in rows.columns if column not in (*keys, *order)]
+    layout = to_arrow_schema(rows.schema)
+
+    def firsts(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(name, "ascending") for name in order], null_placement="at_start")
+        numbered = table.select(keys).append_column("_row", pa.array(np.arange(len(table))))
+        groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        return table.take(groups["_row_min"]).cast(layout)
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from firsts(pa.table(batch)).to_batches()
+
+    buckets = _BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
     return (
-        rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            F.min(F.struct(*order, *others)).alias("_first"),
-            *named(_is_new="min(_batch_time) = max(_batch_time)"),
-        )
-        .where("_is_new")
-        .select(*keys, "_first.*")
+        rows.mapInArrow(thinned, rows.schema)
+        .groupBy(F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+        .applyInArrow(firsts, rows.schema)
     )
 
 
 def distinct_events(messages: DataFrame) -> DataFrame:
-    """The first arrival of each event id, however late it is resent. Every id is remembered."""
+    """The first arrival of each event id, however late it is resent. The state holds only ids."""
     events = parse_events(messages).where("event_id IS NOT NULL")
-    return emit_once(events, ["event_id"], ARRIVAL_ORDER)
+    return first_in_batch(events, ["event_id"], ARRIVAL_ORDER).dropDuplicates(["event_id"])
 
 
 def recent_distinct_events(messages: DataFrame, delay: str) -> DataFrame:
@@ -41,6 +52,6 @@ def recent_distinct_events(messages: DataFrame, delay: str) -> DataFrame:
 
     State stays bounded. The price is that events which come later than that are dropped.
     """
-    events = parse_events(messages).where("event_id IS NOT NULL AND event_timestamp IS NOT NULL")
-    timed = events.withWatermark("event_timestamp", delay)
-    return emit_once(timed, ["event_id", "event_timestamp"], ARRIVAL_ORDER)
+    keys = ["event_id", "event_timestamp"]
+    events = first_in_batch(parse_events(messages).dropna(subset=keys), keys, ARRIVAL_ORDER)
+    return events.withWatermark("event_timestamp", delay).dropDuplicates(keys)

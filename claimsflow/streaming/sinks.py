@@ -4,16 +4,19 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimsflow.functions.dates import month_key
 from claimsflow.functions.expressions import named
 from claimsflow.lakehouse import Lakehouse
+from claimsflow.operators.dedupe import first_per_key
 from claimsflow.operators.joins import anti_join
-from claimsflow.schemas import LONG, schema
-from claimsflow.session import cut_and_measure
+from claimsflow.schemas import FLAG, LONG, schema
+from claimsflow.session import cut_and_measure, small_frame
+from claimsflow.sources import storage
+from claimsflow.sources.landing import ANY_FILE_AGE
 from claimsflow.sources.rewrite import upsert
 from claimsflow.sources.table import Table
 
@@ -30,40 +33,88 @@ class _Sink(ABC):
     def table(self, lake: Lakehouse) -> Table:
         """The stored table, with the columns that serve its upkeep."""
 
+    @abstractmethod
     def read(self, lake: Lakehouse) -> DataFrame:
         """What has been stored so far."""
-        return self.table(lake).read_or_empty().selectExpr(*self.columns.names)
 
 
 @dataclass(frozen=True)
 class BatchLog(_Sink):
-    """A table that only grows. Each batch owns a partition, which a repeat replaces."""
+    """A table that only grows. Each batch owns a folder, which a repeat replaces.
+
+    The folders of ``batches_per_span`` batches share a partition. When the next span begins, they
+    are replaced by a few large files.
+    """
+
+    batches_per_span: int = 100
 
     def table(self, lake: Lakehouse) -> Table:
-        return lake.table(self.layer, self.name, schema(self.columns, batch_id=LONG), ("batch_id",))
+        return lake.table(self.layer, self.name, partition_by=("span",), rebalance=True)
 
-    def add(self, lake: Lakehouse, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, and return them as stored."""
+    def read(self, lake: Lakehouse) -> DataFrame:
+        return _files_below(lake.spark, self.table(lake).path, self.columns)
+
+    def stream(self, lake: Lakehouse) -> DataFrame:
+        """Each stored row at least once. Rows come again when their files are replaced."""
+        reader = lake.spark.readStream.schema(self.columns).options(
+            recursiveFileLookup=True, ignoreMissingFiles=True, maxFileAge=ANY_FILE_AGE
+        )
+        return reader.parquet(f"{storage.literally(self.table(lake).path)}/span=*")
+
+    def add(self, lake: Lakehouse, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, without reading or listing those of older spans."""
         table = self.table(lake)
-        numbered = rows.selectExpr(*self.columns.names, f"{batch_id}L AS batch_id")
-        table.replace_partitions(numbered, {"batch_id": [batch_id]})
-        return table.read_or_empty().where(f"batch_id = {batch_id}").drop("batch_id")
+        span, place = divmod(batch_id, self.batches_per_span)
+        folder = f"{table.path}/span={span}/batch-{batch_id}"
+        rows.selectExpr(*self.columns.names).write.parquet(folder, mode="overwrite")
+        if span and not place:
+            finished = _files_below(lake.spark, f"{table.path}/span={span - 1}", self.columns)
+            table.replace_named(finished.withColumn("span", F.lit(span - 1)), ())
 
 
 @dataclass(frozen=True)
 class KeyedRows(_Sink):
-    """A table with one row per ``key``, kept by the month of the timestamp ``dated_by``."""
+    """A table with one row per ``key``, kept by the month of the timestamp ``dated_by``.
+
+    Changing a Parquet row means finding it and rewriting its month, which is too much for every
+    batch. So a batch stores just its changes, in ``NAME_changes``, where they replace the oldest
+    batch's. The first batch, and one in ``batches_per_upsert`` after it, upserts all changes there
+    into the table. ``read`` lays them over the table, and so is always up to date.
+    """
 
     key: str
     dated_by: str
+    batches_per_upsert: int = 100
 
     def table(self, lake: Lakehouse) -> Table:
         return lake.monthly_table(self.layer, self.name, self.columns)
 
-    def upsert(self, lake: Lakehouse, rows: DataFrame, delete_if: str = "false") -> None:
+    def read(self, lake: Lakehouse) -> DataFrame:
+        changes = self._latest_changes(lake)
+        stored = self.table(lake).read_or_empty().selectExpr(*self.columns.names)
+        unchanged = anti_join(stored, changes.select(self.key), match_nulls=True)
+        return unchanged.union(changes.where("NOT is_deleted").selectExpr(*self.columns.names))
+
+    def upsert(
+        self, lake: Lakehouse, rows: DataFrame, batch_id: int, delete_if: str = "false"
+    ) -> None:
         """Insert or replace ``rows``; those that meet ``delete_if`` are removed instead."""
-        dated = rows.withColumn("month_key", month_key(self.dated_by))
-        upsert(self.table(lake), dated, self.key, delete_if)
+        slot = batch_id % self.batches_per_upsert
+        changes = rows.selectExpr(
+            *self.columns.names, f"{batch_id}L AS batch_id", f"{delete_if} AS is_deleted"
+        )
+        changes.write.parquet(f"{self._changes_folder(lake)}/slot-{slot}", mode="overwrite")
+        if slot == 0:
+            dated = self._latest_changes(lake).withColumn("month_key", month_key(self.dated_by))
+            upsert(self.table(lake), dated, self.key, delete_if="is_deleted")
+
+    def _changes_folder(self, lake: Lakehouse) -> str:
+        return f"{self.table(lake).path}_changes"
+
+    def _latest_changes(self, lake: Lakehouse) -> DataFrame:
+        layout = schema(self.columns, batch_id=LONG, is_deleted=FLAG)
+        changes = _files_below(lake.spark, self._changes_folder(lake), layout)
+        return first_per_key(changes, [self.key], ["batch_id DESC"])
 
 
 @dataclass(frozen=True)
@@ -72,15 +123,22 @@ class RunningTotals(_Sink):
 
     ``combine`` gives the SQL aggregate that merges each stored figure with a batch's, and
     ``derive`` the figures that follow from the merged ones. Every row remembers the last batch
-    that it took in, so none is added twice even if a stop left only some months written.
+    that it took in, so none is added twice even if a stop left only some months written. The
+    ``workings`` are figures that readers don't see, and ``visible`` is the SQL condition for rows.
     """
 
     keys: Sequence[str]
     combine: Mapping[str, str]
     derive: Mapping[str, str] = field(default_factory=dict)
+    workings: StructType = field(default_factory=StructType)
+    visible: str = "true"
 
     def table(self, lake: Lakehouse) -> Table:
-        return lake.monthly_table(self.layer, self.name, schema(self.columns, last_batch=LONG))
+        declared = schema(self.columns, self.workings, last_batch=LONG)
+        return lake.monthly_table(self.layer, self.name, declared)
+
+    def read(self, lake: Lakehouse) -> DataFrame:
+        return self.table(lake).read_or_empty().where(self.visible).selectExpr(*self.columns.names)
 
     def add(self, lake: Lakehouse, totals: DataFrame, batch_id: int) -> None:
         """Add a batch's own totals, which must have the ``month_key`` of their keys."""
@@ -97,5 +155,15 @@ class RunningTotals(_Sink):
                 .groupBy(*self.keys, "month_key")
                 .agg(*named(**self.combine, last_batch="max(last_batch)"))
             )
-        contents = totals.select("*", *named(**self.derive))
-        table.replace_partitions(contents, {"month_key": found["months"]})
+        table.replace_named(totals.select("*", *named(**self.derive)), ())
+
+    def reset(self, lake: Lakehouse, totals: DataFrame, batch_id: int) -> None:
+        """Start over from the ``totals`` of everything up to and including a batch."""
+        contents = totals.select("*", *named(**self.derive, last_batch=f"{batch_id}L"))
+        self.table(lake).overwrite(contents, replace_schema=True)
+
+
+def _files_below(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
+    if not storage.exists(spark, folder):
+        return small_frame(spark, [], columns)
+    return spark.read.schema(columns).parquet(storage.literally(folder), recursiveFileLookup=True)

@@ -61,12 +61,45 @@ def test_versions_follow_each_other_without_gaps(spark, history):
 @pytest.mark.parametrize("after_it", [False, True])
 def test_a_rerun_after_a_stop_leaves_one_current_version(spark, history, after_it):
     history.merge(members(spark, ("a", "A")), JANUARY)
-    with stopping_at(Table, "overwrite", after_it):
+    with stopping_at(Table, "replace_named", after_it):
         history.merge(members(spark, ("a", "B")), FEBRUARY)
     history.merge(members(spark, ("a", "B")), FEBRUARY)
     assert tuples(history.read().select("plan", "is_current")) == [("A", False), ("B", True)]
 
 
+@pytest.mark.parametrize("step, plans", [("replace_named", "AC"), ("append", "ABC")])
+def test_a_later_copy_follows_a_merge_that_never_finished(spark, history, step, plans):
+    history.merge(members(spark, ("a", "A")), JANUARY)
+    with stopping_at(Table, step, after_it=step == "replace_named"):
+        history.merge(members(spark, ("a", "B")), FEBRUARY)
+    history.merge(members(spark, ("a", "C")), MARCH)
+    history.verify()
+    assert tuples(history.read().select("plan")) == [(plan,) for plan in plans]
+
+
+def test_a_merge_leaves_the_files_of_closed_versions_alone(spark, history):
+    history.merge(members(spark, ("a", "A"), ("b", "A")), JANUARY)
+    history.merge(members(spark, ("a", "B")), FEBRUARY)
+    closed = files_in(history.table.path) - files_in(f"{history.table.path}/period=current")
+    history.merge(members(spark, ("a", "C"), ("b", "B")), MARCH)
+    assert closed and closed < files_in(history.table.path)
+
+
+@pytest.mark.parametrize("plans", ["ABA", "ABC", "ABB"])
+def test_a_late_snapshot_is_refused_alone_and_backfilled_from_an_archive(spark, history, plans):
+    rows = [("a", plan, None, time) for plan, time in zip(plans, (JANUARY, FEBRUARY, MARCH))]
+    columns = "member string, plan string, state string, snapshot_at timestamp"
+    history.merge_pending(table_of(spark, columns, rows[::2]))
+    with pytest.raises(LateSnapshotError):
+        history.merge(table_of(spark, columns, rows[1:2]).drop("snapshot_at"), FEBRUARY)
+    with pytest.raises(LateSnapshotError):
+        history.merge_pending(table_of(spark, columns, rows[:2]))
+
+    archive = table_of(spark, columns, rows)
+    history.merge_pending(archive)
+    assert_same_rows(history.read(), versions.build_history(archive, TRACKING))
+
+
 def test_an_older_snapshot_is_refused(spark, history):
     history.merge(members(spark, ("a", "A")), FEBRUARY)
     before = files_in(history.table.path)

@@ -7,7 +7,13 @@ from urllib.response import addinfourl
 
 import pytest
 
-from claimsflow.jobs.labels import IngestCounts, bronze_labels, ingest_labels
+from claimsflow.jobs.labels import (
+    IngestCounts,
+    bronze_labels,
+    ingest_labels,
+    load_labels,
+    silver_labels,
+)
 from claimsflow.sources import paged_service
 from claimsflow.sources.paged_service import Paging, http_pages, pull_pages
 from tests.builders import utc
@@ -69,6 +75,25 @@ def test_an_outage_does_not_erase_the_stored_labels(spark, lake):
     assert bronze_labels(lake).read().count() == 5
 
 
+@pytest.mark.parametrize("junk", ["junk", 7, [1]])
+def test_a_record_that_is_no_object_does_not_end_the_pull(spark, lake, junk):
+    def fetch(skip, limit):
+        labels = [{"openfda": {"product_ndc": [str(skip)]}}, *[junk] * (skip == 100)]
+        return 200, json.dumps({"meta": {"results": {"total": 300}}, "results": labels})
+
+    assert ingest_labels(lake, pull_pages(spark, fetch, NOW)) == IngestCounts(1, 0, 4)
+    landed = tuples(bronze_labels(lake).read().select("ndc", "_raw_json"))
+    assert [code for code, _ in landed] == ["0", "100", "200", None]
+    assert json.loads(landed[-1][1]) == junk
+
+
+def test_a_code_that_a_later_pull_lacks_keeps_its_last_label(spark, lake):
+    load_labels(lake, pull_pages(spark, service(2, 2), NOW))
+    load_labels(lake, pull_pages(spark, service(1, 1), utc("2025-02-01")))
+    kept = tuples(silver_labels(lake).read().select("ndc", "_ingested_at"))
+    assert [(code, time.month) for code, time in kept] == [("0", 2), ("1", 1)]
+
+
 def test_http_answers_and_refusals_both_become_pages(monkeypatch):
     def answer(address, timeout):
         if "skip=0" in address:

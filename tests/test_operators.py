@@ -55,6 +55,7 @@ def test_only_a_single_json_object_is_accepted(spark):
     # Made up for the test, and broken on purpose.
     bad = ['{"a": "1"} x', '{"a": "1"},{}', '{"a": "1"}]', '{"a": "1"},null]', "{'a': '1'}"]
     bad += ['[{"a": "1"}]', '{"a": NaN}', '{"a": "1",}', '{"a": "1"', '"{}"', "null", "", None]
+    bad += ['{"a": "1"},null] junk }', '{"a": "1"},{"_end": ""}] }']
     rows = table_of(spark, "body string", [(body,) for body in good + bad])
     parsed = with_json_object(rows, "body", all_text("a"), "parsed").where("parsed IS NOT NULL")
     assert tuples(parsed.select("body", "parsed.a")) == sorted((body, "1") for body in good)

@@ -114,14 +114,44 @@ def test_a_retry_repairs_a_half_finished_commit(spark, mergeable_lake, drugs, pr
     lake = mergeable_lake
     merge_into_silver(lake, raw_of(spark, claim("F1")), drugs, prescribers)
     moved = raw_of(spark, claim("F1", fill_date="2025-02-01", _ingested_at=LATER))
-    contents = silver_fills.plan_merge(lake, moved, drugs, prescribers).rewrite.contents
-    lake.silver_fills.replace_partitions(contents, {"month_key": [202502]})
+    added = silver_fills.plan_merge(lake, moved, drugs, prescribers).rewrite.added
+    lake.silver_fills.replace_partitions(added, {"month_key": [202502]})
     assert lake.clean_fills.read().count() == 2
 
     merge_into_silver(lake, moved, drugs, prescribers)
     assert tuples(lake.clean_fills.read().select("fill_id", "month_key")) == [("F1", 202502)]
 
 
+def test_new_claims_are_appended_once_and_a_correction_rewrites_one_bucket(
+    spark, mergeable_lake, drugs, prescribers
+):
+    def rows_written(*claims):
+        batch = raw_of(spark, *claims)
+        return silver_fills.plan_merge(mergeable_lake, batch, drugs, prescribers).apply()
+
+    assert rows_written(*(claim(f"F{number}") for number in range(200))) == 200
+    before = files_in(mergeable_lake.root)
+    with stopping_at(Table, "append", after_it=True):
+        rows_written(claim("new"))
+    assert rows_written(claim("new"), claim("newer")) == 1
+    assert before < files_in(mergeable_lake.root)
+    assert rows_written(claim("F1", days_supply="7", _ingested_at=LATER)) < 70
+    assert mergeable_lake.clean_fills.read().count() == 202
+
+
+def test_a_merge_follows_changed_dimensions(spark, lake, mergeable_lake, drugs, prescribers):
+    old = [claim("renamed"), claim("struck off", prescriber_id="DR2", ndc="opioid")]
+    old += [claim("admitted", prescriber_id="DR9"), claim("same", ndc="opioid")]
+    merge_into_silver(mergeable_lake, raw_of(spark, *old), drugs, prescribers)
+    changed = drugs.replace("Lowerin", "Lowerin XR"), prescribers.replace("DR2", "DR9")
+    with stopping_at(Table, "replace_named", after_it=True):
+        merge_into_silver(mergeable_lake, raw_of(spark, claim("new")), *changed)
+    merge = merge_into_silver(mergeable_lake, raw_of(spark, claim("new")), *changed)
+    assert (merge.inserted, merge.updated, merge.ignored) == (1, 3, 0)
+    rebuild_silver(lake, raw_of(spark, *old, claim("new")), *changed)
+    assert_same_rows(stored(mergeable_lake), stored(lake))
+
+
 def test_only_a_mergeable_lakehouse_merges(spark, lake, drugs, prescribers):
     with pytest.raises(ValueError, match="mergeable"):
         merge_into_silver(lake, raw_of(spark, claim("F1")), drugs, prescribers)

@@ -1,6 +1,6 @@
 """Streams give the same tables whatever the batch boundaries, stops and repeated batches."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -10,17 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsflow.audits.loads import claim_dispositions
 from claimsflow.definitions import definition
-from claimsflow.schemas import EVENTS, SOURCE_TABLES
+from claimsflow.plans import events
+from claimsflow.schemas import DRUGS, EVENTS, SOURCE_TABLES
 from claimsflow.sources.folder import SourceFolder
 from claimsflow.sources.landing import LandingFolder
 from claimsflow.sources.rewrite import Rewrite
 from claimsflow.streaming import alerts, claim_files, decisions, event_tables, rejections
 from claimsflow.streaming.queries import stream_dedupe_bounded_state
-from claimsflow.streaming.sinks import KeyedRows
+from claimsflow.streaming.sinks import BatchLog, KeyedRows, RunningTotals
 from tests.awkward_data import awkward_tables
-from tests.builders import claim, message, table_of, utc, write_drop, write_parquet, write_sources
+from tests.builders import (
+    DRUG_ROWS,
+    claim,
+    files_in,
+    message,
+    table_of,
+    utc,
+    write_drop,
+    write_parquet,
+    write_sources,
+)
 from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.faults import stopping_at
+from tests.workload import workload
 
 LATER = "2025-04-01T00:00:00"
 
@@ -37,7 +49,9 @@ class Feed:
     def send(self, *rows: dict) -> None:
         self.files += 1
         path = self.folder / f"{self.name}.parquet" / f"{self.files}.parquet"
-        write_parquet(path, rows, SOURCE_TABLES[self.name])
+        # A running stream must not see the file before it is whole.
+        write_parquet(path.with_name("_arriving"), rows, SOURCE_TABLES[self.name])
+        path.with_name("_arriving").rename(path)
 
     def stream(self) -> DataFrame:
         return SourceFolder(self.spark, str(self.folder)).stream(self.name)
@@ -116,8 +130,8 @@ def test_totals_finish_a_batch_that_reached_only_one_month(spark, lake):
 
 
 def test_bounded_deduplication_forgets_old_ids_and_keeps_all_punctual_ones(lake, messages):
-    def run(*events):
-        messages.send(*(message(0, event_id=name, event_timestamp=time) for name, time in events))
+    def run(*sent):
+        messages.send(*(message(0, event_id=name, event_timestamp=time) for name, time in sent))
         query = event_tables.dedupe_recent_events(lake, messages.stream(), "24 hours")
         query.awaitTermination()
         return query.lastProgress.stateOperators[0].numRowsTotal
@@ -197,11 +211,12 @@ def test_every_drop_is_loaded_once_however_old_its_file(spark, mergeable_lake, l
     ]
 
 
-def test_corrections_take_back_what_they_replace(mergeable_lake, claims, lookups):
+@pytest.mark.parametrize("last_step", [(RunningTotals, "add"), (Rewrite, "apply")])
+def test_corrections_take_back_what_they_replace(mergeable_lake, claims, lookups, last_step):
     def run():
         query = claim_files.track_class_measures(mergeable_lake, claims.stream(), *lookups)
         query.awaitTermination()
-        return tuples(claim_files.class_measures(mergeable_lake).read().drop("month_key"))
+        return tuples(claim_files.CLASS_MEASURES.read(mergeable_lake))
 
     claims.send(claim("moves"), claim("falls", ndc="opioid"))
     march, april = date(2025, 3, 1), date(2025, 4, 1)
@@ -211,7 +226,7 @@ def test_corrections_take_back_what_they_replace(mergeable_lake, claims, lookups
         claim("moves", fill_date="2025-04-02", plan_paid_amount="n/a", _ingested_at=LATER),
         claim("falls", prescriber_id="DR9", _ingested_at=LATER),
     )
-    with stopping_at(Rewrite, "apply", after_it=True):
+    with stopping_at(*last_step, after_it=True):
         run()
     assert run() == [("Statin", april, 1, None, 0, 1.0)]
 
@@ -223,7 +238,8 @@ def test_an_alert_is_raised_once_with_the_counts_of_its_moment(lake, claims, loo
 
     def deliver(drop, *rows):
         claims.send(*(claim("F", ndc="opioid", drop_name=drop) | row for row in rows))
-        alerts.raise_opioid_alerts(lake, claims.stream(), drops, *lookups).awaitTermination()
+        alerts.record_sightings(lake, claims.stream(), drops, *lookups).awaitTermination()
+        alerts.raise_opioid_alerts(lake).awaitTermination()
         return tuples(alerts.OPIOID_ALERTS.read(lake))
 
     harmless = [{"prescriber_id": "DR9"}, {"pharmacy_id": ""}]
@@ -233,3 +249,60 @@ def test_an_alert_is_raised_once_with_the_counts_of_its_moment(lake, claims, loo
     assert deliver("2", {"pharmacy_id": "PH2"}) == [("P1", february, 1, 2)]
     rest_of_the_drop = {"prescriber_id": "DR2", "drop_name": "2"}
     assert deliver("3", rest_of_the_drop, {"pharmacy_id": "PH3"}) == [("P1", february, 2, 2)]
+
+
+def test_measures_follow_a_drug_into_another_class(mergeable_lake, claims, lookups, tmp_path):
+    drugs = replace(lookups[0], path=str(tmp_path / "drugs.parquet"))
+    for fill_id, drug_class in [("F1", "Statin"), ("F2", "Lipid"), ("F3", "Lipid")]:
+        write_parquet(Path(drugs.path), [DRUG_ROWS[0] | {"drug_class": drug_class}], DRUGS)
+        claims.send(claim(fill_id))
+        query = claim_files.track_class_measures(mergeable_lake, claims.stream(), drugs, lookups[1])
+        query.awaitTermination()
+    measures = claim_files.CLASS_MEASURES.read(mergeable_lake)
+    assert tuples(measures) == [("Lipid", date(2025, 3, 1), 3, 30, 0, 1.0)]
+
+
+def test_a_log_compacts_finished_spans_and_loses_nothing(spark, lake):
+    log = BatchLog("silver", "numbers", spark.range(0).schema, batches_per_span=3)
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        log.add(lake, spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert tuples(log.read(lake)) == [(number,) for number in range(5)]
+    assert len(files_in(f"{log.table(lake).path}/span=0")) == 1
+
+
+def test_keyed_rows_are_current_between_upserts(spark, lake):
+    columns = "key string, n int, time timestamp"
+    sink = KeyedRows("gold", "keyed", table_of(spark, columns, []).schema, "key", "time", 3)
+    expected = {}
+    for batch_id, (key, n) in enumerate(zip("ababcacd", [1, 2, 3, -1, 5, -1, 7, 8])):
+        rows = table_of(spark, columns, [(key, n, utc(f"2025-0{abs(n)}-01"))])
+        sink.upsert(lake, rows, batch_id, delete_if="n < 0")
+        expected[key] = n
+        current = sorted((key, n) for key, n in expected.items() if n > 0)
+        assert tuples(sink.read(lake).drop("time")) == current
+        if batch_id % 3 == 0:
+            assert tuples(sink.table(lake).read().select("key", "n")) == current
+
+
+def test_the_rows_read_per_batch_do_not_grow_with_the_age_of_a_stream(spark, lake, messages):
+    def send(batch):
+        new = [message(100 * batch + n, fill_id=f"F{batch}-{n}") for n in range(30)]
+        earlier = {"status": "REJECTED", "event_timestamp": f"2025-06-{30 - batch:02}T00:00:00"}
+        messages.send(*new, message(100 * batch + 99, fill_id=f"F{batch // 2}-0", **earlier))
+
+    send(0)
+    query, rows_read = decisions.track_claim_status(lake, messages.stream(), "50 milliseconds"), []
+    try:
+        query.processAllAvailable()
+        for batch in range(1, 21):
+            with workload(spark) as done:
+                send(batch)
+                query.processAllAvailable()
+            rows_read.append(done.rows_read)
+    finally:
+        query.stop()
+    assert rows_read == [31] * 20
+
+    sent = SourceFolder(spark, str(messages.folder)).read("pos_messages")
+    at_once = events.claim_status(events.decisions(events.parse_events(sent)))
+    assert_same_rows(decisions.CLAIM_STATUS.read(lake), at_once)

@@ -60,6 +60,22 @@ def test_a_failed_write_leaves_a_partitioned_table_as_it_was(parted):
     assert files_in(parted.path) == before
 
 
+@pytest.mark.parametrize("first_write", [Table.overwrite, Table.append])
+def test_a_failed_overwrite_leaves_an_unpartitioned_table_as_it_was(spark, plain, first_write):
+    first_write(plain, spark.range(3))
+    failing = plain.read().selectExpr("IF(id = 2, raise_error('made to fail'), id) AS id")
+    with pytest.raises(Exception, match="made to fail"):
+        plain.overwrite(failing)
+    assert tuples(plain.read()) == [(0,), (1,), (2,)]
+
+    plain.overwrite(plain.read().where("id = 1"))
+    plain.append(spark.range(1))
+    assert tuples(plain.read()) == [(0,), (1,)]
+    assert spark.read.parquet(plain.path).count() == 2
+    plain.overwrite(spark.range(0))
+    assert tuples(plain.read()) == []
+
+
 def test_what_a_failed_overwrite_leaves_is_not_read_as_an_empty_table(spark, plain):
     table = replace(plain, schema=spark.range(1).schema)
     with pytest.raises(Exception, match="made to fail"):
