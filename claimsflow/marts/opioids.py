@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimsflow.functions.expressions import named
 from claimsflow.functions.text import normalized_name
 from claimsflow.marts.selections import dated, dispensed, opioid_fills, supplied
-from claimsflow.operators.joins import lookup
+from claimsflow.operators.joins import lookup, salted_lookup
 from claimsflow.operators.sequence import with_previous, with_sum_before
 from claimsflow.session import cut_lineage
 
@@ -160,7 +160,7 @@ def prescriber_opioid_peers(fact: DataFrame, prescribers: DataFrame) -> DataFram
     """Each prescriber's share of opioid fills, with its exact rank and median in the specialty.
 
     Both follow from how many peers have a greater share, which is counted without sorting a
-    specialty in one task.
+    specialty in one task. The joins are salted, as most peers may have no opioid fill at all.
     """
     shares = fact.groupBy("prescriber_id").agg(
         *named(
@@ -178,13 +178,13 @@ def prescriber_opioid_peers(fact: DataFrame, prescribers: DataFrame) -> DataFram
     levels = with_sum_before(levels, ["specialty"], ["descending"], "tied", "above")
     sizes = shares.groupBy("specialty").agg(*named(peers="count(*)"))
     medians = (
-        lookup(levels, sizes, "specialty", match_nulls=True)
+        salted_lookup(levels, sizes, "specialty", spread_by="opioid_share")
         .where("2 * above <= peers AND peers <= 2 * (above + tied)")
         .groupBy("specialty")
         .agg(*named(peer_median="avg(opioid_share)"))
     )
-    ranked = lookup(shares, levels, "specialty", "opioid_share", match_nulls=True)
-    return lookup(ranked, medians, "specialty", match_nulls=True).selectExpr(
+    ranked = salted_lookup(shares, levels, "specialty", "opioid_share", spread_by="prescriber_id")
+    return salted_lookup(ranked, medians, "specialty", spread_by="prescriber_id").selectExpr(
         "prescriber_id",
         "specialty",
         "total_fills",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsflow.functions.expressions import quoted
-from claimsflow.session import cut_and_measure
+from claimsflow.session import cut_and_measure, shuffle_partitions
 
 
 def lookup(
@@ -39,6 +39,19 @@ def lookup(
     return joined.drop("_other_hash", *(f"_other_key_{key}" for key in keys))
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, *keys: str, spread_by: str) -> DataFrame:
+    """``lookup``, with each key's rows spread over all tasks by another column. Nulls match.
+
+    Adaptive execution sees skew in compressed bytes, and misses it in narrow rows that are much
+    alike. Here a row of ``table`` is copied once for each salt that its key really has, so rare
+    keys cost nothing. ``rows`` are read twice.
+    """
+    salts = 4 * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = lookup(salted.select(*keys, "_salt").distinct(), table, *keys, match_nulls=True)
+    return lookup(salted, copies, *keys, "_salt", match_nulls=True).drop("_salt")
+
+
 def semi_join(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) -> DataFrame:
     """The rows whose key is among ``keys``, a table of distinct keys and nothing else."""
     return _join(rows, keys, keys.columns, "left_semi", match_nulls)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsflow.operators.dedupe import dedupe_dimension, drop_copies
 from claimsflow.operators.history import build_history, current_rows
-from claimsflow.plans.fills import screen_fills, split_quarantine
+from claimsflow.plans.fills import dedupe_fills, type_fills, with_quarantine_reason
 from claimsflow.plans.labels import flatten_labels, judge_pulls, latest_labels
 from claimsflow.plans.patients import PATIENT_TRACKING
 from claimsflow.plans.star import build_fact
+from claimsflow.schemas import DRUG_ATTRIBUTES, FACT_FILLS
 from claimsflow.sources.folder import SourceFolder
 
 
@@ -25,25 +26,25 @@ class Layers:
 
     @cached_property
     def screened_fills(self) -> DataFrame:
-        """Every claim once, with its reason for quarantine if it has one."""
-        read = self.source.read
-        return screen_fills(read("fills_raw"), read("drugs"), read("prescribers"))
+        """Every claim once, with its reason for quarantine if it has one, but no drug name."""
+        survivors = dedupe_fills(self.source.read("fills_raw")).drop("drug_name")
+        return type_fills(with_quarantine_reason(survivors, self.source.read("prescribers")))
 
     @cached_property
     def fills(self) -> DataFrame:
-        """The clean fills."""
-        clean, _ = split_quarantine(self.screened_fills)
-        return clean
+        """The clean fills without the drug's name, so that they don't need the drug list."""
+        return self.screened_fills.where("quarantine_reason IS NULL").drop("quarantine_reason")
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The clean fills with their drug attributes and date key."""
-        return build_fact(self.fills, self.source.read("drugs"))
+        """The clean fills with their drug's name and attributes, and their date key."""
+        drugs, taken = self.source.read("drugs"), ("drug_name", *DRUG_ATTRIBUTES.names)
+        return build_fact(self.fills, drugs, taken).selectExpr(*FACT_FILLS.names)
 
     @cached_property
     def history(self) -> DataFrame:
-        """Every version of every patient."""
-        return build_history(self.source.read("patient_snapshots"), PATIENT_TRACKING)
+        """Every version of every patient. A snapshot repeats a patient only as exact copies."""
+        return build_history(self.source.read("patient_snapshots"), PATIENT_TRACKING, drop_copies)
 
     @cached_property
     def prescribers(self) -> DataFrame:

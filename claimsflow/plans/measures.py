@@ -1,12 +1,14 @@
 """The four measures of the claims model, by any attributes of the star. Rejected claims count."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsflow.functions.expressions import named
-from claimsflow.plans.star import RELATIONSHIPS, star_join
+from claimsflow.plans.star import RELATIONSHIPS, calendar, star_join
 
 MEASURES = {
     "total_fills": "count(*)",
@@ -37,16 +39,24 @@ def slice_measures(
 
     ``by`` maps output names to attributes, such as ``{"home": "patient.state"}``. An attribute
     without a dimension is a fact column. Only the dimensions named are joined, the filtered ones
-    first, so that later joins see fewer fills.
+    first, so that later joins see fewer fills. Of a fact that is stored by ``month_key``, only the
+    months that the filters on ``date`` allow are read.
     """
     where = where or {}
-    owners = dict.fromkeys(attribute.partition(".")[0] for attribute in [*where, *by.values()])
-    fills = star_join(fact, {name: dimensions[name] for name in owners if name in RELATIONSHIPS})
+    attributes = [*where, *by.values()]
+    joined = {name: dimensions[name] for name in dimensions_named(attributes)}
+    fills = star_join(_in_wanted_months(fact, where), joined, [*attributes, *measures.values()])
     for attribute, wanted in where.items():
         fills = fills.where(_passes(F.col(attribute), wanted))
     return measure(fills, named(**by), measures)
 
 
+def dimensions_named(attributes: Iterable[str]) -> list[str]:
+    """The dimensions that must be joined for some attributes, in the order of first mention."""
+    owners = dict.fromkeys(attribute.partition(".")[0] for attribute in attributes)
+    return [owner for owner in owners if owner in RELATIONSHIPS]
+
+
 def measure_subtotals(fills: DataFrame, by: Mapping[str, str]) -> DataFrame:
     """The four measures for every subset of the attributes in ``by``, over ``star_join`` rows.
 
@@ -74,5 +84,19 @@ def measure_subtotals(fills: DataFrame, by: Mapping[str, str]) -> DataFrame:
     return totals.select("rolled_up", *by, *MEASURES)
 
 
+def _in_wanted_months(fact: DataFrame, where: Mapping[str, Filter]) -> DataFrame:
+    """Keep the months with a day that passes all filters on the date. Month 0 has a null day."""
+    on_date = {key.removeprefix("date."): where[key] for key in where if key.startswith("date.")}
+    if not on_date or "month_key" not in fact.columns:
+        return fact
+
+    def is_wanted(day: Column) -> Column:
+        return reduce(and_, (_passes(day[name], wanted) for name, wanted in on_date.items()))
+
+    first = "make_date(int(month_key DIV 100), nullif(month_key % 100, 0), 1)"
+    days = f"transform(sequence(0, 30), n -> least(date_add({first}, n), last_day({first})))"
+    return fact.where(F.exists(F.expr(f"transform({days}, one -> {calendar('one')})"), is_wanted))
+
+
 def _passes(attribute: Column, wanted: Filter) -> Column:
     return wanted(attribute) if callable(wanted) else attribute.isin(wanted)

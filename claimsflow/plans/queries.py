@@ -51,8 +51,7 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fill with attributes of its patient, prescriber, pharmacy, plan, drug and date."""
-    layers = Layers(spark, data_dir)
-    return star.star_join(layers.fills, layers.dimensions).selectExpr(
+    shown = (
         "fill_id",
         "plan_paid_amount",
         "patient.gender AS patient_gender",
@@ -69,6 +68,8 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "date.month",
         "date.day_of_week",
     )
+    layers = Layers(spark, data_dir)
+    return star.star_join(layers.fills, layers.dimensions, used_in=shown).selectExpr(*shown)
 
 
 def slice_measures(spark: SparkSession, data_dir: str) -> DataFrame:

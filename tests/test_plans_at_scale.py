@@ -6,6 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from claimsflow.catalog import QUERIES
+from claimsflow.marts.opioids import prescriber_opioid_peers
 from claimsflow.operators.dedupe import dedupe_dimension
 from claimsflow.operators.joins import broadcast_if_small, lookup, semi_join
 from claimsflow.plans import events
@@ -13,6 +15,7 @@ from claimsflow.plans.fills import dedupe_fills
 from claimsflow.plans.layers import Layers
 from claimsflow.plans.measures import slice_measures
 from claimsflow.session import scratch_folder, setting, shared_folder
+from tests.workload import workload
 
 
 def plan_of(rows):
@@ -81,6 +84,35 @@ def test_a_slice_reads_only_the_dimensions_and_columns_it_names(layers):
     assert "snapshot_at" not in plan
 
 
+@pytest.mark.parametrize("name", ["reject_rate", "plan_cost_trend", "build_dim_date"])
+def test_questions_that_name_no_drug_need_no_drug_list(spark, tmp_path, sample_dir, name):
+    for table in ("fills_raw", "prescribers", "health_plans"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sample_dir}/{table}.parquet")
+    assert not QUERIES[name](spark, str(tmp_path)).isEmpty()
+
+
+def test_the_fact_reads_the_drug_list_once(layers):
+    assert plan_of(layers.fact).count("ReadSchema: struct<ndc:") == 1
+
+
+def test_the_star_join_reads_no_personal_details_that_it_does_not_show(spark, sample_dir):
+    plan = plan_of(QUERIES["star_join"](spark, sample_dir))
+    assert not re.search("first_name|date_of_birth|pharmacy_name", plan)
+
+
+def test_one_specialty_without_opioids_does_not_crowd_a_task(spark):
+    prescribers = spark.range(8_000).selectExpr("string(id) AS prescriber_id", "'GP' AS specialty")
+    fact = prescribers.selectExpr("prescriber_id", "endswith(prescriber_id, '00') AS is_opioid")
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", "16"),
+        workload(spark) as done,
+    ):
+        prescriber_opioid_peers(fact, prescribers).collect()
+    assert done.most_shuffled < 8_000 / 4
+
+
 def test_an_event_body_is_parsed_once(layers):
     decided = events.decisions(events.parse_events(layers.source.read("pos_messages")))
     assert plan_of(decided).count("from_json") == 1
