@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimsflow.audits.reconcile import reconcile_layers
 from claimsflow.catalog import QUERIES
@@ -15,6 +15,7 @@ from claimsflow.jobs import bootstrap, fills_load, gold, silver_fills
 from claimsflow.jobs.master_load import MasterLoad
 from claimsflow.lakehouse import Lakehouse
 from claimsflow.publishing import MARTS, publish_mart
+from claimsflow.serving import register_tables, slice_gold
 from claimsflow.session import build_session
 from claimsflow.sources.database import Database
 from claimsflow.sources.folder import SourceFolder
@@ -30,10 +31,18 @@ _EVENT_JOBS = {
     "claim-status": decisions.track_claim_status,
 }
 
+_LINE_ENDINGS = {"lf": "\n", "crlf": "\r\n", "cr": "\r"}
+
 _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "a name that `list` shows"},
     "marts": {"choices": MARTS, "nargs": "+", "metavar": "MART", "help": "any of: %(choices)s"},
     "job": {"choices": _EVENT_JOBS},
+    "statement": {"help": "Spark SQL over tables such as gold.fact_fills and silver.fills"},
+    "--prefix": {"default": "", "help": "text to put before the database names silver and gold"},
+    "--by": {"nargs": "+", "default": [], "help": "attributes to group by, such as plan.payer"},
+    "--where": {"nargs": "+", "default": [], "help": "filters such as date.year=2024,2025"},
+    "--line-ending": {"choices": _LINE_ENDINGS, "help": "of the files; keeps it within fields"},
+    "--id-buckets": {"type": int, "help": "partitions per month for the claims that are written"},
     "--data": {"required": True, "help": "folder of source tables, each NAME.parquet"},
     "--lake": {"required": True, "help": "root folder of the lakehouse"},
     "--mergeable": {"action": "store_true", "help": "start keeping silver fills by month"},
@@ -66,21 +75,25 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    parser.set_defaults(mergeable=False)
-    silver = ("--lake", "--mergeable")
+    parser.set_defaults(mergeable=False, id_buckets=None)
+    silver = ("--lake", "--mergeable", "--id-buckets")
+    landing = ("--landing", "--line-ending")
     sources = ("--config", "--data", "--databases", "--max-records")
     add("list", _list)
     add("query", _query, "query", "--data", "--output")
     add("bootstrap", _bootstrap, *silver, "--data")
     add("load-entities", _load_entities, "--lake", *sources)
-    add("load-fills", _load_fills, *silver, "--landing")
+    add("load-fills", _load_fills, *silver, *landing)
     add("rebuild-silver", _rebuild_silver, *silver)
     add("release-quarantine", _release_quarantine, "--lake")
     add("build-gold", _build_gold, "--lake")
     add("refresh-fact", _refresh_fact, "--lake")
     add("reconcile", _reconcile, "--lake", "--max-undated")
     add("publish", _publish, "marts", "--lake")
-    add("follow-drops", _follow_drops, "--lake", "--landing", "--measures", "--every")
+    add("slice", _slice, "--lake", "--by", "--where", "--output")
+    add("sql", _sql, "statement", "--lake", "--output")
+    add("register", _register, "--lake", "--prefix")
+    add("follow-drops", _follow_drops, "--lake", "--id-buckets", *landing, "--measures", "--every")
     add("follow-events", _follow_events, "job", "--lake", "--data", "--every")
     return parser
 
@@ -89,8 +102,21 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _lake(options: argparse.Namespace) -> Lakehouse:
-    return Lakehouse.open(_spark(), options.lake, options.mergeable)
+def _lake(options: argparse.Namespace, mergeable: bool | None = None) -> Lakehouse:
+    mergeable = options.mergeable if mergeable is None else mergeable
+    lake = Lakehouse.open(_spark(), options.lake, mergeable)
+    return replace(lake, id_buckets=options.id_buckets or lake.id_buckets)
+
+
+def _landing(options: argparse.Namespace) -> LandingFolder:
+    return LandingFolder(_spark(), options.landing, _LINE_ENDINGS.get(options.line_ending))
+
+
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(50, truncate=40)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -101,11 +127,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Answer a ready-made query from a folder of source tables."""
-    rows = QUERIES[options.query](_spark(), options.data)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show(50, truncate=40)
+    _deliver(QUERIES[options.query](_spark(), options.data), options)
 
 
 def _bootstrap(options: argparse.Namespace) -> None:
@@ -127,13 +149,13 @@ def _load_entities(options: argparse.Namespace) -> None:
 
 def _load_fills(options: argparse.Namespace) -> None:
     """Load the claim files that are newer than the watermark."""
-    lake, landing = _lake(options), LandingFolder(_spark(), options.landing)
-    print(fills_load.load_fills(lake, landing, lake.drugs, lake.prescribers))
+    lake = _lake(options)
+    print(fills_load.load_fills(lake, _landing(options), lake.drugs, lake.prescribers))
 
 
 def _rebuild_silver(options: argparse.Namespace) -> None:
     """Rebuild the clean and quarantined fills from all of bronze."""
-    lake = Lakehouse.open(_spark(), options.lake)
+    lake = _lake(options, mergeable=False)
     lake = replace(lake, mergeable=lake.mergeable or options.mergeable)
     tables = lake.bronze_fills, lake.drugs, lake.prescribers
     print(silver_fills.rebuild_silver(lake, *(table.read() for table in tables)))
@@ -170,10 +192,28 @@ def _publish(options: argparse.Namespace) -> None:
         publish_mart(_lake(options), name)
 
 
+def _slice(options: argparse.Namespace) -> None:
+    """Compute the four measures from the stored star, by any attributes and under any filters."""
+    by = {attribute.replace(".", "_"): attribute for attribute in options.by}
+    filters = (text.split("=", 1) for text in options.where)
+    where = {attribute: values.split(",") for attribute, values in filters}
+    _deliver(slice_gold(_lake(options), by, where), options)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run a SQL statement over the stored silver and gold tables."""
+    register_tables(_lake(options))
+    _deliver(_spark().sql(options.statement), options)
+
+
+def _register(options: argparse.Namespace) -> None:
+    """Name the stored silver and gold tables in the session's catalog, for other SQL tools."""
+    print(*register_tables(_lake(options), options.prefix), sep="\n")
+
+
 def _follow_drops(options: argparse.Namespace) -> None:
     """Stream claim files into bronze and silver as they arrive, late ones included."""
-    lake = Lakehouse.open(_spark(), options.lake, mergeable=True)
-    claims = LandingFolder(_spark(), options.landing).stream()
+    lake, claims = _lake(options, mergeable=True), _landing(options).stream()
     claim_files.load_fill_drops(
         lake, claims, lake.drugs, lake.prescribers, options.measures, options.every
     ).awaitTermination()

@@ -30,7 +30,8 @@ def test_a_lakehouse_from_its_first_build_to_merged_loads(lake, awkward_dir, tmp
         return main([*arguments, "--lake", lake.root])
 
     landing = tmp_path / "landing"
-    write_drop(landing / "next.csv", "2026-01-01", [claim("new", fill_date="2025-12-31")])
+    new = claim("new", fill_date="2025-12-31", channel="two\r\nlines")
+    write_drop(landing / "next.csv", "2026-01-01", [new])
     assert run("bootstrap", "--data", awkward_dir) == 0
 
     with pytest.raises(ValueError, match="first rebuild its silver"):
@@ -39,7 +40,8 @@ def test_a_lakehouse_from_its_first_build_to_merged_loads(lake, awkward_dir, tmp
     assert Lakehouse.open(lake.spark, lake.root).mergeable
     assert run("reconcile") == 0
 
-    assert run("load-fills", "--landing", str(landing)) == 0
+    assert run("load-fills", "--landing", str(landing), "--line-ending", "crlf") == 0
+    assert lake.bronze_fills.read().where("fill_id = 'new'").first().channel == new["channel"]
     assert run("reconcile") == 1
     assert run("refresh-fact") == 0
     assert run("reconcile") == 0
