@@ -29,7 +29,7 @@ _INSERTION = re.compile(r"[$#]?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)")
 
 
 class Assignment(NamedTuple):
-    """A ``name``, the places of the literals in its value, and the assignments that it builds on."""
+    """A ``name``, the places of the literals in its value, and the assignments it builds on."""
 
     name: str
     literals: list[tuple[int, int]]

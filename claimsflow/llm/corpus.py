@@ -11,6 +11,7 @@ KEY = ("doc_rank", "digest")
 KEY_FIELDS = "doc_rank long, digest long"
 
 _LAST_RANK = 2**63 - 1
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Shielded:
@@ -69,5 +70,5 @@ def settle(rows: DataFrame) -> DataFrame:
     Otherwise those files stay until a garbage collection, and the disks must hold the shuffles of
     all of an operator's steps at once.
     """
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         return cut_lineage(rows.select("*"))

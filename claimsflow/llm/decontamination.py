@@ -2,8 +2,9 @@
 
 Every tile of a greedy string tiling begins with a *seed*: a shortest match. Documents and items are
 joined on the hashes of their seeds, and the pairs whose seeds could cover enough of the item are
-tiled. Texts are never shuffled for this: a Bloom filter of bounded size reduces each document to the
-words that may be part of a seed. A fuller filter passes more words, and never changes the result.
+tiled. Texts are never shuffled for this: a Bloom filter of bounded size reduces each document to
+the words that may be part of a seed. A fuller filter passes more words, and never changes the
+result.
 """
 
 import re

@@ -89,7 +89,7 @@ class _Branch(dict):
 
 
 def _blind_sort(members: list[int], strings: list[bytes]) -> Iterator[int]:
-    """``members`` in the order of their strings. A leaf is a string and the members that have it."""
+    """``members`` in the order of their strings. A leaf is a string and its members."""
     top = {None: (strings[0], [])}
     for member, string in zip(members, strings):
         node = top[None]

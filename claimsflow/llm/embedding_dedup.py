@@ -1,11 +1,12 @@
 """Grouping vectors by cosine similarity: screened in eight bits, decided in double precision.
 
 Distinct vectors are scaled to unit length, rounded to int8 and cut into tiles. If rounding moves
-``u`` by ``e`` and ``v`` by ``f``, it moves their product by at most ``e + f + e * f``. Tasks multiply
-pairs of int8 tiles, and only the vectors whose bound reaches the threshold are fetched in full.
+``u`` by ``e`` and ``v`` by ``f``, it moves their product by at most ``e + f + e * f``. Tasks
+multiply pairs of int8 tiles, and only the vectors whose bound reaches the threshold are fetched in
+full.
 
-No link is missed, so every pair of tiles is multiplied: the work grows with the square of the number
-of distinct vectors, although it spreads evenly over any number of tasks. Beyond some tens of
+No link is missed, so every pair of tiles is multiplied: the work grows with the square of the
+number of distinct vectors, although it spreads evenly over any number of tasks. Beyond some tens of
 millions of vectors, cluster them first and pass the cluster as ``within``.
 """
 
@@ -47,9 +48,9 @@ def group_similar_vectors(
 ) -> DataFrame:
     """Link all rows whose ``embedding`` has a cosine of at least ``threshold``.
 
-    Adds ``n_links`` (the other rows linked directly), ``component_id`` (the smallest ``vec_id`` that
-    links lead to) and ``kept`` (that is the row's own id). With ``within``, only rows with the same
-    value in that column are compared. ``tile_size`` only shapes the work.
+    Adds ``n_links`` (the other rows linked directly), ``component_id`` (the smallest ``vec_id``
+    that links lead to) and ``kept`` (that is the row's own id). With ``within``, only rows with the
+    same value in that column are compared. ``tile_size`` only shapes the work.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing;
     nor do vectors of different lengths. Repeated rows count as copies, and link with each other. A
@@ -169,7 +170,7 @@ def _screen_pair(pair: pa.Table, threshold: float) -> pa.Table:
 
 
 def _confirm(suspects: pa.Table, threshold: float) -> pa.Table:
-    """Recompute the possible pairs. Per linked vector: its ``links`` here, and one it connects to."""
+    """Recompute the possible pairs. Per linked vector: its ``links`` here, and its root."""
     suspects = suspects.sort_by("node")
     nodes, copies, tile = (suspects[name].to_numpy() for name in ("node", "copies", "tile"))
     vectors = _matrix(suspects)

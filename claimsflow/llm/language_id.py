@@ -89,7 +89,8 @@ def train_language_model(
     if not 0 <= order <= 6:
         raise ValueError("A context and its byte must fit a long, so the order is from 0 to 6.")
     counts = settle(_count(Shielded(examples, "text", "lang").rows, order))
-    costs = _costs(counts.where(F.col("standing") >= _least_standing(counts, max_entries))).toArrow()
+    kept = counts.where(F.col("standing") >= _least_standing(counts, max_entries))
+    costs = _costs(kept).toArrow()
     trees = {}
     for language in sorted(costs["lang"].unique().to_pylist()):
         own = costs.filter(pc.equal(costs["lang"], language)).sort_by("gram")
@@ -188,7 +189,7 @@ def _costs(counts: DataFrame) -> DataFrame:
     mark_below = "shiftright(mark, 8)"
     counts = counts.withColumn("shorter", F.expr(f"gram & ({mark_below} - 1) | {mark_below}"))
     ruled_out = "sum(seen_below) OVER (PARTITION BY lang, shiftright(gram, 8))"
-    onward = f"IF(mark = 256, greatest(256 - kinds, 1), (weight_below - {ruled_out}) / weight_below)"
+    onward = f"IF(mark = 256, greatest(256 - kinds, 1), 1 - {ruled_out} / weight_below)"
     return lookup(counts, shorter, "lang", "shorter").selectExpr(
         "lang",
         "gram",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsflow.operators.graph import connected_components
-from claimsflow.operators.joins import lookup
+from claimsflow.operators.joins import lookup, salted_lookup
 
 
 def unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -26,9 +26,10 @@ def unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray
 def with_smallest_reachable(nodes: DataFrame, links: DataFrame, value: str) -> DataFrame:
     """Add ``smallest``: the least ``value`` of all that ``links`` connect with a row's ``node``.
 
-    ``nodes`` has one row per node, and is read twice. ``links`` has ``node`` and ``linked``.
+    ``nodes`` has one row per node, and is read several times. ``links`` has ``node`` and
+    ``linked``.
     """
     roots = connected_components(links, "node", "linked")
     rooted = lookup(nodes, roots, "node").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min(value).alias("smallest"))
-    return lookup(rooted, smallest, "root").drop("root")
+    return salted_lookup(rooted, smallest, "root", spread_by="node").drop("root")

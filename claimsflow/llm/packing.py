@@ -60,7 +60,9 @@ def pack_documents(
     return placed.mapInArrow(partial(_cut, id_type, sequence_length), _PIECE_FIELDS)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence of ``pack_documents``: its ``input_ids``, ``doc_ids`` and ``offsets``.
 
     A short sequence is padded to ``sequence_length``, unless its length is a power of two.

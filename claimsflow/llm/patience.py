@@ -23,8 +23,8 @@ def common_blocks(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[tu
             high, other_high = high - 1, other_high - 1
             aligned.append((high, other_high))
         ours, theirs = _unique(one, low, high), _unique(other, other_low, other_high)
-        anchors = _longest_rising([(at, theirs[line]) for line, at in ours.items() if line in theirs])
-        if anchors:
+        common = [(at, theirs[line]) for line, at in ours.items() if line in theirs]
+        if anchors := _longest_rising(common):
             aligned += anchors
             bounds = [(low - 1, other_low - 1), *anchors, (high, other_high)]
             stretches += [(a + 1, b, c + 1, d) for (a, c), (b, d) in pairwise(bounds)]

@@ -58,8 +58,9 @@ def train_quality_model(
     """Learn from ``text`` and ``label``, which is 1 for a good text and 0 for a bad one.
 
     Spark counts the n-grams of all examples. The weights are fitted to a sample of whole texts,
-    chosen by hash: at most ``max_examples``, and none after ``max_example_bytes`` have been reached.
-    The model has ``2 ** hash_bits`` features. A higher ``cost`` fits the sample more closely.
+    chosen by hash: at most ``max_examples``, and none after ``max_example_bytes`` have been
+    reached. The model has ``2 ** hash_bits`` features. A higher ``cost`` fits the sample more
+    closely.
 
     Rows with any other label, or none, are ignored, as are other columns. A null text is empty, and
     a repeated row counts each time. Without examples of both labels, every text will score 0.5.

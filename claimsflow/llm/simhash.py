@@ -21,7 +21,7 @@ from claimsflow.functions.expressions import named
 from claimsflow.llm.batches import each, each_array
 from claimsflow.llm.corpus import KEY, Corpus, settle, utf8
 from claimsflow.llm.links import unite, with_smallest_reachable
-from claimsflow.operators.joins import lookup
+from claimsflow.operators.joins import lookup, salted_lookup
 
 _SEED = 42
 _TILES_PER_SHELF = 8
@@ -44,7 +44,7 @@ def group_near_duplicates(
     """
     documents = _fingerprints(Corpus(docs), shingle_words)
     groups = _groups(documents, radius, tile_size).select("node", "smallest")
-    return lookup(documents, groups, "node").selectExpr(
+    return salted_lookup(documents, groups, "node", spread_by="doc_rank").selectExpr(
         "doc_id", "node AS fingerprint", "smallest.doc_id AS component_id"
     )
 

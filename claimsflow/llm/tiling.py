@@ -9,13 +9,15 @@ import numpy as np
 from claimsflow.llm.hashing import rolling_hashes
 
 
-def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
+def greedy_tiles(
+    pattern: np.ndarray, text: np.ndarray, min_match: int
+) -> list[tuple[int, int, int]]:
     """Matches that share no token, as (start in ``pattern``, start in ``text``, length).
 
     The longest match among the unmarked tokens is marked as a tile, again and again, until none has
-    ``min_match`` tokens. Ties go to the earliest in the pattern, then in the text. Matches are found
-    through hashes of a search length that is halved each time, so that long tiles are in place
-    before short windows are looked up. Tokens are unsigned 64-bit numbers.
+    ``min_match`` tokens. Ties go to the earliest in the pattern, then in the text. Matches are
+    found through hashes of a search length that is halved each time, so that long tiles are in
+    place before short windows are looked up. Tokens are unsigned 64-bit numbers.
     """
     pattern_free, text_free = np.ones(len(pattern), bool), np.ones(len(text), bool)
     tiles = []
@@ -41,7 +43,11 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[
 
 
 def _maximal_matches(
-    pattern: np.ndarray, pattern_free: np.ndarray, text: np.ndarray, text_free: np.ndarray, search: int
+    pattern: np.ndarray,
+    pattern_free: np.ndarray,
+    text: np.ndarray,
+    text_free: np.ndarray,
+    search: int,
 ) -> Iterator[tuple[int, int, int]]:
     """(minus length, start, start) of the unmarked matches of at least ``search`` tokens."""
     starts: dict[int, dict[int | None, list[int]]] = defaultdict(lambda: defaultdict(list))

@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes a session, the documents that the stage before it kept, and the source folder, which
-also holds the quality labels and the benchmark. All stages but the last return the columns that they
-were given, whatever these are called. An empty input gives an empty output.
+Each stage takes a session, the documents that the stage before it kept, and the source folder,
+which also holds the quality labels and the benchmark. All stages but the last return the columns
+that they were given, whatever these are called. An empty input gives an empty output.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from operator import eq
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -19,9 +20,7 @@ def plain_tiling(pattern, text, min_match):
         best = (0, 0, 0)
         for at in range(len(pattern)):
             for text_at in range(len(text)):
-                length = 0
-                while pattern[at + length : at + length + 1] == (text[text_at + length :] or [()])[:1]:
-                    length += 1
+                length = [*map(eq, pattern[at:], text[text_at:]), False].index(False)
                 best = max(best, (length, -at, -text_at))
         length, at, text_at = best[0], -best[1], -best[2]
         if length < min_match:

@@ -13,7 +13,7 @@ COLUMNS = ("vec_id", "n_links", "component_id", "kept")
 
 
 def table(spark, rows):
-    records = [{"vec_id": key, "embedding": vector, "label": (key or 0) % 2} for key, vector in rows]
+    records = [{"vec_id": n, "embedding": vector, "label": (n or 0) % 2} for n, vector in rows]
     return small_frame(spark, records, "vec_id long, embedding array<double>, label int")
 
 
@@ -22,7 +22,8 @@ def brute_force(ids, vectors, threshold=0.95):
     linked = vectors @ vectors.T / np.outer(norms, norms) >= threshold
     np.fill_diagonal(linked, False)
     smallest = [min(ids[n] for n in group) for group in components(len(ids), np.argwhere(linked))]
-    return Counter(zip(ids, linked.sum(axis=1).tolist(), smallest, np.equal(ids, smallest).tolist()))
+    kept = np.equal(ids, smallest).tolist()
+    return Counter(zip(ids, linked.sum(axis=1).tolist(), smallest, kept))
 
 
 @pytest.mark.parametrize("dimensions, tile_size", [(3, 4096), (64, 50), (1100, 120)])

@@ -55,12 +55,10 @@ def model(spark):
 
 def test_code_lengths_are_exact(spark, model):
     texts = [prose(50, 40, letters=LETTERS["aa"]), LESSONS[0][0], "a", "", "zzz 日本 abab"]
+    lessons = {lang: [text for text, own in LESSONS if own == lang] for lang in LETTERS}
     for row in collected(identify_language(frame(spark, enumerate(texts)), model)):
         assert dict(row["code_bits"]) == pytest.approx(
-            {
-                lang: plain_code_length([text for text, own in LESSONS if own == lang], row["text"], 4)
-                for lang in LETTERS
-            }
+            {lang: plain_code_length(lessons[lang], row["text"], order=4) for lang in LETTERS}
         )
 
 

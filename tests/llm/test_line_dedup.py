@@ -25,7 +25,8 @@ def brute_force(rows):
             evidence[holders[line][0]] += len(line.encode())
             if len(holders[line]) <= 100 and len(line.encode()) >= 20:
                 partners.add(holders[line][0])
-        partners |= {one for one, size in evidence.items() if size >= min(200, evidence.total() / 2)}
+        enough = min(200, evidence.total() / 2)
+        partners |= {one for one, size in evidence.items() if size >= enough}
         for partner in partners - {row}:
             for at, _, length in common_blocks(lines[row], lines[partner]):
                 if any(lines[row][at : at + length]):

@@ -40,7 +40,8 @@ LITERALS = {
 
 def plain_matches(text):
     """The patterns' matches as kind:start:end, written out without any shortcut."""
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+    assign += r"([A-Za-z0-9+/_.=-]+)"
     found = [
         (*match.span(group), order, kind)
         for order, (kind, pattern, group, least) in enumerate(
@@ -57,7 +58,7 @@ def plain_matches(text):
 
 
 def by_pattern(row):
-    return [f"{s['kind']}:{s['start']}:{s['end']}" for s in row["secrets"] if s["kind"] != "literal"]
+    return ["{kind}:{start}:{end}".format(**s) for s in row["secrets"] if s["kind"] != "literal"]
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +79,7 @@ def test_a_propagated_literal_names_its_sensitive_target(scanned):
 
 
 def test_patterns_on_random_fragments(spark):
-    fragments = "Token PASSWD api_key apikey ſecret = : ' \" AKIA ABCDEFGH1 0123456789ab é 𝄞 + ( < --"
+    fragments = "Token PASSWD api_key apikey ſecret = : ' \" AKIA ABCDEFGH1 01234567ab é 𝄞 + ( < --"
     fragments, chance = [*fragments.split(), " ", "\n"], random.Random(0)
     rows = [(n, "".join(chance.choices(fragments, k=chance.randrange(50)))) for n in range(1500)]
     found = collected(find_secrets(frame(spark, rows)))
@@ -87,7 +88,8 @@ def test_patterns_on_random_fragments(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    hostile = ["a=" * 20_000, "a-" * 100_000 + "=", 's = "Ab1!"\n' + "s = s + s\n" * 500 + "pwd = s"]
+    doubling = 's = "Ab1!"\n' + "s = s + s\n" * 500 + "pwd = s"
+    hostile = ["a=" * 20_000, "a-" * 100_000 + "=", doubling]
     rows = [*corpora.odd_rows(), *enumerate(hostile, 30), (40, "x " * 200_000 + "secret=abcdef")]
     found = passed_through(find_secrets(with_clashes(frame(spark, rows), "secrets")))
     assert len(found) == len(rows)

@@ -50,7 +50,7 @@ def test_a_window_hashes_alike_wherever_it_lies():
 
 def test_the_later_document_loses_a_passage_and_keeps_its_layout(spark):
     docs = frame(spark, [(2, "x\ty a b  c d\nz\n"), (1, "a b c d")])
-    found = bag(collected(remove_repeated_windows(docs, window=3)), "doc_id", "removed", "kept_text")
+    found = bag(collected(remove_repeated_windows(docs, 3)), "doc_id", "removed", "kept_text")
     assert found == Counter([(1, (), "a b c d"), (2, ((2, 6),), "x\ty z\n")])
 
 

@@ -45,7 +45,8 @@ def test_deep_shallow_sorting_equals_a_plain_sort(seed):
     order, shared = sort_suffixes(text, starts, lengths, shallow_depth=7 * (1 + seed % 6))
     assert sorted(order) == list(range(900))
     assert [suffixes[number] for number in order] == sorted(suffixes)
-    assert list(shared[1:]) == [len(os.path.commonprefix(two)) for two in pairwise(sorted(suffixes))]
+    prefixes = map(os.path.commonprefix, pairwise(sorted(suffixes)))
+    assert list(shared[1:]) == list(map(len, prefixes))
 
 
 def test_overlaps_count_and_matches_stop_at_the_end_of_a_document(spark):
