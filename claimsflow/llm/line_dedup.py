@@ -1,5 +1,6 @@
 """Deleting blocks of lines that a document has in common with an earlier, overlapping one."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,26 +10,28 @@ from claimsflow.llm.batches import each, each_array
 from claimsflow.llm.corpus import KEY, Corpus, settle
 from claimsflow.llm.patience import common_blocks
 from claimsflow.llm.repeats import NO_SPANS, maximal_spans
+from claimsflow.operators.dedupe import first_per_key
 from claimsflow.operators.joins import lookup
 
 _BLANK = 0
+_NO_LINES = "CAST(array() AS array<int>)"
 
 
-def remove_shared_lines(
-    docs: DataFrame, rare_documents: int = 100, rare_line_bytes: int = 20, passage_bytes: int = 200
-) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, min_overlap_bytes: int = 20) -> DataFrame:
     """Align overlapping documents with patience diff, and delete what aligns from the later one.
 
     Lines end at a line feed, and compare without the white space around them. Each shared line
     points from a document to the first document that has it, so a group of copies gives one pair
-    per copy. The two overlap if such a line is rare: it has at least ``rare_line_bytes``, and at
-    most ``rare_documents`` have it. A licence notice or a greeting is no sign of overlap. But the
-    lines of a much-copied text aren't rare either, so other lines count once they add up to
-    ``passage_bytes``, or to half of the later document.
+    per copy. The two overlap if such lines add up to ``min_overlap_bytes``, or to half of the later
+    document.
+
+    A document's rarest shared line leads to its likeliest source, with which it is aligned first.
+    What is left of it is then aligned with every partner whose lines still stand. So no line is too
+    frequent to count, and a copy needs one alignment however many stock lines it has.
 
     Adds ``n_lines``, ``removed`` (maximal spans of lines from 0, ends exclusive) and ``kept_text``.
-    Alignment is on the input, so every distinct line stays in the first document that has it. A
-    block of nothing but blank lines stays, as does one that is out of order with longer ones.
+    Partners are taken as they were in the input, so every distinct line stays in the first document
+    that has it. A block of nothing but blank lines stays, as does one that no alignment reaches.
 
     A null text has no lines and stays null; an empty text is one blank line. Repeated rows are one
     document, and take nothing from each other. Different texts with one id are ordered by their
@@ -36,11 +39,14 @@ def remove_shared_lines(
     """
     corpus = Corpus(docs)
     outlines = settle(_outlines(corpus))
-    pairs = _overlapping_pairs(outlines, rare_documents, rare_line_bytes, passage_bytes)
-    earlier = outlines.select(F.struct(*KEY).alias("first"), F.col("lines").alias("first_lines"))
-    pairs = lookup(lookup(pairs, outlines.select(*KEY, "lines"), *KEY), earlier, "first")
-    align = F.arrow_udf(_align, "array<struct<start: int, end: int>>")
-    blocks = pairs.select(*KEY, F.inline(align("lines", "first_lines")))
+    pairs = settle(_overlapping_pairs(outlines, min_overlap_bytes))
+    by_rarest = first_per_key(pairs, KEY, ["holders", "first"])
+    from_source = settle(_aligned(by_rarest.selectExpr("*", f"{_NO_LINES} AS gone"), outlines))
+    gone = "flatten(transform(blocks, block -> sequence(block.start, block.end - 1))) AS gone"
+    others = lookup(pairs, from_source.selectExpr(*KEY, gone), *KEY)
+    from_others = _aligned(others.where("size(array_except(places, gone)) > 0"), outlines)
+    blocks = from_source.union(from_others).select(*KEY, F.inline("blocks"))
+
     cut = F.arrow_udf(_cut_lines, "n_lines long, kept binary")
     rows = corpus.joined(settle(maximal_spans(blocks)))
     return corpus.restore(
@@ -66,10 +72,11 @@ def _outlines(corpus: Corpus) -> DataFrame:
     )
 
 
-def _overlapping_pairs(
-    outlines: DataFrame, rare_documents: int, rare_line_bytes: int, passage_bytes: int
-) -> DataFrame:
-    """The ``KEY`` of each document, with that of every ``first`` holder that it overlaps."""
+def _overlapping_pairs(outlines: DataFrame, min_overlap_bytes: int) -> DataFrame:
+    """Each document's ``KEY`` with that of every ``first`` holder that it overlaps.
+
+    ``places`` are the lines that point there, and the rarest of them has ``holders`` documents.
+    """
     shared = (
         outlines.select(*KEY, F.explode(F.array_distinct("lines")).alias("line"))
         .groupBy("line")
@@ -78,30 +85,42 @@ def _overlapping_pairs(
     )
     lines = (
         outlines.withColumn("total", F.expr("aggregate(sizes, 0L, (total, size) -> total + size)"))
-        .select(*KEY, "total", F.inline(F.arrays_zip("lines", "sizes")).alias("line", "size"))
+        .select(*KEY, "total", F.posexplode(F.arrays_zip("lines", "sizes")))
+        .selectExpr(*KEY, "total", "pos", "col.lines AS line", "col.sizes AS size")
         .where("size > 0")
     )
-    rare = f"bool_or(holders <= {rare_documents} AND size >= {rare_line_bytes})"
+    overlap = f"sum(size) >= least({min_overlap_bytes}, max(total) / 2)"
     return (
         lookup(lines, shared, "line", must_match=True)
         .where(F.col("first") != F.struct(*KEY))
         .groupBy(*KEY, "first")
-        .agg(*named(overlap=f"{rare} OR sum(size) >= least({passage_bytes}, max(total) / 2)"))
+        .agg(*named(overlap=overlap, holders="min(holders)", places="collect_list(pos)"))
         .where("overlap")
         .drop("overlap")
     )
 
 
-def _align(later: pa.Array, earlier: pa.Array) -> pa.Array:
-    blocks = [
-        [
-            (start, start + length)
-            for start, _, length in common_blocks(lines.tolist(), first_lines.tolist())
-            if (lines[start : start + length] != _BLANK).any()
-        ]
-        for lines, first_lines in zip(each_array(later), each_array(earlier))
-    ]
-    return pa.array(blocks, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
+def _aligned(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Per pair, the common ``blocks`` of the later document, leaving out its ``gone`` lines."""
+    earlier = outlines.select(F.struct(*KEY).alias("first"), F.col("lines").alias("first_lines"))
+    both = lookup(lookup(pairs, outlines.select(*KEY, "lines"), *KEY), earlier, "first")
+    align = F.arrow_udf(_align, "array<struct<start: int, end: int>>")
+    return both.select(*KEY, align("lines", "gone", "first_lines").alias("blocks"))
+
+
+def _align(later: pa.Array, left_out: pa.Array, earlier: pa.Array) -> pa.Array:
+    alignments = []
+    for lines, gone, first_lines in zip(*map(each_array, (later, left_out, earlier))):
+        places = np.delete(np.arange(len(lines)), gone).tolist()
+        standing = np.delete(lines, gone).tolist()
+        alignments.append(
+            [
+                (places[start], places[start + length - 1] + 1)
+                for start, _, length in common_blocks(standing, first_lines.tolist())
+                if set(standing[start : start + length]) != {_BLANK}
+            ]
+        )
+    return pa.array(alignments, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
 
 
 def _cut_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """Patience diff: aligning two sequences of lines on the lines that are unique in both."""
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Hashable, Sequence
 from itertools import pairwise
 
@@ -10,7 +11,7 @@ def common_blocks(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[tu
 
     Equal lines at both ends of a stretch are aligned first. Of the lines that occur once on each
     side of the rest, the longest run in the same order is aligned, and the stretches between them
-    are treated likewise.
+    are treated likewise. In a stretch without such lines, repeated lines pair up in turn instead.
     """
     aligned = []
     stretches = [(0, len(one), 0, len(other))]
@@ -22,8 +23,7 @@ def common_blocks(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[tu
         while low < high and other_low < other_high and one[high - 1] == other[other_high - 1]:
             high, other_high = high - 1, other_high - 1
             aligned.append((high, other_high))
-        ours, theirs = _unique(one, low, high), _unique(other, other_low, other_high)
-        common = [(at, theirs[line]) for line, at in ours.items() if line in theirs]
+        common = _pairings(one[low:high], other[other_low:other_high], low, other_low)
         if anchors := _longest_rising(common):
             aligned += anchors
             bounds = [(low - 1, other_low - 1), *anchors, (high, other_high)]
@@ -39,11 +39,20 @@ def common_blocks(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[tu
     return blocks
 
 
-def _unique(lines: Sequence[Hashable], low: int, high: int) -> dict[Hashable, int]:
-    places: dict[Hashable, int] = {}
-    for at in range(low, high):
-        places[lines[at]] = -1 if lines[at] in places else at
-    return {line: at for line, at in places.items() if at >= 0}
+def _pairings(
+    one: Sequence[Hashable], other: Sequence[Hashable], start: int, other_start: int
+) -> list[tuple[int, int]]:
+    """The places of the lines that each side has once, or else of each line's n-th copies."""
+    ours, theirs, places, pairs = Counter(), Counter(), {}, []
+    for at, line in enumerate(other, other_start):
+        theirs[line] += 1
+        places[line, theirs[line]] = at
+    for at, line in enumerate(one, start):
+        ours[line] += 1
+        if ours[line] <= theirs[line]:
+            pairs.append((line, (at, places[line, ours[line]])))
+    unique = [pair for line, pair in pairs if ours[line] == theirs[line] == 1]
+    return unique or [pair for _, pair in pairs]
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -19,24 +19,30 @@ def brute_force(rows):
     for row in documents:
         for line in set(lines[row]):
             holders[line].append(row)
+
+    def aligned(row, partner, gone):
+        places = [at for at in range(len(lines[row])) if at not in gone]
+        standing = [lines[row][at] for at in places]
+        blocks = [slice(at, at + size) for at, _, size in common_blocks(standing, lines[partner])]
+        return {at for block in blocks if any(standing[block]) for at in places[block]}
+
     for row in documents:
-        evidence, partners, gone = Counter(), set(), set()
-        for line in filter(None, lines[row]):
-            evidence[holders[line][0]] += len(line.encode())
-            if len(holders[line]) <= 100 and len(line.encode()) >= 20:
-                partners.add(holders[line][0])
-        enough = min(200, evidence.total() / 2)
-        partners |= {one for one, size in evidence.items() if size >= enough}
-        for partner in partners - {row}:
-            for at, _, length in common_blocks(lines[row], lines[partner]):
-                if any(lines[row][at : at + length]):
-                    gone.update(range(at, at + length))
+        pointers, sizes = defaultdict(dict), Counter()
+        for at, line in enumerate(lines[row]):
+            if line:
+                pointers[holders[line][0]][at] = len(holders[line])
+                sizes[holders[line][0]] += len(line.encode())
+        partners = [one for one in sizes if one != row and sizes[one] >= min(20, sizes.total() / 2)]
+        partners.sort(key=lambda one: (min(pointers[one].values()), rank(one[0])))
+        gone = aligned(row, partners[0], set()) if partners else set()
+        others = [aligned(row, one, gone) for one in partners if pointers[one].keys() - gone]
+        gone = gone.union(*others)
         kept[row] = "\n".join(line for at, line in enumerate(row[1].split("\n")) if at not in gone)
     return Counter((row[0], kept.get(row)) for row in rows)
 
 
-def kept_texts(spark, rows, **settings):
-    found = collected(remove_shared_lines(frame(spark, rows), **settings))
+def kept_texts(spark, rows):
+    found = collected(remove_shared_lines(frame(spark, rows)))
     return {row["doc_id"]: row["kept_text"] for row in found}
 
 
@@ -48,6 +54,7 @@ def kept_texts(spark, rows, **settings):
         ("xabcy", "pqabc", [(1, 2, 3)]),
         ("abcXY", "XYabc", [(0, 2, 3)]),
         ("1--U--2", "3--U--4", [(1, 1, 5)]),
+        ("1--2", "3---4", [(1, 1, 2)]),
         ("1----U2", "3U----4", [(5, 1, 1)]),
         ("1a2U3a4", "5a6U7a8", [(1, 1, 1), (3, 3, 1), (5, 5, 1)]),
     ],
@@ -65,11 +72,19 @@ def test_blocks_are_equal_and_in_order_on_both_sides():
         assert all(a + size <= c and b + size <= d for (a, b, size), (c, d, _) in pairwise(blocks))
 
 
-def test_a_rare_line_takes_its_common_neighbours_along(spark):
-    notice, rare = "All rights reserved by the author.", prose(1, 10)
-    rows = [(n, f"{prose(10 + n, 12)}\n{notice}") for n in range(5)]
-    rows += [(5, f"{prose(2, 12)}\n\n{rare}\n{notice}"), (6, f"own\n\n  {rare}\r\n{notice}\nend")]
-    assert kept_texts(spark, rows, rare_documents=3) == dict(rows) | {6: "own\nend"}
+def test_a_short_line_goes_only_from_a_document_that_overlaps_anyway(spark):
+    notice, shared = "All rights reserved by the author.", prose(1, 10)
+    rows = [
+        (1, f"{notice}\n{prose(2, 12)}\nYes."),
+        (2, f"{prose(3, 12)}\n\n{shared}\nYes."),
+        (3, f"own\n\n  {shared}\r\nYes.\nend\n{notice}"),
+    ]
+    assert kept_texts(spark, rows) == dict(rows) | {3: "own\nend"}
+
+
+def test_a_moved_block_is_aligned_after_the_others(spark):
+    one, two = prose(1, 36), prose(2, 24)
+    assert kept_texts(spark, [(1, f"{one}\n{two}"), (2, f"{two}\nown\n{one}")])[2] == "own"
 
 
 def test_copies_are_found_however_many_there_are(spark):
