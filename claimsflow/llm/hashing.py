@@ -14,6 +14,11 @@ def word_hashes(words: Sequence[bytes] | Sequence[str]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def document_hashes(ranks: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """A signed hash per document. Unlike the digest alone, it spreads a group of exact copies."""
+    return (ranks.view(np.uint64) * _BASE).view(np.int64) ^ digests
+
+
 def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """The Rabin-Karp hash of every ``width`` consecutive unsigned values, modulo 2**64.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimsflow.llm.batches import chunks, each, run_starts
 from claimsflow.llm.corpus import KEY, Corpus, shuffle_partitions, utf8
+from claimsflow.llm.hashing import document_hashes
 
 # Takes a text, and gives equally long arrays: an unsigned ``fingerprint`` and where each lies.
 Fingerprinter = Callable[[bytes], dict[str, np.ndarray]]
@@ -39,7 +40,8 @@ def count_fingerprints(
         for chunk in chunks(batches, _CHUNK_BYTES):
             found = _occurrences(chunk, fingerprinter, places)
             found["weight"] = _weights(found["fingerprint"], found["doc_rank"], min_copies)
-            dealt_by = np.where(found["weight"] > 0, found["fingerprint"], found["digest"])
+            own = document_hashes(found["doc_rank"], found["digest"])
+            dealt_by = np.where(found["weight"] > 0, found["fingerprint"], own)
             task = ((dealt_by >> 24) % tasks).astype(np.min_scalar_type(tasks))
             order = np.argsort(task, kind="stable")
             starts = run_starts(task[order])

@@ -27,7 +27,7 @@ from claimsflow.functions.expressions import named
 from claimsflow.llm.batches import chunks, each
 from claimsflow.llm.corpus import KEY, KEY_FIELDS, Corpus, settle, shuffle_partitions, utf8
 from claimsflow.llm.deep_shallow import sort_suffixes
-from claimsflow.llm.hashing import rolling_hashes
+from claimsflow.llm.hashing import document_hashes, rolling_hashes
 from claimsflow.llm.repeats import NO_SPANS, count_fingerprints, maximal_spans
 from claimsflow.operators.joins import lookup
 
@@ -158,7 +158,7 @@ def _blank_copies(pieces: pa.RecordBatch) -> pa.RecordBatch:
     is_copy = (place != place[:, first]).any(axis=0)
     return (
         pieces.select([*_RANGE, "lead"])
-        .append_column("bucket", pc.if_else(is_copy, pieces["digest"], pieces["bucket"]))
+        .append_column("bucket", pc.if_else(is_copy, document_hashes(*place[:2]), pieces["bucket"]))
         .append_column("content", pieces["content"].take(pa.array(first, mask=is_copy)))
     )
 
