@@ -33,5 +33,13 @@ def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return (prefix[width:] - prefix[:-width]) * _powers(_BASE, size + 1)[width:]
 
 
+def row_hashes(windows: np.ndarray) -> np.ndarray:
+    """The Rabin-Karp hash of each row, as ``rolling_hashes`` gives it."""
+    hashes = np.zeros(len(windows), np.uint64)
+    for column in windows.T:
+        hashes = (hashes + column) * _BASE
+    return hashes
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))

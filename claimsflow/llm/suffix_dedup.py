@@ -21,15 +21,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from claimsflow.functions.expressions import named
 from claimsflow.llm.batches import chunks, each
-from claimsflow.llm.corpus import KEY, KEY_FIELDS, Corpus, settle, shuffle_partitions, utf8
+from claimsflow.llm.corpus import KEY, KEY_FIELDS, Corpus, settle, utf8
 from claimsflow.llm.deep_shallow import sort_suffixes
-from claimsflow.llm.hashing import document_hashes, rolling_hashes
+from claimsflow.llm.hashing import document_hashes, rolling_hashes, row_hashes
 from claimsflow.llm.repeats import NO_SPANS, count_fingerprints, maximal_spans
 from claimsflow.operators.joins import lookup
+from claimsflow.session import shuffle_partitions
 
 # Where a piece lies in its document, and how many of its bytes come before its anchor.
 _PLACE = ("start", "end", "lead")
@@ -38,10 +38,12 @@ _RANGE_FIELDS = f"{KEY_FIELDS}, start int, end int"
 _PIECE_FIELDS = f"{_RANGE_FIELDS}, lead int, bucket long, content binary"
 
 _STRINGS_PER_BLOCK = 1 << 18
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 8 << 20
 _PIECES_PER_SORT = 20_000
 _PIECES_PER_SPLIT = 2_000
+# A gram is crowded if it has more pieces than the average task, held within these bounds.
 _CROWD_BOUNDS = (500, 100_000)
+_MAX_CROWDS = 1 << 20
 
 
 def remove_repeated_bytes(docs: DataFrame, min_length: int = 100) -> DataFrame:
@@ -60,11 +62,11 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 100) -> DataFrame:
     if min_length < 1:
         raise ValueError("A repeated string needs at least one byte.")
     corpus = Corpus(docs)
-    texts = corpus.rows.select(*KEY, utf8())
+    shared, crowds = _shared_pieces(corpus, min_length)
     repeats = (
-        lookup(texts, _shared_pieces(corpus, min_length), *KEY, must_match=True)
+        lookup(corpus.rows.select(*KEY, utf8()), shared, *KEY, must_match=True)
         .sortWithinPartitions(*KEY)
-        .mapInArrow(partial(_cut_pieces, min_length), _PIECE_FIELDS)
+        .mapInArrow(partial(_cut_pieces, min_length, crowds), _PIECE_FIELDS)
         .repartition("bucket")
         .sortWithinPartitions("bucket", *KEY, "start")
         .mapInArrow(partial(_sort_buckets, min_length), _RANGE_FIELDS)
@@ -76,14 +78,22 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 100) -> DataFrame:
     )
 
 
-def _shared_pieces(corpus: Corpus, min_length: int) -> DataFrame:
-    """Per document, the ``pieces`` whose gram occurs again, and whether it would crowd a task."""
-    pieces = settle(count_fingerprints(corpus, partial(_anchor, min_length), _PLACE, min_copies=2))
-    fair_share = pieces.count() // shuffle_partitions(pieces.sparkSession)
-    crowds = pieces.where(F.col("copies") > int(np.clip(fair_share, *_CROWD_BOUNDS)))
-    crowds = crowds.select("fingerprint").distinct().withColumn("crowded", F.lit(True))
-    listed = "sort_array(collect_list(struct(start, end, lead, crowded IS NOT NULL AS crowded)))"
-    return settle(lookup(pieces, crowds, "fingerprint").groupBy(*KEY).agg(*named(pieces=listed)))
+def _shared_pieces(corpus: Corpus, min_length: int) -> tuple[DataFrame, np.ndarray]:
+    """Per document, the ``pieces`` whose gram occurs again; and the most crowded grams.
+
+    Which grams count as crowded only shapes the work, so their list can be bounded.
+    """
+    found = count_fingerprints(corpus, partial(_anchor, min_length), _PLACE, min_copies=2)
+    summary = named(
+        pieces="sort_array(collect_list(struct(start, end, lead)))",
+        frequent=f"collect_set(IF(copies > {_CROWD_BOUNDS[0]}, struct(copies, fingerprint), NULL))",
+    )
+    shared = settle(found.groupBy(*KEY).agg(*summary))
+    (pieces,) = shared.selectExpr("coalesce(sum(size(pieces)), 0)").first()
+    fair_share = int(np.clip(pieces // shuffle_partitions(shared.sparkSession), *_CROWD_BOUNDS))
+    crowds = shared.select(F.inline("frequent")).where(F.col("copies") > fair_share).distinct()
+    crowds = crowds.orderBy(F.desc("copies")).limit(_MAX_CROWDS).toArrow()
+    return shared.drop("frequent"), crowds["fingerprint"].to_numpy()
 
 
 def _gram_length(min_length: int) -> int:
@@ -111,7 +121,9 @@ def _anchor(min_length: int, text: bytes) -> dict[str, np.ndarray]:
     return dict(zip(("fingerprint", *_PLACE), np.concatenate(blocks, axis=1)))
 
 
-def _cut_pieces(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_pieces(
+    min_length: int, crowds: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Give each piece its ``content`` and the ``bucket`` in which it meets its possible copies.
 
     The pieces of a crowded gram are split into their single strings, each dealt out by all of its
@@ -124,26 +136,27 @@ def _cut_pieces(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         places = {name: listed.field(name).to_numpy() for name in _PLACE}
         places |= {name: chunk[name].to_numpy()[rows] for name in KEY} | {"row": rows}
         pieces = _with_content(texts, places, _gram_length(min_length))
-        to_split = pc.and_(listed.field("crowded"), pieces["content"].is_valid())
-        yield pieces.filter(pc.invert(to_split))
+        in_crowd = pc.is_in(pieces["bucket"], pa.array(crowds))
+        to_split = pc.and_(in_crowd, pieces["content"].is_valid())
+        yield from _with_copies_joined(pieces.filter(pc.invert(to_split)))
 
         crowded = np.flatnonzero(to_split)
         for at in range(0, len(crowded), _PIECES_PER_SPLIT):
             some = crowded[at : at + _PIECES_PER_SPLIT]
             counts = places["end"][some] - places["start"][some] - min_length + 1
             strings = {name: np.repeat(values[some], counts) for name, values in places.items()}
-            strings["start"] += np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)
+            strings["start"] += np.arange(counts.sum()) - (counts.cumsum() - counts).repeat(counts)
             strings["end"] = strings["start"] + min_length
             strings["lead"][:] = 0
-            yield _with_content(texts, strings, min_length)
+            yield from _with_copies_joined(_with_content(texts, strings, min_length))
 
 
 def _with_content(texts: list[bytes], places: dict[str, np.ndarray], gram: int) -> pa.RecordBatch:
     """Pieces, given in corpus order, with their bytes and a bucket for their anchor's ``gram``."""
     rows, starts, ends, leads = (places[name].tolist() for name in ("row", *_PLACE))
     contents = [texts[row][start:end] for row, start, end in zip(rows, starts, ends)]
-    grams = (content[lead : lead + gram] for content, lead in zip(contents, leads))
-    buckets = np.fromiter(map(xxh3_64_intdigest, grams), np.uint64).view(np.int64)
+    grams = b"".join(content[lead : lead + gram] for content, lead in zip(contents, leads))
+    buckets = row_hashes(np.frombuffer(grams, np.uint8).reshape(-1, gram)).view(np.int64)
     pieces = {name: places[name] for name in (*_RANGE, "lead")}
     return _blank_copies(
         pa.record_batch({**pieces, "bucket": buckets, "content": pa.array(contents, pa.binary())})
@@ -163,8 +176,20 @@ def _blank_copies(pieces: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _with_copies_joined(pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The pieces, given in corpus order, with each run of overlapping copies as a single one."""
+    yield pieces.filter(pieces["content"].is_valid())
+    copies = pieces.filter(pieces["content"].is_null())
+    if copies:
+        ranks, digests, starts, ends = (copies[name].to_numpy() for name in _RANGE)
+        follows = (starts[:-1] < starts[1:]) & (starts[1:] <= ends[:-1]) & (ends[:-1] < ends[1:])
+        breaks = ~follows | (ranks[1:] != ranks[:-1]) | (digests[1:] != digests[:-1])
+        runs = copies.filter(np.append(True, breaks))
+        yield runs.set_column(_RANGE.index("end"), "end", pa.array(ends[np.append(breaks, True)]))
+
+
 def _sort_buckets(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeated ranges of pieces that arrive by bucket, sorting a few whole buckets at a time."""
+    """The repeated ranges of pieces that arrive by bucket, a few whole buckets at a time."""
     waiting = None
     for batch in batches:
         yield batch.filter(batch["content"].is_null()).select(_RANGE)
