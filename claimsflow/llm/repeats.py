@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsflow.llm.batches import chunks, each, run_starts
-from claimsflow.llm.corpus import KEY, Corpus, shuffle_partitions, utf8
+from claimsflow.llm.corpus import KEY, Corpus, utf8
 from claimsflow.llm.hashing import document_hashes
+from claimsflow.session import shuffle_partitions
 
 # Takes a text, and gives equally long arrays: an unsigned ``fingerprint`` and where each lies.
 Fingerprinter = Callable[[bytes], dict[str, np.ndarray]]
@@ -52,11 +53,8 @@ def count_fingerprints(
     layout = ", ".join(["task int", *(f"{name} array<{kind}>" for name, kind in kinds.items())])
     # Sorted, so that a task that is run again forms the same chunks.
     dealt = corpus.rows.select(*KEY, utf8()).sortWithinPartitions(*KEY).mapInArrow(deal, layout)
-    occurrences = (
-        dealt.repartitionById(tasks, "task")
-        .select("*", F.posexplode_outer("weight").alias("position", "element"))
-        .selectExpr("task", *(f"{name}[position] AS {name}" for name in kinds))
-    )
+    unpacked = F.inline(F.arrays_zip(*kinds))
+    occurrences = dealt.repartitionById(tasks, "task").select("task", unpacked)
     same = Window.partitionBy("fingerprint", "task")
     counted = occurrences.withColumns(
         {"copies": F.sum("weight").over(same), "first_rank": F.min("doc_rank").over(same)}
