@@ -91,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     add("reconcile", _reconcile, "--lake", "--max-undated")
     add("publish", _publish, "marts", "--lake")
     add("slice", _slice, "--lake", "--by", "--where", "--output")
-    add("sql", _sql, "statement", "--lake", "--output")
+    add("sql", _sql, "statement", "--lake", "--prefix", "--output")
     add("register", _register, "--lake", "--prefix")
     add("follow-drops", _follow_drops, "--lake", "--id-buckets", *landing, "--measures", "--every")
     add("follow-events", _follow_events, "job", "--lake", "--data", "--every")
@@ -201,8 +201,8 @@ def _slice(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run a SQL statement over the stored silver and gold tables."""
-    register_tables(_lake(options))
+    """Register the stored silver and gold tables, and run a SQL statement over them."""
+    register_tables(_lake(options), options.prefix)
     _deliver(_spark().sql(options.statement), options)
 
 

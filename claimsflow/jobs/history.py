@@ -50,13 +50,13 @@ class History:
     """
 
     def __init__(self, lake: Lakehouse, name: str, tracking: Tracking):
-        self.table = lake.table("silver", name, partition_by=("period",))
+        self.table = lake.table("silver", name, partition_by=("version_period",))
         self.ledger = lake.table("control", f"{name}_snapshots", schema(taken_at=TIME))
         self.tracking = tracking
 
     def read(self) -> DataFrame:
         """All stored versions."""
-        return self.table.read().drop("period")
+        return self.table.read().drop("version_period")
 
     def merged_times(self) -> list[datetime]:
         """The times of the snapshots that the history covers, oldest first."""
@@ -142,7 +142,8 @@ class History:
         else:
             first = _by_period(versions.initial_history(snapshot, self.tracking, as_of))
             self.ledger.overwrite(entry)
-            counts = SnapshotCounts(self.table.replace_named(first, [f"period={_CURRENT}"])["rows"])
+            written = self.table.replace_named(first, [f"version_period={_CURRENT}"])
+            counts = SnapshotCounts(new=written["rows"])
         log.info("Merged the snapshot of %s: %s, %d inserted", as_of, counts, counts.inserted)
         return counts
 
@@ -150,7 +151,7 @@ class History:
         self, snapshot: DataFrame, as_of: datetime, merged: list[datetime]
     ) -> SnapshotCounts:
         key = self.tracking.key
-        current = self.table.read().where(F.col("period") == _CURRENT).drop("period")
+        current = self.table.read().where(f"version_period = '{_CURRENT}'").drop("version_period")
         self._undo_unfinished(current, merged)
         changes, found = cut_and_measure(
             versions.detect_changes(snapshot, current, self.tracking),
@@ -175,7 +176,7 @@ class History:
 
     def _undo_unfinished(self, current: DataFrame, merged: list[datetime]) -> None:
         """Take back what a merge closed, if it stopped before it stored the successors."""
-        for partition in self.table.partitions({"period": [f"{_CLOSED}*"]}):
+        for partition in self.table.partitions({"version_period": [f"{_CLOSED}*"]}):
             closed_at = from_micros(int(partition.partition(_CLOSED)[2]))
             if closed_at in merged:
                 continue
@@ -209,4 +210,4 @@ def snapshot_at(snapshots: DataFrame, time: str, as_of: datetime) -> DataFrame:
 
 def _by_period(history: DataFrame) -> DataFrame:
     period = f"coalesce('{_CLOSED}' || unix_micros({END}), '{_CURRENT}')"
-    return history.withColumn("period", F.expr(period))
+    return history.withColumn("version_period", F.expr(period))

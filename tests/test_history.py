@@ -80,7 +80,7 @@ def test_a_later_copy_follows_a_merge_that_never_finished(spark, history, step,
 def test_a_merge_leaves_the_files_of_closed_versions_alone(spark, history):
     history.merge(members(spark, ("a", "A"), ("b", "A")), JANUARY)
     history.merge(members(spark, ("a", "B")), FEBRUARY)
-    closed = files_in(history.table.path) - files_in(f"{history.table.path}/period=current")
+    closed = files_in(history.table.path) - files_in(f"{history.table.path}/version_period=current")
     history.merge(members(spark, ("a", "C"), ("b", "B")), MARCH)
     assert closed and closed < files_in(history.table.path)
 
