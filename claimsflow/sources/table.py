@@ -154,7 +154,7 @@ class Table:
             clearing.parquet(self.path, mode="overwrite", partitionBy=_WHOLE_COLUMN)
         whole = replace(self, partition_by=(_WHOLE_COLUMN,))
         rows = rows.withColumn(_WHOLE_COLUMN, F.lit(_WHOLE_VALUE))
-        return whole.overwrite(rows, replace_schema=True, tally=tally)
+        return whole.replace_named(rows, [f"{_WHOLE_COLUMN}={_WHOLE_VALUE}"], tally)
 
     def _scan(self) -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read

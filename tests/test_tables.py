@@ -76,6 +76,11 @@ def test_a_failed_overwrite_leaves_an_unpartitioned_table_as_it_was(spark, plain
     assert tuples(plain.read()) == []
 
 
+def test_a_table_first_overwritten_with_no_rows_has_just_its_own_columns(spark, plain):
+    plain.overwrite(spark.range(0))
+    assert plain.read().columns == ["id"]
+
+
 def test_what_a_failed_overwrite_leaves_is_not_read_as_an_empty_table(spark, plain):
     table = replace(plain, schema=spark.range(1).schema)
     with pytest.raises(Exception, match="made to fail"):
