@@ -10,12 +10,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsflow.functions.expressions import named
 from claimsflow.llm.batches import chunks, each, list_column
-from claimsflow.llm.corpus import KEY, KEY_FIELDS, Corpus, settle, utf8
+from claimsflow.llm.corpus import KEY, KEY_FIELDS, Corpus, settle
 from claimsflow.llm.hilbert import hilbert_keys
 from claimsflow.llm.tokens import Encoder, Vocabulary
 from claimsflow.operators.joins import lookup
@@ -23,7 +24,7 @@ from claimsflow.operators.sequence import with_sum_before
 
 _VECTOR_BITS = 11
 _SCATTER = 2654435761
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 3 << 20
 _PIECE_FIELDS = (
     "doc_id long, doc_tokens long, curve_key long, "
     "start long, length long, sequence_id long, offset long, ids binary"
@@ -45,11 +46,14 @@ def pack_documents(
     """
     if sequence_length < 1 or not 2 <= dimensions <= 16:
         raise ValueError("A sequence needs a token, and the curve from 2 to 16 dimensions.")
-    id_type = vocabulary.id_type()
-    texts = Corpus(docs).rows.select(F.col("doc_id").cast("long"), *KEY, utf8())
+    id_type = Encoder(vocabulary).id_type
+    text = "make_valid_utf8(coalesce(text, '')) AS text"
+    texts = Corpus(docs).rows.selectExpr("bigint(doc_id) AS doc_id", *KEY, text)
+    # A Python worker keeps a broadcast value from task to task, and with it the words it has met.
+    workplace = docs.sparkSession.sparkContext.broadcast({})
     encoded = settle(
         texts.mapInArrow(
-            partial(_encode, vocabulary, id_type, dimensions),
+            partial(_encode, vocabulary, workplace, dimensions),
             f"doc_id long, {KEY_FIELDS}, doc_tokens long, curve_key long, tokens binary",
         ).withColumn("row", F.monotonically_increasing_id())
     )
@@ -92,14 +96,15 @@ def assemble_sequences(
 
 
 def _encode(
-    vocabulary: Vocabulary, id_type: np.dtype, dimensions: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary, workplace: Broadcast, dimensions: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     projection = np.random.RandomState(0).standard_normal((1 << _VECTOR_BITS, dimensions))
-    encoder = None
+    if "encoder" not in workplace.value:
+        workplace.value["encoder"] = Encoder(vocabulary)
+    encoder = workplace.value["encoder"]
     for chunk in chunks(batches, _CHUNK_BYTES):
-        encoder = encoder or Encoder(vocabulary, id_type)
-        tokens = encoder.encode(chunk["text"].to_pylist())
-        documents = [np.frombuffer(packed, id_type) for packed in tokens]
+        tokens = encoder.encode(chunk["text"])
+        documents = [np.frombuffer(packed, encoder.id_type) for packed in tokens]
         yield (
             chunk.drop_columns("text")
             .append_column("doc_tokens", pa.array(map(len, documents), pa.int64()))

@@ -1,14 +1,20 @@
 """Turning texts into token ids with a vocabulary of the ``tokenizers`` library."""
 
+import os
 from dataclasses import dataclass
-from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 1_000
+from claimsflow.llm.batches import each
+
+_REMEMBERED_BYTES = 40 << 20
+_WORDS_PER_CALL = 500
+# A word to put between others, so that the ids of one long text can be told apart again.
+_FENCE = "~"
 
 
 @dataclass(frozen=True)
@@ -28,50 +34,59 @@ class Vocabulary:
         """Read a ``tokenizer.json``. Only the machine that starts the job needs the file."""
         return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
 
-    def id_type(self) -> np.dtype:
-        """The narrowest little-endian type that holds every id."""
-        ids = Tokenizer.from_str(self.definition).get_vocab().values()
-        return np.dtype("<u2" if max(self.end_id, *ids) < 2**16 else "<u4")
-
 
 class Encoder:
-    """One task's tokenizer, with the words that it has met."""
+    """A tokenizer, with the words that it has met. Ids are packed as ``id_type``."""
 
-    def __init__(self, vocabulary: Vocabulary, id_type: np.dtype):
+    def __init__(self, vocabulary: Vocabulary):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        highest = max(vocabulary.end_id, *self._tokenizer.get_vocab().values())
+        self.id_type = np.dtype("<u2" if highest < 2**16 else "<u4")
+        self._end = np.array(vocabulary.end_id, self.id_type).tobytes()
         self._by_word = vocabulary.by_word
-        self._id_type = id_type
-        self._end = self._packed([vocabulary.end_id])
-        self._known: dict[bytes, bytes] = {}
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
         """The packed ids of each whole text, followed by the end id and no other special token."""
         if not self._by_word:
-            return [self._packed(self._encode(_decoded(text)).ids) + self._end for text in texts]
-        if len(self._known) > _REMEMBERED_WORDS:
-            # The words met first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, words)) + self._end for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        encoding = self._encode(list(map(_decoded, words)))
-        packed = self._packed(encoding.ids)
-        bounds = np.searchsorted(encoding.word_ids, range(len(words) + 1)) * self._id_type.itemsize
-        self._known.update(zip(words, (packed[a:b] for a, b in pairwise(bounds.tolist()))))
-
-    def _encode(self, text: str | list[str]):
-        split = isinstance(text, list)
-        return self._tokenizer.encode(text, is_pretokenized=split, add_special_tokens=False)
-
-    def _packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, self._id_type).tobytes()
-
-
-def _decoded(text: bytes) -> str:
-    return text.decode("utf-8", "replace")
+            return [self._ids(text).tobytes() + self._end for text in each(texts)]
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.values.dictionary_encode()
+        parts = self._look_up(words.dictionary).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, parts), b"")
+        return [packed + self._end for packed in each(joined)]
+
+    def _look_up(self, distinct: pa.StringArray) -> pa.BinaryArray:
+        """The packed ids of each word. The first words met are remembered, as they are frequent."""
+        wanted = pc.index_in(self._words, distinct)
+        known = np.flatnonzero(wanted.is_valid())
+        slots = np.full(len(distinct), -1)
+        slots[wanted.drop_null().to_numpy()] = known
+        new = distinct.filter(slots < 0)
+        slots[slots < 0] = np.arange(len(new)) + len(self._words)
+        calls = range(0, len(new), _WORDS_PER_CALL)
+        learned = (self._encode_words(new.slice(at, _WORDS_PER_CALL)) for at in calls)
+        word_ids = pa.concat_arrays([self._word_ids, *learned])
+        if self._words.nbytes + word_ids.nbytes < _REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+        return word_ids.take(slots)
+
+    def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """One call for all words, or one each if they can't be told apart by their fences."""
+        words = words.to_numpy(zero_copy_only=False)
+        ids, fence = self._ids(f" {_FENCE} ".join(words)), self._ids(_FENCE)
+        fences = np.flatnonzero(np.isin(ids, fence))
+        if len(fence) != 1 or len(fences) != len(words) - 1:
+            return pa.array([self._ids(word).tobytes() for word in words], pa.binary())
+        bounds = np.concatenate([[-1], fences, [len(ids)]]) - np.arange(-1, len(words))
+        offsets = (bounds * self.id_type.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, fences))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type)

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import groupby, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -18,6 +19,7 @@ AWKWARD_TEXTS = [
     "It's  e\u0301 \u0301x ΟΔΟΣ İ 12.5\u00a0km\u2028<|endoftext|>!\x1c\x85 \u00a0 𝄞",
     "\u00a0",
     "",
+    " ~ about~ ~5\x0b\x0cIt's\r\n",
     "a" * 3000,
 ]
 
@@ -55,10 +57,11 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 @pytest.mark.parametrize("file, by_word", [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_the_encoder_gives_the_tokenizers_own_ids(file, by_word, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 4)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 300)
     own = Vocabulary.from_file(f"{os.environ['TOKENIZER_DIR']}/{file}.json", 1, by_word)
-    encoder = Encoder(own, own.id_type())
-    found = [encoder.encode([text.encode()])[0] for text in AWKWARD_TEXTS * 2]
+    encoder = Encoder(own)
+    found = [encoder.encode(pa.array([text]))[0] for text in AWKWARD_TEXTS]
+    found += encoder.encode(pa.array(["before", *AWKWARD_TEXTS]).slice(1))
     assert [tuple(np.frombuffer(ids, "<u2")) for ids in found] == plain_ids(own, AWKWARD_TEXTS * 2)
 
 
