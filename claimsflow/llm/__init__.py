@@ -10,6 +10,8 @@ and returns each row with its findings added. They all treat odd input alike:
 - A null id sorts after every other id.
 - An empty table gives an empty result with the usual columns.
 - Texts are always read whole. A task's memory grows with the longest text, not with the corpus.
+
+Unless the session has chosen a size, the operators lower its Arrow batches to 8 MB.
 """
 
 import sys

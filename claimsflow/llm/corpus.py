@@ -12,12 +12,14 @@ KEY_FIELDS = "doc_rank long, digest long"
 
 _LAST_RANK = 2**63 - 1
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Shielded:
     """A caller's table, with every column but the ``used`` ones under a name that can't clash."""
 
     def __init__(self, table: DataFrame, *used: str):
+        _prefer_small_batches(table.sparkSession)
         names = table.columns
         if missing := [name for name in used if name not in names]:
             raise ValueError(f"The input has no column {', '.join(missing)}.")
@@ -59,11 +61,6 @@ def utf8(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary").alias(name)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session gives to a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def settle(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, and free the shuffle files that led to them.
 
@@ -72,3 +69,9 @@ def settle(rows: DataFrame) -> DataFrame:
     """
     with setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         return cut_lineage(rows.select("*"))
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """A batch of texts is held several times over, in the JVM and in Python, outside the heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
