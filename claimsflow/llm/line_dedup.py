@@ -47,7 +47,8 @@ def remove_shared_lines(docs: DataFrame, min_overlap_bytes: int = 20) -> DataFra
     from_others = _aligned(others.where("size(array_except(places, gone)) > 0"), outlines)
     blocks = from_source.union(from_others).select(*KEY, F.inline("blocks"))
 
-    cut = F.arrow_udf(_cut_lines, "n_lines long, kept binary")
+    # Spark runs a deterministic function a second time for a filter on its result.
+    cut = F.arrow_udf(_cut_lines, "n_lines long, kept binary").asNondeterministic()
     rows = corpus.joined(settle(maximal_spans(blocks)))
     return corpus.restore(
         rows.withColumn("cut", cut(F.col("text").cast("binary"), "spans")),
@@ -104,7 +105,7 @@ def _aligned(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
     """Per pair, the common ``blocks`` of the later document, leaving out its ``gone`` lines."""
     earlier = outlines.select(F.struct(*KEY).alias("first"), F.col("lines").alias("first_lines"))
     both = lookup(lookup(pairs, outlines.select(*KEY, "lines"), *KEY), earlier, "first")
-    align = F.arrow_udf(_align, "array<struct<start: int, end: int>>")
+    align = F.arrow_udf(_align, "array<struct<start: int, end: int>>").asNondeterministic()
     return both.select(*KEY, align("lines", "gone", "first_lines").alias("blocks"))
 
 

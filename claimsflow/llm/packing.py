@@ -46,7 +46,7 @@ def pack_documents(
     """
     if sequence_length < 1 or not 2 <= dimensions <= 16:
         raise ValueError("A sequence needs a token, and the curve from 2 to 16 dimensions.")
-    id_type = Encoder(vocabulary).id_type
+    id_type = vocabulary.id_type()
     text = "make_valid_utf8(coalesce(text, '')) AS text"
     texts = Corpus(docs).rows.selectExpr("bigint(doc_id) AS doc_id", *KEY, text)
     # A Python worker keeps a broadcast value from task to task, and with it the words it has met.
@@ -111,6 +111,8 @@ def _encode(
             .append_column("curve_key", pa.array(_curve_keys(documents, projection)))
             .append_column("tokens", pa.array(tokens, pa.binary()))
         )
+    # The worker outlives this task, and would hold on to its highest use of memory.
+    pa.default_memory_pool().release_unused()
 
 
 def _curve_keys(documents: list[np.ndarray], projection: np.ndarray) -> np.ndarray:

@@ -78,9 +78,10 @@ def train_quality_model(
 
     ratios = _log_count_ratios(labelled, hash_bits)
     sample = _sample(labelled, max_examples, max_example_bytes)
-    sample = sample.select("draw", "label", grams("text").alias("grams")).toArrow().sort_by("draw")
-    vectors = [(found, _unit(ratios[found])) for found in each_array(sample["grams"])]
-    signs = 2.0 * sample["label"].to_numpy() - 1
+    sample = sample.select("draw", "label", grams("text").alias("grams")).toArrow()
+    order, found = np.argsort(sample["draw"].to_numpy()), list(each_array(sample["grams"]))
+    vectors = [(found[row], _unit(ratios[found[row]])) for row in order]
+    signs = 2.0 * sample["label"].to_numpy()[order] - 1
     return QualityModel(ratios, *_dual_coordinate_descent(vectors, signs, len(ratios), cost))
 
 

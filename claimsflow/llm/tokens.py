@@ -1,5 +1,6 @@
 """Turning texts into token ids with a vocabulary of the ``tokenizers`` library."""
 
+import json
 import os
 from dataclasses import dataclass
 from pathlib import Path
@@ -34,6 +35,14 @@ class Vocabulary:
         """Read a ``tokenizer.json``. Only the machine that starts the job needs the file."""
         return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
 
+    def id_type(self) -> np.dtype:
+        """The narrowest little-endian type that holds every id."""
+        parsed = json.loads(self.definition)
+        listed = parsed["model"]["vocab"]
+        ids = listed.values() if isinstance(listed, dict) else range(len(listed))
+        highest = max(self.end_id, max(ids), *(token["id"] for token in parsed["added_tokens"]))
+        return np.dtype("<u2" if highest < 2**16 else "<u4")
+
 
 class Encoder:
     """A tokenizer, with the words that it has met. Ids are packed as ``id_type``."""
@@ -44,8 +53,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        highest = max(vocabulary.end_id, *self._tokenizer.get_vocab().values())
-        self.id_type = np.dtype("<u2" if highest < 2**16 else "<u4")
+        self.id_type = vocabulary.id_type()
         self._end = np.array(vocabulary.end_id, self.id_type).tobytes()
         self._by_word = vocabulary.by_word
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())

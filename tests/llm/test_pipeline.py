@@ -70,3 +70,9 @@ def test_a_filter_returns_the_columns_of_odd_rows(spark, folder, name, stage):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table(spark, folder, name, stage):
     assert collected(stage(spark, documents(spark, []), folder)) == []
+
+
+@pytest.mark.parametrize("name, stage", FILTERS[:2])
+def test_a_filter_sends_each_text_to_python_once(spark, folder, name, stage):
+    kept = stage(spark, documents(spark, CLEAN), folder)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
