@@ -33,12 +33,14 @@ from claimsflow.session import shuffle_partitions
 
 # Where a piece lies in its document, and how many of its bytes come before its anchor.
 _PLACE = ("start", "end", "lead")
+_Places = dict[str, np.ndarray]
 _RANGE = (*KEY, "start", "end")
 _RANGE_FIELDS = f"{KEY_FIELDS}, start int, end int"
 _PIECE_FIELDS = f"{_RANGE_FIELDS}, lead int, bucket long, content binary"
 
 _STRINGS_PER_BLOCK = 1 << 18
 _CHUNK_BYTES = 8 << 20
+_PIECES_PER_CUT = 200_000
 _PIECES_PER_SORT = 20_000
 _PIECES_PER_SPLIT = 2_000
 # A gram is crowded if it has more pieces than the average task, held within these bounds.
@@ -101,7 +103,7 @@ def _gram_length(min_length: int) -> int:
     return -(-min_length // 3)
 
 
-def _anchor(min_length: int, text: bytes) -> dict[str, np.ndarray]:
+def _anchor(min_length: int, text: bytes) -> _Places:
     """The pieces of a text, with the hash of the gram at each one's anchor."""
     gram = _gram_length(min_length)
     choices = min_length - gram + 1
@@ -133,25 +135,35 @@ def _cut_pieces(
         texts = chunk["text"].to_pylist()
         rows = pc.list_parent_indices(chunk["pieces"]).to_numpy()
         listed = chunk["pieces"].flatten()
-        places = {name: listed.field(name).to_numpy() for name in _PLACE}
-        places |= {name: chunk[name].to_numpy()[rows] for name in KEY} | {"row": rows}
-        pieces = _with_content(texts, places, _gram_length(min_length))
-        in_crowd = pc.is_in(pieces["bucket"], pa.array(crowds))
-        to_split = pc.and_(in_crowd, pieces["content"].is_valid())
-        yield from _with_copies_joined(pieces.filter(pc.invert(to_split)))
-
-        crowded = np.flatnonzero(to_split)
-        for at in range(0, len(crowded), _PIECES_PER_SPLIT):
-            some = crowded[at : at + _PIECES_PER_SPLIT]
-            counts = places["end"][some] - places["start"][some] - min_length + 1
-            strings = {name: np.repeat(values[some], counts) for name, values in places.items()}
-            strings["start"] += np.arange(counts.sum()) - (counts.cumsum() - counts).repeat(counts)
-            strings["end"] = strings["start"] + min_length
-            strings["lead"][:] = 0
-            yield from _with_copies_joined(_with_content(texts, strings, min_length))
-
-
-def _with_content(texts: list[bytes], places: dict[str, np.ndarray], gram: int) -> pa.RecordBatch:
+        every = {name: listed.field(name).to_numpy() for name in _PLACE}
+        every |= {name: chunk[name].to_numpy()[rows] for name in KEY} | {"row": rows}
+        # Text with a short period has an anchor every few bytes.
+        for places in _portions(every, np.arange(len(rows)), _PIECES_PER_CUT):
+            pieces = _with_content(texts, places, _gram_length(min_length))
+            in_crowd = pc.is_in(pieces["bucket"], pa.array(crowds))
+            to_split = pc.and_(in_crowd, pieces["content"].is_valid())
+            yield from _with_copies_joined(pieces.filter(pc.invert(to_split)))
+            for crowded in _portions(places, np.flatnonzero(to_split), _PIECES_PER_SPLIT):
+                strings = _single_strings(crowded, min_length)
+                yield from _with_copies_joined(_with_content(texts, strings, min_length))
+
+
+def _portions(places: _Places, chosen: np.ndarray, size: int) -> Iterator[_Places]:
+    for at in range(0, len(chosen), size):
+        yield {name: values[chosen[at : at + size]] for name, values in places.items()}
+
+
+def _single_strings(places: _Places, min_length: int) -> _Places:
+    """Each string of some pieces as a piece of its own, anchored at its first byte."""
+    counts = places["end"] - places["start"] - min_length + 1
+    strings = {name: values.repeat(counts) for name, values in places.items()}
+    strings["start"] += np.arange(counts.sum()) - (counts.cumsum() - counts).repeat(counts)
+    strings["end"] = strings["start"] + min_length
+    strings["lead"][:] = 0
+    return strings
+
+
+def _with_content(texts: list[bytes], places: _Places, gram: int) -> pa.RecordBatch:
     """Pieces, given in corpus order, with their bytes and a bucket for their anchor's ``gram``."""
     rows, starts, ends, leads = (places[name].tolist() for name in ("row", *_PLACE))
     contents = [texts[row][start:end] for row, start, end in zip(rows, starts, ends)]

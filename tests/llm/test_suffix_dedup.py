@@ -73,6 +73,7 @@ def test_dense_repeats(spark, length):
 def test_a_phrase_in_every_document_is_split_without_losing_a_repeat(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "_CROWD_BOUNDS", (5, 5))
     monkeypatch.setattr(suffix_dedup, "_PIECES_PER_SORT", 40)
+    monkeypatch.setattr(suffix_dedup, "_PIECES_PER_CUT", 25)
     monkeypatch.setattr(suffix_dedup, "_CHUNK_BYTES", 2000)
     chance = random.Random(0)
 
