@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsflow.llm.corpus import settle
 from claimsflow.llm.decontamination import find_benchmark_overlap
 from claimsflow.llm.embedding_dedup import group_similar_vectors
 from claimsflow.llm.language_id import identify_language, train_language_model
@@ -26,21 +27,25 @@ from claimsflow.sources.folder import SourceFolder
 
 # A third of the documents are never learned from, so that the models can be measured on them.
 _HELD_OUT = "crc32(binary(string(doc_id))) % 3 <=> 1"
+_MAX_BROADCAST_LABELS = 2_000_000
 _REMOVED = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
 
 
 def quality_model(spark: SparkSession, sf_dir: str) -> QualityModel:
     """The classifier learned from the labelled documents that aren't held out.
 
-    A document whose labels disagree is left out.
+    A document whose labels disagree is left out. Labels are tiny beside texts, so they are sent to
+    the texts while they fit in memory. Beyond that, both are shuffled.
     """
     source = SourceFolder(spark, sf_dir)
-    labels = (
+    labels = settle(
         source.read("labels")
         .where("quality IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
     )
+    if labels.count() <= _MAX_BROADCAST_LABELS:
+        labels = F.broadcast(labels)
     texts = source.read("documents").select("doc_id", "text").where(f"NOT ({_HELD_OUT})")
     return train_quality_model(lookup(texts, labels, "doc_id", must_match=True))
 
