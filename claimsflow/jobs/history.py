@@ -150,15 +150,16 @@ class History:
     def _merge_into_stored(
         self, snapshot: DataFrame, as_of: datetime, merged: list[datetime]
     ) -> SnapshotCounts:
-        key = self.tracking.key
+        key, since = self.tracking.key, f"unix_micros(predecessor.{START})"
         current = self.table.read().where(f"version_period = '{_CURRENT}'").drop("version_period")
         self._undo_unfinished(current, merged)
         changes, found = cut_and_measure(
             versions.detect_changes(snapshot, current, self.tracking),
+            keeping="change_type != 'unchanged'",
             new="count_if(change_type = 'new')",
             changed="count_if(change_type = 'changed')",
             unchanged="count_if(change_type = 'unchanged')",
-            latest_closed="max(IF(change_type = 'changed', unix_micros(current_since), NULL))",
+            latest_closed=f"max(IF(change_type = 'changed', {since}, NULL))",
             size=key_bytes(key, where="change_type = 'changed'"),
         )
         counts = SnapshotCounts(found["new"], found["changed"], found["unchanged"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimsflow.functions.dates import instant
 from claimsflow.functions.text import row_hash
 from claimsflow.operators.dedupe import dedupe_dimension
-from claimsflow.operators.joins import anti_join, lookup, semi_join
+from claimsflow.operators.joins import anti_join, lookup
 
 START = "effective_start_date"
 END = "effective_end_date"
@@ -46,15 +46,15 @@ def detect_changes(snapshot: DataFrame, current: DataFrame, tracking: Tracking)
     """One row per key of a snapshot, classed against the current versions.
 
     Adds ``_row_hash``, ``change_type`` (``new``, ``changed`` or ``unchanged``) and
-    ``current_since``, the start of the version it was compared with.
+    ``predecessor``, a struct with the version it was compared with.
     """
-    known = current.select(
-        tracking.key,
-        F.struct(*tracking.tracked).alias("_before"),
-        F.col(START).alias("current_since"),
-    )
+    known = current.select(tracking.key, F.struct("*").alias("predecessor"))
     incoming = dedupe_dimension(snapshot, tracking.key)
-    return _classify(lookup(incoming, known, tracking.key, match_nulls=True), tracking)
+    compared = lookup(incoming, known, tracking.key, match_nulls=True)
+    predecessor = F.col("predecessor")
+    tracked = F.struct(*(predecessor[column].alias(column) for column in tracking.tracked))
+    before = F.when(predecessor.isNotNull(), tracked)
+    return _classify(compared.withColumn("_before", before), tracking)
 
 
 def classify_snapshots(
@@ -69,7 +69,7 @@ def classify_snapshots(
 
 def insert_set(changes: DataFrame) -> DataFrame:
     """The classed rows that start a version: the new and the changed ones."""
-    return changes.where("change_type != 'unchanged'").drop("change_type", "current_since")
+    return changes.where("change_type != 'unchanged'").drop("change_type", "predecessor")
 
 
 def build_history(
@@ -92,7 +92,8 @@ def apply_changes(
 
     A replaced version ends at ``as_of``, when its successor starts. Absent keys stay current.
     """
-    closed = _ending(semi_join(current, replaced_keys, match_nulls=True), instant(as_of))
+    replaced = changes.where("change_type = 'changed'").select("predecessor.*")
+    closed = _ending(replaced, instant(as_of))
     staying = anti_join(current, replaced_keys, match_nulls=True)
     return closed, staying.unionByName(_opened(insert_set(changes), as_of))
 

@@ -79,10 +79,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def cut_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """``cut_lineage``, with some named SQL aggregates taken in the same pass."""
+def cut_and_measure(
+    rows: DataFrame, keeping: str | None = None, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``cut_lineage``, with some named SQL aggregates taken in the same pass.
+
+    All rows are measured. With the SQL condition ``keeping``, only those that meet it are stored.
+    """
     measured = Observation()
-    stored = cut_lineage(rows.observe(measured, *named(**aggregates)))
+    observed = rows.observe(measured, *named(**aggregates))
+    stored = cut_lineage(observed.where(keeping) if keeping else observed)
     return stored, measured.get
 
 

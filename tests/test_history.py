@@ -8,6 +8,7 @@ from claimsflow.jobs.history import History, LateSnapshotError, SnapshotCounts
 from claimsflow.operators import history as versions
 from claimsflow.operators.history import END, START, Tracking
 from claimsflow.plans.patients import PATIENT_TRACKING
+from claimsflow.session import cut_and_measure
 from claimsflow.sources.folder import SourceFolder
 from claimsflow.sources.table import Table
 from tests.awkward_data import SNAPSHOTS
@@ -40,6 +41,24 @@ def test_rows_are_classed_by_their_tracked_values(spark):
     assert tuples(all_new.groupBy("change_type").count()) == [("new", 4)]
 
 
+def test_the_stored_changes_alone_give_the_closed_versions(spark):
+    before = members(spark, ("a", "A", "OH", "Old"), ("b", "A"), (None, None))
+    after = members(spark, ("a", "B", "OH", "New"), ("b", "A"), (None, "A"), ("c", "A"))
+    current = versions.initial_history(before, TRACKING, JANUARY)
+    changes, found = cut_and_measure(
+        versions.detect_changes(after, current, TRACKING),
+        keeping="change_type != 'unchanged'",
+        keys="count(*)",
+    )
+    assert (found["keys"], changes.count()) == (4, 3)
+
+    closed, _ = versions.apply_changes(current.limit(0), changes, after.select("member"), MARCH)
+    assert set(tuples(closed.select("member", "plan", "name", END))) == {
+        ("a", "A", "Old", datetime(2025, 3, 1)),
+        (None, None, None, datetime(2025, 3, 1)),
+    }
+
+
 def test_versions_follow_each_other_without_gaps(spark, history):
     counts = [
         history.merge(members(spark, ("a", "A"), ("b", "A", None, "Old"), ("gone", "A")), JANUARY),
