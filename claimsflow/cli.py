@@ -5,15 +5,16 @@ import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsflow.audits.reconcile import reconcile_layers
 from claimsflow.catalog import QUERIES
-from claimsflow.jobs import bootstrap, fills_load, gold, silver_fills
+from claimsflow.jobs import bootstrap, fills_load, gold, silver_fills, withdrawal
 from claimsflow.jobs.master_load import MasterLoad
-from claimsflow.lakehouse import Lakehouse
+from claimsflow.lakehouse import Lakehouse, Namespaces
 from claimsflow.publishing import MARTS, publish_mart
 from claimsflow.serving import register_tables, slice_gold
 from claimsflow.session import build_session
@@ -37,8 +38,11 @@ _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "a name that `list` shows"},
     "marts": {"choices": MARTS, "nargs": "+", "metavar": "MART", "help": "any of: %(choices)s"},
     "job": {"choices": _EVENT_JOBS},
-    "statement": {"help": "Spark SQL over tables such as gold.fact_fills and silver.fills"},
-    "--prefix": {"default": "", "help": "text to put before the database names silver and gold"},
+    "statement": {"help": "Spark SQL over tables such as gold.fact_fills and silver.dim_drugs"},
+    "drop": {"help": "the name of a delivery of claim files"},
+    "--namespaces": {"nargs": 2, "metavar": ("SILVER", "GOLD"), "help": "to name the tables in"},
+    "--factors": {"help": "Parquet table of ndc and factor, which opioid_daily_dose needs"},
+    "--dose-limit": {"type": Decimal, "default": 90, "help": "the least daily dose that is high"},
     "--by": {"nargs": "+", "default": [], "help": "attributes to group by, such as plan.payer"},
     "--where": {"nargs": "+", "default": [], "help": "filters such as date.year=2024,2025"},
     "--line-ending": {"choices": _LINE_ENDINGS, "help": "of the files; keeps it within fields"},
@@ -75,24 +79,25 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    parser.set_defaults(mergeable=False, id_buckets=None)
+    parser.set_defaults(mergeable=False, id_buckets=None, namespaces=None)
     silver = ("--lake", "--mergeable", "--id-buckets")
     landing = ("--landing", "--line-ending")
     sources = ("--config", "--data", "--databases", "--max-records")
     add("list", _list)
     add("query", _query, "query", "--data", "--output")
-    add("bootstrap", _bootstrap, *silver, "--data")
-    add("load-entities", _load_entities, "--lake", *sources)
+    add("bootstrap", _bootstrap, *silver, "--data", "--namespaces")
+    add("load-entities", _load_entities, "--lake", *sources, "--namespaces")
     add("load-fills", _load_fills, *silver, *landing)
     add("rebuild-silver", _rebuild_silver, *silver)
     add("release-quarantine", _release_quarantine, "--lake")
-    add("build-gold", _build_gold, "--lake")
+    add("withdraw-drop", _withdraw_drop, "drop", "--lake", "--id-buckets", "--output")
+    add("build-gold", _build_gold, "--lake", "--namespaces")
     add("refresh-fact", _refresh_fact, "--lake")
     add("reconcile", _reconcile, "--lake", "--max-undated")
-    add("publish", _publish, "marts", "--lake")
+    add("publish", _publish, "marts", "--lake", "--namespaces", "--factors", "--dose-limit")
     add("slice", _slice, "--lake", "--by", "--where", "--output")
-    add("sql", _sql, "statement", "--lake", "--prefix", "--output")
-    add("register", _register, "--lake", "--prefix")
+    add("sql", _sql, "statement", "--lake", "--namespaces", "--output")
+    add("register", _register, "--lake", "--namespaces")
     add("follow-drops", _follow_drops, "--lake", "--id-buckets", *landing, "--measures", "--every")
     add("follow-events", _follow_events, "job", "--lake", "--data", "--every")
     return parser
@@ -105,7 +110,13 @@ def _spark() -> SparkSession:
 def _lake(options: argparse.Namespace, mergeable: bool | None = None) -> Lakehouse:
     mergeable = options.mergeable if mergeable is None else mergeable
     lake = Lakehouse.open(_spark(), options.lake, mergeable)
-    return replace(lake, id_buckets=options.id_buckets or lake.id_buckets)
+    namespaces = options.namespaces and Namespaces(*options.namespaces)
+    return replace(lake, id_buckets=options.id_buckets or lake.id_buckets, namespaces=namespaces)
+
+
+def _registered(options: argparse.Namespace) -> list[str]:
+    lake = _lake(options)
+    return register_tables(lake, lake.namespaces or Namespaces())
 
 
 def _landing(options: argparse.Namespace) -> LandingFolder:
@@ -167,6 +178,13 @@ def _release_quarantine(options: argparse.Namespace) -> None:
     silver_fills.release_quarantine(lake, lake.prescribers.read())
 
 
+def _withdraw_drop(options: argparse.Namespace) -> None:
+    """Back a delivery out of all three layers, and restore the claim versions that it replaced."""
+    lake = _lake(options)
+    lookups = lake.drugs.read(), lake.prescribers.read()
+    _deliver(withdrawal.withdraw_drop(lake, options.drop, *lookups), options)
+
+
 def _build_gold(options: argparse.Namespace) -> None:
     """Replace the whole star from silver."""
     gold.build_gold(_lake(options))
@@ -188,8 +206,14 @@ def _reconcile(options: argparse.Namespace) -> int:
 
 def _publish(options: argparse.Namespace) -> None:
     """Compute marts from the stored star, and store them in gold."""
+    settings = {}
+    if "opioid_daily_dose" in options.marts:
+        if not options.factors:
+            raise SystemExit("opioid_daily_dose needs --factors.")
+        factors = _spark().read.parquet(options.factors)
+        settings["opioid_daily_dose"] = {"factors": factors, "dose_limit": options.dose_limit}
     for name in options.marts:
-        publish_mart(_lake(options), name)
+        publish_mart(_lake(options), name, **settings.get(name, {}))
 
 
 def _slice(options: argparse.Namespace) -> None:
@@ -202,13 +226,13 @@ def _slice(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     """Register the stored silver and gold tables, and run a SQL statement over them."""
-    register_tables(_lake(options), options.prefix)
+    _registered(options)
     _deliver(_spark().sql(options.statement), options)
 
 
 def _register(options: argparse.Namespace) -> None:
     """Name the stored silver and gold tables in the session's catalog, for other SQL tools."""
-    print(*register_tables(_lake(options), options.prefix), sep="\n")
+    print(*_registered(options), sep="\n")
 
 
 def _follow_drops(options: argparse.Namespace) -> None:

@@ -2,10 +2,13 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from claimsflow.jobs.dimensions import refresh_dimension, refresh_linked_dimension
 from claimsflow.jobs.gold import build_gold
 from claimsflow.jobs.history import History
 from claimsflow.jobs.labels import load_labels
+from claimsflow.jobs.naming import name_silver
 from claimsflow.jobs.silver_fills import SilverCounts, rebuild_silver
 from claimsflow.lakehouse import Lakehouse
 from claimsflow.plans.patients import PATIENT_TRACKING
@@ -24,18 +27,27 @@ def import_claims(lake: Lakehouse, source: SourceFolder) -> int:
     return lake.bronze_fills.replace_partitions(imported, {"load_id": ["import"]})["rows"]
 
 
-def cleanse_source(lake: Lakehouse, source: SourceFolder) -> SilverCounts:
-    """Rebuild the clean and quarantine tables from a folder's raw claims."""
-    read = source.read
-    return rebuild_silver(lake, read("fills_raw"), read("drugs"), read("prescribers"))
+def cleanse_source(
+    lake: Lakehouse, source: SourceFolder, claims: DataFrame | None = None
+) -> SilverCounts:
+    """Rebuild the clean and quarantine tables from raw ``claims``, by default the folder's."""
+    raw = source.read("fills_raw") if claims is None else claims
+    return rebuild_silver(lake, raw, source.read("drugs"), source.read("prescribers"))
+
 
+def build_silver(
+    lake: Lakehouse, source: SourceFolder, claims: DataFrame | None = None, labels: bool = True
+) -> None:
+    """Rebuild every silver table from a folder of source tables.
 
-def build_silver(lake: Lakehouse, source: SourceFolder) -> None:
-    """Rebuild every silver table from a folder of source tables."""
+    Raw ``claims`` take the place of the folder's. The ``labels``, which no measure needs, can be
+    left as they are.
+    """
     history = History(lake, "patients", PATIENT_TRACKING)
+    label_loads = [partial(load_labels, lake, source.read("label_pages"))] if labels else []
     loads = [
-        partial(cleanse_source, lake, source),
-        partial(load_labels, lake, source.read("label_pages")),
+        partial(cleanse_source, lake, source, claims),
+        *label_loads,
         partial(history.rebuild, source.read("patient_snapshots")),
         partial(refresh_linked_dimension, lake, source.location("drugs"), "ndc", "drugs"),
         partial(refresh_dimension, lake, source, "prescribers", "prescriber_id"),
@@ -43,6 +55,7 @@ def build_silver(lake: Lakehouse, source: SourceFolder) -> None:
         partial(refresh_dimension, lake, source, "health_plans", "plan_id"),
     ]
     run_together(lake.spark, loads)
+    name_silver(lake)
 
 
 def build_lakehouse(lake: Lakehouse, source: SourceFolder) -> None:

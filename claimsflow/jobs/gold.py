@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from claimsflow import schemas
 from claimsflow.functions.dates import month_key
+from claimsflow.jobs.naming import name_gold
 from claimsflow.lakehouse import Lakehouse
 from claimsflow.operators.dedupe import drop_copies
 from claimsflow.operators.diff import diff_rows
@@ -14,7 +15,7 @@ from claimsflow.operators.history import current_rows
 from claimsflow.operators.joins import broadcast_if_small, key_bytes
 from claimsflow.plans.star import build_dim_date, build_fact
 from claimsflow.session import cut_and_measure, run_together
-from claimsflow.sources.rewrite import Rewrite
+from claimsflow.sources.rewrite import Rewrite, upsert
 from claimsflow.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -57,6 +58,7 @@ def publish(lake: Lakehouse, name: str, rows: DataFrame) -> Table:
     """Replace a gold mart or report, schema included."""
     table = lake.table("gold", name, rows.schema)
     log.info("Published %s: %d rows", name, table.overwrite(rows, replace_schema=True)["rows"])
+    name_gold(lake, {name: lake.table("gold", name)})
     return table
 
 
@@ -89,6 +91,7 @@ def build_gold(lake: Lakehouse) -> dict[str, int]:
         return star_table(lake, name).overwrite(dimensions[name], replace_schema=True)["rows"]
 
     written = run_together(lake.spark, [partial(write, name) for name in STAR_TABLES])
+    name_gold(lake, {name: star_table(lake, name) for name in STAR_TABLES})
     sizes = dict(zip(STAR_TABLES, written))
     log.info("Built gold: %s", sizes)
     return sizes
@@ -130,11 +133,26 @@ def refresh_fact(lake: Lakehouse, drugs: DataFrame) -> DataFrame:
     added = drop_copies(changes.where("new IS NOT NULL").select("new.*"), "fill_id")
     written = Rewrite(lake.fact_fills, found["months"], found["entered"], changed, added).apply()
     _require_equal_totals(lake)
+    _refresh_dates(lake)
+    log.info("Refreshed %d fills of the fact by writing %d rows", found["fills"], written)
+    return changes
+
+
+def correct_fact(lake: Lakehouse, claims: DataFrame, drugs: DataFrame) -> None:
+    """Make a stored fact hold just those of some silver ``claims`` whose ``status`` is clean.
+
+    Only the months that they leave are rewritten. A stored date dimension follows the fact.
+    """
+    if lake.fact_fills.exists():
+        fills = _by_month(build_fact(claims, drugs))
+        upsert(lake.fact_fills, fills, "fill_id", delete_if="status IS DISTINCT FROM 'clean'")
+        _refresh_dates(lake)
+
+
+def _refresh_dates(lake: Lakehouse) -> None:
     dates = star_table(lake, "dim_date")
     if dates.exists():
         dates.overwrite(build_dim_date(lake.fact_fills.read_or_empty()))
-    log.info("Refreshed %d fills of the fact by writing %d rows", found["fills"], written)
-    return changes
 
 
 def _require_equal_totals(lake: Lakehouse) -> None:

@@ -19,6 +19,7 @@ from claimsflow.jobs.dimensions import (
 from claimsflow.jobs.gold import SILVER_SOURCES, build_gold
 from claimsflow.jobs.history import History, snapshot_at, snapshot_times
 from claimsflow.jobs.labels import load_labels
+from claimsflow.jobs.naming import name_silver
 from claimsflow.jobs.run_log import Run, logged
 from claimsflow.lakehouse import Lakehouse
 from claimsflow.operators.history import Tracking
@@ -96,6 +97,7 @@ class MasterLoad:
         """One logged run: load all active entities, then build gold unless one of them failed."""
         with logged(self.lake.run_log, Run("master_load", "all")) as entry:
             outcomes = self.load_all(read_entities(self.lake.spark, config_path))
+            name_silver(self.lake)
             build_gold(self.lake)
             entry.rows_processed = sum(outcome.silver_rows or 0 for outcome in outcomes)
         return outcomes

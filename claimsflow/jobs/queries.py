@@ -19,9 +19,22 @@ from claimsflow.plans.labels import blend_by_code, blend_by_name
 from claimsflow.plans.layers import Layers
 from claimsflow.plans.measures import measure
 from claimsflow.schemas import DRUGS, PATIENT_HISTORY
+from claimsflow.serving import Request, answer_requests
 from claimsflow.session import small_frame
 from claimsflow.sources.folder import SourceFolder
 
+_STANDING_REQUESTS = {
+    "class": Request({"slice_value": "drug_class"}, {"date.year": 2025}),
+    "payer": Request(
+        {"slice_value": "plan.payer"},
+        {"date.year": 2025, "date.month": 12, "pharmacy.channel": "mail"},
+    ),
+    "specialty": Request(
+        {"slice_value": "prescriber.specialty"}, {"drug.dea_schedule": "II", "patient.gender": "F"}
+    ),
+    "total": Request(),
+}
+
 
 def raw_to_class_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take raw claims through silver and gold, and report the four measures by drug class."""
@@ -60,6 +73,14 @@ def build_gold_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.describe_gold(lake)
 
 
+def serve_gold_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star once, and answer four standing requests for the measures from it."""
+    lake = Lakehouse.scratch(spark)
+    build_silver(lake, SourceFolder(spark, data_dir), labels=False)
+    gold.build_gold(lake)
+    return answer_requests(lake, _STANDING_REQUESTS)
+
+
 def patient_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient history after merging the snapshots one by one, oldest first."""
     history = History(Lakehouse.scratch(spark), "patients", patients.PATIENT_TRACKING)

@@ -21,7 +21,7 @@ from claimsflow.plans.fills import (
 )
 from claimsflow.schemas import CLEAN_FILLS, DRUG_ATTRIBUTES, RAW_FILLS
 from claimsflow.session import cut_and_measure, cut_lineage, small_frame
-from claimsflow.sources.rewrite import Rewrite
+from claimsflow.sources.rewrite import Rewrite, upsert
 from claimsflow.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,7 @@ def rebuild_silver(
     """Replace the clean and quarantine tables, schemas included, by the claims in ``raw``."""
     _forget_basis(lake)
     written = lake.silver_fills.overwrite(
-        _as_stored(lake, dedupe_fills(raw), drugs, prescribers),
+        as_stored(lake, dedupe_fills(raw), drugs, prescribers),
         replace_schema=True,
         tally={"clean": "status = 'clean'"},
     )
@@ -121,7 +121,7 @@ def plan_merge(
 
     partition = silver.partition_name()
     decided, found = cut_and_measure(
-        _as_stored(lake, _contest(incoming, rivals, partition), drugs, prescribers),
+        as_stored(lake, _contest(incoming, rivals, partition), drugs, prescribers),
         inserted="count_if(outcome = 'inserted')",
         updated="count_if(outcome = 'updated')",
         ignored="count_if(outcome = 'ignored')",
@@ -169,13 +169,32 @@ def release_quarantine(lake: Lakehouse, prescribers: DataFrame) -> DataFrame:
         clean_ids = lake.clean_fills.read_or_empty().select("fill_id")
         added_before = semi_join(clean_ids, released_ids, match_nulls=True)
         to_add = anti_join(released, added_before, match_nulls=True)
-        lake.clean_fills.append(to_add.drop("status", "quarantine_reason"))
+        cleared = {"status": F.lit("clean"), "quarantine_reason": F.lit(None).cast("string")}
+        lake.silver_fills.append(to_add.withColumns(cleared))
         remaining = anti_join(quarantined, known)
         lake.silver_fills.replace_partitions(remaining, {"status": ["quarantined"]})
     log.info("Released %d claims from quarantine", found["claims"])
     return released.selectExpr(*CLEAN_FILLS.names)
 
 
+def as_stored(
+    lake: Lakehouse, survivors: DataFrame, drugs: DataFrame, prescribers: DataFrame
+) -> DataFrame:
+    """Raw survivors as rows of this lakehouse's silver. Extra columns pass through."""
+    layout = {"status": F.expr("IF(quarantine_reason IS NULL, 'clean', 'quarantined')")}
+    if lake.mergeable:
+        survivors = survivors.withColumn("as_received", F.struct(*RECEIVED_TEXT.names))
+        layout["month_key"] = month_key("fill_date_parsed")
+        layout["id_bucket"] = F.expr(f"int(pmod(xxhash64(fill_id), {lake.id_buckets}))")
+    return screen_survivors(survivors, drugs, prescribers).withColumns(layout)
+
+
+def correct_silver(lake: Lakehouse, claims: DataFrame) -> None:
+    """Put ``as_stored`` rows in place of their claims. One without a ``status`` just removes it."""
+    _forget_basis(lake)
+    upsert(lake.silver_fills, claims, "fill_id", delete_if="status IS NULL")
+
+
 def _digest(drugs: DataFrame, prescribers: DataFrame) -> int:
     """A hash of all that claims and their measures take from the drugs and the prescribers."""
     used = ", ".join(["ndc", "drug_name", *DRUG_ATTRIBUTES.names])
@@ -224,14 +243,3 @@ def _contest(incoming: DataFrame, rivals: DataFrame, partition: str) -> DataFram
                       ELSE 'updated' END"""
     placed = lookup(winners, places, "fill_id", match_nulls=True)
     return placed.withColumn("outcome", F.expr(outcome)).drop("origin")
-
-
-def _as_stored(
-    lake: Lakehouse, survivors: DataFrame, drugs: DataFrame, prescribers: DataFrame
-) -> DataFrame:
-    layout = {"status": F.expr("IF(quarantine_reason IS NULL, 'clean', 'quarantined')")}
-    if lake.mergeable:
-        survivors = survivors.withColumn("as_received", F.struct(*RECEIVED_TEXT.names))
-        layout["month_key"] = month_key("fill_date_parsed")
-        layout["id_bucket"] = F.expr(f"int(pmod(xxhash64(fill_id), {lake.id_buckets}))")
-    return screen_survivors(survivors, drugs, prescribers).withColumns(layout)

@@ -11,6 +11,7 @@ from claimsflow import schemas
 from claimsflow.functions.expressions import quoted
 from claimsflow.schemas import FLAG, INT, LONG, TEXT, all_text, schema
 from claimsflow.session import scratch_folder
+from claimsflow.sources import storage
 from claimsflow.sources.table import Table
 
 # The raw fields that cleansing rewrites. A merge compares versions of a claim on their raw text.
@@ -28,6 +29,18 @@ RECEIVED_TEXT = all_text(
 _MERGE_COLUMNS = schema(as_received=RECEIVED_TEXT, month_key=INT, id_bucket=INT)
 
 
+@dataclass(frozen=True)
+class Namespaces:
+    """The catalog databases in which SQL users find the silver and the gold tables."""
+
+    silver: str = "silver"
+    gold: str = "gold"
+
+    def __post_init__(self) -> None:
+        if self.silver.lower() == self.gold.lower():
+            raise ValueError("Silver and gold each need a namespace, as both have a fact_fills.")
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     """All tables below one root, as ``ROOT/LAYER/NAME``.
@@ -37,7 +50,8 @@ class Lakehouse:
     then partitioned by month and into ``id_buckets`` by claim, and a correction rewrites one such
     partition. The number may change at any time; it applies to the claims written from then on.
 
-    The links of a ``temporary`` lakehouse last only as long as the session.
+    The links of a ``temporary`` lakehouse last only as long as the session. With ``namespaces``,
+    the builds also name the tables that they store in the session's catalog.
     """
 
     spark: SparkSession
@@ -45,6 +59,7 @@ class Lakehouse:
     mergeable: bool = False
     id_buckets: int = 4
     temporary: bool = False
+    namespaces: Namespaces | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, mergeable: bool = False) -> "Lakehouse":
@@ -91,7 +106,7 @@ class Lakehouse:
                 f"CREATE DATABASE IF NOT EXISTS {self.bronze_database} LOCATION :folder",
                 args={"folder": f"{self.root}/bronze"},
             )
-        files = f"parquet.{quoted(location)}"
+        files = f"parquet.{quoted(storage.literally(location))}"
         self.spark.sql(f"CREATE OR REPLACE {kind} {view} AS SELECT * FROM {files}")
         return self.spark.table(view)
 

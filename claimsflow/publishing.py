@@ -4,7 +4,7 @@ import inspect
 
 from claimsflow.jobs.gold import publish, star_table
 from claimsflow.lakehouse import Lakehouse
-from claimsflow.marts import adherence, claims, costs, drug_use, labels, networks, opioids
+from claimsflow.marts import adherence, claims, costs, doses, drug_use, labels, networks, opioids
 from claimsflow.models.anomalies import claim_anomaly_scores
 from claimsflow.models.segments import segment_patients
 from claimsflow.plans.labels import blend_by_code, blend_by_name
@@ -29,6 +29,7 @@ MARTS = {
     "generic_savings": costs.generic_savings,
     "label_reference_summary": labels.label_reference_summary,
     "member_month_cost": costs.member_month_cost,
+    "opioid_daily_dose": doses.opioid_daily_dose,
     "opioid_network_groups": networks.opioid_network_groups,
     "opioid_risk_propagation": networks.opioid_risk_propagation,
     "opioid_rolling_review": opioids.opioid_rolling_review,

@@ -1,17 +1,18 @@
 """Asking questions of a stored lakehouse: its tables by name in SQL, and slices of the measures."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimsflow import schemas
 from claimsflow.functions.expressions import quoted
-from claimsflow.jobs.gold import SILVER_SOURCES, STAR_TABLES, star_table
-from claimsflow.lakehouse import Lakehouse
+from claimsflow.jobs.gold import STAR_TABLES, star_table
+from claimsflow.jobs.naming import name_gold, name_silver
+from claimsflow.lakehouse import Lakehouse, Namespaces
 from claimsflow.plans.measures import MEASURES, Filter, dimensions_named, slice_measures
 from claimsflow.publishing import MARTS
-from claimsflow.sources import storage
-from claimsflow.sources.table import Table
 
 _DIMENSION_TABLES = {
     "patient": "dim_patient_current",
@@ -22,6 +23,15 @@ _DIMENSION_TABLES = {
 }
 
 
+@dataclass(frozen=True)
+class Request:
+    """One question to the star: the attributes to group by, the filters, and the measures."""
+
+    by: Mapping[str, str] = field(default_factory=dict)
+    where: Mapping[str, Filter] = field(default_factory=dict)
+    measures: Mapping[str, str] = field(default_factory=MEASURES.copy)
+
+
 def slice_gold(
     lake: Lakehouse,
     by: Mapping[str, str],
@@ -34,34 +44,27 @@ def slice_gold(
     return slice_measures(lake.fact_fills.read(), dimensions, by, where, measures)
 
 
-def register_tables(lake: Lakehouse, prefix: str = "") -> list[str]:
-    """Name the stored silver tables, the star and the published marts in the session's catalog.
+def answer_requests(lake: Lakehouse, requests: Mapping[str, Request]) -> DataFrame:
+    """The answers to named requests, from the stored star alone: a row per ``request`` and group.
 
-    They become views, such as ``gold.fact_fills``, in databases whose names start with ``prefix``.
-    A view always shows what is stored now, and dropping it deletes nothing. Returns their names.
+    The grouping columns come first, then the measures. A column is null in the rows of a request
+    that doesn't ask for it. A request without groups always gives one row.
     """
-    silver = {
-        source: lake.table("silver", source, STAR_TABLES[name][1])
-        for name, source in SILVER_SOURCES.items()
-    }
-    silver["fills"] = Table(lake.spark, lake.clean_fills.path, schemas.CLEAN_FILLS)
-    silver["fills_quarantine"] = Table(
-        lake.spark, lake.quarantined_fills.path, schemas.QUARANTINED_FILLS
+    if not requests:
+        raise ValueError("There is no request to answer.")
+    answers = (
+        slice_gold(lake, asked.by, asked.where, asked.measures).withColumn("request", F.lit(name))
+        for name, asked in requests.items()
     )
+    groups = (column for asked in requests.values() for column in asked.by)
+    measures = (column for asked in requests.values() for column in asked.measures)
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
+    return together.select("request", *map(quoted, dict.fromkeys([*groups, *measures])))
+
+
+def register_tables(lake: Lakehouse, namespaces: Namespaces = Namespaces()) -> list[str]:
+    """Name the silver tables, the star and the marts that are stored already, and list the names."""
+    lake = replace(lake, namespaces=namespaces)
     gold = {name: star_table(lake, name) for name in STAR_TABLES}
     gold |= {name: lake.table("gold", name) for name in MARTS}
-
-    views = []
-    for layer, tables in {"silver": silver, "gold": gold}.items():
-        database = quoted(prefix + layer)
-        lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for name, table in tables.items():
-            if table.exists():
-                columns = ", ".join(map(quoted, table.schema.names)) if table.schema else "*"
-                files = quoted(storage.literally(table.data_folder()))
-                lake.spark.sql(
-                    f"CREATE OR REPLACE VIEW {database}.{name} WITH SCHEMA EVOLUTION "
-                    f"AS SELECT {columns} FROM parquet.{files}"
-                )
-                views.append(f"{prefix}{layer}.{name}")
-    return views
+    return name_silver(lake) + name_gold(lake, gold)

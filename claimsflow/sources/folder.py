@@ -28,8 +28,8 @@ class SourceFolder:
         return Table(self.spark, self.location(name), SOURCE_TABLES.get(name))
 
     def has_table(self, name: str) -> bool:
-        """Whether the table is there."""
-        return storage.exists(self.spark, self.location(name))
+        """Whether the table is there. A folder without files is none."""
+        return self.table(name).exists()
 
     def columns(self, name: str) -> list[str]:
         """The table's column names."""

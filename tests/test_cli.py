@@ -51,10 +51,15 @@ def test_a_lakehouse_from_its_first_build_to_merged_loads(lake, awkward_dir, tmp
     assert not bronze_events(lake).read().isEmpty()
 
 
-def test_marts_from_stored_gold_equal_those_from_raw_data(spark, lake, awkward_dir):
+def test_marts_from_stored_gold_equal_those_from_raw_data(spark, lake, awkward_dir, tmp_path):
     main(["bootstrap", "--lake", lake.root, "--data", awkward_dir])
-    tables = run_together(spark, [partial(publish_mart, lake, name) for name in MARTS])
-    for name, table in zip(MARTS, tables):
+    factors = str(tmp_path / "factors")
+    lake.drugs.read().selectExpr("ndc", "1.5 AS factor").write.parquet(factors)
+    assert main(["publish", "opioid_daily_dose", "--lake", lake.root, "--factors", factors]) == 0
+    others = MARTS.keys() - {"opioid_daily_dose"}
+    run_together(spark, [partial(publish_mart, lake, name) for name in others])
+    for name in MARTS:
+        table = lake.table("gold", name)
         if name in definition_files():
             assert_same_rows(table.read(), run_sql(definition(name), awkward_dir))
         else:

@@ -5,12 +5,13 @@ import pytest
 
 from claimsflow.cli import main
 from claimsflow.jobs import gold
-from claimsflow.jobs.bootstrap import build_lakehouse
-from claimsflow.lakehouse import Lakehouse
-from claimsflow.serving import register_tables, slice_gold
+from claimsflow.jobs.bootstrap import build_lakehouse, build_silver
+from claimsflow.jobs.silver_fills import rebuild_silver, release_quarantine
+from claimsflow.lakehouse import Lakehouse, Namespaces
+from claimsflow.serving import Request, answer_requests, register_tables, slice_gold
 from claimsflow.session import setting
 from claimsflow.sources.folder import SourceFolder
-from tests.builders import DRUG_ROWS, PRESCRIBER_ROWS, claim, write_sources
+from tests.builders import DRUG_ROWS, PRESCRIBER_ROWS, claim, raw_of, table_of, write_sources
 from tests.comparison import tuples
 from tests.workload import workload
 
@@ -51,9 +52,46 @@ def test_a_filter_on_the_date_reads_only_its_months(spark, lake, where, fills, r
     assert done.rows_read == rows_read
 
 
+def test_requests_are_answered_together_from_gold_alone(lake):
+    answers = answer_requests(
+        lake,
+        {
+            "years": Request({"year": "date.year"}, {"plan.payer": "Acme"}, {"fills": "count(*)"}),
+            "nobody": Request(where={"patient.gender": "F"}),
+        },
+    )
+    assert all("/gold/" in file for file in answers.inputFiles())
+    assert answers.columns[:4] == ["request", "year", "fills", "total_fills"]
+    assert tuples(answers) == [
+        ("nobody", None, None, 0, None, 0, None),
+        *(("years", *group, *[None] * 4) for group in [(2024, 1), (2025, 3), (None, 1)]),
+    ]
+
+
+def test_builds_name_their_tables_and_the_names_follow(spark, tmp_path, empty_dir, prescribers):
+    named = Lakehouse(spark, str(tmp_path), namespaces=Namespaces("refined", "served"))
+    build_silver(named, SourceFolder(spark, empty_dir))
+    gold.build_gold(named)
+    listed = [spark.sql(f"SHOW VIEWS IN {name}") for name in ("refined", "served")]
+    assert [views.where("NOT isTemporary").count() for views in listed] == [8, 9]
+    assert spark.table("refined.fact_fills").isEmpty()
+
+    claims = raw_of(spark, *(claim(f"F{n}", prescriber_id=f"NEW{n}") for n in (1, 2)))
+    rebuild_silver(named, claims, named.drugs.read(), prescribers)
+    release_quarantine(named, table_of(spark, "prescriber_id string", [("NEW1",)]))
+    assert tuples(spark.sql("SELECT fill_id FROM refined.fact_fills")) == [("F1",)]
+    held = spark.sql("SELECT fill_id, quarantine_reason FROM refined.fact_fills_quarantine")
+    assert tuples(held) == [("F2", "orphan_key")]
+
+    dates = gold.star_table(named, "dim_date")
+    retyped = dates.read().drop("year").selectExpr("*", "'2025' AS year")
+    dates.overwrite(retyped, replace_schema=True)
+    assert dict(spark.table("served.dim_date").dtypes)["year"] == "string"
+
+
 def test_named_tables_show_what_is_stored_now(spark, lake):
-    names = register_tables(lake, "t_")
-    assert {"t_gold.fact_fills", "t_silver.fills", "t_silver.patients"} <= set(names)
+    names = register_tables(lake, Namespaces("t_silver", "t_gold"))
+    assert {"t_gold.fact_fills", "t_silver.fact_fills", "t_silver.dim_patients_scd2"} <= set(names)
     assert spark.table("t_gold.dim_date").count() == 4
     dates = gold.star_table(lake, "dim_date")
     dates.overwrite(dates.read().where("year = 2025"))
@@ -66,7 +104,7 @@ def test_named_tables_show_what_is_stored_now(spark, lake):
     "command, expected",
     [
         (["slice", "--by", "plan.payer", "--where", "date.year=2023,2025"], ("Acme", 3, 30, 0, 1)),
-        (["sql", "SELECT count(*) n FROM gold.fact_fills JOIN silver.drugs USING (ndc)"], (5,)),
+        (["sql", "SELECT count(*) n FROM gold.fact_fills JOIN silver.dim_drugs USING (ndc)"], (5,)),
     ],
 )
 def test_commands_answer_from_the_stored_tables(spark, lake, tmp_path, command, expected):
