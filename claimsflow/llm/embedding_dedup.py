@@ -7,22 +7,26 @@ full.
 
 No link is missed, so every pair of tiles is multiplied: the work grows with the square of the
 number of distinct vectors, although it spreads evenly over any number of tasks. Beyond some tens of
-millions of vectors, cluster them first and pass the cluster as ``within``.
+millions of vectors, cluster them first and pass the cluster as ``within``. A tile is shuffled once
+per partner, so there are only as many tiles as it takes to occupy the tasks and to fit in memory.
 """
 
 from collections.abc import Iterator
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsflow.functions.expressions import named
-from claimsflow.llm.batches import list_column
+from claimsflow.llm.batches import each, list_column, run_starts
 from claimsflow.llm.corpus import Shielded, settle
 from claimsflow.llm.links import unite, with_smallest_reachable
-from claimsflow.operators.joins import lookup
+from claimsflow.operators.joins import broadcast_if_small, key_bytes, lookup
+from claimsflow.session import cut_and_measure, shuffle_partitions
 
 _USABLE = (
     "forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exists(vector, x -> x != 0)"
@@ -30,7 +34,11 @@ _USABLE = (
 _PAIR = ("space", "one", "other")
 _TILE_FIELDS = "nodes array<long>, codes binary, scales array<double>, errors array<double>"
 _LISTS = ("nodes", "scales", "errors")
-_ROWS_PER_PRODUCT = 256
+_CODE_FIELDS = "space long, node long, code binary, scale double, error double"
+# 128 bits that stand for a vector, so that findings return to their rows without it.
+_DIGESTS = {"digest": "xxhash64(space, vector)", "second_digest": "xxhash64(vector, space)"}
+_ROWS_PER_PRODUCT, _COLUMNS_PER_PRODUCT = 256, 4096
+_TILE_BYTES = 8 << 20
 # Far more than all floating-point rounding in the screen can add up to.
 _SLACK = 1e-5
 
@@ -44,13 +52,17 @@ class _Quantised(NamedTuple):
 
 
 def group_similar_vectors(
-    vectors: DataFrame, threshold: float = 0.95, within: str | None = None, tile_size: int = 4096
+    vectors: DataFrame,
+    threshold: float = 0.95,
+    within: str | None = None,
+    tile_size: int = 1 << 17,
 ) -> DataFrame:
     """Link all rows whose ``embedding`` has a cosine of at least ``threshold``.
 
     Adds ``n_links`` (the other rows linked directly), ``component_id`` (the smallest ``vec_id``
     that links lead to) and ``kept`` (that is the row's own id). With ``within``, only rows with the
-    same value in that column are compared. ``tile_size`` only shapes the work.
+    same value in that column are compared. A tile has up to about ``tile_size`` vectors and 8 MB,
+    which only shapes the work.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing;
     nor do vectors of different lengths. Repeated rows count as copies, and link with each other. A
@@ -61,7 +73,10 @@ def group_similar_vectors(
         raise ValueError("The threshold must be a cosine, and a tile can't be empty.")
     table = Shielded(vectors, "vec_id", "embedding")
     scope = [table.rows.columns[vectors.columns.index(within)]] if within else []
-    rows = table.rows.withColumn("vector", F.col("embedding").cast("array<double>"))
+    # Single precision is widened in the tasks, which halves the shuffles and changes no value.
+    is_single = dict(table.rows.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = table.rows.withColumn("vector", vector)
     rows = rows.withColumn("space", F.xxhash64(F.size("vector"), *scope))
     distinct = settle(
         rows.where(_USABLE)
@@ -80,9 +95,10 @@ def group_similar_vectors(
     )
     groups = with_smallest_reachable(distinct.select("node", "first"), links, "first")
     found = lookup(groups, links.groupBy("node").agg(*named(links="sum(links)")), "node")
-    found = lookup(distinct, found.drop("first"), "node")
+    digests = named(**_DIGESTS)
+    found = lookup(distinct.select("node", "copies", *digests), found.drop("first"), "node")
     return table.restore(
-        lookup(rows, found, "space", "vector"),
+        lookup(rows.select("*", *digests), found, *_DIGESTS),
         n_links="coalesce(copies - 1, 0) + coalesce(links, 0)",
         component_id="coalesce(smallest, vec_id)",
         kept="vec_id <=> coalesce(smallest, vec_id)",
@@ -91,10 +107,18 @@ def group_similar_vectors(
 
 def _tile_pairs(distinct: DataFrame, tile_size: int) -> DataFrame:
     """Each int8 tile, once for every pair of tiles that it is part of."""
-    sizes = distinct.groupBy("space").agg(*named(tiles=f"ceil(count(*) / {tile_size})"))
+    busy = isqrt(2 * shuffle_partitions(distinct.sparkSession))
+    tiles = f"""greatest(
+        least(ceil(count(*) / {_COLUMNS_PER_PRODUCT}), {busy}),
+        ceil(count(*) / {tile_size}),
+        ceil(sum(size(vector)) / {_TILE_BYTES}))"""
+    sizes, measured = cut_and_measure(
+        distinct.groupBy("space").agg(*named(tiles=tiles)), size=key_bytes("space")
+    )
+    codes = distinct.select("space", "node", "vector").mapInArrow(_encode, _CODE_FIELDS)
     return (
-        lookup(distinct, sizes, "space")
-        .selectExpr("space", "tiles", "pmod(xxhash64(node), tiles) AS tile", "node", "vector")
+        lookup(codes, broadcast_if_small(sizes, measured["size"]), "space")
+        .withColumn("tile", F.expr("pmod(xxhash64(node), tiles)"))
         .groupBy("space", "tile")
         .applyInArrow(_pack_tile, f"space long, tile long, tiles long, {_TILE_FIELDS}")
         .withColumn("partner", F.expr("explode(sequence(0, tiles - 1))"))
@@ -102,22 +126,35 @@ def _tile_pairs(distinct: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = pc.list_value_length(batch["vector"])
+        for length in lengths.unique():
+            alike = batch.filter(pc.equal(lengths, length))
+            codes, scales, errors = _quantise(_matrix(alike["vector"]))
+            yield (
+                alike.drop_columns("vector")
+                .append_column("code", pa.array([code.tobytes() for code in codes], pa.binary()))
+                .append_column("scale", pa.array(scales))
+                .append_column("error", pa.array(errors))
+            )
+
+
 def _pack_tile(members: pa.Table) -> pa.Table:
-    codes, scales, errors = _quantise(_matrix(members))
     return pa.table(
         {
             **{name: members[name][:1] for name in ("space", "tile", "tiles")},
             "nodes": list_column([members["node"].to_numpy()], np.int64),
-            "codes": [codes.tobytes()],
-            "scales": list_column([scales], np.float64),
-            "errors": list_column([errors], np.float64),
+            "codes": [b"".join(each(members["code"]))],
+            "scales": list_column([members["scale"].to_numpy()], np.float64),
+            "errors": list_column([members["error"].to_numpy()], np.float64),
         }
     )
 
 
-def _matrix(members: pa.Table) -> np.ndarray:
+def _matrix(lists: pa.ListArray) -> np.ndarray:
     """The vectors, each scaled by a power of two, which is exact, so that no square overflows."""
-    vectors = members["vector"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
+    vectors = np.asarray(lists.flatten(), np.float64).reshape(len(lists), -1)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -130,27 +167,38 @@ def _quantise(vectors: np.ndarray) -> _Quantised:
 
 def _screen(
     left: _Quantised, right: _Quantised, threshold: float
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each left row that may reach ``threshold``, with the right rows that it may reach it with.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The left and the right rows of the pairs that may reach ``threshold``, a block at a time.
 
     Within one tile, a row is paired only with the rows after it.
     """
     # Floats hold these integer sums exactly, and multiply far faster than numpy's integers.
     exact = np.float32 if 127**2 * left.codes.shape[1] < 2**24 else np.float64
-    columns = right.codes.T.astype(exact)
-    # product + e + f + e * f >= threshold, divided by 1 + f so that each side has one factor.
-    widened = (1 / (1 + right.errors)).astype(exact)
-    scales = right.scales.astype(exact) * widened
-    needed = (1 + threshold - _SLACK) * widened
-    for start in range(0, len(left.codes), _ROWS_PER_PRODUCT):
-        rows = slice(start, start + _ROWS_PER_PRODUCT)
-        bounds = left.codes[rows].astype(exact) @ columns
-        bounds *= left.scales[rows, None].astype(exact)
-        bounds *= scales
-        bounds += (1 + left.errors[rows, None]).astype(exact)
-        possible = np.triu(bounds >= needed, start + 1) if left is right else bounds >= needed
-        for row in np.flatnonzero(possible.any(axis=1)):
-            yield start + row, np.flatnonzero(possible[row])
+    for first_column in range(0, len(right.codes), _COLUMNS_PER_PRODUCT):
+        columns = slice(first_column, first_column + _COLUMNS_PER_PRODUCT)
+        codes, scales = right.codes[columns].T.astype(exact), right.scales[columns].astype(exact)
+        errors = right.errors[columns]
+        last_row = min(len(left.codes), columns.stop) if left is right else len(left.codes)
+        for first_row in range(0, last_row, _ROWS_PER_PRODUCT):
+            rows = np.arange(first_row, min(first_row + _ROWS_PER_PRODUCT, last_row))
+            products = left.codes[rows].astype(exact) @ codes
+            products *= scales
+            best = products.max(axis=1) * left.scales[rows]
+            hopeful = _may_reach(threshold, best, left.errors[rows], errors.max())
+            rows = rows[hopeful]
+            products = products[hopeful] * left.scales[rows, None]
+            possible = _may_reach(threshold, products, left.errors[rows, None], errors)
+            at, partners = np.divmod(np.flatnonzero(possible), len(errors))
+            ones, others = rows[at], partners + first_column
+            wanted = (ones < others) | (left is not right)
+            if wanted.any():
+                yield ones[wanted], others[wanted]
+
+
+def _may_reach(
+    threshold: float, products: np.ndarray, errors: np.ndarray, other_errors: np.ndarray
+) -> np.ndarray:
+    return products + (1 + errors) * (1 + other_errors) >= 1 + threshold - _SLACK
 
 
 def _screen_pair(pair: pa.Table, threshold: float) -> pa.Table:
@@ -162,8 +210,8 @@ def _screen_pair(pair: pa.Table, threshold: float) -> pa.Table:
         nodes.append(ids)
         tiles.append(_Quantised(codes, scales, errors))
     suspected = [np.zeros(len(ids), bool) for ids in nodes]
-    for row, partners in _screen(tiles[0], tiles[-1], threshold):
-        suspected[0][row] = suspected[-1][partners] = True
+    for rows, partners in _screen(tiles[0], tiles[-1], threshold):
+        suspected[0][rows] = suspected[-1][partners] = True
     sides = np.repeat(np.arange(len(pair)), [marks.sum() for marks in suspected])
     suspects = np.concatenate(nodes)[np.concatenate(suspected)]
     return pair.select([*_PAIR, "tile"]).take(sides).append_column("node", pa.array(suspects))
@@ -173,15 +221,18 @@ def _confirm(suspects: pa.Table, threshold: float) -> pa.Table:
     """Recompute the possible pairs. Per linked vector: its ``links`` here, and its root."""
     suspects = suspects.sort_by("node")
     nodes, copies, tile = (suspects[name].to_numpy() for name in ("node", "copies", "tile"))
-    vectors = _matrix(suspects)
+    vectors = _matrix(suspects["vector"].combine_chunks())
     norms = np.linalg.norm(vectors, axis=1)
     sides = [np.flatnonzero(tile == number) for number in np.unique(tile)]
     tiles = [_quantise(vectors[side]) for side in sides]
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for row, partners in _screen(tiles[0], tiles[-1], threshold):
-        one, others = sides[0][row], sides[-1][partners]
-        others = others[vectors[others] @ vectors[one] / (norms[others] * norms[one]) >= threshold]
-        links[one] += copies[others].sum()
-        links[others] += copies[one]
-        roots = unite(roots, np.full(len(others), one), others)
+    for rows, partners in _screen(tiles[0], tiles[-1], threshold):
+        ones, others, starts = sides[0][rows], sides[-1][partners], run_starts(rows)
+        by_row = zip(ones[starts], np.split(others, starts[1:]))
+        products = np.concatenate([vectors[theirs] @ vectors[one] for one, theirs in by_row])
+        linked = products / (norms[ones] * norms[others]) >= threshold
+        ones, others = ones[linked], others[linked]
+        np.add.at(links, ones, copies[others])
+        np.add.at(links, others, copies[ones])
+        roots = unite(roots, ones, others)
     return pa.table({"node": nodes, "linked": nodes[roots], "links": links}).filter(links > 0)

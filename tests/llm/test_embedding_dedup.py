@@ -40,6 +40,14 @@ def test_pairs_a_hair_from_the_threshold_are_decided_exactly(spark, dimensions,
     assert bag(collected(found), *COLUMNS) == brute_force(ids, vectors)
 
 
+def test_tiles_of_several_blocks_in_single_precision(spark):
+    chance = np.random.default_rng(0)
+    vectors = chance.standard_normal((9000, 8)).astype(np.float32).astype(np.float64)
+    rows = table(spark, enumerate(vectors.tolist()))
+    found = group_similar_vectors(rows.withColumn("embedding", rows.embedding.cast("array<float>")))
+    assert bag(collected(found), *COLUMNS) == brute_force(range(len(vectors)), vectors)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     rows = [
