@@ -43,9 +43,13 @@ def assignments(text: str) -> list[Assignment]:
     A value is one term, or several joined by concatenation. A term is a string, a bare word as in
     configuration files, or an earlier name, which stands for its latest value. Names may also be
     inserted into a term, as ``$name``, ``${name}`` or ``{name}``. A call is no constant.
+
+    A value may hold what looks like a further assignment. A joined term belongs only to the first
+    assignment that reaches it, so that the work grows in line with the text.
     """
     found: list[Assignment] = []
     latest: dict[str, int] = {}
+    taken_joiners: set[int] = set()
     for target in _TARGET.finditer(text):
         name = target[target.lastindex]
         literals, quoted = [], False
@@ -66,7 +70,10 @@ def assignments(text: str) -> list[Assignment]:
             joiner = _JOINER.match(text, term.end())
             # Strings side by side are joined, but a quote after a bare word closes an outer string.
             joined = joiner and (joiner[0].strip() or term["bare"] is None)
-            term = _TERM.match(text, joiner.end()) if joined else None
+            if not joined or joiner.end() in taken_joiners:
+                break
+            taken_joiners.add(joiner.end())
+            term = _TERM.match(text, joiner.end())
         literals = [(start, end) for start, end in literals if start < end]
         found.append(Assignment(name, literals, [latest[source] for source in used], quoted))
         latest[name] = len(found) - 1

@@ -89,7 +89,7 @@ def test_patterns_on_random_fragments(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     doubling = 's = "Ab1!"\n' + "s = s + s\n" * 500 + "pwd = s"
-    hostile = ["a=" * 20_000, "a-" * 100_000 + "=", doubling]
+    hostile = ["a=" * 20_000, "a-" * 100_000 + "=", doubling, "a=+" * 30_000]
     rows = [*corpora.odd_rows(), *enumerate(hostile, 30), (40, "x " * 200_000 + "secret=abcdef")]
     found = passed_through(find_secrets(with_clashes(frame(spark, rows), "secrets")))
     assert len(found) == len(rows)
