@@ -1,9 +1,44 @@
 """Patience diff: aligning two sequences of lines on the lines that are unique in both."""
 
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Hashable, Sequence
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Sequence
+from itertools import pairwise, takewhile
+
+# Where a stretch lies in each of the two sequences.
+_Stretch = tuple[range, range]
+
+
+class _LineIndex:
+    """The places of each line on both sides of a stretch."""
+
+    def __init__(self, sides: tuple[Sequence[Hashable], Sequence[Hashable]], stretch: _Stretch):
+        self._sides, self._stretch = sides, stretch
+        self._places = defaultdict(set), defaultdict(set)
+        for lines, span, places in zip(sides, stretch, self._places):
+            for at in span:
+                places[lines[at]].add(at)
+        self._unique = self._once_on_each_side(self._places[0].keys() & self._places[1].keys())
+
+    def narrow(self, stretch: _Stretch) -> None:
+        """Forget all but an inner stretch, at the cost of the lines that go."""
+        affected = set(self._unique)
+        for lines, old, new, places in zip(self._sides, self._stretch, stretch, self._places):
+            for at in (*range(old.start, new.start), *range(new.stop, old.stop)):
+                places[lines[at]].remove(at)
+                affected.add(lines[at])
+        self._stretch, self._unique = stretch, self._once_on_each_side(affected)
+
+    def pairings(self) -> list[tuple[int, int]]:
+        """The places of the lines that each side has once, or else of each line's n-th copies."""
+        ours, theirs = self._places
+        lines = self._unique or {self._sides[0][at] for at in self._stretch[0]}
+        in_turn = (zip(sorted(ours[line]), sorted(theirs[line])) for line in lines)
+        return sorted(pair for pairs in in_turn for pair in pairs)
+
+    def _once_on_each_side(self, lines: set[Hashable]) -> list[Hashable]:
+        ours, theirs = self._places
+        return [line for line in lines if len(ours[line]) == len(theirs[line]) == 1]
 
 
 def common_blocks(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[tuple[int, int, int]]:
@@ -12,22 +47,32 @@ def common_blocks(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[tu
     Equal lines at both ends of a stretch are aligned first. Of the lines that occur once on each
     side of the rest, the longest run in the same order is aligned, and the stretches between them
     are treated likewise. In a stretch without such lines, repeated lines pair up in turn instead.
+
+    The largest inner stretch inherits its parent's index. A line is then indexed anew only when its
+    stretch has halved, even if every step finds just one unique line.
     """
     aligned = []
-    stretches = [(0, len(one), 0, len(other))]
-    while stretches:
-        low, high, other_low, other_high = stretches.pop()
-        while low < high and other_low < other_high and one[low] == other[other_low]:
-            aligned.append((low, other_low))
-            low, other_low = low + 1, other_low + 1
-        while low < high and other_low < other_high and one[high - 1] == other[other_high - 1]:
-            high, other_high = high - 1, other_high - 1
-            aligned.append((high, other_high))
-        common = _pairings(one[low:high], other[other_low:other_high], low, other_low)
-        if anchors := _longest_rising(common):
+    pending: list[tuple[_Stretch, _LineIndex | None]] = []
+    pending.append(((range(len(one)), range(len(other))), None))
+    while pending:
+        (ours, theirs), index = pending.pop()
+        head = _agreeing(one, other, zip(ours, theirs))
+        ours, theirs = ours[len(head) :], theirs[len(head) :]
+        tail = _agreeing(one, other, zip(reversed(ours), reversed(theirs)))
+        ours, theirs = ours[: len(ours) - len(tail)], theirs[: len(theirs) - len(tail)]
+        aligned += head + tail
+        if not (ours and theirs):
+            continue
+        if index:
+            index.narrow((ours, theirs))
+        else:
+            index = _LineIndex((one, other), (ours, theirs))
+        if anchors := _longest_rising(index.pairings()):
             aligned += anchors
-            bounds = [(low - 1, other_low - 1), *anchors, (high, other_high)]
-            stretches += [(a + 1, b, c + 1, d) for (a, c), (b, d) in pairwise(bounds)]
+            bounds = [(ours.start - 1, theirs.start - 1), *anchors, (ours.stop, theirs.stop)]
+            gaps = ((range(a + 1, b), range(c + 1, d)) for (a, c), (b, d) in pairwise(bounds))
+            inner = sorted(filter(all, gaps), key=lambda gap: len(gap[0]) + len(gap[1]))
+            pending += [(gap, index if gap is inner[-1] else None) for gap in inner]
 
     blocks: list[tuple[int, int, int]] = []
     for at, other_at in sorted(aligned):
@@ -39,20 +84,11 @@ def common_blocks(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[tu
     return blocks
 
 
-def _pairings(
-    one: Sequence[Hashable], other: Sequence[Hashable], start: int, other_start: int
+def _agreeing(
+    one: Sequence[Hashable], other: Sequence[Hashable], places: Iterable[tuple[int, int]]
 ) -> list[tuple[int, int]]:
-    """The places of the lines that each side has once, or else of each line's n-th copies."""
-    ours, theirs, places, pairs = Counter(), Counter(), {}, []
-    for at, line in enumerate(other, other_start):
-        theirs[line] += 1
-        places[line, theirs[line]] = at
-    for at, line in enumerate(one, start):
-        ours[line] += 1
-        if ours[line] <= theirs[line]:
-            pairs.append((line, (at, places[line, ours[line]])))
-    unique = [pair for line, pair in pairs if ours[line] == theirs[line] == 1]
-    return unique or [pair for _, pair in pairs]
+    """The pairs of places before the first whose lines differ."""
+    return list(takewhile(lambda pair: one[pair[0]] == other[pair[1]], places))
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -11,6 +11,30 @@ from tests.llm import corpora
 from tests.llm.corpora import bag, collected, frame, passed_through, prose, rank, with_clashes
 
 
+def plain_diff(one, other):
+    """The aligned places of two lists of (place, line), with every stretch counted anew."""
+    if not (one and other):
+        return []
+    if one[0][1] == other[0][1]:
+        return [(one[0][0], other[0][0]), *plain_diff(one[1:], other[1:])]
+    if one[-1][1] == other[-1][1]:
+        return [*plain_diff(one[:-1], other[:-1]), (one[-1][0], other[-1][0])]
+    copies = [
+        [[n for n, (_, own) in enumerate(side) if own == line] for side in (one, other)]
+        for line in {line for _, line in one}
+    ]
+    unique = [(ours, theirs) for ours, theirs in copies if len(ours) == len(theirs) == 1]
+    chains = [[]]
+    for pair in sorted(pair for places in unique or copies for pair in zip(*places)):
+        below = [chain for chain in chains if not chain or chain[-1][1] < pair[1]]
+        chains.append([*max(reversed(below), key=len), pair])
+    aligned, a, b = [], 0, 0
+    for c, d in max(reversed(chains), key=len):
+        aligned += [*plain_diff(one[a:c], other[b:d]), (one[c][0], other[d][0])]
+        a, b = c + 1, d + 1
+    return aligned and aligned + plain_diff(one[a:], other[b:])
+
+
 def brute_force(rows):
     """Per row: id and kept text."""
     documents = sorted({row for row in rows if row[1] is not None}, key=lambda row: rank(row[0]))
@@ -72,6 +96,22 @@ def test_blocks_are_equal_and_in_order_on_both_sides():
         assert all(a + size <= c and b + size <= d for (a, b, size), (c, d, _) in pairwise(blocks))
 
 
+def test_the_diff_equals_one_that_counts_every_stretch_anew():
+    chance = random.Random(1)
+    for _ in range(1000):
+        lines = range(chance.randrange(2, 30))
+        one, other = (chance.choices(lines, k=chance.randrange(60)) for _ in range(2))
+        found = [(a + n, b + n) for a, b, size in common_blocks(one, other) for n in range(size)]
+        assert found == plain_diff([*enumerate(one)], [*enumerate(other)])
+
+
+def test_long_texts_in_which_each_anchor_uncovers_just_the_next():
+    steps = range(20_000)
+    one = [line for step in steps for line in (step + 1, step, "ours")]
+    other = [line for step in steps for line in (step + 1, "theirs", step)]
+    assert sum(size for *_, size in common_blocks(one, other)) == 2 * len(steps)
+
+
 def test_a_short_line_goes_only_from_a_document_that_overlaps_anyway(spark):
     notice, shared = "All rights reserved by the author.", prose(1, 10)
     rows = [
