@@ -27,7 +27,7 @@ def withdraw_drop(
     ``quarantined``) and plan payment before and after. A drop that bronze lacks gives no rows.
 
     Only the drop's claims are shuffled, and only the partitions that hold them are rewritten.
-    Bronze changes last, so after a failure the same call finds the drop again and finishes the work.
+    Bronze changes last, so after a failure the same call finds the drop again and finishes.
     Published marts stay as they are, and live measures are recounted by their next batch.
     """
     bronze = lake.bronze_fills

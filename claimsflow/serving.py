@@ -63,7 +63,7 @@ def answer_requests(lake: Lakehouse, requests: Mapping[str, Request]) -> DataFra
 
 
 def register_tables(lake: Lakehouse, namespaces: Namespaces = Namespaces()) -> list[str]:
-    """Name the silver tables, the star and the marts that are stored already, and list the names."""
+    """Name the silver tables, the star and the marts that are stored, and list the names."""
     lake = replace(lake, namespaces=namespaces)
     gold = {name: star_table(lake, name) for name in STAR_TABLES}
     gold |= {name: lake.table("gold", name) for name in MARTS}

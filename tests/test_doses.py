@@ -49,7 +49,8 @@ def test_each_dose_is_rounded_once_and_half_up(spark):
 
 def test_unrated_fills_are_counted_and_others_left_out(spark):
     unrated = [fill(ndc, 1, 1) for ndc in ("patch", "unlisted", None)]
-    unrated += [fill("ten", *amounts) for amounts in [(0, 1), (-1, 1), (1, 0), (None, 1), (1, None)]]
+    unusable = [(0, 1), (-1, 1), (1, 0), (None, 1), (1, None)]
+    unrated += [fill("ten", quantity, days) for quantity, days in unusable]
     reasons = {"reject_code": "70", "is_opioid": None, "patient_id": None, "fill_date_parsed": None}
     left_out = [fill("ten", 1, 1, **{field: value}) for field, value in reasons.items()]
     assert review(spark, *unrated, *left_out) == [("P1", 0, 8, None, None, 0)]
