@@ -1,5 +1,8 @@
 """Deleting blocks of lines that a document has in common with an earlier, overlapping one."""
 
+from collections import Counter
+from itertools import accumulate, groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,20 +17,22 @@ from claimsflow.operators.dedupe import first_per_key
 from claimsflow.operators.joins import lookup
 
 _BLANK = 0
+# Stands for a stretch of lines that the later document doesn't have.
+_GAP = 1
 _NO_LINES = "CAST(array() AS array<int>)"
+_HASHES = pa.list_(pa.int64())
 
 
 def remove_shared_lines(docs: DataFrame, min_overlap_bytes: int = 20) -> DataFrame:
     """Align overlapping documents with patience diff, and delete what aligns from the later one.
 
-    Lines end at a line feed, and compare without the white space around them. Each shared line
-    points from a document to the first document that has it, so a group of copies gives one pair
-    per copy. The two overlap if such lines add up to ``min_overlap_bytes``, or to half of the later
-    document.
+    Lines end at a line feed, and compare without the white space around them. A document overlaps
+    an earlier one if its lines that both have add up to ``min_overlap_bytes``, or to half of it.
 
-    A document's rarest shared line leads to its likeliest source, with which it is aligned first.
-    What is left of it is then aligned with every partner whose lines still stand. So no line is too
-    frequent to count, and a copy needs one alignment however many stock lines it has.
+    Each shared line points to the first document that has it, and the rarest leads to the likeliest
+    source, which is aligned first. What is left is aligned with the first holders of its lines and
+    of its runs of short lines. So a copy needs few alignments however many copies there are. What
+    is left after that is aligned with every earlier document that the whole one overlaps.
 
     Adds ``n_lines``, ``removed`` (maximal spans of lines from 0, ends exclusive) and ``kept_text``.
     Partners are taken as they were in the input, so every distinct line stays in the first document
@@ -39,13 +44,10 @@ def remove_shared_lines(docs: DataFrame, min_overlap_bytes: int = 20) -> DataFra
     """
     corpus = Corpus(docs)
     outlines = settle(_outlines(corpus))
-    pairs = settle(_overlapping_pairs(outlines, min_overlap_bytes))
-    by_rarest = first_per_key(pairs, KEY, ["holders", "first"])
-    from_source = settle(_aligned(by_rarest.selectExpr("*", f"{_NO_LINES} AS gone"), outlines))
-    gone = "flatten(transform(blocks, block -> sequence(block.start, block.end - 1))) AS gone"
-    others = lookup(pairs, from_source.selectExpr(*KEY, gone), *KEY)
-    from_others = _aligned(others.where("size(array_except(places, gone)) > 0"), outlines)
-    blocks = from_source.union(from_others).select(*KEY, F.inline("blocks"))
+    shared = settle(_shared_lines(outlines, min_overlap_bytes))
+    spans = settle(_spans_from_first_holders(outlines, shared, min_overlap_bytes))
+    further = _aligned_with_all(outlines, shared, spans).select(*KEY, F.inline("blocks"))
+    blocks = spans.select(*KEY, F.inline("spans")).union(further)
 
     # Spark runs a deterministic function a second time for a filter on its result.
     cut = F.arrow_udf(_cut_lines, "n_lines long, kept binary").asNondeterministic()
@@ -73,10 +75,10 @@ def _outlines(corpus: Corpus) -> DataFrame:
     )
 
 
-def _overlapping_pairs(outlines: DataFrame, min_overlap_bytes: int) -> DataFrame:
-    """Each document's ``KEY`` with that of every ``first`` holder that it overlaps.
+def _shared_lines(outlines: DataFrame, min_overlap_bytes: int) -> DataFrame:
+    """Each non-blank ``line`` that an earlier document has, with its ``KEY``, ``pos`` and ``size``.
 
-    ``places`` are the lines that point there, and the rarest of them has ``holders`` documents.
+    It has ``holders`` documents, starting with ``first``. An overlap takes ``needed`` bytes.
     """
     shared = (
         outlines.select(*KEY, F.explode(F.array_distinct("lines")).alias("line"))
@@ -90,21 +92,173 @@ def _overlapping_pairs(outlines: DataFrame, min_overlap_bytes: int) -> DataFrame
         .selectExpr(*KEY, "total", "pos", "col.lines AS line", "col.sizes AS size")
         .where("size > 0")
     )
-    overlap = f"sum(size) >= least({min_overlap_bytes}, max(total) / 2)"
+    needed = f"least({min_overlap_bytes}, ceil(total / 2)) AS needed"
     return (
         lookup(lines, shared, "line", must_match=True)
         .where(F.col("first") != F.struct(*KEY))
-        .groupBy(*KEY, "first")
-        .agg(*named(overlap=overlap, holders="min(holders)", places="collect_list(pos)"))
+        .selectExpr(*KEY, "line", "pos", "size", "holders", "first", needed)
+    )
+
+
+def _spans_from_first_holders(
+    outlines: DataFrame, shared: DataFrame, min_overlap_bytes: int
+) -> DataFrame:
+    """The ``spans`` that each document loses to its likeliest source and other first holders."""
+    earlier = outlines.select(F.struct(*KEY).alias("first"), F.col("lines").alias("first_lines"))
+    pairs = settle(
+        shared.groupBy(*KEY, "first")
+        .agg(
+            *named(
+                overlap="sum(size) >= max(needed)",
+                holders="min(holders)",
+                places="collect_list(pos)",
+            )
+        )
         .where("overlap")
         .drop("overlap")
     )
+    by_rarest = first_per_key(pairs, KEY, ["holders", "first"])
+    sources = by_rarest.selectExpr("*", f"{_NO_LINES} AS gone")
+    from_source = settle(_aligned(lookup(sources, earlier, "first"), outlines))
+    partners = (
+        pairs.drop("holders")
+        .unionByName(_shared_runs(outlines, min_overlap_bytes))
+        .groupBy(*KEY, "first")
+        .agg(*named(places="flatten(collect_list(places))"))
+    )
+    others = lookup(partners, from_source.selectExpr(*KEY, _gone("blocks")), *KEY)
+    others = others.withColumn("gone", F.coalesce("gone", F.expr(_NO_LINES)))
+    others = others.where("size(array_except(places, gone)) > 0")
+    from_others = _aligned(lookup(others, earlier, "first"), outlines)
+    return maximal_spans(from_source.union(from_others).select(*KEY, F.inline("blocks")))
+
+
+def _shared_runs(outlines: DataFrame, min_overlap_bytes: int) -> DataFrame:
+    """The ``places`` of each of a document's ``_runs`` that has an earlier ``first`` holder."""
+
+    def find(lines: pa.Array, sizes: pa.Array) -> pa.Array:
+        found = [_runs(*one, min_overlap_bytes) for one in zip(*map(each_array, (lines, sizes)))]
+        run = pa.struct({"run": pa.binary(), "places": pa.list_(pa.int32())})
+        return pa.array(found, pa.list_(run))
+
+    find_runs = F.arrow_udf(find, "array<struct<run: binary, places: array<int>>>")
+    runs = (
+        outlines.where(f"exists(sizes, size -> size > 0 AND size < {min_overlap_bytes})")
+        .withColumn("runs", find_runs.asNondeterministic()("lines", "sizes"))
+        .select(*KEY, F.inline("runs"))
+        .withColumn("run", F.xxhash64("run"))
+    )
+    firsts = runs.groupBy("run").agg(F.min(F.struct(*KEY)).alias("first"))
+    return lookup(runs, firsts, "run").where(F.col("first") != F.struct(*KEY)).drop("run")
+
+
+def _runs(lines: np.ndarray, sizes: np.ndarray, min_bytes: int) -> list[tuple[bytes, list[int]]]:
+    """From each line, the shortest run of two or more non-blank lines that has ``min_bytes``.
+
+    Runs without a shorter line are of no use, as each of their lines is an overlap by itself.
+    """
+    places = np.flatnonzero(sizes)
+    lines, sizes = lines[places], sizes[places]
+    reached = np.cumsum(sizes)
+    lasts = np.searchsorted(reached, reached - sizes + min_bytes)
+    ends = np.maximum(lasts, np.arange(len(places)) + 1) + 1
+    return [
+        (lines[start:end].tobytes(), places[start:end].tolist())
+        for start, end in enumerate(ends)
+        if end <= len(places) and sizes[start:end].min() < min_bytes
+    ]
+
+
+def _aligned_with_all(outlines: DataFrame, shared: DataFrame, spans: DataFrame) -> DataFrame:
+    """The ``blocks`` outside ``spans`` that align with any earlier, overlapping document.
+
+    Documents that look for the same lines share one search. Of the holders that look alike to a
+    search, all give the same alignment, so the first stands for them all.
+    """
+    by_document = shared.groupBy(*KEY, "needed").agg(
+        *named(shared="collect_list(struct(line, pos, size, holders))")
+    )
+    layout = "probes array<long>, wanted array<long>, sizes map<long, long>, needed long"
+    plan = F.arrow_udf(_plan_searches, layout).asNondeterministic()
+    unfinished = (
+        lookup(by_document, spans, *KEY)
+        .selectExpr(*KEY, "needed", "shared", _gone(f"coalesce(spans, {NO_SPANS})"))
+        .where("size(array_except(shared.pos, gone)) > 0")
+    )
+    seekers = settle(
+        lookup(unfinished, outlines.select(*KEY, "lines"), *KEY)
+        .select(*KEY, "gone", plan("lines", "gone", "shared", "needed").alias("search"))
+        .withColumn("search_id", F.xxhash64(F.to_json("search")))
+    )
+    searches = first_per_key(seekers, ["search_id"], KEY).select("search_id", "search")
+    probes = searches.select("search_id", F.explode("search.probes").alias("line"))
+    earlier = outlines.select(F.struct(*KEY).alias("first"), "lines")
+    held = earlier.select("first", F.explode(F.array_distinct("lines")).alias("line"))
+    candidates = lookup(held, probes, "line", must_match=True).drop("line").distinct()
+    shape = F.arrow_udf(_shapes, "array<long>").asNondeterministic()
+    partners = settle(
+        lookup(lookup(candidates, searches, "search_id"), earlier, "first")
+        .select("search_id", "first", shape("search", "lines").alias("first_lines"))
+        .where("size(first_lines) > 0")
+        .groupBy("search_id", "first_lines")
+        .agg(F.min("first").alias("first"))
+    )
+    before = f"first < struct({', '.join(KEY)})"
+    pairs = lookup(seekers.drop("search"), partners, "search_id", must_match=True, where=before)
+    return _aligned(pairs, outlines)
+
+
+def _plan_searches(
+    lines: pa.Array, left_out: pa.Array, shared: pa.Array, needed: pa.Array
+) -> pa.Array:
+    searches = map(_search, each_array(lines), each_array(left_out), each(shared), each(needed))
+    sizes = pa.map_(pa.int64(), pa.int64())
+    layout = {"probes": _HASHES, "wanted": _HASHES, "sizes": sizes, "needed": pa.int64()}
+    return pa.array(list(searches), pa.struct(layout))
+
+
+def _search(lines: np.ndarray, gone: np.ndarray, shared: list[dict], needed: int) -> dict:
+    """What a document asks of a partner: a ``wanted`` line, and ``needed`` bytes by ``sizes``.
+
+    Every such partner has one of the ``probes``. These are the wanted lines or, if fewer documents
+    hold them, all shared lines but the most common ones that together fall short of an overlap.
+    """
+    standing = set(np.delete(lines, gone).tolist())
+    holders = {one["line"]: one["holders"] for one in shared}
+    sizes = Counter()
+    for one in shared:
+        sizes[one["line"]] += one["size"]
+    wanted = sorted(standing & {*holders, _BLANK})
+    probes = [line for line in wanted if line != _BLANK]
+    if all(sizes[line] >= needed for line in probes):
+        return {"probes": probes, "wanted": wanted, "sizes": [], "needed": 0}
+    common_first = sorted(holders, key=lambda line: (-holders[line], line))
+    reached = accumulate(sizes[line] for line in common_first)
+    rarer = [line for line, size in zip(common_first, reached) if size >= needed]
+    probes = min(probes, rarer, key=lambda some: sum(holders[line] for line in some))
+    return {"probes": probes, "wanted": wanted, "sizes": sorted(sizes.items()), "needed": needed}
+
+
+def _shapes(searches: pa.Array, holders: pa.Array) -> pa.Array:
+    """Each holder's wanted lines, with gaps for the rest. Empty if it doesn't overlap."""
+    shapes = []
+    for search, lines in zip(each(searches), each(holders)):
+        held, wanted, shape = set(lines), set(search["wanted"]), []
+        overlap = sum(size for line, size in search["sizes"] if line in held)
+        if overlap >= search["needed"] and (held & wanted) - {_BLANK}:
+            for is_wanted, stretch in groupby(lines, wanted.__contains__):
+                shape += stretch if is_wanted else [_GAP]
+        shapes.append(shape)
+    return pa.array(shapes, _HASHES)
+
+
+def _gone(spans: str) -> str:
+    return f"flatten(transform({spans}, span -> sequence(span.start, span.end - 1))) AS gone"
 
 
 def _aligned(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Per pair, the common ``blocks`` of the later document, leaving out its ``gone`` lines."""
-    earlier = outlines.select(F.struct(*KEY).alias("first"), F.col("lines").alias("first_lines"))
-    both = lookup(lookup(pairs, outlines.select(*KEY, "lines"), *KEY), earlier, "first")
+    """Per pair, the ``blocks`` in common with ``first_lines``, leaving out the ``gone`` lines."""
+    both = lookup(pairs, outlines.select(*KEY, "lines"), *KEY)
     align = F.arrow_udf(_align, "array<struct<start: int, end: int>>").asNondeterministic()
     return both.select(*KEY, align("lines", "gone", "first_lines").alias("blocks"))
 

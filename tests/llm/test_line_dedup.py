@@ -35,14 +35,26 @@ def plain_diff(one, other):
     return aligned and aligned + plain_diff(one[a:], other[b:])
 
 
+def plain_runs(lines):
+    """From each line, the fewest non-blank lines of 20 bytes, if one is short, and their places."""
+    filled = [(at, line, len(line.encode())) for at, line in enumerate(lines) if line]
+    for start in range(len(filled)):
+        for end in range(start + 2, len(filled) + 1):
+            places, run, sizes = zip(*filled[start:end])
+            if sum(sizes) >= 20:
+                if min(sizes) < 20:
+                    yield run, set(places)
+                break
+
+
 def brute_force(rows):
-    """Per row: id and kept text."""
+    """Per row: id and kept text, after aligning with every earlier document that overlaps."""
     documents = sorted({row for row in rows if row[1] is not None}, key=lambda row: rank(row[0]))
     lines = {row: [line.strip(" \t\r") for line in row[1].split("\n")] for row in documents}
     holders, kept = defaultdict(list), {}
     for row in documents:
-        for line in set(lines[row]):
-            holders[line].append(row)
+        for held in {*lines[row], *(run for run, _ in plain_runs(lines[row]))}:
+            holders[held].append(row)
 
     def aligned(row, partner, gone):
         places = [at for at in range(len(lines[row])) if at not in gone]
@@ -59,8 +71,16 @@ def brute_force(rows):
         partners = [one for one in sizes if one != row and sizes[one] >= min(20, sizes.total() / 2)]
         partners.sort(key=lambda one: (min(pointers[one].values()), rank(one[0])))
         gone = aligned(row, partners[0], set()) if partners else set()
-        others = [aligned(row, one, gone) for one in partners if pointers[one].keys() - gone]
+        leads = [(one, pointers[one].keys()) for one in partners]
+        leads += [(holders[run][0], places) for run, places in plain_runs(lines[row])]
+        others = [aligned(row, one, gone) for one, places in leads if one != row and places - gone]
         gone = gone.union(*others)
+        common = Counter()
+        for line in lines[row]:
+            common.update(dict.fromkeys(holders[line], len(line.encode())))
+        earlier = documents[: documents.index(row)]
+        overlapping = [one for one in earlier if common[one] >= min(20, sizes.total() / 2)]
+        gone = gone.union(*[aligned(row, one, gone) for one in overlapping])
         kept[row] = "\n".join(line for at, line in enumerate(row[1].split("\n")) if at not in gone)
     return Counter((row[0], kept.get(row)) for row in rows)
 
@@ -132,6 +152,45 @@ def test_copies_are_found_however_many_there_are(spark):
     assert kept_texts(spark, rows) == {n: f"signed {n}" for n in range(300)} | dict(rows[:1])
 
 
+def test_short_lines_go_although_each_first_occurs_in_another_document(spark):
+    menu = ["Home page", "About us", "Contact"]
+    block = "\n".join(menu)
+    rows = [(n, f"{prose(n, 12)}\n{line}") for n, line in enumerate(menu)]
+    rows += [
+        (3, block),
+        (4, block),
+        (5, f"{prose(5, 12)}\n{block}"),
+        (6, f"Home page\n{prose(6, 12)}\nAbout us\nown\nContact"),
+        (7, f"Home page\nAbout us\n{prose(7, 12)}"),
+    ]
+    cut = {4: "", 5: prose(5, 12), 6: f"{prose(6, 12)}\nown"}
+    assert kept_texts(spark, rows) == dict(rows) | cut
+
+
+def test_a_partner_need_not_be_the_first_holder_of_any_line(spark):
+    notice = "All rights reserved by the author."
+    rows = [
+        (1, notice),
+        (2, f"{prose(2, 12)}\nYes."),
+        (3, f"{notice}\n{prose(3, 12)}\nYes."),
+        (4, f"{notice}\nown\nYes."),
+        (5, f"{notice}\n" * 6 + "five"),
+        (6, f"{notice}\n" * 6 + "six"),
+    ]
+    kept = kept_texts(spark, rows)
+    assert (kept[3], kept[4], kept[6]) == (f"{prose(3, 12)}\nYes.", "own", "six")
+
+
+def test_mixtures_of_stock_lines_equal_brute_force(spark):
+    chance = random.Random(2)
+    stock = [f"{n}{'.' * chance.choice([0, 2, 4, 7, 11, 22])}" for n in range(150)] + [""] * 20
+    rows = [
+        (n, "\n".join(chance.choices([*stock, *[prose(n, 3)] * 20], k=chance.randrange(1, 16))))
+        for n in range(400)
+    ]
+    assert Counter(kept_texts(spark, rows).items()) == brute_force(rows)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = corpora.odd_rows()
     found = passed_through(remove_shared_lines(with_clashes(frame(spark, rows), "kept_text")))
