@@ -10,17 +10,18 @@ escape rules out depends on its context alone, and is folded into the escape's c
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from claimsflow.functions.expressions import named
 from claimsflow.llm.batches import chunks, each, list_column
 from claimsflow.llm.corpus import Shielded, settle, utf8
+from claimsflow.operators.dedupe import drop_copies
 from claimsflow.operators.joins import lookup
 
 UNDETERMINED = "und"
@@ -28,6 +29,7 @@ UNDETERMINED = "und"
 # No UTF-8 text has this byte. It fills the contexts at the start of a text.
 _BEFORE_TEXT = b"\xff"
 _CHUNK_BYTES = 2 << 20
+_GROUP_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -53,16 +55,34 @@ class ContextTree:
             bits[pending[known]] += self.escape_bits[at[known]]
         return bits
 
+    def extended(self, entries: pa.Table) -> "ContextTree":
+        """This tree with some of its language's rows of ``LanguageModel.overflow``."""
+
+        def merged(keys: np.ndarray, bits: np.ndarray, escape: bool) -> tuple[np.ndarray, ...]:
+            more = entries.filter(pc.equal(entries["escape"], escape))
+            keys, at = np.unique(np.append(keys, more["key"].to_numpy()), return_index=True)
+            return keys, np.append(bits, more["bits"].to_numpy())[at]
+
+        return ContextTree(
+            *merged(self.grams, self.gram_bits, escape=False),
+            *merged(self.contexts, self.escape_bits, escape=True),
+        )
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in alphabetical order."""
+    """A context tree for each language, in alphabetical order.
+
+    Contexts that the trees have no room for are in ``overflow``: by ``lang`` and ``key``, the
+    ``bits`` of a gram or of the ``escape`` from a context.
+    """
 
     order: int
     trees: dict[str, ContextTree]
+    overflow: DataFrame | None = None
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """The bits that each text (row) takes in each language (column)."""
+        """The bits that each text (row) takes in each tree (column), without the overflow."""
         coded = pa.array(_grams(texts, self.order)).dictionary_encode()
         distinct, positions = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         sizes = np.array([len(text) for text in texts])
@@ -79,9 +99,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Count every byte of every ``text``, by ``lang``, in contexts of up to ``order`` bytes.
 
-    The model is sent to every task, so it holds at most ``max_entries`` pairs of a context and a
-    byte. If the corpus has more, the trees end above their rarest contexts, whose bytes are then
-    coded in shorter ones.
+    The trees are sent to every task, so they hold at most ``max_entries`` pairs of a context and a
+    byte. If the corpus has more, the rarest contexts stay in a table, where ``identify_language``
+    looks them up. The bound changes no result.
 
     Rows without a language or a text teach nothing, and other columns are ignored. A repeated row
     counts each time. Without any examples the model knows no language.
@@ -89,15 +109,17 @@ def train_language_model(
     if not 0 <= order <= 6:
         raise ValueError("A context and its byte must fit a long, so the order is from 0 to 6.")
     counts = settle(_count(Shielded(examples, "text", "lang").rows, order))
-    kept = counts.where(F.col("standing") >= _least_standing(counts, max_entries))
-    costs = _costs(kept).toArrow()
+    fits = F.col("standing") >= (least := _least_standing(counts, max_entries))
+    all_costs = settle(_costs(counts)) if least else _costs(counts)
+    costs = all_costs.where(fits).drop("standing").toArrow()
+    languages = counts.select("lang").distinct().toArrow() if least else costs
     trees = {}
-    for language in sorted(costs["lang"].unique().to_pylist()):
+    for language in sorted(languages["lang"].unique().to_pylist()):
         own = costs.filter(pc.equal(costs["lang"], language)).sort_by("gram")
         grams, gram_bits, escape_bits = (column.to_numpy() for column in own.columns[1:])
         contexts, first = np.unique(grams >> 8, return_index=True)
         trees[language] = ContextTree(grams, gram_bits, contexts, escape_bits[first])
-    return LanguageModel(order, trees)
+    return LanguageModel(order, trees, settle(_entries(all_costs.where(~fits))) if least else None)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -111,13 +133,14 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def code_lengths(texts: pa.Array) -> pa.Array:
-        parts = chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
-        lengths = [row for part in parts for row in model.code_lengths(part["text"].to_pylist())]
-        return list_column(lengths, np.float64)
+        return _code(model, [pa.record_batch({"text": texts})])
 
     table = Shielded(docs, "text")
-    languages = F.array(*map(F.lit, model.trees)).cast("array<string>")
-    coded = table.rows.withColumns({"bits": code_lengths(utf8()), "languages": languages})
+    if model.overflow is None:
+        coded = table.rows.withColumn("bits", code_lengths(utf8()))
+    else:
+        coded = _code_with_overflow(table.rows, model)
+    coded = coded.withColumn("languages", F.array(*map(F.lit, model.trees)).cast("array<string>"))
     has_letter = F.make_valid_utf8("text").rlike(r"\p{L}")
     coded = coded.withColumn("fewest", F.when(has_letter, F.array_min("bits")))
     best = "get(languages, int(array_position(bits, fewest)) - 1)"
@@ -130,6 +153,60 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _code(model: LanguageModel, batches: list[pa.RecordBatch]) -> pa.ListArray:
+    """Per ``text``, its bits in each of the model's trees."""
+    parts = chunks(batches, _CHUNK_BYTES)
+    lengths = [row for part in parts for row in model.code_lengths(part["text"].to_pylist())]
+    return list_column(lengths, np.float64)
+
+
+def _code_with_overflow(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the ``bits`` of each ``text`` in each language, from the trees and the overflow together.
+
+    The distinct texts are dealt into groups of a fixed size. Each group fetches the entries that
+    its grams can reach, so what a task holds doesn't grow with the model.
+    """
+    in_task = replace(model, overflow=None)
+
+    def ask(group: pa.Table) -> pa.Table:
+        parts = chunks(group.to_batches(), _CHUNK_BYTES)
+        grams = [np.unique(_grams(part["text"].to_pylist(), in_task.order)) for part in parts]
+        keys = _keys(np.concatenate(grams), in_task.order)
+        return pa.table({"group": pa.repeat(group["group"][0], len(keys)), "key": keys})
+
+    def code(group: pa.Table, entries: pa.Table) -> pa.Table:
+        trees = {
+            language: tree.extended(entries.filter(pc.equal(entries["lang"], language)))
+            for language, tree in in_task.trees.items()
+        }
+        bits = _code(replace(in_task, trees=trees), group.to_batches())
+        return pa.table({"digest": group["digest"], "bits": bits})
+
+    def grouped(table: DataFrame) -> GroupedData:
+        return table.repartitionById(groups, "group").groupBy("group")
+
+    size = rows.agg(F.sum(F.octet_length(utf8()))).first()[0] or 0
+    groups = size // _GROUP_BYTES + 1
+    rows = rows.withColumn("digest", F.unhex(F.sha2(utf8(), 256)))
+    texts = drop_copies(rows.select("digest", utf8()), "digest")
+    texts = settle(texts.withColumn("group", F.expr(f"int(pmod(xxhash64(digest), {groups}))")))
+    asked = grouped(texts).applyInArrow(ask, "group int, key long")
+    fetched = lookup(asked, model.overflow, "key", must_match=True)
+    both = grouped(texts).cogroup(grouped(settle(fetched)))
+    lengths = settle(both.applyInArrow(code, "digest binary, bits array<double>"))
+    return lookup(rows, lengths, "digest")
+
+
+def _keys(grams: np.ndarray, order: int) -> np.ndarray:
+    """The distinct keys that a tree may look up to code ``grams``."""
+    keys = []
+    for depth in range(order, -1, -1):
+        mark = 1 << 8 * (depth + 1)
+        grams = np.unique(grams & (mark - 1) | mark)
+        keys += [grams, grams >> 8]
+    return np.unique(np.concatenate(keys))
+
+
 def _grams(texts: list[bytes], order: int) -> np.ndarray:
     """Each byte of each text together with the ``order`` bytes before it, as one number."""
     endings = [np.ndarray(len(text), ">i8", _BEFORE_TEXT * 8 + text, 1, (1,)) for text in texts]
@@ -137,6 +214,8 @@ def _grams(texts: list[bytes], order: int) -> np.ndarray:
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not len(sorted_keys):
+        return np.zeros(len(keys), int), np.zeros(len(keys), bool)
     at = np.searchsorted(sorted_keys, keys).clip(max=len(sorted_keys) - 1)
     return at, sorted_keys[at] == keys
 
@@ -171,7 +250,7 @@ def _count(examples: DataFrame, order: int) -> DataFrame:
 
 
 def _least_standing(counts: DataFrame, max_entries: int) -> int:
-    """The standing, a step on a log scale of use, from which all contexts fit in the model."""
+    """The standing, a step on a log scale of use, from which all contexts fit in the trees."""
     steps = counts.groupBy("standing").count().collect()
     room = max_entries
     for standing, entries in sorted(steps, reverse=True):
@@ -195,4 +274,12 @@ def _costs(counts: DataFrame) -> DataFrame:
         "gram",
         "log2((total + kinds) / seen) AS gram_bits",
         f"log2((total + kinds) / kinds * {onward}) AS escape_bits",
+        "standing",
     )
+
+
+def _entries(costs: DataFrame) -> DataFrame:
+    """``costs`` in the layout of ``LanguageModel.overflow``."""
+    grams = costs.selectExpr("lang", "gram AS key", "gram_bits AS bits", "false AS escape")
+    contexts = costs.groupBy("lang", *named(key="shiftright(gram, 8)"))
+    return grams.unionByName(contexts.agg(*named(bits="min(escape_bits)", escape="true")))

@@ -70,6 +70,23 @@ def test_a_pruned_tree_is_within_its_bound_and_still_a_distribution(spark):
         assert (2 ** (lengths[0] - lengths[1:])).sum(axis=0) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_entries", [0, 300])
+def test_code_lengths_stay_exact_beyond_the_bound(spark, max_entries):
+    rows = [*LESSONS, ("xyz zyx", "rare")]
+    bounded = train_language_model(examples(spark, rows), max_entries=max_entries)
+    texts = [prose(50, 40, letters=LETTERS["aa"]), LESSONS[0][0], "xyz", "xyz", "", None, "日本 ab"]
+    docs = with_clashes(frame(spark, enumerate(texts)), "group", "key")
+    found = passed_through(identify_language(docs, bounded))
+    assert bag(found, "doc_id", "text") == Counter(enumerate(texts))
+    lessons = {lang: [text for text, own in rows if own == lang] for _, lang in rows}
+    for row in found:
+        assert dict(row["code_bits"]) == pytest.approx(
+            {lang: plain_code_length(own, row["text"] or "", 4) for lang, own in lessons.items()}
+        )
+    assert ("xyz", "rare") in bag(found, "text", "lang_pred")
+    assert collected(identify_language(frame(spark, []), bounded)) == []
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     mostly_later = f"{prose(60, 50, letters=LETTERS['aa'])} {prose(61, 500, letters=LETTERS['bb'])}"
     rows = [*corpora.odd_rows(), (30, "12 + 30 = 42"), (31, mostly_later)]
