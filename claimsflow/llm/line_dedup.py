@@ -1,7 +1,9 @@
 """Deleting blocks of lines that a document has in common with an earlier, overlapping one."""
 
 from collections import Counter
-from itertools import accumulate, groupby
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,17 +12,18 @@ from pyspark.sql import functions as F
 
 from claimsflow.functions.expressions import named
 from claimsflow.llm.batches import each, each_array
-from claimsflow.llm.corpus import KEY, Corpus, settle
-from claimsflow.llm.patience import common_blocks
+from claimsflow.llm.corpus import KEY, KEY_FIELDS, Corpus, settle
+from claimsflow.llm.line_search import BLANK, OUR_GAP, Tile, filled_blocks
 from claimsflow.llm.repeats import NO_SPANS, maximal_spans
 from claimsflow.operators.dedupe import first_per_key
-from claimsflow.operators.joins import lookup
+from claimsflow.operators.joins import lookup, semi_join
+from claimsflow.session import shuffle_partitions
 
-_BLANK = 0
-# Stands for a stretch of lines that the later document doesn't have.
-_GAP = 1
+# About how many lines a task indexes at a time. A larger shelf is cut into several tiles.
+_TILE_LINES = 250_000
+_SHELF = "xxhash64(first) AS shelf"
 _NO_LINES = "CAST(array() AS array<int>)"
-_HASHES = pa.list_(pa.int64())
+_SEARCH_LISTS = ("standing", "shared", "sizes", "probes", "shelves")
 
 
 def remove_shared_lines(docs: DataFrame, min_overlap_bytes: int = 20) -> DataFrame:
@@ -46,7 +49,7 @@ def remove_shared_lines(docs: DataFrame, min_overlap_bytes: int = 20) -> DataFra
     outlines = settle(_outlines(corpus))
     shared = settle(_shared_lines(outlines, min_overlap_bytes))
     spans = settle(_spans_from_first_holders(outlines, shared, min_overlap_bytes))
-    further = _aligned_with_all(outlines, shared, spans).select(*KEY, F.inline("blocks"))
+    further = _aligned_with_all(outlines, shared, spans)
     blocks = spans.select(*KEY, F.inline("spans")).union(further)
 
     # Spark runs a deterministic function a second time for a filter on its result.
@@ -68,7 +71,7 @@ def _outlines(corpus: Corpus) -> DataFrame:
         .selectExpr(*KEY, trimmed)
         .selectExpr(
             *KEY,
-            f"transform(trimmed, line -> IF(line = '', {_BLANK}, xxhash64(line))) AS lines",
+            f"transform(trimmed, line -> IF(line = '', {BLANK}, xxhash64(line))) AS lines",
             "transform(trimmed, line -> octet_length(line)) AS sizes",
         )
         .dropDuplicates(list(KEY))
@@ -170,86 +173,160 @@ def _runs(lines: np.ndarray, sizes: np.ndarray, min_bytes: int) -> list[tuple[by
 
 
 def _aligned_with_all(outlines: DataFrame, shared: DataFrame, spans: DataFrame) -> DataFrame:
-    """The ``blocks`` outside ``spans`` that align with any earlier, overlapping document.
+    """``start`` and ``end`` of the lines outside ``spans`` that any earlier overlap aligns with.
 
-    Documents that look for the same lines share one search. Of the holders that look alike to a
-    search, all give the same alignment, so the first stands for them all.
+    Documents that look for the same lines in the same layout share one search. It finds the first
+    document that takes each line, and the line goes from all the seekers that come after that one.
+    So no row is ever made for a pair of documents.
     """
-    by_document = shared.groupBy(*KEY, "needed").agg(
-        *named(shared="collect_list(struct(line, pos, size, holders))")
+    seekers = settle(_seekers(outlines, shared, spans))
+    searches = first_per_key(seekers, ["search_id"], KEY)
+    taken = (
+        _tiles(outlines, shared, searches)
+        .mapInArrow(_search_tiles, f"search_id long, place long, {KEY_FIELDS}")
+        .groupBy("search_id", "place")
+        .agg(F.min(F.struct(*KEY)).alias("first"))
+        .groupBy("search_id")
+        .agg(*named(taken="collect_list(struct(place, first))"))
     )
-    layout = "probes array<long>, wanted array<long>, sizes map<long, long>, needed long"
-    plan = F.arrow_udf(_plan_searches, layout).asNondeterministic()
+    lost = f"filter(taken, one -> one.first < struct({', '.join(KEY)}))"
+    return (
+        lookup(seekers.select(*KEY, "search_id", "places"), settle(taken), "search_id")
+        .selectExpr(*KEY, f"explode(transform({lost}, one -> int(places[one.place]))) AS start")
+        .selectExpr("*", "start + 1 AS end")
+    )
+
+
+def _seekers(outlines: DataFrame, shared: DataFrame, spans: DataFrame) -> DataFrame:
+    """The documents that may lose more than ``spans``, with their ``_search`` and its id."""
+    by_document = (
+        shared.groupBy(*KEY, "needed")
+        .agg(
+            *named(
+                shared=f"collect_list(struct(line, pos, size, holders, {_SHELF}))",
+                shared_bytes="sum(size)",
+            )
+        )
+        .where("shared_bytes >= needed")
+    )
+    layout = ", ".join(f"{name} array<long>" for name in ("places", *_SEARCH_LISTS))
+    plan = F.arrow_udf(_plan_searches, f"{layout}, needed long").asNondeterministic()
     unfinished = (
         lookup(by_document, spans, *KEY)
         .selectExpr(*KEY, "needed", "shared", _gone(f"coalesce(spans, {NO_SPANS})"))
         .where("size(array_except(shared.pos, gone)) > 0")
     )
-    seekers = settle(
+    return (
         lookup(unfinished, outlines.select(*KEY, "lines"), *KEY)
-        .select(*KEY, "gone", plan("lines", "gone", "shared", "needed").alias("search"))
-        .withColumn("search_id", F.xxhash64(F.to_json("search")))
+        .select(*KEY, plan("lines", "gone", "shared", "needed").alias("search"))
+        .select(*KEY, "search.*")
+        .withColumn("search_id", F.xxhash64(F.to_json(F.struct(*_SEARCH_LISTS, "needed"))))
     )
-    searches = first_per_key(seekers, ["search_id"], KEY).select("search_id", "search")
-    probes = searches.select("search_id", F.explode("search.probes").alias("line"))
-    earlier = outlines.select(F.struct(*KEY).alias("first"), "lines")
-    held = earlier.select("first", F.explode(F.array_distinct("lines")).alias("line"))
-    candidates = lookup(held, probes, "line", must_match=True).drop("line").distinct()
-    shape = F.arrow_udf(_shapes, "array<long>").asNondeterministic()
-    partners = settle(
-        lookup(lookup(candidates, searches, "search_id"), earlier, "first")
-        .select("search_id", "first", shape("search", "lines").alias("first_lines"))
-        .where("size(first_lines) > 0")
-        .groupBy("search_id", "first_lines")
-        .agg(F.min("first").alias("first"))
-    )
-    before = f"first < struct({', '.join(KEY)})"
-    pairs = lookup(seekers.drop("search"), partners, "search_id", must_match=True, where=before)
-    return _aligned(pairs, outlines)
 
 
 def _plan_searches(
     lines: pa.Array, left_out: pa.Array, shared: pa.Array, needed: pa.Array
 ) -> pa.Array:
     searches = map(_search, each_array(lines), each_array(left_out), each(shared), each(needed))
-    sizes = pa.map_(pa.int64(), pa.int64())
-    layout = {"probes": _HASHES, "wanted": _HASHES, "sizes": sizes, "needed": pa.int64()}
-    return pa.array(list(searches), pa.struct(layout))
+    lists = dict.fromkeys(("places", *_SEARCH_LISTS), pa.list_(pa.int64()))
+    return pa.array(list(searches), pa.struct(lists | {"needed": pa.int64()}))
 
 
 def _search(lines: np.ndarray, gone: np.ndarray, shared: list[dict], needed: int) -> dict:
-    """What a document asks of a partner: a ``wanted`` line, and ``needed`` bytes by ``sizes``.
+    """What a document asks of a partner: a ``standing`` line, and ``needed`` bytes of ``shared``.
 
     Every such partner has one of the ``probes``. These are the wanted lines or, if fewer documents
     hold them, all shared lines but the most common ones that together fall short of an overlap.
+    The standing lines lie at ``places``, with one gap for each stretch that no earlier one has.
     """
-    standing = set(np.delete(lines, gone).tolist())
     holders = {one["line"]: one["holders"] for one in shared}
+    shelves = {one["line"]: one["shelf"] for one in shared}
     sizes = Counter()
     for one in shared:
         sizes[one["line"]] += one["size"]
-    wanted = sorted(standing & {*holders, _BLANK})
-    probes = [line for line in wanted if line != _BLANK]
+    places = np.delete(np.arange(len(lines)), gone)
+    standing = np.where(np.isin(lines[places], [*holders, BLANK]), lines[places], OUR_GAP)
+    is_gap = standing == OUR_GAP
+    within_gaps = np.flatnonzero(is_gap[1:] & is_gap[:-1]) + 1
+    probes = sorted(holders.keys() & standing.tolist())
     if all(sizes[line] >= needed for line in probes):
-        return {"probes": probes, "wanted": wanted, "sizes": [], "needed": 0}
-    common_first = sorted(holders, key=lambda line: (-holders[line], line))
-    reached = accumulate(sizes[line] for line in common_first)
-    rarer = [line for line, size in zip(common_first, reached) if size >= needed]
-    probes = min(probes, rarer, key=lambda some: sum(holders[line] for line in some))
-    return {"probes": probes, "wanted": wanted, "sizes": sorted(sizes.items()), "needed": needed}
-
-
-def _shapes(searches: pa.Array, holders: pa.Array) -> pa.Array:
-    """Each holder's wanted lines, with gaps for the rest. Empty if it doesn't overlap."""
-    shapes = []
-    for search, lines in zip(each(searches), each(holders)):
-        held, wanted, shape = set(lines), set(search["wanted"]), []
-        overlap = sum(size for line, size in search["sizes"] if line in held)
-        if overlap >= search["needed"] and (held & wanted) - {_BLANK}:
-            for is_wanted, stretch in groupby(lines, wanted.__contains__):
-                shape += stretch if is_wanted else [_GAP]
-        shapes.append(shape)
-    return pa.array(shapes, _HASHES)
+        sizes, needed = {}, 0
+    else:
+        common_first = sorted(holders, key=lambda line: (-holders[line], line))
+        reached = accumulate(sizes[line] for line in common_first)
+        rarer = [line for line, size in zip(common_first, reached) if size >= needed]
+        probes = min(probes, rarer, key=lambda some: sum(holders[line] for line in some))
+    return {
+        "places": np.delete(places, within_gaps),
+        "standing": np.delete(standing, within_gaps),
+        "shared": sorted(sizes),
+        "sizes": [sizes[line] for line in sorted(sizes)],
+        "probes": probes,
+        "shelves": sorted({shelves[line] for line in probes}),
+        "needed": needed,
+    }
+
+
+def _tiles(outlines: DataFrame, shared: DataFrame, searches: DataFrame) -> DataFrame:
+    """Tile after tile: its documents in corpus order, then the searches that probe its shelf.
+
+    A shelf has the holders of all the probes that first occur in one document. They are sent there
+    once, however many searches ask for them, and each search goes to every tile of its shelves.
+    """
+    probes = searches.select(F.explode("probes").alias("line")).distinct()
+    members = (
+        semi_join(shared, probes)
+        .select(F.expr(_SHELF), F.inline(F.array(F.struct(*KEY), "first")))
+        .distinct()
+    )
+    holders = settle(lookup(members, outlines.select(*KEY, "lines"), *KEY))
+    shelves = holders.groupBy("shelf").agg(*named(tiles=f"ceil(sum(size(lines)) / {_TILE_LINES})"))
+    held = lookup(holders, shelves, "shelf").select(
+        "shelf", F.pmod(F.xxhash64(*KEY), "tiles").alias("tile"), *KEY, "lines"
+    )
+    question = ["search_id", "standing", "shared", "sizes", "needed"]
+    by_shelf = searches.select(F.explode("shelves").alias("shelf"), *question)
+    asked = lookup(by_shelf, shelves, "shelf").selectExpr(
+        "shelf", "explode(sequence(0, tiles - 1)) AS tile", *question
+    )
+    # Searches are small for the work that they cause, so these tasks mustn't be merged by size.
+    return (
+        held.unionByName(asked, allowMissingColumns=True)
+        .repartition(shuffle_partitions(shared.sparkSession), "shelf", "tile")
+        .sortWithinPartitions("shelf", "tile", F.asc_nulls_first("search_id"), *KEY)
+    )
+
+
+def _search_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = _taken_places(_tile_rows(batches))
+    while some := list(islice(found, 10_000)):
+        columns = [pa.array(column, pa.int64()) for column in zip(*some)]
+        yield pa.record_batch(columns, ["search_id", "place", *KEY])
+
+
+def _tile_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        columns = (
+            one.to_numpy(zero_copy_only=False) if pa.types.is_nested(one.type) else each(one)
+            for one in batch.columns
+        )
+        names = batch.schema.names
+        yield from (dict(zip(names, row)) for row in zip(*columns))
+
+
+def _taken_places(rows: Iterable[dict]) -> Iterator[tuple[int, ...]]:
+    """A search's id, a place in its standing lines, and the first ``KEY`` of a tile to take it."""
+    for _, of_tile in groupby(rows, itemgetter("shelf", "tile")):
+        keys, outlines, tile = [], [], None
+        for row in of_tile:
+            if row["search_id"] is None:
+                keys.append(itemgetter(*KEY)(row))
+                outlines.append(row["lines"])
+            elif outlines:
+                tile = tile or Tile(outlines)
+                overlap = row["shared"], row["sizes"], row["needed"]
+                for place, number in tile.first_takers(row["standing"].tolist(), *overlap).items():
+                    yield row["search_id"], place, *keys[number]
 
 
 def _gone(spans: str) -> str:
@@ -267,14 +344,8 @@ def _align(later: pa.Array, left_out: pa.Array, earlier: pa.Array) -> pa.Array:
     alignments = []
     for lines, gone, first_lines in zip(*map(each_array, (later, left_out, earlier))):
         places = np.delete(np.arange(len(lines)), gone).tolist()
-        standing = np.delete(lines, gone).tolist()
-        alignments.append(
-            [
-                (places[start], places[start + length - 1] + 1)
-                for start, _, length in common_blocks(standing, first_lines.tolist())
-                if set(standing[start : start + length]) != {_BLANK}
-            ]
-        )
+        blocks = filled_blocks(np.delete(lines, gone).tolist(), first_lines.tolist())
+        alignments.append([(places[block[0]], places[block[-1]] + 1) for block in blocks])
     return pa.array(alignments, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
 
 

@@ -4,11 +4,12 @@ from itertools import pairwise
 
 import pytest
 
-from claimsflow.llm import queries
+from claimsflow.llm import line_dedup, queries
 from claimsflow.llm.line_dedup import remove_shared_lines
 from claimsflow.llm.patience import common_blocks
 from tests.llm import corpora
 from tests.llm.corpora import bag, collected, frame, passed_through, prose, rank, with_clashes
+from tests.workload import workload
 
 
 def plain_diff(one, other):
@@ -191,6 +192,30 @@ def test_mixtures_of_stock_lines_equal_brute_force(spark):
     assert Counter(kept_texts(spark, rows).items()) == brute_force(rows)
 
 
+def test_searches_are_not_paired_with_every_holder_of_a_common_line(spark):
+    notice = "All rights reserved by the author."
+    rows = [(0, notice), (1, "Yes.")]
+    for n in range(1, 601):
+        quote = f"A line that just two documents have, number {n}."
+        rows += [(2 * n, quote), (2 * n + 1, f"{quote}\n{notice}\nown {n}\nYes.")]
+    with workload(spark) as done:
+        kept = kept_texts(spark, rows)
+    cut = {2 * n + 1: f"own {n}" for n in range(2, 601)}
+    assert kept == dict(rows) | cut | {3: "own 1\nYes."}
+    assert done.rows_shuffled < 100 * len(rows)
+
+
+def test_a_shelf_cut_into_many_tiles_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_TILE_LINES", 60)
+    chance = random.Random(3)
+    stock = [f"{n}{'.' * chance.choice([0, 2, 4, 7, 22])}" for n in range(40)] + [""] * 8
+    rows = [
+        (n, "\n".join(chance.choices([*stock, *[prose(n, 3)] * 20], k=chance.randrange(1, 20))))
+        for n in range(300)
+    ]
+    assert Counter(kept_texts(spark, rows).items()) == brute_force(rows)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = corpora.odd_rows()
     found = passed_through(remove_shared_lines(with_clashes(frame(spark, rows), "kept_text")))

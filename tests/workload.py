@@ -9,10 +9,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Workload:
-    """The rows read from files, and the most rows that one task got from a shuffle."""
+    """The rows read from files, the most that one task got from a shuffle, and all shuffles."""
 
     rows_read: int = 0
     most_shuffled: int = 0
+    rows_shuffled: int = 0
+    bytes_shuffled: int = 0
 
 
 @contextmanager
@@ -29,3 +31,5 @@ def workload(spark: SparkSession) -> Iterator[Workload]:
             found.rows_read += metrics.inputMetrics().recordsRead()
             shuffled = metrics.shuffleReadMetrics().recordsRead()
             found.most_shuffled = max(found.most_shuffled, shuffled)
+            found.rows_shuffled += metrics.shuffleWriteMetrics().recordsWritten()
+            found.bytes_shuffled += metrics.shuffleWriteMetrics().bytesWritten()
