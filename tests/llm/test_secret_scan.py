@@ -4,6 +4,8 @@ import random
 import re
 from hashlib import sha256
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from claimsflow.llm import queries
@@ -38,12 +40,12 @@ LITERALS = {
 }
 
 
-def plain_matches(text):
-    """The patterns' matches as kind:start:end, written out without any shortcut."""
+def plain_matches(text, whole=False):
+    """The patterns' values, or ``whole`` matches, as kind:start:end, without any shortcut."""
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
     assign += r"([A-Za-z0-9+/_.=-]+)"
     found = [
-        (*match.span(group), order, kind)
+        (*match.span(0 if whole else group), order, kind)
         for order, (kind, pattern, group, least) in enumerate(
             [
                 ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 6),
@@ -108,8 +110,18 @@ def test_the_query_keeps_every_match_of_the_patterns(spark, sample_dir, sample_t
     found = collected(queries.secret_scan(spark, sample_dir))
     assert len(found) == len(texts) and any(row["spans"] for row in found)
     for row in found:
-        expected = plain_matches(texts[row["doc_id"]])
+        expected = plain_matches(texts[row["doc_id"]], whole=True)
         assert row["base_sha256"] == sha256(",".join(expected).encode()).hexdigest()
         assert set(expected) <= set(row["spans"].split(","))
         for kind in ("assign", "access", "hex"):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected)
+
+
+def test_the_query_lists_whole_matches_in_code_points(spark, tmp_path):
+    texts = [f"𝄞 Token = '{'ab' * 12}' apikey:AKIA{'Z' * 16} secret=short", None]
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": texts}), tmp_path / "documents.parquet")
+    spans = "assign:2:35,hex:11:35,assign:37:64,access:44:64"
+    assert sorted(map(tuple, queries.secret_scan(spark, str(tmp_path)).collect())) == [
+        (1, 2, 1, 1, sha256(spans.encode()).hexdigest(), spans),
+        (2, 0, 0, 0, sha256(b"").hexdigest(), ""),
+    ]
