@@ -12,7 +12,8 @@ from claimsflow.lakehouse import Lakehouse
 from claimsflow.operators.dedupe import drop_copies
 from claimsflow.operators.diff import diff_rows
 from claimsflow.operators.history import current_rows
-from claimsflow.operators.joins import broadcast_if_small, key_bytes
+from claimsflow.operators.joins import key_bytes
+from claimsflow.operators.sieve import KeySet
 from claimsflow.plans.star import build_dim_date, build_fact
 from claimsflow.session import cut_and_measure, run_together
 from claimsflow.sources.rewrite import Rewrite, upsert
@@ -128,7 +129,7 @@ def refresh_fact(lake: Lakehouse, drugs: DataFrame) -> DataFrame:
         entered=f"collect_set({entered})",
         size=key_bytes("fill_id"),
     )
-    changed = broadcast_if_small(changes.select("fill_id"), found["size"])
+    changed = KeySet(changes.select("fill_id"), found["size"])
     # An interrupted refresh can leave a fill in two months, and then it differs twice.
     added = drop_copies(changes.where("new IS NOT NULL").select("new.*"), "fill_id")
     written = Rewrite(lake.fact_fills, found["months"], found["entered"], changed, added).apply()

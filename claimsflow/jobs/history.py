@@ -13,8 +13,9 @@ from claimsflow.operators import history as versions
 from claimsflow.operators.diff import diff_rows
 from claimsflow.operators.history import END, START, Tracking
 from claimsflow.operators.joins import broadcast_if_small, key_bytes, measured_keys, semi_join
+from claimsflow.operators.sieve import KeySet
 from claimsflow.schemas import TIME, schema
-from claimsflow.session import cut_and_measure, small_frame
+from claimsflow.session import cut_and_measure, cut_lineage, small_frame
 from claimsflow.sources.rewrite import Rewrite
 
 log = logging.getLogger(__name__)
@@ -108,8 +109,8 @@ class History:
         key, stored = self.tracking.key, self.table.read()
         affected = measured_keys(self._contradicting(late, stored), key)
         evidence = semi_join(archive.unionByName(late), affected, match_nulls=True)
-        before = semi_join(stored, affected, match_nulls=True)
-        after = _by_period(versions.build_history(evidence, self.tracking))
+        before = cut_lineage(semi_join(stored, affected, match_nulls=True))
+        after = cut_lineage(_by_period(versions.build_history(evidence, self.tracking)))
         left, entered = map(self.table.partition_name, ("old", "new"))
         changes, found = cut_and_measure(
             diff_rows(before, after, key, START),
@@ -117,7 +118,8 @@ class History:
             periods=f"array_union(collect_set({left}), collect_set({entered}))",
         )
         added = changes.where("new IS NOT NULL").select("new.*")
-        Rewrite(self.table, found["periods"], (), changes.select(key, START), added).apply()
+        changed = KeySet(changes.select(key, START))
+        Rewrite(self.table, found["periods"], (), changed, added).apply()
         self.verify()
         self.ledger.append(self._times_of(late))
         log.info("Backfill changed %d versions", found["versions"])

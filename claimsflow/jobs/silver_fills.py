@@ -11,11 +11,12 @@ from claimsflow.functions.expressions import named
 from claimsflow.lakehouse import RECEIVED_TEXT, Lakehouse
 from claimsflow.operators.dedupe import dedupe_dimension
 from claimsflow.operators.joins import anti_join, broadcast_if_small, key_bytes, lookup, semi_join
+from claimsflow.operators.sieve import KeySet
 from claimsflow.plans.fills import (
     blank_to_null,
-    dedupe_fills,
     pick_survivors,
     screen_survivors,
+    sift_fills,
     standardize_drug_name,
     with_quarantine_reason,
 )
@@ -76,7 +77,7 @@ def rebuild_silver(
     """Replace the clean and quarantine tables, schemas included, by the claims in ``raw``."""
     _forget_basis(lake)
     written = lake.silver_fills.overwrite(
-        as_stored(lake, dedupe_fills(raw), drugs, prescribers),
+        as_stored(lake, sift_fills(raw), drugs, prescribers),
         replace_schema=True,
         tally={"clean": "status = 'clean'"},
     )
@@ -130,8 +131,7 @@ def plan_merge(
             IF(outcome = 'updated', array_append(stored_in, {partition}), NULL)))""",
         size=key_bytes("fill_id", where="outcome = 'updated'"),
     )
-    replaced = decided.where("outcome = 'updated'").select("fill_id")
-    replaced = broadcast_if_small(replaced, found["size"])
+    replaced = KeySet(decided.where("outcome = 'updated'").select("fill_id"), found["size"])
     added = decided.where("outcome != 'ignored'").selectExpr(*silver.schema.names)
     return Merge(
         found["inserted"],
@@ -139,7 +139,7 @@ def plan_merge(
         found["ignored"],
         lake,
         Rewrite(silver, set(found["rewritten"]), found["entered"], replaced, added),
-        semi_join(rivals, replaced, match_nulls=True),
+        replaced.rows_in(rivals),
         new_basis,
     )
 
@@ -227,9 +227,9 @@ def _stored_claims(silver: Table, stored: DataFrame, claims: DataFrame) -> DataF
         partitions=f"collect_set({silver.partition_name()})",
         size=key_bytes("fill_id"),
     )
-    ids = broadcast_if_small(held.select("fill_id"), found["size"])
+    ids = KeySet(held.select("fill_id"), found["size"])
     holders = stored.where(silver.in_partitions(found["partitions"]))
-    return cut_lineage(semi_join(holders, ids, match_nulls=True))
+    return cut_lineage(ids.rows_in(holders))
 
 
 def _contest(incoming: DataFrame, rivals: DataFrame, partition: str) -> DataFrame:

@@ -10,7 +10,8 @@ from claimsflow.functions.expressions import named
 from claimsflow.jobs.gold import correct_fact
 from claimsflow.jobs.silver_fills import as_stored, correct_silver
 from claimsflow.lakehouse import Lakehouse
-from claimsflow.operators.joins import broadcast_if_small, key_bytes, lookup, semi_join
+from claimsflow.operators.joins import key_bytes, lookup
+from claimsflow.operators.sieve import KeySet
 from claimsflow.plans.fills import blank_to_null, pick_survivors
 from claimsflow.session import cut_and_measure, cut_lineage, run_together
 
@@ -38,8 +39,8 @@ def withdraw_drop(
         loads="array_distinct(flatten(collect_set(loads)))",
         size=key_bytes("fill_id"),
     )
-    ids = broadcast_if_small(claims.select("fill_id"), found["size"])
-    versions = cut_lineage(semi_join(blank_to_null(rows, ["withdrawn"]), ids, match_nulls=True))
+    ids = KeySet(claims.select("fill_id"), found["size"])
+    versions = cut_lineage(ids.rows_in(blank_to_null(rows, ["withdrawn"])))
 
     def survivors(contenders: DataFrame, name: str) -> DataFrame:
         # An exact copy in another drop wins the tie, so a withdrawn survivor is always a change.

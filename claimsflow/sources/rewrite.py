@@ -1,11 +1,12 @@
 """Changing some rows of a partitioned table by key, without touching its other files."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from claimsflow.operators.joins import anti_join, broadcast_if_small, key_bytes, semi_join
+from claimsflow.operators.joins import key_bytes
+from claimsflow.operators.sieve import KeySet
 from claimsflow.session import cut_and_measure
 from claimsflow.sources.table import Table
 
@@ -21,7 +22,7 @@ class Rewrite:
     table: Table
     rewritten: Collection[str]
     entered: Collection[str]
-    removed_keys: DataFrame
+    removed_keys: KeySet
     added: DataFrame
 
     def apply(self) -> int:
@@ -29,12 +30,13 @@ class Rewrite:
         table, written = self.table, 0
         is_rewritten = table.in_partitions(self.rewritten)
         if self.rewritten:
-            contents = self.added.where(is_rewritten)
+            contents = table.clustered(self.added.where(is_rewritten))
             if table.exists():
                 stored = table.read().where(is_rewritten)
-                neighbours = anti_join(stored, self.removed_keys, match_nulls=True)
-                contents = neighbours.unionByName(contents)
-            written += table.replace_named(contents, self.rewritten)["rows"]
+                contents = self.removed_keys.rows_outside(stored).unionByName(contents)
+            # The rows that stay are read partition by partition, so they need no shuffle.
+            unshuffled = replace(table, rebalance=False)
+            written += unshuffled.replace_named(contents, self.rewritten)["rows"]
         if set(self.entered) - set(self.rewritten):
             written += table.append(self.added.where(~is_rewritten))["rows"]
         return written
@@ -49,10 +51,10 @@ def upsert(table: Table, rows: DataFrame, key: str, delete_if: str = "false") ->
     rows, found = cut_and_measure(
         rows, entered=f"collect_set(IF({delete_if}, NULL, {partition}))", size=key_bytes(key)
     )
-    keys = broadcast_if_small(rows.select(key), found["size"])
+    keys = KeySet(rows.select(key), found["size"])
     holders = []
     if found["size"] and table.exists():
-        holding = semi_join(table.read(), keys, match_nulls=True).selectExpr(partition).distinct()
+        holding = keys.rows_in(table.read()).selectExpr(partition).distinct()
         holders = [name for (name,) in holding.collect()]
     added = rows.where(f"NOT ({delete_if})").selectExpr(*table.schema.names)
     Rewrite(table, holders, found["entered"], keys, added).apply()
