@@ -11,7 +11,7 @@ from claimsflow.functions.expressions import named
 from claimsflow.lakehouse import RECEIVED_TEXT, Lakehouse
 from claimsflow.operators.dedupe import dedupe_dimension
 from claimsflow.operators.joins import anti_join, broadcast_if_small, key_bytes, lookup, semi_join
-from claimsflow.operators.sieve import KeySet
+from claimsflow.operators.sieve import KeySet, Sieve
 from claimsflow.plans.fills import (
     blank_to_null,
     pick_survivors,
@@ -235,11 +235,14 @@ def _stored_claims(silver: Table, stored: DataFrame, claims: DataFrame) -> DataF
 def _contest(incoming: DataFrame, rivals: DataFrame, partition: str) -> DataFrame:
     """The winning raw row of each claim, with its ``outcome`` and ``stored_in`` partitions."""
     contenders = incoming.unionByName(rivals.selectExpr(*_AS_RECEIVED, "'stored' AS origin"))
-    winners = pick_survivors(contenders, last_ties=["origin != 'outdated'", "origin != 'stored'"])
+    repeats = Sieve.of_repeats(contenders.select("fill_id"))
+    contested, unopposed = repeats.caught(contenders), repeats.passed(contenders)
+    winners = pick_survivors(contested, last_ties=["origin != 'outdated'", "origin != 'stored'"])
     places = rivals.groupBy("fill_id").agg(*named(stored_in=f"collect_list({partition})"))
     # A claim is stored twice only after an interrupted commit. Rewriting it repairs that.
     outcome = """CASE WHEN stored_in IS NULL THEN 'inserted'
                       WHEN origin = 'stored' AND size(stored_in) = 1 THEN 'ignored'
                       ELSE 'updated' END"""
     placed = lookup(winners, places, "fill_id", match_nulls=True)
+    placed = placed.unionByName(unopposed, allowMissingColumns=True)
     return placed.withColumn("outcome", F.expr(outcome)).drop("origin")

@@ -11,7 +11,9 @@ from claimsflow.operators import sieve
 from claimsflow.plans.star import build_fact
 from claimsflow.session import setting
 from claimsflow.sources.folder import SourceFolder
-from tests.builders import DRUG_ROWS, PRESCRIBER_ROWS, claim, write_sources
+from claimsflow.sources.landing import LandingFolder
+from claimsflow.streaming import claim_files
+from tests.builders import DRUG_ROWS, PRESCRIBER_ROWS, claim, write_drop, write_sources
 from tests.workload import workload
 
 CLAIMS, CORRECTED, WIDTH = 4_000, 200, 1_000
@@ -61,3 +63,18 @@ def test_a_withdrawal_shuffles_only_its_claims(spark, mergeable_lake, source, dr
         assert withdraw_drop(lake, "second", drugs, prescribers).count() == CORRECTED
     assert totals(lake.clean_fills) == totals(lake.fact_fills) == (CLAIMS, 10 * CLAIMS)
     assert done.bytes_shuffled < 1.5 * ALL_CLAIMS_ONCE
+
+
+@pytest.fixture
+def landing(spark, tmp_path):
+    for name, rows in {"first": FIRST, "second": SECOND}.items():
+        fields = [{field: row[field] for field in row if field != "drop_name"} for row in rows]
+        write_drop(tmp_path / "landing" / f"{name}.csv", "2025-07-02", fields)
+    return LandingFolder(spark, str(tmp_path / "landing"))
+
+
+def test_streamed_claims_are_shuffled_only_to_be_stored(spark, mergeable_lake, landing, lookups):
+    with workload(spark) as done:
+        claim_files.load_fill_drops(mergeable_lake, landing.stream(), *lookups).awaitTermination()
+    assert totals(mergeable_lake.clean_fills) == (CLAIMS, PAID)
+    assert done.bytes_shuffled < 1.5 * ALL_CLAIMS_ONCE
