@@ -1,8 +1,10 @@
 """The row-level difference between two versions of a keyed table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimsflow.functions.expressions import quoted
+from claimsflow.functions.expressions import named, quoted
+from claimsflow.operators.sieve import Sieve
 
 
 def diff_rows(old: DataFrame, new: DataFrame, *keys: str) -> DataFrame:
@@ -10,7 +12,12 @@ def diff_rows(old: DataFrame, new: DataFrame, *keys: str) -> DataFrame:
 
     ``change_type`` is ``insert`` (``old`` is null), ``delete`` (``new`` is null) or ``update``.
     The columns of ``new`` are compared, and null equals null.
+
+    Both tables are read twice. The first pass runs at once, and shuffles only hashes: a row whose
+    64-bit hash is unchanged counts as unchanged. The others are compared column by column.
     """
+    suspects = _changed_keys(old, new, keys)
+    old, new = suspects.caught(old), suspects.caught(new)
     key = f"struct({', '.join(map(quoted, keys))}) AS _key"
     row = f"struct({', '.join(map(quoted, new.columns))})"
     return (
@@ -26,3 +33,18 @@ def diff_rows(old: DataFrame, new: DataFrame, *keys: str) -> DataFrame:
             "new",
         )
     )
+
+
+def _changed_keys(old: DataFrame, new: DataFrame, keys: tuple[str, ...]) -> Sieve:
+    """A sieve for the keys that only one table has, or whose rows have different hashes."""
+    key = new.select(*map(quoted, keys)).schema
+    key_hash = F.xxhash64(*(F.col(quoted(field.name)).try_cast(field.dataType) for field in key))
+    # A hash skips nulls, and JSON cuts times short. Together they miss neither.
+    columns = [F.col(quoted(name)) for name in new.columns]
+    row_hash = F.xxhash64(*columns, F.to_json(F.struct(*columns)))
+    before, after = (
+        rows.select(key_hash.alias("key_hash"), row_hash.alias("row"), F.lit(side).alias("side"))
+        for side, rows in enumerate((old, new))
+    )
+    differs = named(differs="min(row) != max(row) OR min(side) = max(side)")
+    return Sieve(before.union(after).groupBy("key_hash").agg(*differs).where("differs"), key)
