@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from claimsflow.jobs import gold
+from claimsflow.jobs import fills_load, gold
 from claimsflow.jobs.bootstrap import cleanse_source, import_claims
 from claimsflow.jobs.withdrawal import withdraw_drop
 from claimsflow.operators import sieve
@@ -96,3 +96,10 @@ def test_a_diff_sees_a_value_move_into_a_null_column(spark):
     old = table_of(spark, columns, [(1, "x", None), (2, None, None)])
     new = table_of(spark, columns, [(1, None, "x"), (2, None, None)])
     assert tuples(diff_rows(old, new, "key").select("key", "change_type")) == [(1, "update")]
+
+
+def test_a_load_shuffles_only_repeated_claims(spark, lake, landing, lookups):
+    with workload(spark) as done:
+        fills_load.load_fills(lake, landing, *lookups)
+    assert totals(lake.clean_fills) == (CLAIMS, PAID)
+    assert done.bytes_shuffled < 0.5 * ALL_CLAIMS_ONCE
