@@ -80,10 +80,15 @@ def load_fill_drops(
 def track_class_measures(
     lake: Lakehouse, claims: DataFrame, drugs: Table, prescribers: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``CLASS_MEASURES`` current from any stream of raw claims."""
+    """Keep ``CLASS_MEASURES`` current from any stream of raw claims.
+
+    A merge reads its batch several times, mostly for the ids, so the latest one is kept as Parquet.
+    """
+    latest = lake.table("landing", "latest_claims", RAW_FILLS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _merge(lake, batch, batch_id, drugs.read(), prescribers.read(), keep_measures=True)
+        latest.overwrite(batch.select(RAW_FILLS.names), replace_schema=True)
+        _merge(lake, latest.read(), batch_id, drugs.read(), prescribers.read(), keep_measures=True)
 
     return for_each_batch(claims, store, lake.progress_folder("class_measures"), every)
 

@@ -103,3 +103,12 @@ def test_a_load_shuffles_only_repeated_claims(spark, lake, landing, lookups):
         fills_load.load_fills(lake, landing, *lookups)
     assert totals(lake.clean_fills) == (CLAIMS, PAID)
     assert done.bytes_shuffled < 0.5 * ALL_CLAIMS_ONCE
+
+
+def test_measured_claims_are_shuffled_only_to_be_stored(spark, mergeable_lake, landing, lookups):
+    with workload(spark) as done:
+        query = claim_files.track_class_measures(mergeable_lake, landing.stream(), *lookups)
+        query.awaitTermination()
+    measures = claim_files.CLASS_MEASURES.read(mergeable_lake)
+    assert tuples(measures.select("total_fills", "total_plan_paid")) == [(CLAIMS, PAID)]
+    assert done.bytes_shuffled < 1.5 * ALL_CLAIMS_ONCE
