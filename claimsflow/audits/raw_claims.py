@@ -11,6 +11,7 @@ from claimsflow.functions.expressions import named
 from claimsflow.operators.dedupe import ascending, first_per_key
 from claimsflow.operators.joins import lookup, semi_join
 from claimsflow.operators.sequence import with_previous
+from claimsflow.operators.sieve import Sieve
 from claimsflow.plans.fills import blank_to_null, pick_survivors, with_quarantine_reason
 from claimsflow.schemas import MONEY_COLUMNS, RAW_FILLS
 from claimsflow.session import cut_lineage, small_frame
@@ -143,9 +144,10 @@ def star_key_audit(fills: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
 def _repeated_claims(raw: DataFrame) -> DataFrame:
     """The rows of claims that have several, with the plan's payment as ``paid``.
 
-    Few claims repeat. Finding them by id alone spares all the others the comparison of fields.
+    Few claims repeat. Finding them by id alone spares all the others the shuffle of their fields.
     """
     rows = blank_to_null(raw, keep=["drop_name"])
-    repeated = rows.groupBy("fill_id").count().where("count > 1").select("fill_id")
-    copies = semi_join(rows, repeated, match_nulls=True)
+    suspects = Sieve.of_repeats(rows.select("fill_id")).caught(rows)
+    repeated = suspects.groupBy("fill_id").count().where("count > 1").select("fill_id")
+    copies = semi_join(suspects, repeated, match_nulls=True)
     return cut_lineage(copies.withColumn("paid", parsing.parse_money("plan_paid_amount")))

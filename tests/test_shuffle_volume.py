@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from claimsflow.audits.raw_claims import resubmitted_claims
 from claimsflow.jobs import fills_load, gold
 from claimsflow.jobs.bootstrap import cleanse_source, import_claims
 from claimsflow.jobs.withdrawal import withdraw_drop
@@ -112,3 +113,11 @@ def test_measured_claims_are_shuffled_only_to_be_stored(spark, mergeable_lake, l
     measures = claim_files.CLASS_MEASURES.read(mergeable_lake)
     assert tuples(measures.select("total_fills", "total_plan_paid")) == [(CLAIMS, PAID)]
     assert done.bytes_shuffled < 1.5 * ALL_CLAIMS_ONCE
+
+
+def test_the_audit_of_resubmissions_shuffles_only_repeated_claims(spark, source):
+    with workload(spark) as done:
+        found = resubmitted_claims(source.read("fills_raw")).collect()
+    figures = [(row.versions, row.kept_plan_paid, row.removed_plan_paid) for row in found]
+    assert figures == [(2, 20, 10)] * CORRECTED
+    assert done.bytes_shuffled < 0.5 * ALL_CLAIMS_ONCE
