@@ -7,6 +7,7 @@ import pytest
 from claimsflow.audits.raw_claims import resubmitted_claims
 from claimsflow.jobs import fills_load, gold
 from claimsflow.jobs.bootstrap import cleanse_source, import_claims
+from claimsflow.jobs.silver_fills import merge_into_silver
 from claimsflow.jobs.withdrawal import withdraw_drop
 from claimsflow.operators import sieve
 from claimsflow.operators.diff import diff_rows
@@ -121,3 +122,13 @@ def test_the_audit_of_resubmissions_shuffles_only_repeated_claims(spark, source)
     figures = [(row.versions, row.kept_plan_paid, row.removed_plan_paid) for row in found]
     assert figures == [(2, 20, 10)] * CORRECTED
     assert done.bytes_shuffled < 0.5 * ALL_CLAIMS_ONCE
+
+
+def test_a_merge_shuffles_only_its_claims(spark, mergeable_lake, source, drugs, prescribers):
+    raw = source.read("fills_raw")
+    first, second = raw.where("drop_name = 'first'"), raw.where("drop_name = 'second'")
+    merge_into_silver(mergeable_lake, first, drugs, prescribers)
+    with workload(spark) as done:
+        assert merge_into_silver(mergeable_lake, second, drugs, prescribers).updated == CORRECTED
+    assert totals(mergeable_lake.clean_fills) == (CLAIMS, PAID)
+    assert done.bytes_shuffled < ALL_CLAIMS_ONCE
