@@ -18,6 +18,7 @@ from claimsflow.sources.landing import LandingFolder
 from claimsflow.streaming import claim_files
 from tests.builders import DRUG_ROWS, PRESCRIBER_ROWS, claim, table_of, write_drop, write_sources
 from tests.comparison import tuples
+from tests.faults import stopping_at
 from tests.workload import workload
 
 CLAIMS, CORRECTED, WIDTH = 4_000, 200, 1_000
@@ -132,3 +133,12 @@ def test_a_merge_shuffles_only_its_claims(spark, mergeable_lake, source, drugs,
         assert merge_into_silver(mergeable_lake, second, drugs, prescribers).updated == CORRECTED
     assert totals(mergeable_lake.clean_fills) == (CLAIMS, PAID)
     assert done.bytes_shuffled < ALL_CLAIMS_ONCE
+
+
+def test_a_restarted_load_shuffles_only_repeated_claims(spark, lake, landing, lookups):
+    with stopping_at(fills_load, "rebuild_silver"):
+        fills_load.load_fills(lake, landing, *lookups)
+    with workload(spark) as done:
+        assert fills_load.load_fills(lake, landing, *lookups).landed.rows_appended == 0
+    assert totals(lake.clean_fills) == (CLAIMS, PAID)
+    assert done.bytes_shuffled < 0.5 * ALL_CLAIMS_ONCE
