@@ -142,3 +142,11 @@ def test_a_restarted_load_shuffles_only_repeated_claims(spark, lake, landing, lo
         assert fills_load.load_fills(lake, landing, *lookups).landed.rows_appended == 0
     assert totals(lake.clean_fills) == (CLAIMS, PAID)
     assert done.bytes_shuffled < 0.5 * ALL_CLAIMS_ONCE
+
+
+def test_a_build_shuffles_the_claims_only_into_months(spark, lake, source, drugs):
+    with workload(spark) as done:
+        cleanse_source(lake, source)
+        gold.publish_fact(lake, build_fact(gold.stored_clean_fills(lake), drugs))
+    assert totals(lake.fact_fills) == (CLAIMS, PAID)
+    assert done.bytes_shuffled < 1.5 * ALL_CLAIMS_ONCE
