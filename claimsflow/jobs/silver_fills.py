@@ -77,7 +77,7 @@ def rebuild_silver(
     """Replace the clean and quarantine tables, schemas included, by the claims in ``raw``."""
     _forget_basis(lake)
     written = lake.silver_fills.overwrite(
-        as_stored(lake, sift_fills(raw), drugs, prescribers),
+        as_stored(lake, sift_fills(raw), drugs, prescribers, raw),
         replace_schema=True,
         tally={"clean": "status = 'clean'"},
     )
@@ -178,15 +178,19 @@ def release_quarantine(lake: Lakehouse, prescribers: DataFrame) -> DataFrame:
 
 
 def as_stored(
-    lake: Lakehouse, survivors: DataFrame, drugs: DataFrame, prescribers: DataFrame
+    lake: Lakehouse,
+    survivors: DataFrame,
+    drugs: DataFrame,
+    prescribers: DataFrame,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
-    """Raw survivors as rows of this lakehouse's silver. Extra columns pass through."""
+    """The ``screen_survivors`` as rows of this lakehouse's silver. Extra columns pass through."""
     layout = {"status": F.expr("IF(quarantine_reason IS NULL, 'clean', 'quarantined')")}
     if lake.mergeable:
         survivors = survivors.withColumn("as_received", F.struct(*RECEIVED_TEXT.names))
         layout["month_key"] = month_key("fill_date_parsed")
         layout["id_bucket"] = F.expr(f"int(pmod(xxhash64(fill_id), {lake.id_buckets}))")
-    return screen_survivors(survivors, drugs, prescribers).withColumns(layout)
+    return screen_survivors(survivors, drugs, prescribers, raw).withColumns(layout)
 
 
 def correct_silver(lake: Lakehouse, claims: DataFrame) -> None:

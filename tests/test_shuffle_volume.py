@@ -7,12 +7,13 @@ import pytest
 from claimsflow.audits.raw_claims import resubmitted_claims
 from claimsflow.jobs import fills_load, gold
 from claimsflow.jobs.bootstrap import cleanse_source, import_claims
-from claimsflow.jobs.silver_fills import merge_into_silver
+from claimsflow.jobs.silver_fills import merge_into_silver, rebuild_silver
 from claimsflow.jobs.withdrawal import withdraw_drop
 from claimsflow.operators import sieve
 from claimsflow.operators.diff import diff_rows
 from claimsflow.plans.star import build_fact
-from claimsflow.session import setting
+from claimsflow.schemas import RAW_FILLS
+from claimsflow.session import setting, small_frame
 from claimsflow.sources.folder import SourceFolder
 from claimsflow.sources.landing import LandingFolder
 from claimsflow.streaming import claim_files
@@ -150,3 +151,34 @@ def test_a_build_shuffles_the_claims_only_into_months(spark, lake, source, drugs
         gold.publish_fact(lake, build_fact(gold.stored_clean_fills(lake), drugs))
     assert totals(lake.fact_fills) == (CLAIMS, PAID)
     assert done.bytes_shuffled < 1.5 * ALL_CLAIMS_ONCE
+
+
+@pytest.fixture(scope="module")
+def many_prescribers(spark, tmp_path_factory):
+    others = [{"prescriber_id": random.Random(n).randbytes(16).hex()} for n in range(5_000)]
+    folder = write_sources(tmp_path_factory.mktemp("many"), prescribers=[*PRESCRIBER_ROWS, *others])
+    return SourceFolder(spark, folder).table("prescribers")
+
+
+def test_no_claim_is_shuffled_to_its_prescriber(spark, lake, landing, lookups, many_prescribers):
+    with workload(spark) as done:
+        fills_load.load_fills(lake, landing, lookups[0], many_prescribers)
+    assert totals(lake.clean_fills) == (CLAIMS, PAID)
+    assert done.bytes_shuffled < 0.5 * ALL_CLAIMS_ONCE
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_the_quarantine_is_exact_among_many_prescribers(
+    spark, monkeypatch, lake, drugs, many_prescribers, words
+):
+    monkeypatch.setattr(sieve, "_WORDS", words)
+    orphans = [claim(f"orphan{n:03}", prescriber_id=f"gone{n}") for n in range(100)]
+    moved = [claim("moved"), claim("moved", prescriber_id="gone", **LATER)]
+    rows = [claim("sound"), claim("blank", prescriber_id=""), *moved, *orphans]
+    rebuild_silver(lake, small_frame(spark, rows, RAW_FILLS), drugs, many_prescribers.read())
+    assert tuples(lake.clean_fills.read().select("fill_id")) == [("sound",)]
+    assert tuples(lake.quarantined_fills.read().select("fill_id", "quarantine_reason")) == [
+        ("blank", "null_key"),
+        ("moved", "orphan_key"),
+        *((row["fill_id"], "orphan_key") for row in orphans),
+    ]
