@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimsflow.functions.dates import month_key
 from claimsflow.functions.expressions import named
+from claimsflow.functions.parsing import parse_fill_date
 from claimsflow.lakehouse import RECEIVED_TEXT, Lakehouse
 from claimsflow.operators.dedupe import dedupe_dimension
 from claimsflow.operators.joins import anti_join, broadcast_if_small, key_bytes, lookup, semi_join
@@ -121,8 +122,9 @@ def plan_merge(
         rivals = _stored_claims(silver, stored, incoming)
 
     partition = silver.partition_name()
+    contenders = incoming.unionByName(rivals.selectExpr(*_AS_RECEIVED, "'stored' AS origin"))
     decided, found = cut_and_measure(
-        as_stored(lake, _contest(incoming, rivals, partition), drugs, prescribers),
+        as_stored(lake, _contest(contenders, rivals, partition), drugs, prescribers, contenders),
         inserted="count_if(outcome = 'inserted')",
         updated="count_if(outcome = 'updated')",
         ignored="count_if(outcome = 'ignored')",
@@ -236,9 +238,8 @@ def _stored_claims(silver: Table, stored: DataFrame, claims: DataFrame) -> DataF
     return cut_lineage(ids.rows_in(holders))
 
 
-def _contest(incoming: DataFrame, rivals: DataFrame, partition: str) -> DataFrame:
+def _contest(contenders: DataFrame, rivals: DataFrame, partition: str) -> DataFrame:
     """The winning raw row of each claim, with its ``outcome`` and ``stored_in`` partitions."""
-    contenders = incoming.unionByName(rivals.selectExpr(*_AS_RECEIVED, "'stored' AS origin"))
     repeats = Sieve.of_repeats(contenders.select("fill_id"))
     contested, unopposed = repeats.caught(contenders), repeats.passed(contenders)
     winners = pick_survivors(contested, last_ties=["origin != 'outdated'", "origin != 'stored'"])
@@ -247,6 +248,13 @@ def _contest(incoming: DataFrame, rivals: DataFrame, partition: str) -> DataFram
     outcome = """CASE WHEN stored_in IS NULL THEN 'inserted'
                       WHEN origin = 'stored' AND size(stored_in) = 1 THEN 'ignored'
                       ELSE 'updated' END"""
-    placed = lookup(winners, places, "fill_id", match_nulls=True)
+    placed = _gather_months(lookup(winners, places, "fill_id", match_nulls=True))
     placed = placed.unionByName(unopposed, allowMissingColumns=True)
     return placed.withColumn("outcome", F.expr(outcome)).drop("origin")
+
+
+def _gather_months(raw: DataFrame) -> DataFrame:
+    """Raw claims dealt to tasks by month, lest each task write a few of them to every partition."""
+    dated = raw.withColumn("_filled_at", parse_fill_date("fill_date"))
+    months = dated.withColumn("_month", month_key("_filled_at")).drop("_filled_at")
+    return months.hint("rebalance", "_month").drop("_month")

@@ -1,7 +1,7 @@
 """Changing some rows of a partitioned table by key, without touching its other files."""
 
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -27,18 +27,19 @@ class Rewrite:
 
     def apply(self) -> int:
         """Replace the rewritten partitions in one commit, append the rest, and count the rows."""
-        table, written = self.table, 0
-        is_rewritten = table.in_partitions(self.rewritten)
-        if self.rewritten:
-            contents = table.clustered(self.added.where(is_rewritten))
-            if table.exists():
-                stored = table.read().where(is_rewritten)
-                contents = self.removed_keys.rows_outside(stored).unionByName(contents)
-            # The rows that stay are read partition by partition, so they need no shuffle.
-            unshuffled = replace(table, rebalance=False)
-            written += unshuffled.replace_named(contents, self.rewritten)["rows"]
-        if set(self.entered) - set(self.rewritten):
-            written += table.append(self.added.where(~is_rewritten))["rows"]
+        if not (self.rewritten or self.entered):
+            return 0
+        written, is_rewritten = 0, self.table.in_partitions(self.rewritten)
+        with self.table.bulk_write(self.added) as (table, added):
+            if self.rewritten:
+                contents = added.where(is_rewritten)
+                if table.exists():
+                    # The rows that stay are read partition by partition, so they need no shuffle.
+                    stored = table.read().where(is_rewritten)
+                    contents = self.removed_keys.rows_outside(stored).unionByName(contents)
+                written += table.replace_named(contents, self.rewritten)["rows"]
+            if set(self.entered) - set(self.rewritten):
+                written += table.append(added.where(~is_rewritten))["rows"]
         return written
 
 
