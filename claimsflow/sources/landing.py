@@ -13,23 +13,26 @@ from claimsflow.schemas import FILE_ORIGIN, RAW_FILLS
 from claimsflow.sources import storage
 from claimsflow.sources.csv_files import csv_read_options, read_csv
 
-_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
-
 # A file stream skips files much older than the newest it has seen. Late drops are just that.
 ANY_FILE_AGE = "365000d"
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A folder of drops. A drop is one file, ``NAME.csv``, or a folder ``NAME`` of CSV files."""
+    """A folder of drops. A drop is one file, ``NAME.csv``, or a folder ``NAME`` of CSV files.
+
+    With ``accept_gzip``, files called ``NAME.csv.gz`` count as well. A CSV file is read by one task
+    anyway, so compressing it costs no parallelism.
+    """
 
     spark: SparkSession
     path: str
     line_ending: str | None = None
+    accept_gzip: bool = False
 
     def listing(self, modified_after: datetime | None = None) -> DataFrame:
         """``drop_name``, ``modified_at`` and ``source_file`` of each file. None is opened."""
-        reader = self.spark.read.format("binaryFile").options(**_CSV_FILES)
+        reader = self.spark.read.format("binaryFile").options(**self._csv_files())
         files = self._with_origin(reader.load(storage.literally(self.path)))
         if modified_after is not None:
             files = files.where(F.col("modified_at") > instant(modified_after))
@@ -42,18 +45,23 @@ class LandingFolder:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The claims of every file once, as it appears, whatever its modification time."""
-        options = {**csv_read_options(self.line_ending), **_CSV_FILES, "maxFileAge": ANY_FILE_AGE}
-        reader = self.spark.readStream.schema(RAW_FILLS).options(**options)
+        options = csv_read_options(self.line_ending) | self._csv_files()
+        reader = self.spark.readStream.schema(RAW_FILLS).options(**options, maxFileAge=ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._with_origin(reader.csv(storage.literally(self.path)))
 
+    def _csv_files(self) -> dict[str, str]:
+        names = "*.{csv,csv.gz}" if self.accept_gzip else "*.csv"
+        return {"recursiveFileLookup": "true", "pathGlobFilter": names}
+
     def _with_origin(self, rows: DataFrame) -> DataFrame:
         # File paths are URIs. ``url_decode`` would read a plus sign in them as a space.
         steps = "split(url_decode(replace(_metadata.file_path, '+', '%2B')), '/+')"
+        ending = r"\.csv(\.gz)?\z" if self.accept_gzip else r"\.csv\z"
         return rows.selectExpr(
             "*",
-            rf"regexp_replace({steps}[{self._depth()}], r'\.csv\z', '') AS drop_name",
+            f"regexp_replace({steps}[{self._depth()}], r'{ending}', '') AS drop_name",
             "_metadata.file_modification_time AS modified_at",
             "_metadata.file_path AS source_file",
         )

@@ -1,3 +1,6 @@
+import gzip
+import shutil
+
 import pytest
 
 from claimsflow.jobs import fills_load, watermarks
@@ -131,3 +134,21 @@ def test_the_run_log_stores_any_text_as_it_is(lake):
         raise ValueError(text)
     entry = lake.run_log.read().drop("run_id", "run_timestamp")
     assert tuples(entry) == [(text, text, "failed", 0, text)]
+
+
+def test_gzipped_drops_land_once_across_a_restart(spark, lake, tmp_path, folder, landing, lookups):
+    claims = [claim(f"F{number:02}", drug_name=text) for number, text in enumerate(ODD_TEXT)]
+    plain, packed = tmp_path / "plain.csv", folder / "packed.csv.gz"
+    write_csv(plain, claims, RAW_FILLS, "\n")
+    packed.write_bytes(gzip.compress(plain.read_bytes()))
+    shutil.copy(plain, folder)
+    assert tuples(landing.listing().select("drop_name")) == [("plain",)]
+
+    accepting = LandingFolder(spark, str(folder), accept_gzip=True)
+    with stopping_at(fills_load, "rebuild_silver"):
+        load_fills(lake, accepting, *lookups)
+    report = load_fills(lake, accepting, *lookups)
+    assert (report.landed.rows_appended, report.silver.rows_processed) == (0, len(claims))
+    for name in ("plain", "packed"):
+        landed = lake.bronze_fills.read().where(f"drop_name = '{name}'").orderBy("fill_id")
+        assert [row.drug_name for row in landed.collect()] == [text or None for text in ODD_TEXT]
