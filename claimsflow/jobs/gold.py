@@ -65,7 +65,8 @@ def publish(lake: Lakehouse, name: str, rows: DataFrame) -> Table:
 
 def publish_fact(lake: Lakehouse, fact: DataFrame) -> int:
     """Replace the gold fact, schema included, and return its size."""
-    return lake.fact_fills.overwrite(_by_month(fact), replace_schema=True)["rows"]
+    with lake.fact_fills.bulk_write(_by_month(fact)) as (table, rows):
+        return table.overwrite(rows, replace_schema=True)["rows"]
 
 
 def stored_clean_fills(lake: Lakehouse) -> DataFrame:

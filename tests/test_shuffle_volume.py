@@ -215,3 +215,12 @@ def test_a_large_batch_is_merged_without_a_shuffle(
     assert totals(lake.clean_fills) == (BULK + 1, 10 * (BULK + 1))
     assert lake.clean_fills.read().where("month_key = 202001").count() == STRAYS
     assert done.bytes_shuffled < 0.5 * BULK * BULK_WIDTH
+
+
+def test_a_large_fact_is_published_without_a_shuffle(spark, lake, bulk, drugs, prescribers):
+    rebuild_silver(lake, bulk, drugs, prescribers)
+    with workload(spark) as done:
+        assert gold.publish_fact(lake, build_fact(gold.stored_clean_fills(lake), drugs)) == BULK
+    assert totals(lake.fact_fills) == (BULK, 10 * BULK)
+    assert lake.fact_fills.read().where("month_key = 202001").count() == STRAYS
+    assert done.bytes_shuffled < 0.1 * BULK * BULK_WIDTH
